@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from casemart.functions.times import SECONDS_PER_HOUR
 
 COLUMNS = ("count", "sum_seconds", "sum_squares")
-DDL = "count bigint, sum_seconds decimal(38,0), sum_squares decimal(38,0)"
 
 
 def of_group(seconds: str) -> list[Column]:

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.operators.lookup import lookup
@@ -42,10 +42,11 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     return components
 
 
-def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
-    """Add the `component` of each row's `node`; a node without links is its own component."""
-    rows = rows.withColumn("component", F.col(node))
-    return _renamed(rows, "component", components, keys_like=rows)
+def with_component_totals(rows: DataFrame, node: str, links: DataFrame, *totals: Column) -> DataFrame:
+    """Add to each row aggregates over all rows whose `node` is in the same component."""
+    named = rows.withColumn("component", F.col(node))
+    named = materialize(_renamed(named, "component", connected_components(links), keys_like=named))
+    return lookup(named, named.groupBy("component").agg(*totals), ["component"]).drop("component")
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame, keys_like: DataFrame) -> DataFrame:

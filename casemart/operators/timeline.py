@@ -8,9 +8,8 @@ slice, and what crosses from one slice to the next is carried by a row per slice
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.sources.scratch import materialize
@@ -78,17 +77,17 @@ def value_runs(rows: DataFrame, key: str, time: str, tie_breaker: str, value: st
 
 
 def fill_days(
-    daily: DataFrame, group: str, first: date | None, last: date | None, counts: Sequence[str]
+    daily: DataFrame, group: str, first: Column, last: Column, counts: Sequence[str]
 ) -> DataFrame:
     """Give each group of per-`day` counts a row for every day of a period, with 0 on quiet days.
 
     `daily` has one row per group and day within the period, so a group is small.
     """
-    by_day = Window.partitionBy(group).orderBy("day")
-    start = F.when(F.lag("day").over(by_day).isNull(), F.lit(first)).otherwise(F.col("day"))
-    end = F.coalesce(F.lead("day").over(by_day) - 1, F.lit(last))
-    spans = daily.withColumnRenamed("day", "_seen").withColumn("day", F.col("_seen"))
-    days = spans.withColumn("_days", F.sequence(start, end)).withColumn("day", F.explode("_days"))
+    by_day = Window.partitionBy(group).orderBy("_seen")
+    start = F.when(F.lag("_seen").over(by_day).isNull(), first).otherwise(F.col("_seen"))
+    end = F.coalesce(F.lead("_seen").over(by_day) - 1, last)
+    spans = daily.withColumnRenamed("day", "_seen").withColumn("_days", F.sequence(start, end))
+    days = spans.withColumn("day", F.explode("_days"))
     return days.selectExpr(group, "day", *(f"IF(day = _seen, {n}, 0) AS {n}" for n in counts))
 
 

@@ -46,12 +46,7 @@ def extract_pages(
     """
     csv_folder = extract_csv_folder(folder)
     with page_quarantine(spark, folder).load() as load:
-        parsed = parse_pages(read_pages(spark, pages))
-        records = materialize(
-            parsed.where(F.isnotnull("defect") | (is_good_record() & scope.condition())).withColumn(
-                "text", F.expr("IF(defect IS NULL, NULL, text)")
-            )
-        )
+        records = materialize(records_to_keep(read_pages(spark, pages), scope))
         requests = records.where("defect IS NULL").selectExpr(*RAW.columns)
         load.clear(PAGE_QUARANTINE)
         size, quarantined, _ = run_together(
@@ -72,6 +67,12 @@ def extract_pages(
     )
 
 
+def records_to_keep(pages: DataFrame, scope: Scope) -> DataFrame:
+    """The good records in scope, and everything with a `defect`, which alone keeps its `text`."""
+    kept = parse_pages(pages).where(F.isnotnull("defect") | (is_good_record() & scope.condition()))
+    return kept.withColumn("text", F.expr("IF(defect IS NULL, NULL, text)"))
+
+
 def extract_csv_folder(folder: str) -> str:
     return f"{folder}/csv"
 

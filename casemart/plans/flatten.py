@@ -24,6 +24,7 @@ from casemart.schemas import (
 HAS_VALID_WAIT = "closed_timestamp >= created_timestamp"
 HAS_RESOLUTION = "resolution_description IS NOT NULL"
 IS_VALID = f"{HAS_VALID_WAIT} AND {HAS_RESOLUTION}"
+IS_OPEN_OR_CLOSED_LATER = "coalesce(closed_timestamp, created_timestamp) >= created_timestamp"
 
 # A valid request becomes a fact if it has the attributes that the star requires.
 CAN_BE_KEYED = "channel IS NOT NULL AND agency_code IS NOT NULL AND agency_name IS NOT NULL"

@@ -62,7 +62,7 @@ from casemart.sources.dataset import (
     table_path,
 )
 from casemart.sources.layer import Snapshot
-from casemart.sources.scratch import scratch_path, write_table
+from casemart.sources.scratch import materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -197,7 +197,7 @@ def merge_request_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered request's statuses, with the period in which each held."""
     history = updates.status_history(read_table(spark, data_dir, FEED))
-    return write_table(history, scratch_path(spark, "status_history"))
+    return materialize(history, "status_history")
 
 
 def denormalize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +213,7 @@ def clean_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored requests that never become facts, with the rule that stops each."""
     rejected = clean.rejected_requests(read_store(spark, data_dir))
-    return write_table(rejected, scratch_path(spark, "quarantine")).select(
+    return materialize(rejected, "quarantine").select(
         "request_id", "reason", "status", "created_timestamp", "closed_timestamp"
     )
 
@@ -302,12 +302,12 @@ def build_category_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wait_time_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven wait-time reports, answered from a star that is loaded from the store."""
-    return reports.run_reports(spark, loaded_star(spark, data_dir, Classifier()))
+    return reports.run_reports(spark, _loaded_star(spark, data_dir))
 
 
 def wait_time_reports_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven legacy reports, to reconcile figures that were published earlier."""
-    return reports.run_reports(spark, loaded_star(spark, data_dir, Classifier(), compat=True))
+    return reports.run_reports(spark, _loaded_star(spark, data_dir, compat=True))
 
 
 def wait_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,7 +347,7 @@ def wait_by_complaint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_over_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enforcement facts per street and weekend flag, by SQL across the store and the star."""
-    folder = loaded_star(spark, data_dir, read_classifier(spark, data_dir))
+    folder = _loaded_star(spark, data_dir, read_classifier(spark, data_dir))
     layers = read_store(spark, data_dir), star.star_layer(spark, folder).read()
     return views.run_sql(spark, views.ENFORCEMENT_BY_STREET, *layers)
 
@@ -376,13 +376,12 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_summary.read_summary(spark, folder)
 
 
-def loaded_star(
-    spark: SparkSession, data_dir: str, classifier: Classifier, compat: bool = False
+def _loaded_star(
+    spark: SparkSession, data_dir: str, classifier: Classifier = Classifier(), compat: bool = False
 ) -> str:
-    """Clean the store and load it into a new star, and return that star's folder."""
-    cleaned = clean.cleaned_requests(read_store(spark, data_dir), Folding(compat=compat), classifier)
     folder = scratch_path(spark, "star")
-    log.info("%s", star.load_star(spark, cleaned, folder, compat=compat))
+    store = read_store(spark, data_dir)
+    log.info("%s", star.rebuild_star(store, folder, Folding(compat=compat), classifier))
     return folder
 
 

@@ -16,7 +16,7 @@ from casemart.operators.folding import Folding
 from casemart.operators.lookup import lookup, require, rows_with_keys
 from casemart.operators.members import Members, assign_ids, highest_id_per_value
 from casemart.operators.ranking import first_per_key
-from casemart.plans.clean import CATEGORY_COLUMNS
+from casemart.plans.clean import CATEGORY_COLUMNS, cleaned_requests
 from casemart.plans.flatten import CAN_BE_KEYED, valid_requests
 from casemart.schemas import (
     CLEANED,
@@ -96,6 +96,14 @@ def load_star(
     return {table.name: rows for table, rows in added.items()}
 
 
+def rebuild_star(
+    store: Snapshot, folder: str, folding: Folding = Folding(), classifier: Classifier = Classifier()
+) -> dict[str, int]:
+    """Clean a store and replace the star in `folder` by it, without a cleaned extract between."""
+    cleaned = cleaned_requests(store, folding, classifier)
+    return load_star(store.spark, cleaned, folder, replace=True, compat=folding.compat)
+
+
 def add_facts(
     load: Load, cleaned: DataFrame, *, strict: bool = False, compat: bool = False
 ) -> dict[Table, int]:

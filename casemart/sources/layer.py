@@ -173,6 +173,11 @@ class Layer:
             tables = entry.get("tables", {}) | self._listing(load)
             self._journal.record(number + 1, {"tables": tables, "notes": load.notes})
 
+    def create(self) -> Snapshot:
+        """Create the tables, empty, if the layer does not exist yet."""
+        with self.load() as load:
+            return load.start
+
     def copy_from(self, source: Snapshot) -> Snapshot:
         """Make the layer a copy of `source`. It shares the files, which no load ever changes."""
         with self.load() as load:

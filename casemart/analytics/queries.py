@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemart.analytics import places, recurrence, resolutions, sketches, waits, workload
-from casemart.schemas import LOCATION, RAW, RULES, SERVICE_REQUEST
+from casemart.analytics import deliveries, places, recurrence, resolutions, sketches, waits, workload
+from casemart.schemas import FEED, LOCATION, RAW, RULES, SERVICE_REQUEST
 from casemart.sources.dataset import read_classifier, read_store, read_table
 from casemart.sources.scratch import materialize
 
@@ -31,6 +31,11 @@ def wait_variance_explained(spark: SparkSession, data_dir: str) -> DataFrame:
     return waits.variance_explained(read_store(spark, data_dir))
 
 
+def monthly_wait_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each month's mean wait moved because of the mix of complaints or of their speed."""
+    return waits.monthly_change(read_store(spark, data_dir))
+
+
 def wait_percentiles_by_complaint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and tail waits per complaint type."""
     return waits.percentiles_by_complaint(read_store(spark, data_dir))
@@ -119,6 +124,16 @@ def unmatched_resolution_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolutions.unmatched_wordings(requests, read_classifier(spark, data_dir))
 
 
+def feed_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, how long new versions of requests took to come through the feed."""
+    return deliveries.weekly_lag(read_table(spark, data_dir, FEED))
+
+
+def reopen_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per outcome of a request's first closing, how often and how soon it is reopened."""
+    return deliveries.reopenings(read_table(spark, data_dir, FEED), read_classifier(spark, data_dir))
+
+
 def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail waits per borough and month, with borough totals."""
     return sketches.wait_quantiles(read_store(spark, data_dir))

@@ -35,12 +35,9 @@ def rule_coverage(requests: DataFrame, rules: DataFrame) -> DataFrame:
 
     Requests are counted per set of matching rules first, and there are few such sets.
     """
-    sets = (
-        Classifier.from_table(rules)
-        .list_matches(requests.where(HAS_RESOLUTION))
-        .groupBy("rule_ids")
-        .count()
-        .selectExpr("CAST(split(nullif(rule_ids, ''), ',') AS array<bigint>) AS ids", "count")
+    listed = Classifier.from_table(rules).list_matches(requests.where(HAS_RESOLUTION))
+    sets = materialize(listed.groupBy("rule_ids").count()).selectExpr(
+        "CAST(split(nullif(rule_ids, ''), ',') AS array<bigint>) AS ids", "count"
     )
     winners = rules.selectExpr("rule_id AS winner", "bucket_name AS outcome")
     matches = lookup(

@@ -6,7 +6,15 @@ Those named `EXACT_...` give the true values that the estimates are measured aga
 
 from __future__ import annotations
 
-from casemart.plans.sql import FACTS, OUTCOME, REPORT_GROUPS, REQUESTS, WAIT_STATISTICS, statement
+from casemart.plans.sql import (
+    FACTS,
+    NAN_AS_NULL,
+    OUTCOME,
+    REPORT_GROUPS,
+    REQUESTS,
+    WAIT_STATISTICS,
+    statement,
+)
 
 WAIT_BY_AGENCY_RESOLUTION = statement(
     FACTS,
@@ -46,6 +54,26 @@ FROM (SELECT *, avg(hours) OVER (PARTITION BY report) AS mean,
 GROUP BY report""",
 )
 
+MONTHLY_WAIT_CHANGE = statement(
+    REQUESTS,
+    """
+cells AS (
+    SELECT *, n / sum(n) OVER (PARTITION BY month) AS share
+    FROM (SELECT date_trunc('month', created_timestamp) AS month, [upper(complaint_type)] AS type,
+              count(*) AS n, avg(hours) AS mean FROM valid GROUP BY ALL)),
+earlier AS (
+    SELECT month + INTERVAL 1 MONTH AS month, type, share AS old_share, mean AS old_mean
+    FROM cells)""",
+    """
+SELECT month::DATE AS month_start, type[1] AS complaint_type, coalesce(c.share, 0) AS share,
+    mean AS mean_waittime_hours,
+    coalesce((c.share - old_share) * (mean + old_mean) / 2, c.share * mean, -old_share * old_mean)
+        AS mix_hours,
+    coalesce((mean - old_mean) * (c.share + old_share) / 2, 0) AS speed_hours
+FROM cells c FULL JOIN earlier USING (month, type)
+WHERE month IN (SELECT month FROM cells) AND month IN (SELECT month FROM earlier)""",
+)
+
 WAIT_PERCENTILES_BY_COMPLAINT = statement(
     REQUESTS,
     """
@@ -226,7 +254,8 @@ _PLACED = f"""{REQUESTS},
 placed AS (
     SELECT *, x_coordinate_state_plane AS x, y_coordinate_state_plane AS y,
         floor(x / 1000)::BIGINT AS cell_x, floor(y / 1000)::BIGINT AS cell_y
-    FROM requests WHERE x > 0 AND x < 1e7 AND y > 0 AND y < 1e7)"""
+    FROM (SELECT * REPLACE ({NAN_AS_NULL}) FROM requests)
+    WHERE x > 0 AND x < 1e7 AND y > 0 AND y < 1e7)"""
 
 NEARBY_DUPLICATE_REQUESTS = statement(
     _PLACED,
@@ -317,6 +346,32 @@ FROM (SELECT request_id, lower(resolution_description) AS text FROM store_reques
 WHERE text IS NOT NULL AND NOT EXISTS (FROM resolution_rules WHERE contains(text, phrase))
 GROUP BY ALL"""
 
+FEED_DELIVERY_LAG = """
+WITH versions AS (
+    SELECT unique_key, resolution_action_updated_date AS updated, min(delivered_at) AS delivered
+    FROM request_feed WHERE updated IS NOT NULL GROUP BY ALL)
+SELECT date_trunc('week', updated)::DATE AS week_start, count(*) AS versions,
+    quantile_cont(lag, 0.5) AS p50_hours, quantile_cont(lag, 0.9) AS p90_hours,
+    quantile_cont(lag, 0.99) AS p99_hours, max(lag) AS max_hours
+FROM (SELECT *, date_sub('second', updated, delivered) / 3600 AS lag FROM versions) GROUP BY ALL"""
+
+REOPEN_RATES = f"""
+WITH closings AS (
+    SELECT unique_key, delivery_id, resolution_action_updated_date AS closed_at,
+        {OUTCOME} AS resolution_type
+    FROM request_feed WHERE closed_date IS NOT NULL AND closed_at IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY closed_at, delivery_id) = 1),
+gaps AS (
+    SELECT resolution_type,
+        (SELECT date_sub('second', closed_at, min(resolution_action_updated_date)) / 3600
+         FROM request_feed f
+         WHERE f.unique_key = c.unique_key AND closed_date IS NULL
+           AND resolution_action_updated_date > closed_at) AS hours
+    FROM closings c)
+SELECT resolution_type, count(*) AS closed, count(hours) AS reopened,
+    count(hours) / count(*) AS reopen_share, avg(hours) AS mean_hours_to_reopen
+FROM gaps GROUP BY ALL"""
+
 EXACT_WAITS_BY_BOROUGH_AND_MONTH = statement(
     REQUESTS,
     """

@@ -88,6 +88,47 @@ def variance_explained(store: Tables, threshold: int = Folding.threshold) -> Dat
     )
 
 
+def monthly_change(store: Tables) -> DataFrame:
+    """Split each month's change in the mean valid wait among complaint types, into mix and speed.
+
+    `mix_hours` is due to the type's share of the requests and `speed_hours` to its own mean wait
+    (Kitagawa, "Components of a difference between two rates", 1955). Over all types the two add up
+    to the change from the calendar month before. A type seen in only one of the two is all mix.
+    """
+    month = month_start("created_timestamp").alias("month_start")
+    in_month = Window.partitionBy("month_start")
+    cells = (
+        valid_requests(store, upper=["complaint_type"])
+        .groupBy(month, "complaint_type")
+        .agg(F.count("*").alias("n"), (F.avg("wait_seconds") / SECONDS_PER_HOUR).alias("mean"))
+        .withColumn("share", F.col("n") / F.sum("n").over(in_month))
+    )
+    side_by_side = (
+        cells.selectExpr(
+            "complaint_type",
+            """stack(2, month_start, share, mean, 0D, NULL,
+                        add_months(month_start, 1), 0D, NULL, share, mean)
+               AS (month_start, share, mean, old_share, old_mean)""",
+        )
+        .groupBy("month_start", "complaint_type")
+        .agg(*(F.max(name).alias(name) for name in ("share", "mean", "old_share", "old_mean")))
+    )
+    has_both_months = (F.max("share").over(in_month) > 0) & (F.max("old_share").over(in_month) > 0)
+    now, before = "nvl(mean, old_mean)", "nvl(old_mean, mean)"
+    return (
+        side_by_side.withColumn("has_both_months", has_both_months)
+        .where("has_both_months")
+        .selectExpr(
+            "month_start",
+            "complaint_type",
+            "share",
+            "mean AS mean_waittime_hours",
+            f"(share - old_share) * ({now} + {before}) / 2 AS mix_hours",
+            f"({now} - {before}) * (share + old_share) / 2 AS speed_hours",
+        )
+    )
+
+
 def percentiles_by_complaint(store: Tables) -> DataFrame:
     """The exact median, tail quantiles and maximum of the valid waits per complaint type."""
     wanted = {**TAIL_QUANTILES, "max": 1.0}

@@ -60,30 +60,38 @@ class Folding:
 
     def fold(self, rows: DataFrame, columns: Sequence[str], weight: str = "1L") -> DataFrame:
         """Count the values of each column in one pass over `rows`, and rewrite them."""
-        return apply_mapping(rows, self.mapping(count_values(rows, columns, weight)), columns)
+        return CategoryRewriter(self.mapping(count_values(rows, columns, weight)), columns)(rows)
 
 
-def apply_mapping(
-    rows: DataFrame, mapping: DataFrame, columns: Sequence[str], max_inline: int = MAX_INLINE_VALUES
-) -> DataFrame:
-    """Rewrite `columns` by a `Folding.mapping`. A value that it does not list becomes OTHER.
+class CategoryRewriter:
+    """Rewrites by a `Folding.mapping` those of `columns` that a frame has. Unlisted values fold.
 
     Only the kept spellings are looked up, so the long tail of rare ones is never shipped.
     """
-    kept = mapping.where(F.col("folded_value") != OTHER).select("column_name", "value")
-    few = kept.take(max_inline + 1)
-    if len(few) <= max_inline:
-        spellings = {name: [value for column, value in few if column == name] for name in columns}
-        return rows.withColumns(
-            {name: _folded(name, F.col(name).isin(spellings[name])) for name in columns}
-        )
-
-    kept, folded = materialize(kept), rows
-    for name in columns:
-        own = kept.where(F.col("column_name") == name).selectExpr(f"value AS {name}", "true _kept")
-        folded = lookup(folded, own, [name], keys_like=rows)
-        folded = folded.withColumn(name, _folded(name, F.col("_kept"))).drop("_kept")
-    return folded
+
+    def __init__(
+        self, mapping: DataFrame, columns: Sequence[str], max_inline: int = MAX_INLINE_VALUES
+    ) -> None:
+        kept = mapping.where(F.col("folded_value") != OTHER).select("column_name", "value")
+        self._columns = columns
+        self._inline = kept.take(max_inline + 1)
+        self._table = materialize(kept) if len(self._inline) > max_inline else None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        names = [name for name in rows.columns if name in self._columns]
+        if self._table is None:
+            return rows.withColumns({name: _folded(name, self._is_inline(name)) for name in names})
+
+        folded = rows
+        for name in names:
+            kept = self._table.where(F.col("column_name") == name)
+            kept = kept.selectExpr(f"value AS {name}", "true AS _kept")
+            folded = lookup(folded, kept, [name], keys_like=rows)
+            folded = folded.withColumn(name, _folded(name, F.col("_kept"))).drop("_kept")
+        return folded
+
+    def _is_inline(self, name: str) -> Column:
+        return F.col(name).isin([value for column, value in self._inline if column == name])
 
 
 def _folded(name: str, is_kept: Column) -> Column:

@@ -19,6 +19,12 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a small table among all cores before costly work per row. A large one is split already."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if is_small(rows) else rows
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

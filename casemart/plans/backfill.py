@@ -17,6 +17,9 @@ from casemart.schemas import RAW, Table
 from casemart.sources.layer import Layer
 from casemart.sources.scratch import materialize, materialize_measured, scratch_scope
 
+PAGES_PER_BATCH = 25
+BATCHES_PER_RUN = 12
+
 BATCHES = Table("backfill_batches", f"position bigint, batch_no int, page_offset int, {RAW.ddl}")
 
 _ENTRY = ["created_date", "unique_key"]
@@ -42,8 +45,8 @@ def backfill(
     folder: str,
     scope: Scope = Scope(),
     page_size: int = PAGE_SIZE,
-    pages_per_batch: int = 25,
-    batches: int = 12,
+    pages_per_batch: int = PAGES_PER_BATCH,
+    batches: int = BATCHES_PER_RUN,
 ) -> DataFrame:
     """Copy the newest entries in scope to the layer in `folder`, and return them as stored.
 

@@ -4,17 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.outcomes import Classifier
 from casemart.functions.times import SECONDS_PER_DAY, calendar_parts, wall_clock, whole_seconds
-from casemart.operators.folding import OTHER, UNSPECIFIED, Folding, apply_mapping, count_values
-from casemart.plans.flatten import IS_VALID, flat_requests, stored_requests, valid_requests
+from casemart.operators.folding import OTHER, UNSPECIFIED, CategoryRewriter, Folding, count_values
+from casemart.operators.lookup import spread
+from casemart.plans.flatten import (
+    IS_VALID,
+    flat_requests,
+    stored_requests,
+    valid_requests,
+    with_attributes,
+)
 from casemart.plans.normalize import store_layer
 from casemart.plans.profiles import folded_shares, null_counts
-from casemart.schemas import CLEANED, SERVICE_REQUEST, Tables
+from casemart.schemas import CLEANED, FLAT, SERVICE_REQUEST, Tables
 from casemart.session import run_together
 from casemart.sources.csv_files import write_csv
 from casemart.sources.scratch import materialize, scratch_scope
@@ -53,19 +61,17 @@ def clean_store(
     """Overwrite the cleaned CSV extract from a store, given as its tables or as its folder."""
     if isinstance(store, str):
         store = store_layer(spark, store).read()
+
+    def write_extract() -> list[Row]:
+        mapping = materialize(folding.mapping(category_counts(store)))
+        write = partial(write_csv, _cleaned(store, mapping, classifier), csv_folder)
+        return run_together(spark, [write, folded_shares(mapping).collect])[1]
+
+    def count_nulls() -> list[Row]:
+        return null_counts(flat_requests(store, IS_VALID)).collect()
+
     with scratch_scope(spark):
-        valid = flat_requests(store, IS_VALID)
-        mapping = materialize(folding.mapping(count_values(valid, CATEGORY_COLUMNS)))
-        cleaned = with_features(apply_mapping(valid, mapping, CATEGORY_COLUMNS), classifier)
-        _, nulls, shares = run_together(
-            spark,
-            [
-                lambda: write_csv(cleaned, csv_folder),
-                lambda: null_counts(valid).collect(),
-                lambda: folded_shares(mapping).collect(),
-            ],
-        )
-    return CleaningReport(nulls, shares)
+        return CleaningReport(*run_together(spark, [count_nulls, write_extract]))
 
 
 def cleaned_requests(
@@ -76,7 +82,7 @@ def cleaned_requests(
     Folding depends on all valid requests, so new ones can change earlier rows. After an append
     to the store, `newly_frequent_values` tells whether they do.
     """
-    return with_features(folding.fold(flat_requests(store, IS_VALID), CATEGORY_COLUMNS), classifier)
+    return _cleaned(store, folding.mapping(category_counts(store)), classifier)
 
 
 def with_features(flat: DataFrame, classifier: Classifier) -> DataFrame:
@@ -136,3 +142,9 @@ def rejected_requests(store: Tables) -> DataFrame:
     END AS reason"""
     requests = stored_requests(store, ["agency_code", "agency_name"])
     return requests.selectExpr(*SERVICE_REQUEST.columns, reason).where("reason IS NOT NULL")
+
+
+def _cleaned(store: Tables, mapping: DataFrame, classifier: Classifier) -> DataFrame:
+    valid = spread(store[SERVICE_REQUEST].where(IS_VALID))
+    flat = with_attributes(valid, store, FLAT.columns, CategoryRewriter(mapping, CATEGORY_COLUMNS))
+    return with_features(flat, classifier)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.parsing import NULL_TOKENS
+from casemart.operators.lookup import spread
 from casemart.operators.ranking import first_per_key
 from casemart.plans.profiles import extent
 from casemart.plans.raw import Scope
@@ -23,7 +24,7 @@ from casemart.sources.scratch import materialize
 
 PAGE_QUARANTINE = Table("bad_pages", "page string, record_no int, defect string, text string")
 IMPORTED = Table("raw_requests", f"file string, file_id bigint, {RAW.ddl}")
-FILE_QUARANTINE = Table("bad_records", "file string, file_id bigint, defect string, text string")
+FILE_QUARANTINE = Table("bad_records", f"defect string, text string, {IMPORTED.ddl}")
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ def extract_pages(
     """
     csv_folder = extract_csv_folder(folder)
     with page_quarantine(spark, folder).load() as load:
-        records = materialize(records_to_keep(read_pages(spark, pages), scope))
+        records = materialize(records_to_keep(spread(read_pages(spark, pages)), scope))
         requests = records.where("defect IS NULL").selectExpr(*RAW.columns)
         load.clear(PAGE_QUARANTINE)
         size, quarantined, _ = run_together(
@@ -83,7 +84,7 @@ def page_quarantine(spark: SparkSession, folder: str) -> Layer:
 
 def export_raw(raw: DataFrame, folder: str, scope: Scope = Scope()) -> None:
     """Overwrite a CSV folder with the rows of a raw table that are in scope."""
-    write_csv(raw.where(scope.condition()).selectExpr(*RAW.columns), folder)
+    write_csv(spread(raw.where(scope.condition()).selectExpr(*RAW.columns)), folder)
 
 
 def import_csv_files(
@@ -112,7 +113,7 @@ def validate_pages(pages: DataFrame) -> DataFrame:
     """
     known = ", ".join(f"'{name}'" for name in RAW.columns)
     records = materialize(
-        parse_pages(pages.select("page_id", "body")).selectExpr(
+        parse_pages(spread(pages.select("page_id", "body"))).selectExpr(
             "page_id",
             "record_no",
             "is_record",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,23 +29,30 @@ IS_OPEN_OR_CLOSED_LATER = "coalesce(closed_timestamp, created_timestamp) >= crea
 # A valid request becomes a fact if it has the attributes that the star requires.
 CAN_BE_KEYED = "channel IS NOT NULL AND agency_code IS NOT NULL AND agency_name IS NOT NULL"
 
+_FLAT_NAMES = {"descriptor": "complaint_descriptor"}
 
-def with_attributes(requests: DataFrame, store: Tables, attributes: Collection[str]) -> DataFrame:
+
+def with_attributes(
+    requests: DataFrame,
+    store: Tables,
+    attributes: Collection[str],
+    rewrite: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Add the named columns of the flat table to `requests`. A missing parent gives nulls.
 
     Spark keeps a left join even if none of its columns is used, so only the parents that are
-    needed are joined, each cut down to the columns that are.
+    needed are joined, each cut down to the columns that are. `rewrite` is applied to each table
+    before the joins, where it meets a parent's value once and not once per request.
     """
     wanted = set(attributes) | ({"borough_id"} if "borough_name" in attributes else set())
-    rows = requests
+    rows = rewrite(requests)
     for table in (LOCATION, BOROUGH, AGENCY, COMPLAINT, PARK):
-        flat_names = {name: name for name in table.columns[1:]}
-        if table is COMPLAINT:
-            flat_names["descriptor"] = "complaint_descriptor"
+        flat_names = {name: _FLAT_NAMES.get(name, name) for name in table.columns[1:]}
         columns = [f"{name} AS {flat}" for name, flat in flat_names.items() if flat in wanted]
         if columns:
-            parent = store[table].selectExpr(table.key, *columns)
-            rows = lookup(rows, parent, [table.key], keys_like=None if table is BOROUGH else requests)
+            parent = rewrite(store[table].selectExpr(table.key, *columns))
+            keys_like = requests if table in SERVICE_REQUEST.parents else rows
+            rows = lookup(rows, parent, [table.key], keys_like=keys_like)
     return rows
 
 
@@ -53,8 +60,12 @@ def stored_requests(
     store: Tables, attributes: Sequence[str] = (), upper: Sequence[str] = (), where: str = "true"
 ) -> DataFrame:
     """The requests that meet `where`, with `attributes` as stored and those in `upper` upper-cased."""
-    rows = with_attributes(store[SERVICE_REQUEST].where(where), store, [*attributes, *upper])
-    return rows.withColumns({name: F.upper(name) for name in upper})
+
+    def upper_cased(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.upper(name) for name in rows.columns if name in upper})
+
+    requests = store[SERVICE_REQUEST].where(where)
+    return with_attributes(requests, store, [*attributes, *upper], upper_cased)
 
 
 def valid_requests(

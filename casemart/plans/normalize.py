@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,22 +138,22 @@ def find_members(
     """The members of parent `tables` in `rows`, the new ones numbered by first appearance."""
     spark = rows.sparkSession
 
-    def with_ids(table: Table, firsts: DataFrame) -> dict[Table, Members]:
+    def members_of(table: Table, candidates: DataFrame) -> dict[Table, Members]:
+        key, order = NATURAL_KEYS[table], _deciding_order(table)
+        whole_board = ["community_board"] if compat and table is LOCATION else []
+        firsts = first_per_key(_only(candidates, order, key), key + whole_board, order)
+        if table is LOCATION:
+            firsts = materialize(firsts)
         stored = stored_members(store, table) if store.has_data(table) else None
-        return {table: assign_ids(firsts, NATURAL_KEYS[table], _ORDER, table.key, stored)}
+        return {table: assign_ids(firsts, key, order, table.key, stored)}
 
     def lookup_members() -> dict[Table, Members]:
-        keys = {table: NATURAL_KEYS[table] for table in tables if table in LOOKUP_TABLES}
-        leading = materialize(_possible_first_rows(rows, list(keys.values())))
-        firsts = {table: first_per_key(leading, key, _ORDER) for table, key in keys.items()}
-        return _combined(run_together(spark, [partial(with_ids, *pair) for pair in firsts.items()]))
+        small = [table for table in tables if table in LOOKUP_TABLES]
+        leading = materialize(_possible_first_rows(rows, small))
+        return _combined(run_together(spark, [partial(members_of, t, leading) for t in small]))
 
-    def location_members() -> dict[Table, Members]:
-        key = NATURAL_KEYS[LOCATION] + (["community_board"] if compat else [])
-        return with_ids(LOCATION, materialize(first_per_key(rows, key, _ORDER)))
-
-    jobs = [lookup_members, location_members] if LOCATION in tables else [lookup_members]
-    return _combined(run_together(spark, jobs))
+    jobs = [partial(members_of, LOCATION, rows)] if LOCATION in tables else []
+    return _combined(run_together(spark, [lookup_members, *jobs]))
 
 
 def new_parent_rows(members: Mapping[Table, Members]) -> dict[Table, DataFrame]:
@@ -199,15 +199,48 @@ def unmatched_locations(raw: DataFrame, store: Tables) -> DataFrame:
     )
 
 
-def _possible_first_rows(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
+def shadowed_members(store: Tables) -> DataFrame:
+    """The stored members for which the legacy lookup returns another id, or none.
+
+    `requests` is how many requests have such a member, and so would be linked wrongly.
+    """
+    parts = []
+    for table, key in LEGACY_KEYS.items():
+        members = stored_members(store, table).selectExpr(f"{table.key} AS member_id", *key)
+        highest = highest_id_per_value(members.withColumnRenamed("member_id", "found_id"), key, "found_id")
+        used = store[SERVICE_REQUEST].groupBy(F.col(table.key).alias("member_id")).count()
+        parts.append(
+            lookup(members, highest, key, nulls_match=table is LOCATION)
+            .where("member_id IS DISTINCT FROM found_id")
+            .join(used, "member_id", "left")
+            .selectExpr(
+                f"'{table.name}' AS table_name", "member_id", "found_id", "nvl(count, 0) AS requests"
+            )
+        )
+    return reduce(DataFrame.union, parts)
+
+
+def _deciding_order(table: Table) -> list[str]:
+    """The raw order up to the table's last column. Two members differ by then at the latest."""
+    own = [place for place, term in enumerate(_ORDER) if term.split()[0] in table.columns]
+    return _ORDER[: max(own) + 1]
+
+
+def _only(rows: DataFrame, order: Sequence[str], others: Sequence[str] = ()) -> DataFrame:
+    return rows.selectExpr(*dict.fromkeys([*(term.split()[0] for term in order), *others]))
+
+
+def _possible_first_rows(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """The few rows created at the newest time of some member.
 
     A member's first row is among them, so the small tables never sort the whole extract.
     """
+    keys = [NATURAL_KEYS[table] for table in tables]
     columns = [name for key in keys for name in key]
     newest = rows.groupingSets(keys, *columns).agg(F.max("created_timestamp").alias("newest"))
     times = materialize(newest.selectExpr("newest AS created_timestamp"))
-    return lookup(rows, times, ["created_timestamp"], "left_semi")
+    narrow = _only(rows, max(map(_deciding_order, tables), key=len))
+    return lookup(narrow, times, ["created_timestamp"], "left_semi")
 
 
 def _link_as_legacy(

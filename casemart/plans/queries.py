@@ -42,6 +42,7 @@ from casemart.schemas import (
     DIM_DATE,
     DIM_LOCATION,
     DIM_RESOLUTION,
+    DIMENSIONS,
     FACT,
     FEED,
     FILE_ARCHIVE,
@@ -62,6 +63,7 @@ from casemart.sources.dataset import (
     table_path,
 )
 from casemart.sources.layer import Snapshot
+from casemart.sources.pages import is_good_record, parse_pages
 from casemart.sources.scratch import materialize, scratch_path
 
 log = logging.getLogger(__name__)
@@ -80,6 +82,18 @@ def extract_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, report.csv_folder, RAW)
 
 
+def scan_request_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All good records of the landed pages, in scope or not, typed and with their place."""
+    records = parse_pages(read_table(spark, data_dir, PAGE_ARCHIVE)).where(is_good_record())
+    return records.select("page_id", "record_no", *RAW.columns)
+
+
+def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table, the landed pages and the feed as one 31-column extract, repeats included."""
+    tables = [read_table(spark, data_dir, table) for table in (RAW, FEED)]
+    return raw.stack_batches([*tables, scan_request_pages(spark, data_dir)])
+
+
 def validate_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed downloads, bad records, overlap and unknown fields, per landed page."""
     return extract.validate_pages(read_table(spark, data_dir, PAGE_ARCHIVE))
@@ -111,6 +125,11 @@ def newest_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.page(read_table(spark, data_dir, RAW))
 
 
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five newest raw requests in scope, as a first look at an extract."""
+    return raw.page(read_table(spark, data_dir, RAW), limit=raw.PREVIEW_ROWS)
+
+
 def first_row_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw row that the loader keeps for each request, and how often it was repeated."""
     return raw.first_rows_with_counts(read_table(spark, data_dir, RAW))
@@ -177,6 +196,11 @@ def unmatched_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.unmatched_locations(read_table(spark, data_dir, RAW), store)
 
 
+def last_key_per_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored members that the legacy lookup, which takes a value's highest id, gets wrong."""
+    return normalize.shadowed_members(read_store(spark, data_dir))
+
+
 def audit_normalized_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breaches of the store's key, uniqueness and foreign-key rules, under the files' names."""
     file_names = {table.name: name for table, name in STORE_NAMES.items()}
@@ -300,6 +324,14 @@ def build_category_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _listed_together(tables, "dimension", "member_key")
 
 
+def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fact with the attributes of all six dimensions, for tools that want one table."""
+    folder = _loaded_star(spark, data_dir, read_classifier(spark, data_dir))
+    attributes = [name for table in DIMENSIONS for name in table.columns[1:]]
+    facts = reports.join_dimensions(star.star_layer(spark, folder).read())
+    return facts.select("fact_id", *attributes, "wait_time_hours")
+
+
 def wait_time_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven wait-time reports, answered from a star that is loaded from the store."""
     return reports.run_reports(spark, _loaded_star(spark, data_dir))

@@ -18,7 +18,16 @@ from casemart.operators.folding import Folding
 from casemart.operators.lookup import lookup
 from casemart.plans.flatten import CAN_BE_KEYED, valid_requests
 from casemart.plans.star import UNKNOWN_LOCATION_TYPE, star_layer
-from casemart.schemas import DIM_CHANNEL, DIM_COMPLAINT, DIM_DATE, DIM_LOCATION, FACT, Table, Tables
+from casemart.schemas import (
+    DIM_CHANNEL,
+    DIM_COMPLAINT,
+    DIM_DATE,
+    DIM_LOCATION,
+    DIMENSIONS,
+    FACT,
+    Table,
+    Tables,
+)
 
 MEASURES = "count bigint, stdev_waittime_hours double, mean_waittime_hours double"
 ALL_REPORTS = Table("wait_time_reports", f"report string, group_value string, {MEASURES}")
@@ -57,11 +66,7 @@ def reports_from_star(star: Tables, names: Sequence[str] = tuple(REPORTS)) -> Da
     A fact without a member in a dimension is left out of that dimension's reports only.
     """
     reports = {name: REPORTS[name] for name in names}
-    rows = facts = star[FACT]
-    for dimension in dict.fromkeys(report.dimension for report in reports.values()):
-        members = star[dimension].selectExpr("*", f"true AS in_{dimension.name}")
-        rows = lookup(rows, members, [dimension.key], keys_like=facts)
-
+    rows = join_dimensions(star, list(dict.fromkeys(r.dimension for r in reports.values())))
     groups = ", ".join(
         f"'{name}', string({report.attribute}), in_{report.dimension.name}"
         for name, report in reports.items()
@@ -77,6 +82,15 @@ def reports_from_star(star: Tables, names: Sequence[str] = tuple(REPORTS)) -> Da
     )
 
 
+def join_dimensions(star: Tables, dimensions: Sequence[Table] = DIMENSIONS) -> DataFrame:
+    """The facts with the attributes of `dimensions`, and `in_<dimension>` where a member is found."""
+    rows = facts = star[FACT]
+    for dimension in dimensions:
+        members = star[dimension].selectExpr("*", f"true AS in_{dimension.name}")
+        rows = lookup(rows, members, [dimension.key], keys_like=facts)
+    return rows
+
+
 def reports_from_store(
     store: Tables, names: Sequence[str] = tuple(REPORTS), threshold: int = Folding.threshold
 ) -> DataFrame:

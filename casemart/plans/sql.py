@@ -32,7 +32,8 @@ _CATEGORIES = """
     borough_name channel park_facility_name park_borough city
 """.split()
 
-_NAN_AS_NULL = _each("if(isnan(@), NULL, @) AS @", _NUMBERS)
+# Compared as text, because DuckDB concludes from Parquet's minimum and maximum that no NaN occurs.
+NAN_AS_NULL = _each("nullif(@::TEXT, 'nan')::DOUBLE AS @", _NUMBERS)
 _TOKENS_AS_NULL = _each(
     "if(@ IN ('', 'N/A', 'n/a', 'NA', 'NULL', 'null', 'None', 'NaN', 'nan'), NULL, @) AS @",
     _RAW_TEXT,
@@ -86,7 +87,7 @@ ordered AS MATERIALIZED (
         resolution_action_updated_date AS resolution_action_updated_timestamp,
         open_data_channel_type AS channel, agency AS agency_code, borough AS borough_name,
         incident_zip AS zip, nullif(regexp_extract(community_board, '\\S+'), '') AS board_id
-    FROM (SELECT * REPLACE ({_NAN_AS_NULL}) FROM {source})),
+    FROM (SELECT * REPLACE ({NAN_AS_NULL}) FROM {source})),
 first_rows AS (FROM ordered QUALIFY place = min(place) OVER (PARTITION BY unique_key))"""
 
 
@@ -126,7 +127,7 @@ store_location AS (
 store_request AS ({_LINKED_REQUESTS})"""
 _NAMED_LOCATIONS = f"""
 named_locations AS (
-    SELECT * REPLACE ({_NAN_AS_NULL}) FROM store_location LEFT JOIN store_borough USING (borough_id))
+    SELECT * REPLACE ({NAN_AS_NULL}) FROM store_location LEFT JOIN store_borough USING (borough_id))
 """
 
 REQUESTS = """
@@ -246,6 +247,19 @@ EXTRACT_REQUESTS = statement(
     PAGE_RECORDS, f"SELECT {_RAW} FROM page_records WHERE good AND {IN_SCOPE}"
 )
 
+SCAN_REQUEST_PAGES = statement(
+    PAGE_RECORDS, f"SELECT page_id, record_no::INT AS record_no, {_RAW} FROM page_records WHERE good"
+)
+
+UNION_BATCHES = statement(
+    PAGE_RECORDS,
+    _each(
+        f"SELECT {_RAW} FROM @",
+        ["raw_requests", "request_feed", "page_records WHERE good"],
+        " UNION ALL ",
+    ),
+)
+
 VALIDATE_LANDED_PAGES = statement(
     PAGE_RECORDS,
     f"""
@@ -266,7 +280,7 @@ FROM arrays p""",
 )
 
 RAW_CSV_ROUND_TRIP = f"""
-SELECT * REPLACE ({_NAN_AS_NULL}, {_TOKENS_AS_NULL}) FROM (FROM raw_requests WHERE {IN_SCOPE})"""
+SELECT * REPLACE ({NAN_AS_NULL}, {_TOKENS_AS_NULL}) FROM (FROM raw_requests WHERE {IN_SCOPE})"""
 
 KEYSET_BACKFILL = f"""
 SELECT *, ((position - 1) // 50000 + 1)::INT AS batch_no,
@@ -282,6 +296,8 @@ NEWEST_PAGE = statement(
     _RAW_IN_SCOPE, f"SELECT place AS position, {_RAW} FROM ordered WHERE place <= 2000"
 )
 
+PREVIEW_ROWS = f"FROM ({NEWEST_PAGE}) WHERE position <= 5"
+
 FIRST_ROW_PER_REQUEST = statement(
     _ALL_RAW,
     f"""
@@ -411,6 +427,23 @@ FROM ordered r
 WHERE NOT EXISTS (FROM named_locations l WHERE {_same("l", "r", _PARENT_KEYS["location"])})""",
 )
 
+LAST_KEY_PER_VALUE = statement(
+    _NAMED_LOCATIONS,
+    " UNION ALL ".join(
+        f"""
+FROM (SELECT '{table}' AS table_name, {table}_id AS member_id,
+          (SELECT max({table}_id) FROM {rows} o WHERE {same_value}) AS found_id,
+          (SELECT count(*) FROM store_request r WHERE r.{table}_id = m.{table}_id) AS requests
+      FROM {rows} m)
+WHERE member_id IS DISTINCT FROM found_id"""
+        for table, rows, same_value in [
+            ("complaint", "store_complaint", "o.complaint_type = m.complaint_type"),
+            ("park", "store_park", "o.park_facility_name = m.park_facility_name"),
+            ("location", "named_locations", _same("o", "m", _ADDRESS)),
+        ]
+    ),
+)
+
 NEWEST_DELIVERIES = """
 newest AS (
     FROM request_feed
@@ -524,7 +557,7 @@ FROM counts""",
 
 PROFILE_NULLS = statement(
     REQUESTS,
-    f"profiled AS (SELECT * REPLACE ({_NAN_AS_NULL}) FROM valid)",
+    f"profiled AS (SELECT * REPLACE ({NAN_AS_NULL}) FROM valid)",
     _each(
         """
 SELECT '@' AS column_name, count(*) - count(@) AS null_count, null_count / count(*) AS null_share
@@ -550,6 +583,18 @@ APPEND_STAR_FACTS = statement(
     _star("if(created_timestamp < '2025-12-01', 1, 2)"), "FROM fact_service_request"
 )
 
+STAR_JOIN = statement(
+    STAR,
+    """
+SELECT request_id AS fact_id, date, year(date)::INT AS year, month(date)::INT AS month,
+    day(date)::INT AS day, (isodow(date) - 1)::INT AS weekday, (isodow(date) >= 6)::INT AS is_weekend,
+    agency_code, arg_min(agency_name, request_id) OVER (PARTITION BY agency_code) AS agency_name,
+    complaint_type, if(complaint_type IS NULL, NULL, complaint_descriptor) AS descriptor,
+    channel AS channel_name, resolution_type, location_type, board_id, borough_name AS borough,
+    zip, city, hours AS wait_time_hours
+FROM loaded""",
+)
+
 BUILD_DIM_DATE = statement(
     STAR,
     """

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemart.operators.lookup import spread
+
 
 def restore_pages(archive: DataFrame, folder: str) -> None:
     """Write each page to a file of its own. A download without a body becomes a blank file."""
-    archive.select("body").write.option("maxRecordsPerFile", 1).text(folder)
+    spread(archive.select("body")).write.option("maxRecordsPerFile", 1).text(folder)
 
 
 def restore_csv_files(archive: DataFrame, folder: str) -> None:
     """Write each extract to a file of its own, in a subfolder named `file_id=<number>`."""
-    archive.select("file_id", "body").write.partitionBy("file_id").text(folder)
+    spread(archive.select("file_id", "body")).write.partitionBy("file_id").text(folder)
 
 
 def file_id_in(path: str) -> Column:

@@ -55,8 +55,8 @@ def read_raw_records(
 ) -> DataFrame:
     """Every record of the raw CSV files under `path`, good or bad.
 
-    Gives `file`, the 31 typed raw columns, `defect` (null for a good record) and, for a bad
-    record, its `text`. Codes stay text, nothing is trimmed, and `null_tokens` become null.
+    Gives `file`, the 31 typed raw columns, `defect` (null for a good record) and the `text`
+    that makes a record bad. Codes stay text, nothing is trimmed, and `null_tokens` become null.
     """
     *leading, last = RAW.columns
     lines = spark.read.option("columnPruning", False).csv(
@@ -73,7 +73,7 @@ def read_raw_records(
         *leading,
         rf"TRIM(TRAILING '\r' FROM {last}) AS {last}",
         "_misfit",
-        f"struct({', '.join(RAW.columns)}) AS _as_read",
+        "struct(unique_key, created_date, closed_date) AS _as_read",
     ).where("_misfit IS DISTINCT FROM ''")
     records = type_records(tokens_to_null(fields, RAW.columns, null_tokens), time_separators=" T")
     return records.selectExpr(

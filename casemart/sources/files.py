@@ -28,6 +28,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_parquet(path: str) -> bool:
+    """Whether a file or folder is named as a Parquet table."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` made absolute, with its file system's scheme."""
     system, location = locate(spark, path)

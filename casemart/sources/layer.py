@@ -25,6 +25,8 @@ from casemart.session import run_together
 from casemart.sources.files import Journal, qualified
 from casemart.sources.scratch import scratch_scope
 
+SMALL_FILE_BYTES = 8 * 2**20
+
 
 class Snapshot(Mapping[Table, DataFrame]):
     """Tables as they stood at one moment, each read with its declared schema.
@@ -117,21 +119,25 @@ class Load(Snapshot):
         Only the files that hold such a key are rewritten. The keys are read more than once.
         """
         keys = rows if replacing is None else replacing
-        touched = self._files_with_keys(table, keys, on)
         jobs = [partial(self.append, table, rows)]
-        if touched:
-            files = {_plain_path(uri) for uri in self[table].inputFiles()}
-            self.paths[table] = sorted(files - touched)
-            others = rows_without_keys(_read(self.spark, table, sorted(touched)), keys, on)
-            jobs.append(partial(self.append, table, others))
+        if self.has_data(table):
+            stored = self[table].select(*on, "_metadata.file_path")
+            if touched := _files_in(rows_with_keys(stored, keys, on)):
+                others = rows_without_keys(self._take_out(table, touched), keys, on)
+                jobs.append(partial(self.append, table, others))
         run_together(self.spark, jobs)
 
-    def _files_with_keys(self, table: Table, keys: DataFrame, on: Sequence[str]) -> set[str]:
-        if not self.has_data(table):
-            return set()
-        stored = self[table].select(*on, "_metadata.file_path")
-        files = rows_with_keys(stored, keys, on).select("file_path").distinct()
-        return {_plain_path(row.file_path) for row in files.collect()}
+    def merge_small_files(self, table: Table) -> None:
+        """Rewrite the small files that many small loads leave behind. No row changes."""
+        if self.has_data(table):
+            stored = self[table].where(f"_metadata.file_size < {SMALL_FILE_BYTES}")
+            if len(small := _files_in(stored.select("_metadata.file_path"))) > 1:
+                self.append(table, self._take_out(table, small).hint("rebalance"))
+
+    def _take_out(self, table: Table, files: set[str]) -> DataFrame:
+        """Drop `files` from the table's listing, and return their rows."""
+        self.paths[table] = sorted(set(map(_plain_path, self[table].inputFiles())) - files)
+        return _read(self.spark, table, sorted(files))
 
 
 class Layer:
@@ -220,5 +226,9 @@ def _check_columns(table: Table, found: Mapping[str, str]) -> None:
         raise SchemaError(f"table {table.name} has another schema: lacks {lacking}, has {extra}")
 
 
+def _files_in(rows: DataFrame) -> set[str]:
+    return {_plain_path(row.file_path) for row in rows.select("file_path").distinct().collect()}
+
+
 def _plain_path(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.parsing import type_records
 from casemart.schemas import PAGE_ARCHIVE, RAW
+from casemart.sources.files import is_parquet
 
 MALFORMED_PAGE = "malformed_page"
 
@@ -18,7 +19,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
     `path` is a folder of JSON files, or a page archive if it ends in `.parquet`.
     """
-    if path.rstrip("/").endswith(".parquet"):
+    if is_parquet(path):
         archive = spark.read.schema(PAGE_ARCHIVE.ddl).parquet(path)
         return archive.selectExpr("string(page_id) AS page", "body")
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from casemart.schemas import FEED, Table
 from casemart.session import run_together
 from casemart.sources.layer import Load
 from casemart.sources.scratch import materialize
-from casemart.streaming.job import StreamJob
+from casemart.streaming.job import StreamJob, first_sightings
 
 HOURLY_INTAKE = Table("hourly_intake", "hour_start timestamp_ntz, borough string, requests bigint")
 OUTCOME_COUNTS = Table("outcome_counts", "window_start date, resolution_type string, closings bigint")
@@ -38,14 +36,15 @@ _IS_VALID = "closed_date >= created_date AND resolution_description IS NOT NULL"
 
 def hourly_intake() -> StreamJob:
     """Count distinct requests per hour of creation and borough; further versions add nothing."""
-    groups = ["hour_start", "borough"]
 
     def changes(feed: DataFrame) -> DataFrame:
         requests = feed.select("unique_key", hour_start("created_date"), F.upper("borough"))
-        unseen = requests.toDF("unique_key", *groups).dropDuplicates()
-        return unseen.groupBy(*groups).agg(F.count("*").alias("requests"))
+        return first_sightings(requests.toDF("unique_key", "hour_start", "borough"))
+
+    def apply(load: Load, requests: DataFrame) -> None:
+        _add_to_counts(load, HOURLY_INTAKE, requests)
 
-    return _counting_job(HOURLY_INTAKE, groups, changes)
+    return StreamJob(FEED, (HOURLY_INTAKE,), changes, apply)
 
 
 def outcome_counts(classifier: Classifier = Classifier(), window_days: int = 7) -> StreamJob:
@@ -53,16 +52,17 @@ def outcome_counts(classifier: Classifier = Classifier(), window_days: int = 7)
 
     A version that is sent again counts once; a request that is closed again counts again.
     """
-    groups = ["window_start", "resolution_type"]
 
     def changes(feed: DataFrame) -> DataFrame:
         closings = classifier.classify(feed.where(_IS_VALID))
-        unseen = closings.select("unique_key", "closed_date", "resolution_type").dropDuplicates()
+        return first_sightings(closings.select("unique_key", "closed_date", "resolution_type"))
+
+    def apply(load: Load, closings: DataFrame) -> None:
         day = day_of("closed_date")
-        windows = unseen.withColumn("window_start", F.explode(F.sequence(day - (window_days - 1), day)))
-        return windows.groupBy(*groups).agg(F.count("*").alias("closings"))
+        starts = F.explode(F.sequence(day - (window_days - 1), day))
+        _add_to_counts(load, OUTCOME_COUNTS, closings.withColumn("window_start", starts))
 
-    return _counting_job(OUTCOME_COUNTS, groups, changes)
+    return StreamJob(FEED, (OUTCOME_COUNTS,), changes, apply)
 
 
 def wait_by_channel() -> StreamJob:
@@ -80,10 +80,15 @@ def wait_by_channel() -> StreamJob:
     return StreamJob(FEED, (CHANNEL_REPORT, CURRENT_WAITS), changes, _adjust_report)
 
 
-def _counting_job(
-    table: Table, groups: list[str], changes: Callable[[DataFrame], DataFrame]
-) -> StreamJob:
-    return StreamJob(FEED, (table,), changes, lambda load, rows: load.upsert(table, rows, groups))
+def _add_to_counts(load: Load, table: Table, rows: DataFrame) -> None:
+    """Count `rows` into a table whose last column is the count of its other columns' group."""
+    *groups, count = table.columns
+    counts = rows.groupBy(*groups).agg(F.count("*").alias(count))
+    if load.has_data(table):
+        added = materialize(counts)
+        both = added.union(rows_with_keys(load[table], added, groups))
+        counts = materialize(both.groupBy(*groups).agg(F.sum(count).alias(count)))
+    load.upsert(table, counts, groups)
 
 
 def _adjust_report(load: Load, versions: DataFrame) -> None:

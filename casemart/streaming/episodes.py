@@ -12,7 +12,7 @@ from casemart.operators.lookup import rows_with_keys
 from casemart.schemas import FEED, Table
 from casemart.sources.layer import Load
 from casemart.sources.scratch import materialize
-from casemart.streaming.job import StreamJob
+from casemart.streaming.job import StreamJob, first_sightings
 
 EPISODES = Table(
     "address_episodes",
@@ -35,7 +35,7 @@ def address_episodes(pause_minutes: int = 60) -> StreamJob:
 
     def changes(feed: DataFrame) -> DataFrame:
         reports = feed.dropna(subset=["incident_address", "complaint_type"])
-        return reports.select(*_GROUP, "unique_key", "created_date").dropDuplicates()
+        return first_sightings(reports.select(*_GROUP, "unique_key", "created_date"))
 
     return StreamJob(FEED, (EPISODES,), changes, partial(_add_reports, pause_minutes))
 

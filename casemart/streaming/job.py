@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casemart.schemas import Table
@@ -20,6 +21,7 @@ from casemart.sources.layer import Layer, Load, Snapshot
 from casemart.sources.scratch import scratch_path
 
 BYTES_PER_BATCH = 64 * 2**30
+BATCHES_PER_TIDY_UP = 50
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -99,3 +101,17 @@ class StreamJob:
             if batch_id > load.notes.get("batch_id", -1):
                 self.apply(load, layer.spark.read.schema(batch.schema).parquet(path))
                 load.notes["batch_id"] = batch_id
+            if (batch_id + 1) % BATCHES_PER_TIDY_UP == 0:
+                for table in self.tables:
+                    load.merge_small_files(table)
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the micro-batch in which it first arrives.
+
+    Unlike `dropDuplicates`, an aggregate merges copies before the shuffle, so a flood of them
+    never reaches one task. In a stream, the current time is a constant that marks the batch.
+    """
+    marked = stream.withColumn("_batch", F.current_timestamp())
+    seen = marked.groupBy(*stream.columns).agg(F.expr("min(_batch) = max(_batch) AS _is_new"))
+    return seen.where("_is_new").drop("_is_new")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.errors import CasemartError
+from casemart.functions.outcomes import Classifier
 from casemart.functions.times import SECONDS_PER_HOUR, wall_clock
 from casemart.plans.flatten import valid_requests
 from casemart.schemas import Tables
@@ -58,13 +59,31 @@ PRIOR_REQUESTS = 10
 DECIMALS = 6
 
 
-def split_by_day(store: Tables, day: str) -> tuple[DataFrame, DataFrame]:
-    """The valid requests closed before `day`, to learn from, and those created since, to predict."""
-    requests = valid_requests(store, upper=INTAKE_ATTRIBUTES)
-    return (
-        requests.where(F.col("closed_timestamp") < wall_clock(day)),
-        requests.where(F.col("created_timestamp") >= wall_clock(day)),
-    )
+def backtest_waits(store: Tables, day: str, path: str) -> DataFrame:
+    """Learn from the requests closed before `day`, and predict the wait of those created since."""
+    earlier, later = _split(valid_requests(store, upper=INTAKE_ATTRIBUTES), day)
+    if _has_nothing_to_predict(store, day):
+        scored = later.selectExpr("*", "0D AS predicted_hours")
+    else:
+        train_wait_model(earlier, path)
+        scored = predict_waits(later, path)
+    actual = f"wait_seconds / {SECONDS_PER_HOUR} AS actual_hours"
+    return scored.selectExpr("request_id", actual, "predicted_hours")
+
+
+def backtest_outcomes(
+    store: Tables, day: str, path: str, classifier: Classifier = Classifier()
+) -> DataFrame:
+    """Learn from the requests closed before `day`, and predict the outcome of those created since."""
+    requests = classifier.classify(valid_requests(store, upper=INTAKE_ATTRIBUTES))
+    earlier, later = _split(requests, day)
+    if _has_nothing_to_predict(store, day):
+        scored = later.selectExpr("*", "'' AS predicted_type", "0D AS confidence")
+    else:
+        train_outcome_model(earlier, path)
+        scored = predict_outcomes(later, path)
+    actual = "resolution_type AS actual_type"
+    return scored.selectExpr("request_id", actual, "predicted_type", "confidence")
 
 
 def train_wait_model(requests: DataFrame, path: str) -> None:
@@ -116,6 +135,17 @@ def predict_outcomes(requests: DataFrame, path: str) -> DataFrame:
     )
 
 
+def _split(requests: DataFrame, day: str) -> tuple[DataFrame, DataFrame]:
+    return (
+        requests.where(F.col("closed_timestamp") < wall_clock(day)),
+        requests.where(F.col("created_timestamp") >= wall_clock(day)),
+    )
+
+
+def _has_nothing_to_predict(store: Tables, day: str) -> bool:
+    return _split(valid_requests(store), day)[1].isEmpty()
+
+
 def _traits(traits: Mapping[str, str]) -> Column:
     named = (f"concat_ws('|', '{name}', string(struct({parts})))" for name, parts in traits.items())
     return F.expr(f"array({', '.join(named)})")

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemart.functions.times import SECONDS_PER_HOUR
 from casemart.models import board_effects, forecast, intake, neighbourhoods, rule_mining
 from casemart.schemas import SERVICE_REQUEST
 from casemart.sources.dataset import read_classifier, read_store, read_table
@@ -24,23 +23,14 @@ def adjusted_board_waits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_wait_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wait predicted at intake for each later request, next to its actual wait."""
-    earlier, later = intake.split_by_day(read_store(spark, data_dir), PREDICT_FROM)
     model = scratch_path(spark, "wait_model")
-    intake.train_wait_model(earlier, model)
-    return intake.predict_waits(later, model).selectExpr(
-        "request_id", f"wait_seconds / {SECONDS_PER_HOUR} AS actual_hours", "predicted_hours"
-    )
+    return intake.backtest_waits(read_store(spark, data_dir), PREDICT_FROM, model)
 
 
 def predict_resolution_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome predicted at intake for each later request, next to its actual outcome."""
-    periods = intake.split_by_day(read_store(spark, data_dir), PREDICT_FROM)
-    earlier, later = map(read_classifier(spark, data_dir).classify, periods)
-    model = scratch_path(spark, "outcome_model")
-    intake.train_outcome_model(earlier, model)
-    return intake.predict_outcomes(later, model).selectExpr(
-        "request_id", "resolution_type AS actual_type", "predicted_type", "confidence"
-    )
+    store, model = read_store(spark, data_dir), scratch_path(spark, "outcome_model")
+    return intake.backtest_outcomes(store, PREDICT_FROM, model, read_classifier(spark, data_dir))
 
 
 def forecast_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.analytics.waits import TAIL_QUANTILES
+from casemart.analytics.waits import tail_hours
 from casemart.functions.outcomes import Classifier
 from casemart.functions.times import SECONDS_PER_HOUR, day_of, whole_seconds
 from casemart.operators.lookup import lookup
-from casemart.operators.quantiles import exact_quantiles
 from casemart.operators.ranking import first_per_key
 from casemart.sources.scratch import materialize
 
@@ -28,21 +27,18 @@ def weekly_lag(deliveries: DataFrame) -> DataFrame:
             whole_seconds("updated", "delivered").alias("lag_seconds"),
         )
     )
-    wanted = {**TAIL_QUANTILES, "max": 1.0}
-    return exact_quantiles(materialize(versions), ["week_start"], "lag_seconds", wanted).selectExpr(
-        "week_start", "count AS versions", *(f"{q} / {SECONDS_PER_HOUR} AS {q}_hours" for q in wanted)
-    )
+    lags = tail_hours(materialize(versions), "week_start", "lag_seconds")
+    return lags.withColumnRenamed("count", "versions")
 
 
 def reopenings(deliveries: DataFrame, classifier: Classifier = Classifier()) -> DataFrame:
-    """Per outcome of a request's first closing, how many have a later version that is open again."""
+    """Per outcome of a request's first closing, how many are open again in a later version."""
     versions = _dated(deliveries)
     firsts = first_per_key(
         versions.where("closed_date IS NOT NULL"), ["unique_key"], ["updated", "delivery_id"]
     )
-    closings = materialize(
-        classifier.classify(firsts).selectExpr("unique_key", "updated AS closed_at", "resolution_type")
-    )
+    outcomes = classifier.classify(firsts).withColumnRenamed("updated", "closed_at")
+    closings = materialize(outcomes.select("unique_key", "closed_at", "resolution_type"))
     reopened = (
         lookup(versions.where("closed_date IS NULL"), closings, ["unique_key"], "inner")
         .where("updated > closed_at")

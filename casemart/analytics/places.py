@@ -24,8 +24,9 @@ _IS_PLACED = f"{_X} > 0 AND {_X} < {MAX_FEET} AND {_Y} > 0 AND {_Y} < {MAX_FEET}
 
 
 def hotspot_grid(store: Tables, cell_feet: int = CELL_FEET) -> DataFrame:
-    """Valid requests, locations and mean wait per grid cell, and the requests in its 3 by 3 block."""
-    per_location = valid_requests(store).groupBy("location_id").agg(
+    """Valid requests, locations and mean wait per grid cell, and its neighbourhood's total."""
+    requests = valid_requests(store)
+    per_location = requests.groupBy("location_id").agg(
         F.count("*").alias("count"), F.sum("wait_seconds").alias("seconds")
     )
     cells = _in_cells(per_location, store, cell_feet).agg(
@@ -34,7 +35,10 @@ def hotspot_grid(store: Tables, cell_feet: int = CELL_FEET) -> DataFrame:
         (F.sum("seconds") / F.sum("count") / SECONDS_PER_HOUR).alias("mean_waittime_hours"),
     )
     shared = cells.select("*", _steps([(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]))
-    own = (F.expr(f"max({name}) FILTER (WHERE dx = 0 AND dy = 0) AS {name}") for name in cells.columns[2:])
+    own = (
+        F.expr(f"max({name}) FILTER (WHERE dx = 0 AND dy = 0) AS {name}")
+        for name in ("count", "locations", "mean_waittime_hours")
+    )
     return (
         shared.withColumns({"cell_x": F.expr("cell_x + dx"), "cell_y": F.expr("cell_y + dy")})
         .groupBy("cell_x", "cell_y")
@@ -109,9 +113,8 @@ def group_properties(locations: DataFrame) -> DataFrame:
 
 def _in_cells(per_location: DataFrame, store: Tables, cell_feet: int) -> GroupedData:
     """Group per-location totals by cell. Totalling first makes the busiest address one row."""
-    placed = store[LOCATION].where(_IS_PLACED).selectExpr(
-        "location_id", f"floor({_X} / {cell_feet}) AS cell_x", f"floor({_Y} / {cell_feet}) AS cell_y"
-    )
+    cell = f"floor({_X} / {cell_feet}) AS cell_x", f"floor({_Y} / {cell_feet}) AS cell_y"
+    placed = store[LOCATION].where(_IS_PLACED).selectExpr("location_id", *cell)
     return per_location.join(placed, "location_id").groupBy("cell_x", "cell_y")
 
 

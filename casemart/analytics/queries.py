@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemart.analytics import deliveries, places, recurrence, resolutions, sketches, waits, workload
+from casemart.analytics import (
+    deliveries,
+    places,
+    recurrence,
+    resolutions,
+    sketches,
+    waits,
+    workload,
+)
 from casemart.schemas import FEED, LOCATION, RAW, RULES, SERVICE_REQUEST
 from casemart.sources.dataset import read_classifier, read_store, read_table
 from casemart.sources.scratch import materialize
@@ -131,7 +139,8 @@ def feed_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reopen_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per outcome of a request's first closing, how often and how soon it is reopened."""
-    return deliveries.reopenings(read_table(spark, data_dir, FEED), read_classifier(spark, data_dir))
+    feed = read_table(spark, data_dir, FEED)
+    return deliveries.reopenings(feed, read_classifier(spark, data_dir))
 
 
 def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,11 @@ def rule_coverage(requests: DataFrame, rules: DataFrame) -> DataFrame:
     matches = lookup(
         sets.selectExpr("explode(ids) AS rule_id", "ids[0] AS winner", "count"), winners, ["winner"]
     )
-    tallies = {"matched": "true", "decided": "winner = rule_id", "overruled": "outcome <> bucket_name"}
+    tallies = {
+        "matched": "true",
+        "decided": "winner = rule_id",
+        "overruled": "outcome <> bucket_name",
+    }
     return (
         rules.join(matches, "rule_id", "left")
         .groupBy("rule_id", "bucket_name")

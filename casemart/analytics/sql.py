@@ -159,7 +159,8 @@ daily AS (
     GROUP BY ALL)""",
     """
 SELECT *, coalesce(baseline > 0 AND requests > 2 * baseline, false) AS is_spike
-FROM (SELECT *, if(row_number() OVER w > 6, avg(requests) OVER (w ROWS 6 PRECEDING), NULL) AS mean_7d,
+FROM (SELECT *,
+          if(row_number() OVER w > 6, avg(requests) OVER (w ROWS 6 PRECEDING), NULL) AS mean_7d,
           (lag(requests, 7) OVER w + lag(requests, 14) OVER w
            + lag(requests, 21) OVER w + lag(requests, 28) OVER w) / 4 AS baseline
       FROM daily WINDOW w AS (PARTITION BY borough ORDER BY day))""",
@@ -208,7 +209,8 @@ runs AS (
     FROM (SELECT address, day - row_number() OVER (PARTITION BY address ORDER BY day)::INT AS run
           FROM (SELECT DISTINCT address, created_timestamp::DATE AS day FROM addressed))
     GROUP BY address, run),
-types AS (SELECT address, type, count(*) AS n FROM addressed WHERE type IS NOT NULL GROUP BY ALL)""",
+types AS (
+    SELECT address, type, count(*) AS n FROM addressed WHERE type IS NOT NULL GROUP BY ALL)""",
     """
 SELECT address[1] AS incident_address, address[2] AS zip, count(*) AS requests,
     count(DISTINCT created_timestamp::DATE) AS active_days,
@@ -264,7 +266,8 @@ SELECT r.request_id, e.request_id AS earlier_request_id,
     epoch(r.created_timestamp - e.created_timestamp) AS gap_seconds,
     sqrt((r.x - e.x) ** 2 + (r.y - e.y) ** 2) AS distance_feet
 FROM placed r JOIN placed e ON upper(e.complaint_type) = upper(r.complaint_type)
-    AND e.created_timestamp BETWEEN r.created_timestamp - INTERVAL 60 MINUTES AND r.created_timestamp
+    AND e.created_timestamp
+        BETWEEN r.created_timestamp - INTERVAL 60 MINUTES AND r.created_timestamp
 WHERE (e.created_timestamp, e.request_id) < (r.created_timestamp, r.request_id)
     AND distance_feet <= 300
 QUALIFY 1 = row_number() OVER (
@@ -294,7 +297,8 @@ dense AS (
     QUALIFY count >= avg(count) OVER ()),
 links AS (SELECT a.cell AS here, b.cell AS there FROM dense a JOIN dense b ON {_TOUCH}),
 reached(cell, other) AS (
-    SELECT cell, cell FROM dense UNION SELECT cell, there FROM reached JOIN links ON here = other)""",
+    SELECT cell, cell FROM dense
+    UNION SELECT cell, there FROM reached JOIN links ON here = other)""",
     """
 SELECT cell_x, cell_y, count, least_cell[1] AS region_x, least_cell[2] AS region_y,
     count(*) OVER w AS region_cells, sum(count) OVER w::BIGINT AS region_requests
@@ -315,7 +319,8 @@ links AS (
 reached(location_id, other) AS (
     SELECT location_id, location_id FROM keyed
     UNION SELECT location_id, there FROM reached JOIN links ON here = other)
-SELECT location_id, min(other) AS property_id, count(*) AS property_size FROM reached GROUP BY ALL"""
+SELECT location_id, min(other) AS property_id, count(*) AS property_size
+FROM reached GROUP BY ALL"""
 
 RESOLUTION_MIX_BY_COMPLAINT = statement(
     REQUESTS,
@@ -334,7 +339,8 @@ WITH matches AS (
     SELECT rule_id, min(rule_id) OVER w AS winner, arg_min(bucket_name, rule_id) OVER w AS outcome
     FROM store_request JOIN resolution_rules ON contains(lower(resolution_description), phrase)
     WINDOW w AS (PARTITION BY request_id))
-SELECT rule_id, bucket_name, count(winner) AS matched, count(*) FILTER (winner = rule_id) AS decided,
+SELECT rule_id, bucket_name, count(winner) AS matched,
+    count(*) FILTER (winner = rule_id) AS decided,
     count(*) FILTER (outcome <> bucket_name) AS overruled
 FROM resolution_rules LEFT JOIN matches USING (rule_id) GROUP BY rule_id, bucket_name"""
 

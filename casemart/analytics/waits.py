@@ -58,9 +58,8 @@ def cube(store: Tables, folding: Folding = Folding()) -> DataFrame:
 def geography_rollup(store: Tables, folding: Folding = Folding()) -> DataFrame:
     """Wait statistics of the facts at `depth` 0 (the city), 1 (borough), 2 (board) and 3 (zip)."""
     levels = ["borough", "board_id", "zip"]
-    requests = fact_waits(store, ["borough_name", *levels]).withColumnRenamed(
-        "borough_name", "borough"
-    )
+    requests = fact_waits(store, ["borough_name", "board_id", "zip"])
+    requests = requests.withColumnRenamed("borough_name", "borough")
     depth = len(levels) - F.bit_count(F.grouping_id())
     return (
         _folded_cells(requests, ["borough", "board_id"], ["zip"], folding)
@@ -131,15 +130,20 @@ def monthly_change(store: Tables) -> DataFrame:
 
 def percentiles_by_complaint(store: Tables) -> DataFrame:
     """The exact median, tail quantiles and maximum of the valid waits per complaint type."""
-    wanted = {**TAIL_QUANTILES, "max": 1.0}
     requests = valid_requests(store, upper=["complaint_type"])
-    return exact_quantiles(requests, ["complaint_type"], "wait_seconds", wanted).selectExpr(
-        "complaint_type", "count", *(f"{q} / {SECONDS_PER_HOUR} AS {q}_hours" for q in wanted)
+    return tail_hours(requests, "complaint_type", "wait_seconds")
+
+
+def tail_hours(rows: DataFrame, group: str, seconds: str) -> DataFrame:
+    """Per group, the `count` of a column of seconds, its `TAIL_QUANTILES` and maximum in hours."""
+    wanted = {**TAIL_QUANTILES, "max": 1.0}
+    return exact_quantiles(rows, [group], seconds, wanted).selectExpr(
+        group, "count", *(f"{name} / {SECONDS_PER_HOUR} AS {name}_hours" for name in wanted)
     )
 
 
 def outliers(store: Tables, spreads: float = 3) -> DataFrame:
-    """The valid requests whose wait is over `spreads` interquartile ranges above their type's Q3."""
+    """Valid requests that waited over `spreads` interquartile ranges beyond their type's Q3."""
     requests = valid_requests(store, upper=["complaint_type"])
     quartiles = exact_quantiles(
         requests, ["complaint_type"], "wait_seconds", {"q1": 0.25, "q3": 0.75}
@@ -165,7 +169,10 @@ def survival_curve(store: Tables) -> DataFrame:
         requests.withColumn("seen_until", F.least("closed_timestamp", now))
         .withColumn("age_seconds", whole_seconds("created_timestamp", "seen_until"))
         .groupBy("agency_code", F.expr(f"age_seconds DIV {SECONDS_PER_HOUR} AS age_hours"))
-        .agg(F.count("*").alias("requests"), F.expr("count_if(closed_timestamp = seen_until) closings"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.expr("count_if(closed_timestamp = seen_until) AS closings"),
+        )
     )
     agency = Window.partitionBy("agency_code")
     at_risk = F.sum("requests").over(agency.orderBy(F.desc("age_hours")))

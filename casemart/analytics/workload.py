@@ -15,7 +15,7 @@ BASELINE_LAGS = (7, 14, 21, 28)
 
 
 def weekday_hour_load(store: Tables) -> DataFrame:
-    """For all 168 hours of the week: valid requests opened and closed, and the openers' mean wait."""
+    """Per hour of the week: valid requests opened and closed, and the wait of those opened."""
     events = valid_requests(store).selectExpr(
         "stack(2, created_timestamp, 1, 0, wait_seconds, closed_timestamp, 0, 1, NULL)"
         " AS (time, created, closed, wait_seconds)"
@@ -76,9 +76,9 @@ def open_backlog(store: Tables) -> DataFrame:
         .groupBy("agency_code", "day")
         .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
     )
-    backlog = F.sum(F.expr("opened - closed")).over(Window.partitionBy("agency_code").orderBy("day"))
+    so_far = Window.partitionBy("agency_code").orderBy("day")
     days = fill_days(daily, "agency_code", first, last, ["opened", "closed"])
-    return days.withColumn("backlog", backlog)
+    return days.withColumn("backlog", F.sum(days.opened - days.closed).over(so_far))
 
 
 def top_complaints_per_board(store: Tables, top: int = 3) -> DataFrame:

@@ -14,8 +14,9 @@ from casemart.catalog import QUERIES
 from casemart.errors import CasemartError
 from casemart.functions.outcomes import STANDARD_FALLBACK, Classifier
 from casemart.operators.folding import Folding
-from casemart.plans import audit, backfill, clean, extract, normalize, reports, stages, star, updates
+from casemart.plans import audit, backfill, clean, extract, normalize, reports, stages, star
 from casemart.plans.raw import PAGE_SIZE, Scope
+from casemart.plans.updates import merge_updates
 from casemart.plans.views import run_sql
 from casemart.schemas import FEED, RAW, RULES, Table
 from casemart.session import build_session
@@ -111,7 +112,7 @@ def _normalize(spark: SparkSession, options: Namespace) -> object:
 def _merge(spark: SparkSession, options: Namespace) -> object:
     """Merge newer versions of requests into the normalized store."""
     deliveries = _parquet(spark, options.feed, FEED)
-    return updates.merge_updates(spark, deliveries, options.store).groupBy("action").count()
+    return merge_updates(spark, deliveries, options.store).groupBy("action").count()
 
 
 def _clean(spark: SparkSession, options: Namespace) -> object:
@@ -168,7 +169,7 @@ def _parser() -> ArgumentParser:
     scope.add_argument("--status", default=Scope.status)
     scope.add_argument("--created-before", default=Scope.created_before, metavar="TIME")
     rules = ArgumentParser(add_help=False)
-    rules.add_argument("--rules", metavar="PARQUET", help="keyword rules to use instead of the standard")
+    rules.add_argument("--rules", metavar="PARQUET", help="your own keyword rules")
     rules.add_argument("--fallback", default=STANDARD_FALLBACK, help="outcome if no rule matches")
     folding = ArgumentParser(add_help=False)
     folding.add_argument("--fold-threshold", type=int, default=Folding.threshold, metavar="N")
@@ -232,7 +233,9 @@ def _classifier(options: Namespace) -> Classifier:
 
 
 def _settings(options: Namespace) -> stages.Settings:
-    return stages.Settings(_scope(options), options.fold_threshold, _classifier(options), options.compat)
+    return stages.Settings(
+        _scope(options), options.fold_threshold, _classifier(options), options.compat
+    )
 
 
 def _raw(spark: SparkSession, path: str) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.errors import CasemartError
@@ -98,25 +97,24 @@ class Classifier:
 
     def classify(self, requests: DataFrame) -> DataFrame:
         """Add `rule_id`, which is null without a match, and `resolution_type`."""
-        rule_id = self._of_first_match(lambda rule: rule.rule_id, None)
-        outcome = self._of_first_match(lambda rule: rule.bucket_name, self.fallback)
-        return _with_columns(requests, rule_id=rule_id.cast("bigint"), resolution_type=outcome)
+        rules, text = sorted(self.rules), F.col("_lowered")
+        first_match = F.when(F.lit(False), 0)
+        for place, rule in enumerate(rules):
+            first_match = first_match.when(text.contains(rule.phrase), place)
+        matched = _lowered(requests).withColumn("_place", first_match.otherwise(len(rules)))
+
+        ids = F.lit([rule.rule_id for rule in rules]).cast("array<bigint>")
+        outcomes = F.lit([*(rule.bucket_name for rule in rules), self.fallback])
+        found = {"rule_id": F.get(ids, "_place"), "resolution_type": F.get(outcomes, "_place")}
+        return matched.withColumns(found).drop("_lowered", "_place")
 
     def list_matches(self, requests: DataFrame) -> DataFrame:
         """Add `rule_ids`: all matching rules, lowest first, as comma-separated text."""
         text = F.col("_lowered")
         ids = (F.when(text.contains(rule.phrase), str(rule.rule_id)) for rule in sorted(self.rules))
-        return _with_columns(requests, rule_ids=F.concat_ws(",", *ids))
-
-    def _of_first_match(self, value: Callable[[Rule], object], otherwise: object) -> Column:
-        text = F.col("_lowered")
-        choice = F.when(F.lit(False), None)
-        for rule in sorted(self.rules):
-            choice = choice.when(text.contains(rule.phrase), value(rule))
-        return choice.otherwise(otherwise)
+        return _lowered(requests).withColumn("rule_ids", F.concat_ws(",", *ids)).drop("_lowered")
 
 
-def _with_columns(requests: DataFrame, **columns: Column) -> DataFrame:
+def _lowered(requests: DataFrame) -> DataFrame:
     """Lower-casing gets a step of its own, or it would be repeated for every rule."""
-    lowered = requests.withColumn("_lowered", F.lower("resolution_description"))
-    return lowered.withColumns(columns).drop("_lowered")
+    return requests.withColumn("_lowered", F.lower("resolution_description"))

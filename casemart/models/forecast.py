@@ -28,7 +28,7 @@ SHARE_PRIOR_REQUESTS = 20_000
 
 
 def forecast_volume(store: Tables, first_day: str, days: int = 28) -> DataFrame:
-    """`forecast` and `actual` per borough for `days` days, learning only from before `first_day`."""
+    """`forecast` and `actual` per borough and day, learning only from before `first_day`."""
     start = date.fromisoformat(first_day)
     daily = materialize(
         daily_requests(store)

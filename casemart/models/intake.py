@@ -7,7 +7,7 @@ training never saw just has no effect, so every request gets a prediction.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from casemart.errors import CasemartError
 from casemart.functions.outcomes import Classifier
-from casemart.functions.times import SECONDS_PER_HOUR, wall_clock
+from casemart.functions.times import SECONDS_PER_HOUR, calendar_parts, wall_clock
 from casemart.plans.flatten import valid_requests
 from casemart.schemas import Tables
 from casemart.sources.scratch import materialize, scratch_scope
@@ -34,21 +34,24 @@ INTAKE_ATTRIBUTES = (
     "board_id",
 )
 
+# Each kind of trait, with the columns whose values together make one.
 OUTCOME_TRAITS = {
-    "agency": "agency_code",
-    "type": "complaint_type",
-    "detail": "complaint_type, complaint_descriptor",
-    "place": "location_type",
-    "channel": "channel",
+    "agency": ["agency_code"],
+    "type": ["complaint_type"],
+    "detail": ["complaint_type", "complaint_descriptor"],
+    "place": ["location_type"],
+    "channel": ["channel"],
 }
 WAIT_TRAITS = {
     **OUTCOME_TRAITS,
-    "borough": "borough_name",
-    "board": "borough_name, board_id",
-    "weekday": "weekday(created_timestamp)",
-    "hour": "hour(created_timestamp)",
+    "borough": ["borough_name"],
+    "board": ["borough_name", "board_id"],
+    "weekday": ["created_weekday"],
+    "hour": ["created_hour"],
 }
 
+Traits = Mapping[str, list[str]]
+
 # A model has a coefficient for at most this many traits, the most frequent ones.
 MAX_TRAITS = 2**18
 
@@ -60,7 +63,7 @@ DECIMALS = 6
 
 
 def backtest_waits(store: Tables, day: str, path: str) -> DataFrame:
-    """Learn from the requests closed before `day`, and predict the wait of those created since."""
+    """Learn from requests closed before `day`, and predict the wait of those created since."""
     earlier, later = _split(valid_requests(store, upper=INTAKE_ATTRIBUTES), day)
     if _has_nothing_to_predict(store, day):
         scored = later.selectExpr("*", "0D AS predicted_hours")
@@ -74,7 +77,7 @@ def backtest_waits(store: Tables, day: str, path: str) -> DataFrame:
 def backtest_outcomes(
     store: Tables, day: str, path: str, classifier: Classifier = Classifier()
 ) -> DataFrame:
-    """Learn from the requests closed before `day`, and predict the outcome of those created since."""
+    """Learn from requests closed before `day`, and predict the outcome of those created since."""
     requests = classifier.classify(valid_requests(store, upper=INTAKE_ATTRIBUTES))
     earlier, later = _split(requests, day)
     if _has_nothing_to_predict(store, day):
@@ -90,7 +93,7 @@ def train_wait_model(requests: DataFrame, path: str) -> None:
     """Fit a ridge regression of ln(1 + hours) to requests with `wait_seconds`, and save it."""
     log_hours = F.log1p(F.col("wait_seconds") / SECONDS_PER_HOUR)
     with scratch_scope(requests.sparkSession):
-        cells = _cells(requests, WAIT_TRAITS, F.avg(log_hours).alias("label"))
+        cells = _cells(_with_calendar(requests), WAIT_TRAITS, F.avg(log_hours).alias("label"))
         encoder, total = _encoder(cells, WAIT_TRAITS)
         regression = LinearRegression(
             weightCol="weight", regParam=PRIOR_REQUESTS / total, standardization=False
@@ -100,7 +103,7 @@ def train_wait_model(requests: DataFrame, path: str) -> None:
 
 def predict_waits(requests: DataFrame, path: str) -> DataFrame:
     """Add `predicted_hours`, the typical wait of such a request, by the model saved at `path`."""
-    scored = PipelineModel.load(path).transform(requests.withColumn("traits", _traits(WAIT_TRAITS)))
+    scored = PipelineModel.load(path).transform(_with_traits(_with_calendar(requests), WAIT_TRAITS))
     hours = F.round(F.expm1(F.greatest("prediction", F.lit(0.0))), DECIMALS)
     return scored.select(*requests.columns, hours.alias("predicted_hours"))
 
@@ -109,7 +112,7 @@ def train_outcome_model(requests: DataFrame, path: str) -> None:
     """Fit a multinomial logistic regression to requests with `resolution_type`, and save it."""
     with scratch_scope(requests.sparkSession):
         outcomes = requests.withColumnRenamed("resolution_type", "known_outcome")
-        cells = _cells(outcomes, OUTCOME_TRAITS, by="known_outcome")
+        cells = _cells(outcomes, OUTCOME_TRAITS, by=["known_outcome"])
         encoder, total = _encoder(cells, OUTCOME_TRAITS)
         labels = StringIndexer(
             inputCol="known_outcome", outputCol="label", stringOrderType="alphabetAsc"
@@ -127,7 +130,7 @@ def train_outcome_model(requests: DataFrame, path: str) -> None:
 def predict_outcomes(requests: DataFrame, path: str) -> DataFrame:
     """Add `predicted_type` and its probability as `confidence`, by the model saved at `path`."""
     model = PipelineModel.load(path)
-    scored = model.transform(requests.withColumn("traits", _traits(OUTCOME_TRAITS)))
+    scored = model.transform(_with_traits(requests, OUTCOME_TRAITS))
     outcome = F.lit(model.stages[0].labels)[F.col("prediction").cast("int")]
     confidence = F.round(F.array_max(vector_to_array(F.col("probability"))), DECIMALS)
     return scored.select(
@@ -146,19 +149,24 @@ def _has_nothing_to_predict(store: Tables, day: str) -> bool:
     return _split(valid_requests(store), day)[1].isEmpty()
 
 
-def _traits(traits: Mapping[str, str]) -> Column:
-    named = (f"concat_ws('|', '{name}', string(struct({parts})))" for name, parts in traits.items())
-    return F.expr(f"array({', '.join(named)})")
+def _with_calendar(requests: DataFrame) -> DataFrame:
+    return requests.withColumns(calendar_parts("created_timestamp", "created"))
+
+
+def _with_traits(rows: DataFrame, traits: Traits) -> DataFrame:
+    named = (f"'{kind}' || string(struct({', '.join(parts)}))" for kind, parts in traits.items())
+    return rows.withColumn("traits", F.expr(f"array({', '.join(named)})"))
 
 
 def _cells(
-    requests: DataFrame, traits: Mapping[str, str], *measures: Column, by: str | None = None
+    requests: DataFrame, traits: Traits, *measures: Column, by: Sequence[str] = ()
 ) -> DataFrame:
-    groups = [_traits(traits).alias("traits"), *([by] if by else [])]
-    return materialize(requests.groupBy(*groups).agg(F.count("*").alias("weight"), *measures))
+    groups = sorted({name for parts in traits.values() for name in parts}.union(by))
+    cells = requests.groupBy(*groups).agg(F.count("*").alias("weight"), *measures)
+    return materialize(_with_traits(cells, traits))
 
 
-def _encoder(cells: DataFrame, traits: Mapping[str, str]) -> tuple[CountVectorizerModel, float]:
+def _encoder(cells: DataFrame, traits: Traits) -> tuple[CountVectorizerModel, float]:
     """An encoder with the traits in a repeatable order, and the number of training requests."""
     frequent = (
         cells.select(F.explode("traits").alias("trait"), "weight")

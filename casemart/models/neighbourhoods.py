@@ -21,7 +21,7 @@ ZIPS_PER_TASK = 10_000
 
 
 def cluster_zips(
-    store: Tables, clusters: int = 4, min_requests: int = 20, starts: int = 3
+    store: Tables, clusters: int = 4, min_requests: int = 20, starts: int = 6
 ) -> DataFrame:
     """k-means on the complaint shares of the zips with at least `min_requests` requests.
 

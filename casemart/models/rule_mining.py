@@ -8,6 +8,7 @@ All work is done on distinct texts, weighted by their requests:
 3. Each unmatched text votes for its most widespread remaining phrase.
 4. Proposals that share a keyword, a word that is rare outside unmatched texts, form a theme.
 5. The outcome is that of the decided texts with the same phrase, or else with the same words.
+   Texts that resemble no decided ones call for a new outcome, which is named after their theme.
 """
 
 from __future__ import annotations
@@ -25,8 +26,11 @@ from casemart.sources.scratch import materialize
 
 MAX_PHRASE_WORDS = 6
 
-# A phrase may disagree with the existing rules on this many requests per request that it gains.
-MAX_CONFLICT_RATE = 0.1
+# At most this share of a term's requests may be decided for other outcomes than its usual one.
+MAX_CONFLICT_SHARE = 0.1
+
+# The share of a proposal's words that must point to a known outcome for it to be suggested.
+MIN_SIMILARITY = 1 / 3
 
 # A keyword is in this share of its proposal's requests, and this share of its uses is unmatched.
 MIN_KEYWORD_COVERAGE = 0.2
@@ -49,7 +53,7 @@ def suggest_rules(
     `theme` is the leading phrase of the proposal's theme. `requests` counts the unmatched requests
     that chose the phrase, so no request is counted twice, and `example` is their most frequent
     text. `suggested_bucket` comes with its `confidence` and its `evidence`: `same_phrase`,
-    `same_words`, or `none` where the texts are unlike all known ones and may need a new outcome.
+    `same_words`, or `new_outcome`, for which there is no confidence.
     """
     texts = distinct_texts(requests, classifier).selectExpr(
         "first_request_id AS text_id",
@@ -62,7 +66,7 @@ def suggest_rules(
         texts.sparkSession, [lambda: _usage(phrases), lambda: _usage(stems)]
     )
 
-    safe = phrase_use.where(f"decided - agreeing <= {MAX_CONFLICT_RATE} * unmatched")
+    safe = phrase_use.where(f"decided - agreeing <= {MAX_CONFLICT_SHARE} * (unmatched + decided)")
     options = lookup(phrases.where("outcome IS NULL"), safe, ["term"], "inner")
     best_first = ["unmatched DESC", "length(term) DESC", "term"]
     votes = materialize(
@@ -90,10 +94,11 @@ def suggest_rules(
             "phrase",
             "caught AS requests",
             "wordings",
-            "coalesce(usual_outcome, similar_outcome) AS suggested_bucket",
+            """coalesce(usual_outcome, similar_outcome, upper(translate(theme, ' ', '_')))
+               AS suggested_bucket""",
             "coalesce(try_divide(agreeing, decided), similarity) AS confidence",
             """CASE WHEN decided > 0 THEN 'same_phrase' WHEN similarity > 0 THEN 'same_words'
-                    ELSE 'none' END AS evidence""",
+                    ELSE 'new_outcome' END AS evidence""",
             "first_request_id",
             "example",
         )
@@ -131,7 +136,7 @@ def _terms(texts: DataFrame, terms: Column) -> DataFrame:
 
 
 def _usage(terms: DataFrame) -> DataFrame:
-    """Per term of an unmatched text: its requests, and the outcome most of the decided ones have."""
+    """Per term of an unmatched text: its requests, and the usual outcome of the decided ones."""
     return materialize(
         terms.groupBy("term", "outcome")
         .agg(F.sum("requests").alias("requests"))
@@ -181,9 +186,10 @@ def _outcome_by_words(vocabulary: DataFrame) -> DataFrame:
     weight = F.col("coverage") / F.sum("coverage").over(Window.partitionBy("phrase"))
     return (
         vocabulary.withColumn("weight", weight)
-        .where(f"decided > 0 AND decided - agreeing <= {MAX_CONFLICT_RATE} * decided")
+        .where(f"decided > 0 AND decided - agreeing <= {MAX_CONFLICT_SHARE} * decided")
         .groupBy("phrase", "usual_outcome")
         .agg(F.round(F.sum("weight"), 6).alias("votes"))
+        .where(F.col("votes") >= MIN_SIMILARITY)
         .groupBy("phrase")
         .agg(
             F.expr("max_by(usual_outcome, struct(votes, usual_outcome)) AS similar_outcome"),

@@ -42,7 +42,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     return components
 
 
-def with_component_totals(rows: DataFrame, node: str, links: DataFrame, *totals: Column) -> DataFrame:
+def with_component_totals(
+    rows: DataFrame, node: str, links: DataFrame, *totals: Column
+) -> DataFrame:
     """Add to each row aggregates over all rows whose `node` is in the same component."""
     named = rows.withColumn("component", F.col(node))
     named = materialize(_renamed(named, "component", connected_components(links), keys_like=named))

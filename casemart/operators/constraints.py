@@ -95,7 +95,8 @@ def _report(rows: DataFrame, checks: Mapping[Check, str]) -> DataFrame:
         *(f"coalesce({total}, 0) AS check_{n}" for n, total in enumerate(checks.values()))
     )
     fields = ", ".join(
-        f"'{table}', '{rule}', '{column}', check_{n}" for n, (table, rule, column) in enumerate(checks)
+        f"'{table}', '{rule}', '{column}', check_{n}"
+        for n, (table, rule, column) in enumerate(checks)
     )
     return totals.selectExpr(
         f"stack({len(checks)}, {fields}) AS (table_name, rule, column_name, violations)"

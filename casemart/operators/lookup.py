@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 
@@ -20,7 +20,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a small table among all cores before costly work per row. A large one is split already."""
+    """Share a small table among all cores before costly work per row; leave a large one alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if is_small(rows) else rows
 
@@ -36,33 +36,31 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a `table` that is unique in the columns `on`, adding its other columns.
 
-    `how` is left, inner, left_semi or left_anti. A small table is broadcast. Otherwise one pass
-    over the key columns finds the hot keys, whose rows are then spread over many tasks, each
-    with a copy of the matching table row. That pass reads `keys_like` if given: a frame that is
-    cheaper than `rows` and has about the same keys. It affects the speed only.
+    The key columns have the same types on both sides. `how` is left, inner, left_semi or left_anti.
+
+    A small table is broadcast. Otherwise one pass over the key columns finds the hot keys, whose
+    rows are then spread over many tasks, each with a copy of the matching table row. That pass
+    reads `keys_like` if given: a frame that is cheaper than `rows` and has about the same keys.
     """
     if is_small(table):
-        return _join(rows, F.broadcast(table), on, how, nulls_match)
+        return _equi_join(rows, F.broadcast(table), on, how, nulls_match)
 
-    fingerprint = f"xxhash64({', '.join(on)})"
-    keys = (rows if keys_like is None else keys_like).selectExpr(f"{fingerprint} AS fingerprint")
-    hot = keys.stat.freqItems(["fingerprint"], HOT_KEY_SHARE).first()[0]
-    is_hot = F.expr(f"{fingerprint} IN ({', '.join(f'{key}L' for key in hot) or 'NULL'})")
+    keys = (rows if keys_like is None else keys_like).select(F.xxhash64(*on).alias("hash"))
+    hot = keys.stat.freqItems(["hash"], HOT_KEY_SHARE).first()[0]
+    is_hot = f"_hash IN ({', '.join(f'{key}L' for key in hot) or 'NULL'})"
     salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
 
     # The input partition is a salt that separates identical rows and is the same on a retry.
-    # Other keys use their fingerprint, which gives the join's sort a cheap first comparison.
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(F.expr(fingerprint))
-    copies = F.when(is_hot, F.expr(f"sequence(0L, {salts - 1}L)")).otherwise(
-        F.array(F.expr(fingerprint))
-    )
-    return _join(
-        rows.withColumn("_salt", salt),
-        table.withColumn("_salt", F.explode(copies)),
-        ["_salt", *on],
-        how,
-        nulls_match,
-    ).drop("_salt")
+    salt = f"IF({is_hot}, spark_partition_id() % {salts}, 0)"
+    all_salts = f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))"
+    table, theirs = _keys_renamed(table if nulls_match else table.dropna(subset=list(on)), on)
+
+    # Written as a range, the exact comparison stays out of the keys that are hashed and sorted.
+    our_key, their_key = F.struct(*on), F.struct(*theirs)
+    matches = (F.col("_route") == F.col("_their_route")) & our_key.between(their_key, their_key)
+    rows = _routed(rows, on, salt, "_route")
+    table = _routed(table, theirs, all_salts, "_their_route")
+    return rows.join(table, matches, how).drop("_route", "_their_route", *theirs)
 
 
 def require(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -84,22 +82,29 @@ def rows_with_keys(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> Dat
         low, high = batch.selectExpr(f"string(min({leading}))", f"string(max({leading}))").first()
         in_range = F.col(leading).between(F.lit(low).cast(kind), F.lit(high).cast(kind))
         table = table.where(in_range | F.col(leading).isNull())
-    return _join(table, batch.select(*on), on, "left_semi", nulls_match=True)
+    return _equi_join(table, batch.select(*on), on, "left_semi", nulls_match=True)
 
 
 def rows_without_keys(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The `rows` whose key does not occur in `others`. Null equals null."""
-    return _join(rows, others.select(*on), on, "left_anti", nulls_match=True)
+    return _equi_join(rows, others.select(*on), on, "left_anti", nulls_match=True)
+
+
+def _routed(rows: DataFrame, keys: Sequence[str], salt: str, name: str) -> DataFrame:
+    """Add the one number by which a row is shuffled and sorted: its key's hash, salted."""
+    salted = rows.withColumn("_hash", F.xxhash64(*keys)).withColumn("_salt", F.expr(salt))
+    return salted.withColumn(name, F.expr("_hash ^ _salt")).drop("_hash", "_salt")
 
 
-def _join(
+def _equi_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, nulls_match: bool
 ) -> DataFrame:
-    theirs = {name: f"_their_{name}" for name in on}
-    joined = rows.join(table.withColumnsRenamed(theirs), _equal(theirs, nulls_match), how)
-    return joined.drop(*theirs.values())
+    table, theirs = _keys_renamed(table, on)
+    equals = " <=> " if nulls_match else " = "
+    matches = " AND ".join(equals.join(pair) for pair in zip(on, theirs, strict=True))
+    return rows.join(table, F.expr(matches), how).drop(*theirs)
 
 
-def _equal(pairs: dict[str, str], nulls_match: bool) -> Column:
-    equals = "<=>" if nulls_match else "="
-    return F.expr(" AND ".join(f"{ours} {equals} {theirs}" for ours, theirs in pairs.items()))
+def _keys_renamed(table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    names = {name: f"_their_{name}" for name in on}
+    return table.withColumnsRenamed(names), list(names.values())

@@ -64,7 +64,7 @@ def _holding_positions(
     """Set `_before`, the number of smaller values, and keep the buckets that a quantile needs."""
     up_to_here = F.sum("_size").over(Window.partitionBy(*within).orderBy("_bucket"))
     placed = buckets.withColumn("_before", up_to_here + F.expr("_before - _size"))
-    ranks = [f"{side}({_position(fraction)})" for fraction in fractions for side in ("floor", "ceil")]
+    ranks = [f"{side}({_position(p)})" for p in fractions for side in ("floor", "ceil")]
     return placed.where(" OR ".join(_holds(rank) for rank in ranks))
 
 

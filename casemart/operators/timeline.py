@@ -23,23 +23,23 @@ def with_next_event(
     Rows where the boolean column `is_event` is true are the events. The other rows are returned
     with `next_time`: the time of their group's first event strictly after their own, or null.
     """
-    grouped = rows.withColumn("_group", F.struct(*group)).withColumn("_hash", F.xxhash64(*group))
-    grouped = grouped.withColumn("_waits", ~F.col(is_event))
-    sliced = materialize(_in_slices(grouped, ["_hash", "_group", time, "_waits", tie_breaker]))
+    marked = rows.withColumns({"_hash": F.xxhash64(*group), "_waits": ~F.col(is_event)})
+    sliced = materialize(_in_slices(marked, ["_hash", *group, time, "_waits", tie_breaker]))
 
     # One row per range partition, so both the window and the broadcast are bounded.
-    event = F.when(F.col(is_event), F.struct("_hash", "_group", time))
+    event = F.when(F.col(is_event), F.struct("_hash", *group, time))
     first_events = sliced.groupBy("_slice").agg(F.min(event).alias("_first"))
     later_slices = Window.orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
     carried = first_events.select("_slice", F.min("_first").over(later_slices).alias("_carried"))
 
     later_rows = (
-        Window.partitionBy("_hash", "_slice", "_group")
+        Window.partitionBy("_hash", "_slice", *group)
         .orderBy(F.desc(time), is_event)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     in_slice = F.min(F.when(F.col(is_event), F.col(time))).over(later_rows)
-    beyond = F.expr(f"IF(_carried._group = _group, _carried.{time}, NULL)")
+    is_same_group = " AND ".join(f"_carried.{name} <=> {name}" for name in group)
+    beyond = F.expr(f"IF({is_same_group}, _carried.{time}, NULL)")
     return (
         sliced.withColumn("_next", in_slice)
         .where("_waits")

@@ -10,7 +10,9 @@ from casemart.plans.flatten import valid_requests
 from casemart.plans.reports import MEASURES, wait_statistics
 from casemart.schemas import Table, Tables
 
-DAILY_SUMMARY = Table("daily_summary", f"created_day date, channel string, {MEASURES}, last_run int")
+DAILY_SUMMARY = Table(
+    "daily_summary", f"created_day date, channel string, {MEASURES}, last_run int"
+)
 
 
 def refresh_summary(

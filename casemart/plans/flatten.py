@@ -59,7 +59,7 @@ def with_attributes(
 def stored_requests(
     store: Tables, attributes: Sequence[str] = (), upper: Sequence[str] = (), where: str = "true"
 ) -> DataFrame:
-    """The requests that meet `where`, with `attributes` as stored and those in `upper` upper-cased."""
+    """The requests that meet `where`, with `attributes` as stored and `upper` in upper case."""
 
     def upper_cased(rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.upper(name) for name in rows.columns if name in upper})

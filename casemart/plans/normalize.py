@@ -206,18 +206,16 @@ def shadowed_members(store: Tables) -> DataFrame:
     """
     parts = []
     for table, key in LEGACY_KEYS.items():
-        members = stored_members(store, table).selectExpr(f"{table.key} AS member_id", *key)
-        highest = highest_id_per_value(members.withColumnRenamed("member_id", "found_id"), key, "found_id")
-        used = store[SERVICE_REQUEST].groupBy(F.col(table.key).alias("member_id")).count()
+        members = stored_members(store, table).select(table.key, *key)
+        highest = highest_id_per_value(members, key, table.key).toDF(*key, "found_id")
+        used = store[SERVICE_REQUEST].groupBy(table.key).count()
         parts.append(
             lookup(members, highest, key, nulls_match=table is LOCATION)
-            .where("member_id IS DISTINCT FROM found_id")
-            .join(used, "member_id", "left")
-            .selectExpr(
-                f"'{table.name}' AS table_name", "member_id", "found_id", "nvl(count, 0) AS requests"
-            )
+            .where(f"{table.key} IS DISTINCT FROM found_id")
+            .join(used, table.key, "left")
+            .selectExpr(f"'{table.name}'", table.key, "found_id", "coalesce(count, 0)")
         )
-    return reduce(DataFrame.union, parts)
+    return reduce(DataFrame.union, parts).toDF("table_name", "member_id", "found_id", "requests")
 
 
 def _deciding_order(table: Table) -> list[str]:

@@ -433,8 +433,8 @@ def _cleaned_extract(spark: SparkSession, data_dir: str) -> str:
 
 def _dimensions(spark: SparkSession, data_dir: str, dimensions: Sequence[Table]) -> Snapshot:
     classifier = read_classifier(spark, data_dir) if DIM_RESOLUTION in dimensions else Classifier()
-    folder = scratch_path(spark, "dimensions")
-    return star.build_dimensions(read_store(spark, data_dir), folder, dimensions, classifier=classifier)
+    store, folder = read_store(spark, data_dir), scratch_path(spark, "dimensions")
+    return star.build_dimensions(store, folder, dimensions, classifier=classifier)
 
 
 def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -60,7 +60,9 @@ def stack_batches(batches: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, map(project_fields, batches))
 
 
-def page(raw: DataFrame, limit: int = PAGE_SIZE, offset: int = 0, scope: Scope = Scope()) -> DataFrame:
+def page(
+    raw: DataFrame, limit: int = PAGE_SIZE, offset: int = 0, scope: Scope = Scope()
+) -> DataFrame:
     """`limit` rows in scope after the newest `offset`, with their `position` counted from 1.
 
     Each task keeps only its own best rows, so the table is neither sorted nor shuffled.
@@ -86,7 +88,7 @@ def first_rows_with_counts(raw: DataFrame) -> DataFrame:
 
 
 def reconcile(raw: DataFrame, stored_requests: DataFrame) -> DataFrame:
-    """Whether each request of an extract is `new`, the `same` as stored, or `changed`, and where."""
+    """Whether each extracted request is `new`, the `same` as stored, or `changed`, and where."""
     compared = {
         "created": ("created_date", "created_timestamp"),
         "closed": ("closed_date", "closed_timestamp"),
@@ -98,9 +100,8 @@ def reconcile(raw: DataFrame, stored_requests: DataFrame) -> DataFrame:
         f"IF(raw.{ours} <=> stored.{theirs}, NULL, '{field}')"
         for field, (ours, theirs) in compared.items()
     )
-    pairs = first_rows(raw).alias("raw").join(
-        stored_requests.alias("stored"), F.expr("raw.unique_key = stored.request_id"), "left"
-    )
+    extracted, stored = first_rows(raw).alias("raw"), stored_requests.alias("stored")
+    pairs = extracted.join(stored, F.expr("raw.unique_key = stored.request_id"), "left")
     return pairs.selectExpr(
         "unique_key", "request_id IS NULL AS is_new", f"concat_ws(',', {differing}) AS fields"
     ).selectExpr(

@@ -83,7 +83,7 @@ def reports_from_star(star: Tables, names: Sequence[str] = tuple(REPORTS)) -> Da
 
 
 def join_dimensions(star: Tables, dimensions: Sequence[Table] = DIMENSIONS) -> DataFrame:
-    """The facts with the attributes of `dimensions`, and `in_<dimension>` where a member is found."""
+    """The facts with the attributes of `dimensions`, and `in_<dimension>` if it has a member."""
     rows = facts = star[FACT]
     for dimension in dimensions:
         members = star[dimension].selectExpr("*", f"true AS in_{dimension.name}")

@@ -15,6 +15,7 @@ def statement(*parts: str) -> str:
 
 
 def _each(template: str, names: list[str], separator: str = ", ") -> str:
+    """`template` once per name, with the name in place of each `@`."""
     return separator.join(template.replace("@", name) for name in names)
 
 
@@ -144,15 +145,15 @@ valid AS (
     FROM requests
     WHERE closed_timestamp >= created_timestamp AND resolution_description IS NOT NULL)"""
 
+_ONE_CATEGORY = "SELECT '@' AS column_name, @ AS value, created_timestamp FROM valid"
 _VALUES = f"""
-category_values AS (
-    {_each("SELECT '@' AS column_name, @ AS value, created_timestamp FROM valid", _CATEGORIES,
-           " UNION ALL ")}),
+category_values AS ({_each(_ONE_CATEGORY, _CATEGORIES, " UNION ALL ")}),
 counts AS (
     SELECT column_name, value, count(*) AS value_count
     FROM category_values WHERE value IS NOT NULL GROUP BY ALL),
 mapping AS (
-    SELECT *, sum(value_count) OVER (PARTITION BY column_name, upper(value))::BIGINT AS merged_count,
+    SELECT *,
+        sum(value_count) OVER (PARTITION BY column_name, upper(value))::BIGINT AS merged_count,
         if(merged_count > 100 OR upper(value) = 'UNSPECIFIED', upper(value), 'OTHER') AS corrected,
         CASE WHEN upper(value) = 'UNSPECIFIED' THEN 'UNSPECIFIED'
              WHEN value_count <= 100 THEN 'OTHER'
@@ -170,7 +171,8 @@ def _facts(folding: str) -> str:
     return f"""{REQUESTS}, {_VALUES},
 folded AS (SELECT * REPLACE ({folded}) FROM valid),
 facts AS (
-    FROM folded WHERE channel IS NOT NULL AND agency_code IS NOT NULL AND agency_name IS NOT NULL)"""
+    FROM folded
+    WHERE channel IS NOT NULL AND agency_code IS NOT NULL AND agency_name IS NOT NULL)"""
 
 
 FACTS = _facts("corrected")
@@ -248,7 +250,8 @@ EXTRACT_REQUESTS = statement(
 )
 
 SCAN_REQUEST_PAGES = statement(
-    PAGE_RECORDS, f"SELECT page_id, record_no::INT AS record_no, {_RAW} FROM page_records WHERE good"
+    PAGE_RECORDS,
+    f"SELECT page_id, record_no::INT AS record_no, {_RAW} FROM page_records WHERE good",
 )
 
 UNION_BATCHES = statement(
@@ -517,8 +520,8 @@ FROM requests ANTI JOIN facts USING (request_id)""",
 
 CLASSIFY_RESOLUTION = f"""
 SELECT request_id,
-    (SELECT min(rule_id) FROM resolution_rules WHERE contains(lower(resolution_description), phrase))
-        AS rule_id,
+    (SELECT min(rule_id) FROM resolution_rules
+     WHERE contains(lower(resolution_description), phrase)) AS rule_id,
     {OUTCOME} AS resolution_type
 FROM store_request WHERE resolution_description IS NOT NULL"""
 
@@ -587,7 +590,8 @@ STAR_JOIN = statement(
     STAR,
     """
 SELECT request_id AS fact_id, date, year(date)::INT AS year, month(date)::INT AS month,
-    day(date)::INT AS day, (isodow(date) - 1)::INT AS weekday, (isodow(date) >= 6)::INT AS is_weekend,
+    day(date)::INT AS day, (isodow(date) - 1)::INT AS weekday,
+    (isodow(date) >= 6)::INT AS is_weekend,
     agency_code, arg_min(agency_name, request_id) OVER (PARTITION BY agency_code) AS agency_name,
     complaint_type, if(complaint_type IS NULL, NULL, complaint_descriptor) AS descriptor,
     channel AS channel_name, resolution_type, location_type, board_id, borough_name AS borough,

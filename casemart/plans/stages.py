@@ -99,7 +99,8 @@ def refresh_layers(
                 load.clear(*load)
         after = Counter({} if clear else {table: before[table] for table in STORE_TABLES})
         if raw is not None:
-            after.update(add_requests(store, raw.where(settings.scope.condition()), settings.compat))
+            in_scope = raw.where(settings.scope.condition())
+            after.update(add_requests(store, in_scope, settings.compat))
         rows = cleaned_requests(store, settings.folding, settings.classifier)
         after[CLEANED] = cleaned.append(CLEANED, rows)
         after.update(add_facts(star, cleaned[CLEANED], compat=settings.compat))

@@ -97,7 +97,10 @@ def load_star(
 
 
 def rebuild_star(
-    store: Snapshot, folder: str, folding: Folding = Folding(), classifier: Classifier = Classifier()
+    store: Snapshot,
+    folder: str,
+    folding: Folding = Folding(),
+    classifier: Classifier = Classifier(),
 ) -> dict[str, int]:
     """Clean a store and replace the star in `folder` by it, without a cleaned extract between."""
     cleaned = cleaned_requests(store, folding, classifier)
@@ -110,7 +113,7 @@ def add_facts(
     """Append a batch's new members and its facts, and check them against the star's rules."""
     batch, unkeyed = materialize_measured(_narrowed(cleaned, compat), F.count("unkeyed"))
     if strict and unkeyed:
-        raise ConstraintError(f"{unkeyed} requests lack a channel, an agency code or an agency name")
+        raise ConstraintError(f"{unkeyed} requests lack a channel, or an agency's code or name")
     facts = batch.where("is_fact").drop("unkeyed")
     if load.has_data(FACT):
         _refuse_stored_facts(load[FACT], facts)

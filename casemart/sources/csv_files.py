@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casemart.functions.parsing import NULL_TOKENS, tokens_to_null, type_records
 from casemart.schemas import RAW, Table

@@ -18,7 +18,9 @@ from casemart.sources.scratch import materialize
 from casemart.streaming.job import StreamJob, first_sightings
 
 HOURLY_INTAKE = Table("hourly_intake", "hour_start timestamp_ntz, borough string, requests bigint")
-OUTCOME_COUNTS = Table("outcome_counts", "window_start date, resolution_type string, closings bigint")
+OUTCOME_COUNTS = Table(
+    "outcome_counts", "window_start date, resolution_type string, closings bigint"
+)
 CURRENT_WAITS = Table(
     "current_waits",
     """

@@ -1,4 +1,4 @@
-"""Streams that store requests: as raw records, in the normalized store, or as their latest state."""
+"""Streams that store requests: as raw records, normalized, or as their latest state."""
 
 from __future__ import annotations
 
@@ -52,8 +52,11 @@ def append_requests(scope: Scope = Scope()) -> StreamJob:
     First means by `delivered_at`, not by arrival, so an earlier delivery that comes late replaces
     the stored one. Ids of parent members never change.
     """
-    tables = (*STORE_TABLES, STORED_DELIVERY)
-    return StreamJob(FEED, tables, lambda feed: feed.where(scope.condition()), _store_first_versions)
+
+    def changes(feed: DataFrame) -> DataFrame:
+        return feed.where(scope.condition())
+
+    return StreamJob(FEED, (*STORE_TABLES, STORED_DELIVERY), changes, _store_first_versions)
 
 
 def latest_state() -> StreamJob:

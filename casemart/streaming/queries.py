@@ -34,11 +34,12 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_append_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's first closed version, read back through the normalized store's parents."""
     store = _caught_up(spark, data_dir, ingest.append_requests())
+    own = ["request_id", "delivery_id", "created_timestamp", "closed_timestamp", "channel"]
     shown = ["complaint_type", "complaint_descriptor", "borough_name", "zip", "incident_address"]
     return (
         stored_requests(store, shown)
         .join(store[ingest.STORED_DELIVERY], "request_id")
-        .select("request_id", "delivery_id", "created_timestamp", "closed_timestamp", "channel", *shown)
+        .select(*own, *shown)
         .withColumnRenamed("complaint_descriptor", "descriptor")
     )
 

@@ -39,7 +39,8 @@ DAYS = [
 STEPS = [0, 0, 0.000001, 0.5, 1800, 3600, 3600.001, 7200, 86_400, 172_800, 604_800, 604_801]
 WAITS = [None, -3600, -0.5, 0, 0, 1.9, 60, 3600, 3600, 7200, 86_400, 129_600, 40_000_000]
 PHRASES = [rule.phrase for rule in Classifier().rules]
-TEXTS = [None, "", " ", "N/A", 'said "no",\r\nleft \\ 😀', "unable to  gain entry", "Case 17 shut"]
+TEXTS = [None, "", " ", "N/A", 'said "no",\r\nleft \\ 😀', "unable to  gain entry", "Case 17"]
+STREETS = ["1 MAIN ST", "1 main  st ", "2 MAIN ST", "3 ELM", " ", None]
 POOLS = {
     "agency": ["NYPD"] * 8 + ["nypd", "DRW", None],
     "agency_name": ["Police"] * 6 + ["police", None],
@@ -88,7 +89,7 @@ def _resolution(rng):
 def _address(rng) -> dict:
     return {
         "incident_zip": rng.choice(["01234", "01234", "71510.0", "2", "3", "4", None]),
-        "incident_address": rng.choice(["1 MAIN ST", "1 main  st ", "2 MAIN ST", "3 ELM", " ", None]),
+        "incident_address": rng.choice(STREETS),
         "street_name": rng.choice(["MAIN ST", "NULL", None]),
         "city": rng.choice(["Île", "Île", "ÎLE", "Port", None]),
         "bbl": rng.choice(["0000000001", "0000000002", "", None, None, None]),
@@ -120,7 +121,8 @@ def _with_copies(rng, rows):
 
 def _delivery(rng, addresses, number) -> dict:
     key = _skewed(rng, range(600, 780))
-    return _raw(rng, addresses) | {"unique_key": key, "delivery_id": number, "delivered_at": _time(rng)}
+    version = _raw(rng, addresses)
+    return version | {"unique_key": key, "delivery_id": number, "delivered_at": _time(rng)}
 
 
 def _record(rng, addresses) -> dict:

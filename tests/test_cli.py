@@ -29,7 +29,7 @@ def test_from_pages_to_reports(spark, casemart, awkward_data, tmp_path):
     store, star = tmp_path / "store", tmp_path / "star"
     assert "duplicate_member" in casemart("audit-store", store)
     assert "not_null" in casemart("audit-star", star)
-    across = "SELECT DISTINCT status FROM fact_service_request JOIN service_request ON fact_id = request_id"
+    across = "SELECT status FROM fact_service_request JOIN service_request ON fact_id = request_id"
     assert "Closed" in casemart("sql", store, star, across)
     assert "'bad_records': 0" in casemart("import-csv", tmp_path / "raw/csv", tmp_path / "typed")
 

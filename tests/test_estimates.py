@@ -17,7 +17,14 @@ from casemart.plans.sql import OUTCOME, REQUESTS, statement
 from casemart.schemas import COMPLAINT, LOCATION, SERVICE_REQUEST
 from casemart.session import session_settings
 from casemart.sources.dataset import read_store, read_table
-from tests.support import assert_same_rows, frame, run_duckdb, sample_data, tuples, write_data_folder
+from tests.support import (
+    assert_same_rows,
+    frame,
+    run_duckdb,
+    sample_data,
+    tuples,
+    write_data_folder,
+)
 
 MODELS = [name for name, query in QUERIES.items() if ".models." in query.__module__]
 
@@ -84,11 +91,12 @@ def test_predicted_waits_beat_the_median_on_later_requests(spark, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_predicted_outcomes_beat_the_most_frequent_and_are_calibrated(spark, scale):
     data_dir = sample_data(scale)
-    known = table(f"SELECT {OUTCOME} AS o FROM valid WHERE closed_timestamp < '2025-11-01'", data_dir)
+    training = f"SELECT {OUTCOME} AS outcome FROM valid WHERE closed_timestamp < '2025-11-01'"
+    known = table(training, data_dir).outcome
     found = QUERIES["predict_resolution_type"](spark, data_dir).toPandas()
     accuracy = (found.predicted_type == found.actual_type).mean()
-    assert set(found.predicted_type) <= set(known.o)
-    assert accuracy >= (found.actual_type == known.o.mode()[0]).mean() + 0.05
+    assert set(found.predicted_type) <= set(known)
+    assert accuracy >= (found.actual_type == known.mode()[0]).mean() + 0.05
     assert found.confidence.mean() == pytest.approx(accuracy, abs=0.05)
 
 
@@ -96,7 +104,8 @@ def test_the_forecast_beats_the_recent_mean(spark):
     data_dir = sample_data("sf0.1")
     recent = table(
         """SELECT upper(borough_name) AS borough, count(*) / 28 AS mean FROM requests
-           WHERE created_timestamp >= '2025-11-03' AND created_timestamp < '2025-12-01' GROUP BY 1""",
+           WHERE created_timestamp >= '2025-11-03' AND created_timestamp < '2025-12-01'
+           GROUP BY 1""",
         data_dir,
     )
     found = QUERIES["forecast_daily_volume"](spark, data_dir).toPandas().merge(recent, how="left")
@@ -131,7 +140,8 @@ def test_zip_clusters_are_tight_and_stable(spark, scale):
     counts = counts[counts.sum(axis=1) >= 20]
     profiles = counts.div(counts.sum(axis=1), axis=0)
 
-    found = QUERIES["cluster_zip_profiles"](spark, data_dir).toPandas().set_index("zip").sort_index()
+    found = QUERIES["cluster_zip_profiles"](spark, data_dir).toPandas()
+    found = found.set_index("zip").sort_index()
     means = profiles.groupby(found.cluster).mean()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - means.to_numpy(), axis=2)
     assert found.requests.to_dict() == counts.sum(axis=1).to_dict()
@@ -170,7 +180,8 @@ def test_suggested_rules_skip_greetings_and_recognize_near_misses(spark):
     assert not any("thanks" in row.phrase for row in found.values())
     assert (found[3].suggested_bucket, found[3].evidence) == ("ENFORCEMENT_ACTION", "same_phrase")
     assert found[4].theme == found[5].theme != found[2].theme
-    assert (found[2].phrase, found[2].suggested_bucket) == ("merged with an earlier one", None)
+    assert (found[2].phrase, found[2].evidence) == ("merged with an earlier one", "new_outcome")
+    assert found[4].suggested_bucket == found[5].suggested_bucket == "OWNER_GOT_A_WRITTEN_WARNING"
 
 
 def test_adopting_the_suggested_rules_matches_most_unmatched_requests(spark):

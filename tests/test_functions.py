@@ -21,7 +21,8 @@ def evaluate(spark, kind, values, *expressions):
 
 
 def classified(spark, texts, classifier=Classifier()):
-    rows = classifier.classify(frame(spark, "n int, resolution_description string", enumerate(texts)))
+    requests = frame(spark, "n int, resolution_description string", enumerate(texts))
+    rows = classifier.classify(requests)
     return [(row.rule_id, row.resolution_type) for row in sorted(rows.collect())]
 
 
@@ -61,7 +62,8 @@ def test_first_token(spark):
 
 def test_wording_ignores_numbers_and_spacing(spark):
     wording = squeeze_blanks(mask_digits(F.col("value")))
-    assert evaluate(spark, "string", [" unit 12\r\n\tleft 3x ", "\n"], wording) == ["unit # left #x", ""]
+    texts = [" unit 12\r\n\tleft 3x ", "\n"]
+    assert evaluate(spark, "string", texts, wording) == ["unit # left #x", ""]
 
 
 def test_every_standard_phrase_gives_its_outcome_in_any_case(spark):
@@ -96,7 +98,13 @@ def test_an_overlong_rule_table_is_refused(spark):
 
 @pytest.mark.parametrize(
     "seconds",
-    [[3_600, 10_800], [18_000], [31_536_001] * 7, [4 * 10**9 + n for n in range(9)], [0, 1, 10**11]],
+    [
+        [3_600, 10_800],
+        [18_000],
+        [31_536_001] * 7,
+        [4 * 10**9 + n for n in range(9)],
+        [0, 1, 10**11],
+    ],
 )
 def test_merged_moments_equal_the_population_statistics(spark, seconds):
     rows = frame(spark, "part int, seconds bigint", [(n % 3, s) for n, s in enumerate(seconds)])

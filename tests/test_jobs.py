@@ -191,7 +191,8 @@ def test_an_append_survives_a_stop_and_a_repeat(spark, tmp_path):
     normalize.load_store(spark, later, layer.folder)
     store = layer.read()
     assert tuples(store[BOROUGH]) == [(0, "NORTH"), (1, "SOUTH"), (2, "EAST")]
-    assert tuples(flat_requests(store), "request_id", "borough_name") == [(1, "NORTH"), (2, "SOUTH")]
+    requests = tuples(flat_requests(store), "request_id", "borough_name")
+    assert requests == [(1, "NORTH"), (2, "SOUTH")]
     assert not any(normalize.load_store(spark, later, layer.folder).rows_added.values())
     assert layer.read().paths == store.paths
 
@@ -229,7 +230,8 @@ def test_the_store_audit_counts_planted_breaches(spark, tmp_path):
 
 def test_cleaning_reports_nulls_and_shares(spark, tmp_path, awkward_data):
     report = clean_store(spark, read_store(spark, awkward_data), str(tmp_path))
-    nulls, shares = (run_duckdb(sql, awkward_data) for sql in (PROFILE_NULLS, PROFILE_LOW_CARDINALITY))
+    nulls = run_duckdb(PROFILE_NULLS, awkward_data)
+    shares = run_duckdb(PROFILE_LOW_CARDINALITY, awkward_data)
     assert sorted(map(tuple, report.null_counts)) == sorted(tuples(nulls))
     assert sorted(map(tuple, report.value_shares)) == sorted(tuples(shares))
 
@@ -285,7 +287,8 @@ def test_the_star_and_the_store_give_the_same_reports(spark, tmp_path, awkward_d
 def test_a_run_that_stops_in_every_stage_ends_like_an_unbroken_one(
     spark, tmp_path, awkward_data, monkeypatch
 ):
-    workspace, pages = stages.Workspace(spark, str(tmp_path)), table_path(awkward_data, PAGE_ARCHIVE)
+    workspace = stages.Workspace(spark, str(tmp_path))
+    pages = table_path(awkward_data, PAGE_ARCHIVE)
 
     def clean_then_stop(*arguments):
         clean_store(*arguments)

@@ -84,7 +84,8 @@ def test_stored_members_keep_their_highest_id_and_new_ones_follow(spark):
 @pytest.mark.parametrize(
     ("counts", "corrected", "legacy"),
     [
-        ({"a": 101, "b": 100, "Unspecified": 1, None: 1}, *[["A", "OTHER", "UNSPECIFIED", None]] * 2),
+        ({"a": 101, "b": 100}, ["A", "OTHER"], ["A", "OTHER"]),
+        ({"Unspecified": 1, None: 1}, ["UNSPECIFIED", None], ["UNSPECIFIED", None]),
         ({"Île": 101, "ÎLE": 1}, ["ÎLE", "ÎLE"], ["OTHER", "OTHER"]),
         ({"ÎLE": 101, "Île": 1}, ["ÎLE", "ÎLE"], ["ÎLE", "OTHER"]),
         ({"Port": 60, "port": 60, "port ": 60}, ["PORT", "PORT", "OTHER"], ["OTHER"] * 3),
@@ -154,7 +155,8 @@ def test_next_event_crosses_slices_and_is_strictly_later(spark):
 @pytest.mark.parametrize("change_rate", [0.003, 0.6])
 def test_runs_continue_across_slices(spark, change_rate):
     rng = random.Random(3)
-    places = sorted((rng.choice([5] * 30 + [*range(12)]), rng.randrange(40), n) for n in range(1_500))
+    keys = [5] * 30 + [*range(12)]
+    places = sorted((rng.choice(keys), rng.randrange(40), n) for n in range(1_500))
     rows, status = [], None
     for place in places:
         status = rng.choice(["a", "b", None]) if rng.random() < change_rate else status
@@ -165,7 +167,8 @@ def test_runs_continue_across_slices(spark, change_rate):
         runs = [list(run) for _, run in groupby(own, lambda row: row[3])]
         starts = [run[0][1] for run in runs] + [None]
         expected += [
-            (key, n + 1, run[0][3], starts[n], starts[n + 1], len(run)) for n, run in enumerate(runs)
+            (key, n + 1, run[0][3], starts[n], starts[n + 1], len(run))
+            for n, run in enumerate(runs)
         ]
     rng.shuffle(rows)
     versions = frame(spark, "key int, time int, n int, status string", rows)
@@ -181,7 +184,8 @@ def test_last_nearby_equals_a_search_of_all_pairs(spark, extent):
             return 5_040.0, 0.0
         return 5_040.0 + rng.randrange(-extent, extent, 20), float(rng.randrange(-400, 400, 20))
 
-    points = sorted((rng.randrange(-50, 50) * 5, n, rng.choice("ab"), *spot()) for n in range(1_500))
+    times = range(-250, 250, 5)
+    points = sorted((rng.choice(times), n, rng.choice("ab"), *spot()) for n in range(1_500))
     expected = []
     for place, (time, n, kind, *here) in enumerate(points):
         for other_time, other, other_kind, *there in reversed(points[:place]):

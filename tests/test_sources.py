@@ -29,7 +29,8 @@ TAGS = Table("tags", "id bigint, tag string")
 
 def test_csv_keeps_every_text_time_and_number(spark, tmp_path):
     table = Table("odd", "first string, time timestamp_ntz, number double, last string")
-    texts = [None, "", " ", "\t a ", '"', '""', "a\rb", "a\r\nb", "\n", 'a\\"', "#", "N/A", "é😀,", "007"]
+    texts = [None, "", " ", "\t a ", '"', '""', "a\rb", "a\r\nb", "\n", 'a\\"']
+    texts += ["#", "N/A", "é😀,", "007"]
     times = [at("2025-03-09T02:30:00.000001"), at("0001-01-01"), None]
     numbers = [0.1 + 0.2, 1e-300, float("nan"), float("inf"), None]
     rows = [(text, times[n % 3], numbers[n % 5], text) for n, text in enumerate(texts)]
@@ -77,7 +78,8 @@ def test_import_equals_pythons_csv_reader(spark, awkward_data, data):
             texts = {n: None if f in NULL_TOKENS else f for n, f in zip(RAW.columns, fields)}
             row = {name: typed(texts.get(name), kind) for name, kind in RAW.types.items()}
             is_readable = row["unique_key"] is not None and row["created_date"]
-            if len(fields) == 31 and is_readable and (row["closed_date"] or not texts["closed_date"]):
+            has_bad_closing = texts.get("closed_date") and not row["closed_date"]
+            if len(fields) == 31 and is_readable and not has_bad_closing:
                 expected.append({"file_id": file["file_id"], **row})
     table = Table("imported", f"file_id bigint, {RAW.ddl}")
     assert expected

@@ -77,8 +77,8 @@ def test_a_late_report_joins_two_episodes(deliver):
 
 def test_a_reopened_request_leaves_the_live_report(deliver):
     def version(number, **fields):
-        updated = at(f"2025-09-0{number}")
-        return {"unique_key": 1, "delivery_id": number, "resolution_action_updated_date": updated} | fields
+        updated = {"resolution_action_updated_date": at(f"2025-09-0{number}")}
+        return {"unique_key": 1, "delivery_id": number, **updated, **fields}
 
     stream = dashboards.wait_by_channel()
     closed = version(2, closed_date=at("2025-09-01T10:00"), resolution_description="")

@@ -18,7 +18,7 @@ from casemart.schemas import RAW
 NULL_TOKENS = ("", "N/A", "n/a", "NA", "NULL", "null", "None", "NaN", "nan")
 
 _INTEGER = "[+-]?[0-9]+"
-_NUMBER = " *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)? *"
+_NUMBER = " *[+-]?(([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|Infinity) *"
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_OF_DAY = "[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?"
 

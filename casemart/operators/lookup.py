@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 
+from casemart.errors import SchemaError
+
 # A key with this share of the rows is always found to be hot; at most 1 / share keys are.
 HOT_KEY_SHARE = 0.002
 MAX_SALTS = 2048
@@ -36,12 +38,14 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a `table` that is unique in the columns `on`, adding its other columns.
 
-    The key columns have the same types on both sides. `how` is left, inner, left_semi or left_anti.
-
-    A small table is broadcast. Otherwise one pass over the key columns finds the hot keys, whose
-    rows are then spread over many tasks, each with a copy of the matching table row. That pass
-    reads `keys_like` if given: a frame that is cheaper than `rows` and has about the same keys.
+    `how` is left, inner, left_semi or left_anti. A small table is broadcast. Otherwise one pass
+    over the key columns finds the hot keys, whose rows are then spread over many tasks, each
+    with a copy of the matching table row. That pass reads `keys_like` if given: a frame that is
+    cheaper than `rows` and has about the same keys. It affects only the speed.
     """
+    our_types, their_types = dict(rows.dtypes), dict(table.dtypes)
+    if differing := [name for name in on if our_types[name] != their_types[name]]:
+        raise SchemaError(f"the keys {differing} have other types in the looked-up table")
     if is_small(table):
         return _equi_join(rows, F.broadcast(table), on, how, nulls_match)
 

@@ -102,17 +102,18 @@ def add_requests(load: Load, raw: DataFrame, compat: bool = False) -> dict[Table
     """Append the members and requests of `raw` that the store lacks, and count them."""
     rows = in_store_terms(raw)
     members = find_members(rows, load, compat=compat)
+    added = load.append_all(new_parent_rows(members))
+
     requests = first_per_key(rows, ["request_id"], _ORDER)
     if load.has_data(SERVICE_REQUEST):
         offered = rows.select("request_id").distinct()
         stored = rows_with_keys(load[SERVICE_REQUEST], offered, ["request_id"])
         requests = rows_without_keys(requests, stored, ["request_id"])
-
     if compat:
         requests = _link_as_legacy(requests, members, load, keys_like=rows)
     else:
         requests = link_members(requests, members, keys_like=rows)
-    return load.append_all({**new_parent_rows(members), SERVICE_REQUEST: requests})
+    return added | {SERVICE_REQUEST: load.append(SERVICE_REQUEST, requests)}
 
 
 def build_parents(raw: DataFrame, folder: str, tables: Sequence[Table]) -> Snapshot:
@@ -248,9 +249,7 @@ def _link_as_legacy(
     agencies = members[AGENCY].ids
     requests = lookup(requests, agencies, ["agency_code"], nulls_match=True, keys_like=keys_like)
     for table, key in LEGACY_KEYS.items():
-        stored = stored_members(store, table).select(*key, table.key)
-        everyone = stored.union(members[table].new.select(*key, table.key))
-        ids = highest_id_per_value(everyone, key, table.key)
+        ids = materialize(highest_id_per_value(stored_members(store, table), key, table.key))
         requests = lookup(requests, ids, key, nulls_match=table is LOCATION, keys_like=keys_like)
     return requests
 

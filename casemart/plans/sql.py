@@ -55,7 +55,7 @@ def _field(name: str, kind: str) -> str:
     form, target = {
         "string": (None, None),
         "bigint": (r"[+-]?\d+", "BIGINT"),
-        "double": (r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", "DOUBLE"),
+        "double": (r" *[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|Infinity) *", "DOUBLE"),
         "timestamp_ntz": (r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?", "TIMESTAMP"),
     }[kind]
     if form is None:

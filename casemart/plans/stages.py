@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections import Counter
+from collections import ChainMap
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casemart.functions.outcomes import Classifier
 from casemart.operators.folding import Folding
@@ -17,7 +18,7 @@ from casemart.plans.normalize import add_requests, load_store, store_layer
 from casemart.plans.raw import Scope
 from casemart.plans.reports import ALL_REPORTS, run_reports
 from casemart.plans.star import add_facts, load_star, star_layer
-from casemart.schemas import CLEANED, STAR_TABLES, STORE_TABLES
+from casemart.schemas import CLEANED, STAR_TABLES, STORE_TABLES, Tables
 from casemart.sources.files import Journal
 from casemart.sources.layer import Layer
 
@@ -92,24 +93,29 @@ def refresh_layers(
         workspace.cleaned.load() as cleaned,
         workspace.store.load() as store,
     ):
-        before = {}
         for load in (store, cleaned, star):
-            before |= load.verified().row_counts()
+            load.verified()
             if clear or load is not store:
                 load.clear(*load)
-        after = Counter({} if clear else {table: before[table] for table in STORE_TABLES})
         if raw is not None:
-            in_scope = raw.where(settings.scope.condition())
-            after.update(add_requests(store, in_scope, settings.compat))
-        rows = cleaned_requests(store, settings.folding, settings.classifier)
-        after[CLEANED] = cleaned.append(CLEANED, rows)
-        after.update(add_facts(star, cleaned[CLEANED], compat=settings.compat))
-
-    sizes = ", ".join(
-        f"('{table.name}', {before[table]}L, {after[table]}L)"
-        for table in (*STORE_TABLES, CLEANED, *STAR_TABLES)
+            add_requests(store, raw.where(settings.scope.condition()), settings.compat)
+        cleaned.append(CLEANED, cleaned_requests(store, settings.folding, settings.classifier))
+        add_facts(star, cleaned[CLEANED], compat=settings.compat)
+
+    before = ChainMap(store.start, cleaned.start, star.start)
+    return _table_sizes(workspace.spark, before, ChainMap(store, cleaned, star))
+
+
+def _table_sizes(spark: SparkSession, before: Tables, after: Tables) -> DataFrame:
+    tables = (*STORE_TABLES, CLEANED, *STAR_TABLES)
+    names = F.explode(F.lit([table.name for table in tables])).alias("table_name")
+    rows = spark.range(1).select(names, F.lit(0).alias("old"), F.lit(0).alias("new"))
+    for table in tables:
+        rows = rows.union(before[table].selectExpr(f"'{table.name}'", "1", "0"))
+        rows = rows.union(after[table].selectExpr(f"'{table.name}'", "0", "1"))
+    return rows.groupBy("table_name").agg(
+        F.sum("old").alias("rows_before"), F.sum("new").alias("rows_after")
     )
-    return workspace.spark.sql(f"VALUES {sizes} AS sizes(table_name, rows_before, rows_after)")
 
 
 def _run_stage(stage: str, workspace: Workspace, pages: str, settings: Settings) -> object:

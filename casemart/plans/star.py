@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +14,8 @@ from casemart.functions.times import is_weekend
 from casemart.operators.constraints import audit_constraints, enforce
 from casemart.operators.folding import Folding
 from casemart.operators.lookup import lookup, require, rows_with_keys
-from casemart.operators.members import Members, assign_ids, highest_id_per_value
-from casemart.operators.ranking import first_per_key
+from casemart.operators.members import assign_ids, highest_id_per_value
+from casemart.operators.ranking import first_per_key, number_rows
 from casemart.plans.clean import CATEGORY_COLUMNS, cleaned_requests
 from casemart.plans.flatten import CAN_BE_KEYED, valid_requests
 from casemart.schemas import (
@@ -118,17 +118,12 @@ def add_facts(
     if load.has_data(FACT):
         _refuse_stored_facts(load[FACT], facts)
 
-    members = find_members(facts, load)
     before = Snapshot(load.spark, load.paths)
-    added = load.append_all(
-        {
-            **{table: found.new for table, found in members.items()},
-            FACT: _with_keys(facts, members, before, compat),
-            UNKEYED: batch.where("NOT is_fact").select("unkeyed.*"),
-        }
-    )
-    written = {table: load[table] for table in DIMENSIONS}
-    enforce(audit_constraints({**written, FACT: load.appended_since(before, FACT)}))
+    set_aside = batch.where("NOT is_fact").select("unkeyed.*")
+    added = load.append_all({**new_members(facts, load), UNKEYED: set_aside})
+    dimensions = {table: load[table] for table in DIMENSIONS}
+    added[FACT] = load.append(FACT, _with_keys(facts, dimensions, compat))
+    enforce(audit_constraints({**dimensions, FACT: load.appended_since(before, FACT)}))
     return added
 
 
@@ -145,8 +140,7 @@ def build_dimensions(
         facts = _facts_from_store(store, dimensions, folding)
         if DIM_RESOLUTION in dimensions:
             facts = classifier.classify(facts)
-        members = find_members(facts, load, dimensions)
-        load.append_all({table: found.new for table, found in members.items()})
+        load.append_all(new_members(facts, load, dimensions))
     return layer.read()
 
 
@@ -157,9 +151,9 @@ def legacy_locations(store: Tables, threshold: int = Folding.threshold) -> DataF
     members = facts.groupBy(*key).agg(
         F.min("fact_id").alias("first_fact"), F.count("*").alias("fact_count")
     )
-    numbered = assign_ids(materialize(members), key, ["first_fact"], DIM_LOCATION.key).new
+    numbered = number_rows(materialize(members), ["first_fact"], DIM_LOCATION.key)
     has_null = " OR ".join(f"{name} IS NULL" for name in key)
-    return _complete(numbered, DIM_LOCATION).selectExpr(
+    return numbered.dropna(subset=list(DIM_LOCATION.required)).selectExpr(
         *DIM_LOCATION.columns, "fact_count", f"IF({has_null}, 0, fact_count) AS linked_count"
     )
 
@@ -172,12 +166,12 @@ def in_star_terms(cleaned: DataFrame, compat: bool = False) -> DataFrame:
     return rows.fillna({"location_type": UNKNOWN_LOCATION_TYPE})
 
 
-def find_members(
+def new_members(
     facts: DataFrame, star: Snapshot, dimensions: Sequence[Table] = DIMENSIONS
-) -> dict[Table, Members]:
-    """The members of `dimensions`, found in one pass and numbered by their lowest fact.
+) -> dict[Table, DataFrame]:
+    """The members that `dimensions` lack, found in one pass and numbered by their lowest fact.
 
-    A member that lacks a required attribute uses up its number but is neither stored nor found.
+    A member without a required attribute uses up its number but is left out.
     """
     sets = [_ATTRIBUTES[table] for table in dimensions]
     columns = [name for attributes in sets for name in attributes]
@@ -188,7 +182,7 @@ def find_members(
         )
     )
 
-    def members_of(table: Table) -> Members:
+    def members_of(table: Table) -> DataFrame:
         key = NATURAL_KEYS[table]
         members = found.where(f"in_{table.name}").select(*_ATTRIBUTES[table], "first_fact")
         if table is DIM_AGENCY:
@@ -196,8 +190,8 @@ def find_members(
         if table is DIM_DATE:
             members = _with_date_parts(members)
         stored = star[table] if star.has_data(table) else None
-        new, ids = assign_ids(members, key, ["first_fact"], table.key, stored)
-        return Members(_complete(new, table), _complete(ids, table))
+        numbered = assign_ids(members, key, ["first_fact"], table.key, stored).new
+        return numbered.dropna(subset=list(table.required))
 
     jobs = [partial(members_of, table) for table in dimensions]
     return dict(zip(dimensions, run_together(star.spark, jobs), strict=True))
@@ -238,20 +232,14 @@ def _with_date_parts(dates: DataFrame) -> DataFrame:
     return dates.withColumns({**parts, "is_weekend": is_weekend(parts["weekday"])})
 
 
-def _complete(members: DataFrame, table: Table) -> DataFrame:
-    return members.dropna(subset=[name for name in table.required if name in members.columns])
-
-
-def _with_keys(
-    facts: DataFrame, members: Mapping[Table, Members], star: Snapshot, compat: bool
-) -> DataFrame:
+def _with_keys(facts: DataFrame, dimensions: Tables, compat: bool) -> DataFrame:
     """The legacy loader found a complaint by its type alone, and no location that has a null."""
     keyed = facts
-    for table, (new, ids) in members.items():
+    for table, members in dimensions.items():
         key = NATURAL_KEYS[table]
         if compat and table is DIM_COMPLAINT:
             key = ["complaint_type"]
-            everyone = star[table].union(new.select(*table.columns))
-            ids = highest_id_per_value(everyone, key, table.key)
+            members = highest_id_per_value(members, key, table.key)
+        ids = members.selectExpr(*key, table.key)
         keyed = lookup(keyed, ids, key, nulls_match=not compat, keys_like=facts)
     return require(keyed, _REQUIRED_KEYS).selectExpr("*", "wait_time_days * 24 AS wait_time_hours")

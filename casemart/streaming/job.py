@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casemart.schemas import Table
-from casemart.session import session_settings
+from casemart.session import session_with
 from casemart.sources.files import is_file
 from casemart.sources.layer import Layer, Load, Snapshot
 from casemart.sources.scratch import scratch_path
@@ -55,30 +56,31 @@ class StreamJob:
         *,
         every: str | None = None,
         files_per_batch: int | None = None,
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
         """Follow `source` from where the job in `folder` last stopped.
 
         With an interval such as `every="1 minute"` it runs until stopped. Otherwise it ends when
-        it has read the files that are there now.
+        it has read the files that are there now. `state_partitions` is fixed at the first start,
+        by default to the session's number of shuffle partitions.
         """
+        settings = {name: spark.conf.get(name, usual) for name, usual in _STATE_ON_DISK.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         layer = self.layer(spark, folder)
         layer.create()
-        writer = (
-            self.changes(self._read(spark, source, files_per_batch))
+        return (
+            self.changes(self._read(session_with(spark, settings), source, files_per_batch))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{layer.folder}/_checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(partial(self._publish, layer))
+            .start()
         )
-        unset = {key: on for key, on in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-        with session_settings(spark, unset):
-            return writer.start()
 
-    def catch_up(
-        self, spark: SparkSession, source: str, folder: str, files_per_batch: int | None = None
-    ) -> Snapshot:
+    def catch_up(self, spark: SparkSession, source: str, folder: str, **options: Any) -> Snapshot:
         """Read all files that have arrived, and return the tables as they then stand."""
-        self.start(spark, source, folder, files_per_batch=files_per_batch).awaitTermination()
+        self.start(spark, source, folder, every=None, **options).awaitTermination()
         return self.layer(spark, folder).read()
 
     def _read(self, spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casemart.operators.lookup import is_small
 from casemart.plans.flatten import stored_requests
-from casemart.sources.dataset import read_classifier, table_path
+from casemart.sources.dataset import read_classifier, read_table, table_path
 from casemart.sources.layer import Snapshot
 from casemart.sources.scratch import scratch_path
 from casemart.streaming import alerts, dashboards, episodes, ingest
@@ -89,4 +90,7 @@ def stream_address_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _caught_up(spark: SparkSession, data_dir: str, job: StreamJob) -> Snapshot:
-    return job.catch_up(spark, table_path(data_dir, job.source), scratch_path(spark, "stream"))
+    """A small source gets one state store per core, since each costs time to open and commit."""
+    source, cores = table_path(data_dir, job.source), spark.sparkContext.defaultParallelism
+    partitions = cores if is_small(read_table(spark, data_dir, job.source)) else None
+    return job.catch_up(spark, source, scratch_path(spark, "stream"), state_partitions=partitions)

@@ -2,9 +2,9 @@ from __future__ import annotations
 
 import pytest
 
-from casemart.session import build_session, session_settings
+from casemart.session import build_session
 from tests.awkward_data import awkward_tables
-from tests.support import write_data_folder
+from tests.support import AS_IF_LARGE, session_settings, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -27,12 +27,7 @@ def awkward_data(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """No table counts as small, and shuffles keep all partitions, as they would on a cluster."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

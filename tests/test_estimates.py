@@ -15,13 +15,13 @@ from casemart.models.neighbourhoods import cluster_zips
 from casemart.models.rule_mining import suggest_rules
 from casemart.plans.sql import OUTCOME, REQUESTS, statement
 from casemart.schemas import COMPLAINT, LOCATION, SERVICE_REQUEST
-from casemart.session import session_settings
 from casemart.sources.dataset import read_store, read_table
 from tests.support import (
     assert_same_rows,
     frame,
     run_duckdb,
     sample_data,
+    session_settings,
     tuples,
     write_data_folder,
 )

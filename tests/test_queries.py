@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from casemart.analytics import sql as analytics_sql
 from casemart.catalog import QUERIES
 from casemart.plans import sql as batch_sql
 from casemart.streaming import sql as streaming_sql
-from tests.support import assert_same_rows, run_duckdb, sample_data, write_data_folder
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    run_duckdb,
+    sample_data,
+    session_settings,
+    write_data_folder,
+)
 
 STATEMENTS = {
     name: getattr(module, name.upper())
@@ -18,21 +27,28 @@ STATEMENTS = {
 }
 
 
-def compare(spark, name, data_dir):
-    assert_same_rows(QUERIES[name](spark, data_dir), run_duckdb(STATEMENTS[name], data_dir))
-
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark, awkward_data, tmp_path_factory):
+    """The finished comparison of each selected query. On small data they can run side by side."""
+    data_dir = {
+        "sample": sample_data("sf0.01"),
+        "awkward": awkward_data,
+        "empty": write_data_folder(tmp_path_factory.mktemp("empty"), {}),
+    }[request.param]
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, name):
-    compare(spark, name, sample_data("sf0.01"))
+    def compare(name):
+        assert_same_rows(QUERIES[name](spark, data_dir), run_duckdb(STATEMENTS[name], data_dir))
 
-
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_data_without_broadcasts(spark, name, awkward_data):
-    compare(spark, name, awkward_data)
+    selected = {
+        test.callspec.params["name"]
+        for test in request.session.items
+        if "comparisons" in test.fixturenames
+    }
+    settings = AS_IF_LARGE if request.param == "awkward" else {}
+    with session_settings(spark, settings), ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, name) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, name, tmp_path):
-    compare(spark, name, write_data_folder(tmp_path, {}))
+def test_query_equals_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -31,14 +31,14 @@ def test_shuffled_batches_with_a_crash_after_publishing(
         if offered == [0, 1]:
             raise RuntimeError("a crash made up for the test")
 
-    def catch_up_in_pieces(self, spark, source, folder):
+    def catch_up_in_pieces(self, spark, source, folder, **options):
         rows = pq.read_table(source)
         order = random.Random(name).sample(range(rows.num_rows), rows.num_rows)
         for piece in range(4):
             pq.write_table(rows.take(order[piece::4]), tmp_path / f"{piece}.parquet")
         with pytest.raises(StreamingQueryException, match="made up for the test"):
-            catch_up(self, spark, str(tmp_path), folder, files_per_batch=1)
-        return catch_up(self, spark, str(tmp_path), folder, files_per_batch=1)
+            catch_up(self, spark, str(tmp_path), folder, files_per_batch=1, **options)
+        return catch_up(self, spark, str(tmp_path), folder, files_per_batch=1, **options)
 
     monkeypatch.setattr(StreamJob, "_publish", publish_then_crash)
     monkeypatch.setattr(StreamJob, "catch_up", catch_up_in_pieces)

@@ -23,7 +23,7 @@ from casemart.session import build_session
 from casemart.sources.csv_files import read_raw_csv
 from casemart.sources.dataset import read_store
 from casemart.sources.files import is_parquet
-from casemart.sources.layer import Snapshot
+from casemart.sources.layer import Snapshot, unlisted_files
 from casemart.streaming import alerts, dashboards, episodes, ingest
 from casemart.streaming.job import StreamJob
 
@@ -144,6 +144,11 @@ def _audit_star(spark: SparkSession, options: Namespace) -> object:
     return audit.audit_star(star.star_layer(spark, options.star).read())
 
 
+def _unlisted_files(spark: SparkSession, options: Namespace) -> object:
+    """List the files that a store, star or stream no longer uses."""
+    return unlisted_files(spark, options.layer)
+
+
 def _sql(spark: SparkSession, options: Namespace) -> object:
     """Run a SQL query over the tables of a store and a star."""
     layers = normalize.store_layer(spark, options.store), star.star_layer(spark, options.star)
@@ -212,6 +217,7 @@ def _parser() -> ArgumentParser:
     add(_report, "star", shown).add_argument("--by", choices=reports.REPORTS)
     add(_audit_store, "store", shown)
     add(_audit_star, "star", shown)
+    add(_unlisted_files, "layer", shown)
     add(_sql, "store star statement", shown)
     stream = add(_stream, "source folder", scope, rules)
     stream.add_argument("job", choices=STREAMS)

@@ -64,7 +64,7 @@ DECIMALS = 6
 
 def backtest_waits(store: Tables, day: str, path: str) -> DataFrame:
     """Learn from requests closed before `day`, and predict the wait of those created since."""
-    earlier, later = _split(valid_requests(store, upper=INTAKE_ATTRIBUTES), day)
+    earlier, later = _split(store, day, INTAKE_ATTRIBUTES)
     if _has_nothing_to_predict(store, day):
         scored = later.selectExpr("*", "0D AS predicted_hours")
     else:
@@ -78,8 +78,7 @@ def backtest_outcomes(
     store: Tables, day: str, path: str, classifier: Classifier = Classifier()
 ) -> DataFrame:
     """Learn from requests closed before `day`, and predict the outcome of those created since."""
-    requests = classifier.classify(valid_requests(store, upper=INTAKE_ATTRIBUTES))
-    earlier, later = _split(requests, day)
+    earlier, later = map(classifier.classify, _split(store, day, INTAKE_ATTRIBUTES))
     if _has_nothing_to_predict(store, day):
         scored = later.selectExpr("*", "'' AS predicted_type", "0D AS confidence")
     else:
@@ -138,15 +137,15 @@ def predict_outcomes(requests: DataFrame, path: str) -> DataFrame:
     )
 
 
-def _split(requests: DataFrame, day: str) -> tuple[DataFrame, DataFrame]:
-    return (
-        requests.where(F.col("closed_timestamp") < wall_clock(day)),
-        requests.where(F.col("created_timestamp") >= wall_clock(day)),
-    )
+def _split(store: Tables, day: str, attributes: Sequence[str] = ()) -> list[DataFrame]:
+    start = wall_clock(day)
+    periods = F.col("closed_timestamp") < start, F.col("created_timestamp") >= start
+    return [valid_requests(store, upper=attributes, where=period) for period in periods]
 
 
 def _has_nothing_to_predict(store: Tables, day: str) -> bool:
-    return _split(valid_requests(store), day)[1].isEmpty()
+    _, later = _split(store, day)
+    return later.isEmpty()
 
 
 def _with_calendar(requests: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.outcomes import Classifier
@@ -51,6 +51,28 @@ class CleaningReport:
     value_shares: list[Row]
 
 
+class Cleaner:
+    """Counts a store's categories once, and then cleans any of its requests by those counts.
+
+    Folding depends on all valid requests, so new ones can change earlier rows. After an append
+    to the store, `newly_frequent_values` tells whether they do.
+    """
+
+    def __init__(
+        self, store: Tables, folding: Folding = Folding(), classifier: Classifier = Classifier()
+    ) -> None:
+        self.mapping = materialize(folding.mapping(category_counts(store)))
+        self._store = store
+        self._fold = CategoryRewriter(self.mapping, CATEGORY_COLUMNS)
+        self._classifier = classifier
+
+    def requests(self, where: Column | str = "true") -> DataFrame:
+        """The 43 cleaned columns of the valid requests whose own columns meet `where`."""
+        valid = spread(self._store[SERVICE_REQUEST].where(IS_VALID).where(where))
+        flat = with_attributes(valid, self._store, FLAT.columns, self._fold)
+        return with_features(flat, self._classifier)
+
+
 def clean_store(
     spark: SparkSession,
     store: Tables | str,
@@ -62,27 +84,16 @@ def clean_store(
     if isinstance(store, str):
         store = store_layer(spark, store).read()
 
-    def write_extract() -> list[Row]:
-        mapping = materialize(folding.mapping(category_counts(store)))
-        write = partial(write_csv, _cleaned(store, mapping, classifier), csv_folder)
-        return run_together(spark, [write, folded_shares(mapping).collect])[1]
-
     def count_nulls() -> list[Row]:
         return null_counts(flat_requests(store, IS_VALID)).collect()
 
-    with scratch_scope(spark):
-        return CleaningReport(*run_together(spark, [count_nulls, write_extract]))
-
-
-def cleaned_requests(
-    store: Tables, folding: Folding = Folding(), classifier: Classifier = Classifier()
-) -> DataFrame:
-    """The 43-column cleaned table. Categories are counted now; the rest is lazy.
+    def write_and_count_shares() -> list[Row]:
+        cleaner = Cleaner(store, folding, classifier)
+        write = partial(write_csv, cleaner.requests(), csv_folder)
+        return run_together(spark, [write, folded_shares(cleaner.mapping).collect])[1]
 
-    Folding depends on all valid requests, so new ones can change earlier rows. After an append
-    to the store, `newly_frequent_values` tells whether they do.
-    """
-    return _cleaned(store, folding.mapping(category_counts(store)), classifier)
+    with scratch_scope(spark):
+        return CleaningReport(*run_together(spark, [count_nulls, write_and_count_shares]))
 
 
 def with_features(flat: DataFrame, classifier: Classifier) -> DataFrame:
@@ -142,9 +153,3 @@ def rejected_requests(store: Tables) -> DataFrame:
     END AS reason"""
     requests = stored_requests(store, ["agency_code", "agency_name"])
     return requests.selectExpr(*SERVICE_REQUEST.columns, reason).where("reason IS NOT NULL")
-
-
-def _cleaned(store: Tables, mapping: DataFrame, classifier: Classifier) -> DataFrame:
-    valid = spread(store[SERVICE_REQUEST].where(IS_VALID))
-    flat = with_attributes(valid, store, FLAT.columns, CategoryRewriter(mapping, CATEGORY_COLUMNS))
-    return with_features(flat, classifier)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.times import whole_seconds
@@ -57,7 +57,10 @@ def with_attributes(
 
 
 def stored_requests(
-    store: Tables, attributes: Sequence[str] = (), upper: Sequence[str] = (), where: str = "true"
+    store: Tables,
+    attributes: Sequence[str] = (),
+    upper: Sequence[str] = (),
+    where: Column | str = "true",
 ) -> DataFrame:
     """The requests that meet `where`, with `attributes` as stored and `upper` in upper case."""
 
@@ -69,11 +72,14 @@ def stored_requests(
 
 
 def valid_requests(
-    store: Tables, attributes: Sequence[str] = (), upper: Sequence[str] = ()
+    store: Tables,
+    attributes: Sequence[str] = (),
+    upper: Sequence[str] = (),
+    where: Column | bool = True,
 ) -> DataFrame:
     """`stored_requests` that have a wait of zero or more and a resolution, with `wait_seconds`."""
-    wait = whole_seconds("created_timestamp", "closed_timestamp")
-    return stored_requests(store, attributes, upper, IS_VALID).withColumn("wait_seconds", wait)
+    rows = stored_requests(store, attributes, upper, F.expr(IS_VALID) & where)
+    return rows.withColumn("wait_seconds", whole_seconds("created_timestamp", "closed_timestamp"))
 
 
 def flat_requests(store: Tables, where: str = "true") -> DataFrame:

@@ -290,14 +290,15 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_star_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after loading an earlier and a later period, which is refused a second time."""
     store, classifier = read_store(spark, data_dir), read_classifier(spark, data_dir)
-    cleaned = clean.cleaned_requests(store, classifier=classifier)
+    cleaner = clean.Cleaner(store, classifier=classifier)
     is_later = F.col("created_timestamp") >= wall_clock(SECOND_LOAD_FROM)
+    earlier, later = cleaner.requests(~is_later), cleaner.requests(is_later)
     layer = star.star_layer(spark, scratch_path(spark, "star"))
-    star.load_star(spark, cleaned.where(~is_later), layer.folder)
+    star.load_star(spark, earlier, layer.folder)
     first = layer.read()
-    star.load_star(spark, cleaned.where(is_later), layer.folder)
+    star.load_star(spark, later, layer.folder)
     try:
-        star.load_star(spark, cleaned.where(is_later), layer.folder)
+        star.load_star(spark, later, layer.folder)
     except ConstraintError as refusal:
         log.info("the repeated load was refused: %s", refusal)
     return _by_load(first, layer.read(), FACT, "load_no", (1, 2))

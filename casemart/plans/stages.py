@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.outcomes import Classifier
 from casemart.operators.folding import Folding
-from casemart.plans.clean import clean_store, cleaned_requests
+from casemart.plans.clean import Cleaner, clean_store
 from casemart.plans.extract import extract_csv_folder, extract_pages
 from casemart.plans.normalize import add_requests, load_store, store_layer
 from casemart.plans.raw import Scope
@@ -99,7 +99,7 @@ def refresh_layers(
                 load.clear(*load)
         if raw is not None:
             add_requests(store, raw.where(settings.scope.condition()), settings.compat)
-        cleaned.append(CLEANED, cleaned_requests(store, settings.folding, settings.classifier))
+        cleaned.append(CLEANED, Cleaner(store, settings.folding, settings.classifier).requests())
         add_facts(star, cleaned[CLEANED], compat=settings.compat)
 
     before = ChainMap(store.start, cleaned.start, star.start)

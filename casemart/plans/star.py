@@ -16,7 +16,7 @@ from casemart.operators.folding import Folding
 from casemart.operators.lookup import lookup, require, rows_with_keys
 from casemart.operators.members import assign_ids, highest_id_per_value
 from casemart.operators.ranking import first_per_key, number_rows
-from casemart.plans.clean import CATEGORY_COLUMNS, cleaned_requests
+from casemart.plans.clean import CATEGORY_COLUMNS, Cleaner
 from casemart.plans.flatten import CAN_BE_KEYED, valid_requests
 from casemart.schemas import (
     CLEANED,
@@ -35,7 +35,7 @@ from casemart.schemas import (
 from casemart.session import run_together
 from casemart.sources.csv_files import read_csv
 from casemart.sources.layer import Layer, Load, Snapshot
-from casemart.sources.scratch import materialize, materialize_measured
+from casemart.sources.scratch import materialize, materialize_measured, scratch_scope
 
 UNKNOWN_LOCATION_TYPE = "UNKNOWN"
 
@@ -103,8 +103,9 @@ def rebuild_star(
     classifier: Classifier = Classifier(),
 ) -> dict[str, int]:
     """Clean a store and replace the star in `folder` by it, without a cleaned extract between."""
-    cleaned = cleaned_requests(store, folding, classifier)
-    return load_star(store.spark, cleaned, folder, replace=True, compat=folding.compat)
+    with scratch_scope(store.spark):
+        cleaned = Cleaner(store, folding, classifier).requests()
+        return load_star(store.spark, cleaned, folder, replace=True, compat=folding.compat)
 
 
 def add_facts(

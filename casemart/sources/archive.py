@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.operators.lookup import spread
+from casemart.sources.pages import PAGE_SEPARATOR
 
 
 def restore_pages(archive: DataFrame, folder: str) -> None:
-    """Write each page to a file of its own. A download without a body becomes a blank file."""
-    spread(archive.select("body")).write.option("maxRecordsPerFile", 1).text(folder)
+    """Write the pages as JSON text sequences. A download without a body becomes a blank page."""
+    # A body with the separator in it is malformed, and stays so with another control character.
+    body = F.replace("body", F.lit(PAGE_SEPARATOR), F.lit("\x1f"))
+    spread(archive.select(F.concat_ws("", F.lit(PAGE_SEPARATOR), body))).write.text(folder)
 
 
 def restore_csv_files(archive: DataFrame, folder: str) -> None:

@@ -27,6 +27,8 @@ from casemart.sources.scratch import scratch_scope
 
 SMALL_FILE_BYTES = 8 * 2**20
 
+_JOURNAL = "_loads"
+
 
 class Snapshot(Mapping[Table, DataFrame]):
     """Tables as they stood at one moment, each read with its declared schema.
@@ -154,7 +156,7 @@ class Layer:
         self.folder = qualified(spark, folder)
         self.tables = (*tables, *optional)
         self._optional = optional
-        self._journal = Journal(spark, f"{self.folder}/_loads")
+        self._journal = Journal(spark, f"{self.folder}/{_JOURNAL}")
 
     def read(self) -> Snapshot:
         """The tables as last published. Fails if one is missing or has other columns."""
@@ -212,6 +214,26 @@ class Layer:
         }
 
 
+def unlisted_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`path`, `bytes` and `modified` of the files in a layer that none of its tables lists now.
+
+    They are left by replaced rows and by loads that stopped. A retention job may delete them once
+    no running load, earlier reader or copy of the layer needs them. This library never does.
+    """
+    folder = qualified(spark, folder)
+    number, entry = Journal(spark, f"{folder}/{_JOURNAL}").latest()
+    if number == 0:
+        raise SchemaError(f"there is no layer in {folder}")
+    listed = [path for table in entry["tables"].values() for path in table["paths"]]
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).selectExpr(
+        "path", "length AS bytes", "modificationTime AS modified"
+    )
+    own_path = F.substr("path", F.lit(len(folder) + 2))
+    in_a_table = F.substring_index(own_path, "/", 1).isin(list(entry["tables"]))
+    is_listed = own_path.isin(listed) | F.substring_index(own_path, "/", 2).isin(listed)
+    return files.where(in_a_table & ~is_listed)
+
+
 def _read(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
     if paths:
         return spark.read.schema(table.ddl).parquet(*paths)

@@ -11,30 +11,34 @@ from casemart.sources.files import is_parquet
 
 MALFORMED_PAGE = "malformed_page"
 
+# Starts each text of a JSON text sequence (RFC 7464). It cannot occur in valid JSON.
+PAGE_SEPARATOR = "\x1e"
+
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """One row per page, with its name as `page` and its text as `body`.
 
-    `path` is a folder of JSON files, or a page archive if it ends in `.parquet`.
+    `path` is a folder of JSON files, or a page archive if it ends in `.parquet`. A file holds one
+    page or a JSON text sequence of many, which spares the file system millions of small files.
     """
     if is_parquet(path):
         archive = spark.read.schema(PAGE_ARCHIVE.ddl).parquet(path)
         return archive.selectExpr("string(page_id) AS page", "body")
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.selectExpr("_metadata.file_path AS page", "value AS body")
+    texts = spark.read.text(path, lineSep=PAGE_SEPARATOR, recursiveFileLookup=True)
+    return texts.where("value <> ''").selectExpr("_metadata.file_path AS page", "value AS body")
 
 
-def page_elements() -> Column:
-    """The JSON text of each element of `body`, or null unless it is one complete array.
+def with_elements(pages: DataFrame) -> DataFrame:
+    """Add `elements`: the JSON text of each element of `body`, or null unless it is a whole array.
 
     Spark's parser stops after the first value and takes a lone object for a list of one. Inside
     an envelope, a body is accepted only if it is an array and the field after it is reached.
     """
     envelope = F.concat(F.lit('{"elements":'), F.col("body"), F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, "elements array<string>, complete boolean", _STRICT_JSON)
-    return F.transform(F.array(parsed), lambda page: F.when(page.complete, page.elements))[0]
+    parsed = pages.select("*", _fields_of(envelope, "elements array<string>, complete boolean"))
+    return parsed.withColumn("elements", F.expr("IF(complete, elements, NULL)")).drop("complete")
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -45,7 +49,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     one row, with its body as `text`. An empty page gives one row whose `record_no` is null.
     """
     page = [name for name in pages.columns if name != "body"]
-    split = pages.withColumn("elements", page_elements()).selectExpr(
+    split = with_elements(pages).selectExpr(
         *page,
         "elements IS NULL AS is_malformed",
         "posexplode_outer(coalesce(elements, array(body))) AS (place, text)",
@@ -57,9 +61,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         "text",
         "NOT is_malformed AND startswith(text, '{') IS TRUE AS is_record",
     )
-    # Unpacking through a generator keeps later filters from parsing a record once per field.
-    fields = F.from_json(F.expr("IF(is_record, text, '{}')"), RAW.text_ddl, _STRICT_JSON)
-    records = type_records(elements.select("*", F.inline(F.array(fields))), time_separators="T")
+    fields = _fields_of(F.expr("IF(is_record, text, NULL)"), RAW.text_ddl)
+    records = type_records(elements.select("*", fields), time_separators="T")
     defect = f"CASE WHEN is_malformed THEN '{MALFORMED_PAGE}' WHEN is_record THEN defect END"
     return records.withColumn("defect", F.expr(defect)).drop("is_malformed")
 
@@ -67,3 +70,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 def is_good_record() -> Column:
     """Which rows of `parse_pages` are requests that can be loaded."""
     return F.expr("is_record AND defect IS NULL")
+
+
+def _fields_of(json: Column, schema: str) -> Column:
+    """One row of an object's fields. Through a generator, later filters do not parse it again."""
+    return F.inline_outer(F.array(F.from_json(json, schema, _STRICT_JSON)))

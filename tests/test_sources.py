@@ -7,6 +7,7 @@ import io
 import re
 import shutil
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,10 +17,12 @@ from casemart.errors import CasemartError, ConcurrentLoadError, SchemaError
 from casemart.functions.parsing import NULL_TOKENS
 from casemart.plans.queries import import_raw_csv
 from casemart.schemas import FILE_ARCHIVE, RAW, Table
+from casemart.sources.archive import restore_pages
 from casemart.sources.csv_files import read_csv, read_raw_csv, write_csv
 from casemart.sources.dataset import table_path
 from casemart.sources.files import Journal, exists
-from casemart.sources.layer import Layer, Snapshot
+from casemart.sources.layer import Layer, Snapshot, unlisted_files
+from casemart.sources.pages import read_pages, with_elements
 from casemart.sources.scratch import materialize, scratch_scope, shared_folder
 from tests.support import arrow_table, assert_same_rows, at, frame, sample_data, tuples
 
@@ -27,6 +30,13 @@ NOTES = Table("notes", "id bigint, text string")
 TAGS = Table("tags", "id bigint, tag string")
 
 
+def test_restored_pages_keep_their_number_and_their_state(spark, tmp_path):
+    bodies = ['[{"a":\r\n"é"}]', "[]", "", None, "[1]\x1e[2]", "\ufeff[3]"]
+    restore_pages(frame(spark, "body string", zip(bodies)), str(tmp_path / "pages"))
+    pages = with_elements(read_pages(spark, str(tmp_path / "pages")))
+    assert tuples(pages, "elements") == [(None,)] * 4 + [(['{"a":"é"}'],), ([],)]
+
+
 def test_csv_keeps_every_text_time_and_number(spark, tmp_path):
     table = Table("odd", "first string, time timestamp_ntz, number double, last string")
     texts = [None, "", " ", "\t a ", '"', '""', "a\rb", "a\r\nb", "\n", 'a\\"']
@@ -132,6 +142,15 @@ def test_merging_small_files_changes_no_row(layer):
     assert tuples(layer.read()[NOTES]) == before
 
 
+def test_unlisted_files_are_exactly_those_that_no_table_reads(spark, layer, tmp_path):
+    with layer.load() as load:
+        load.upsert(NOTES, frame(spark, NOTES.ddl, [(1, "new")]), ["id"])
+    on_disk = {file.name for file in tmp_path.rglob("*.parquet")}
+    in_use = {Path(file).name for file in layer.read()[NOTES].inputFiles()}
+    unlisted = {Path(row.path).name for row in unlisted_files(spark, layer.folder).collect()}
+    assert unlisted == on_disk - in_use and len(unlisted) == 1
+
+
 def test_a_copied_layer_reads_its_own_files(spark, layer, tmp_path):
     with layer.load() as load:
         load.upsert(NOTES, frame(spark, NOTES.ddl, [(1, "new")]), ["id"])

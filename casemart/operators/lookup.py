@@ -54,8 +54,9 @@ def lookup(
     is_hot = f"_hash IN ({', '.join(f'{key}L' for key in hot) or 'NULL'})"
     salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
 
-    # The input partition is a salt that separates identical rows and is the same on a retry.
-    salt = f"IF({is_hot}, spark_partition_id() % {salts}, 0)"
+    # The first column is usually an id, and the input partition separates even identical rows.
+    # Unlike a random number, both are the same when a lost task is run again.
+    salt = f"IF({is_hot}, pmod(hash({rows.columns[0]}, spark_partition_id()), {salts}), 0)"
     all_salts = f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))"
     table, theirs = _keys_renamed(table if nulls_match else table.dropna(subset=list(on)), on)
 

@@ -6,20 +6,28 @@ resident, the resident before it is near enough and beats everything older. So e
 to be offered only to the next resident of each cell, and the work stays linear however many
 points share a spot.
 
-Cells are shuffled as tiles, and time as slices with an overlap. A point thus crosses the network
-less than twice on average, and a busy spot is spread over all of its time slices.
+Points are shuffled by tiles of many cells, so their visits never cross the network. A busy tile
+is cut into slices of ordinary size, even if all its points have the same time. Each slice
+starts out with the last point that every spot had before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casemart.operators.timeline import stored_slices
+
 CELL_SIDE_IN_RADII = 0.7
 CELLS_PER_TILE = 24
-GAPS_PER_SLICE = 4
+LOOK_AHEAD = 4
 
-_BLOCK = ["slice", "tile_x", "tile_y", "kind"]
+_TILE = ["tile_x", "tile_y", "kind"]
+_BLOCK = [*_TILE, "_slice"]
+_POINT = ["time", "id", "x", "y"]
 
 
 def last_nearby(points: DataFrame, radius: float, max_gap: int) -> DataFrame:
@@ -29,73 +37,98 @@ def last_nearby(points: DataFrame, radius: float, max_gap: int) -> DataFrame:
     earlier and at most `radius` away. Gives `id`, `earlier_id`, `gap` and `distance` for the
     last candidate of each point that has any.
     """
-    side = radius * CELL_SIDE_IN_RADII
-    slice_length = max_gap * GAPS_PER_SLICE
-    reach = radius * (1 + 1e-9)
-
-    placed = points.selectExpr(
-        "*",
-        f"floor(time / {slice_length}) AS home_slice",
-        f"floor((time + {max_gap}) / {slice_length}) AS last_slice",
-        *(
-            f"floor(({axis} + {offset!r}D) / {side!r}D) AS {name}_{axis}"
-            for name, offset in {"low": -reach, "home": 0.0, "high": reach}.items()
-            for axis in "xy"
-        ),
-    )
-    visits = _cell_visits(_in_blocks(placed), max_gap)
+    sliced, slices = stored_slices(_in_tiles(points, radius), [*_TILE, "time", "id"])
+    own = sliced.withColumn("is_own", F.lit(True))
+    carried = _carried_forward(sliced, max_gap).withColumn("is_own", F.lit(False))
+    blocks = own.unionByName(carried).repartitionById(slices, "_slice")
+    visits = _cell_visits(blocks, radius, max_gap)
 
-    cell = [*_BLOCK, "cell_x", "cell_y"]
+    cell = ["_slice", "kind", "cell_x", "cell_y"]
     later_in_cell = (
         Window.partitionBy(F.xxhash64(*cell), *cell)
         .orderBy(F.desc("time"), F.desc("id"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    resides = "slice = home_slice AND cell_x = home_x AND cell_y = home_y"
+    resides = F.expr("is_own AND cell_x = home_x AND cell_y = home_y")
     offers = visits.withColumns(
         {
-            f"next_{name}": F.last(F.expr(f"IF({resides}, {name}, NULL)"), True).over(later_in_cell)
-            for name in ("id", "time", "x", "y")
+            f"next_{name}": F.last(F.when(resides, F.col(name)), True).over(later_in_cell)
+            for name in _POINT
         }
     )
     candidates = offers.selectExpr(
-        *_BLOCK,
-        "next_id",
-        "time",
-        "id",
+        "*",
         "next_time - time AS gap",
         "sqrt((next_x - x) * (next_x - x) + (next_y - y) * (next_y - y)) AS distance",
-    ).where(f"gap <= {max_gap} AND distance <= {float(radius)!r}D")
+    ).where((F.col("gap") <= max_gap) & (F.col("distance") <= radius))
     return (
-        candidates.groupBy("next_id", *_BLOCK)
+        candidates.groupBy("next_id", "_slice")
         .agg(F.expr("max(struct(time, id, gap, distance)) AS last"))
         .selectExpr("next_id AS id", "last.id AS earlier_id", "last.gap", "last.distance")
     )
 
 
-def _in_blocks(placed: DataFrame) -> DataFrame:
-    """Send each point to every tile and time slice that it can reach. This is the only shuffle."""
-    copies = placed.withColumn("slice", F.expr("explode(sequence(home_slice, last_slice))"))
+def _with_cells(points: DataFrame, radius: float) -> DataFrame:
+    """Per axis, a point's `home` cell and the `low` and `high` ends of those that it reaches."""
+    side, reach = radius * CELL_SIDE_IN_RADII, radius * (1 + 1e-9)
+    return points.withColumns(
+        {
+            f"{name}_{axis}": F.floor((F.col(axis) + offset) / side)
+            for name, offset in {"low": -reach, "home": 0, "high": reach}.items()
+            for axis in "xy"
+        }
+    )
+
+
+def _in_tiles(points: DataFrame, radius: float) -> DataFrame:
+    """A copy of each point for every tile that it reaches; for most points that is one."""
+    copies = _with_cells(points, radius)
     for axis in "xy":
-        first, last = (f"floor({end}_{axis} / {CELLS_PER_TILE})" for end in ("low", "high"))
-        copies = copies.withColumn(f"tile_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
-    return copies.repartition(*_BLOCK)
+        first, last = (F.floor(F.col(f"{end}_{axis}") / CELLS_PER_TILE) for end in ("low", "high"))
+        copies = copies.withColumn(f"tile_{axis}", F.explode(F.sequence(first, last)))
+    return copies.select(*_TILE, *_POINT)
+
+
+def _carried_forward(sliced: DataFrame, max_gap: int) -> DataFrame:
+    """For each slice that begins inside a tile, the recent last points of the earlier slices."""
+    # One row per range partition, so both the window and the broadcasts are bounded.
+    heads = (
+        sliced.groupBy(F.col("_slice").alias("later"))
+        .agg(F.min(F.struct(*_TILE, F.col("time").alias("start"))).alias("head"))
+        .select(F.lag("later").over(Window.orderBy("later")).alias("_slice"), "later", "head.*")
+    )
+    is_recent = F.col("time") + max_gap >= F.col("start")
+    last_per_spot = (
+        sliced.join(F.broadcast(heads), _BLOCK)
+        .where(is_recent)
+        .groupBy(*_BLOCK, "x", "y")
+        .agg(F.max(F.struct("time", "id")).alias("last"))
+        .select(*_BLOCK, "last.*", "x", "y")
+    )
+    return (
+        last_per_spot.join(F.broadcast(heads.drop("_slice")), _TILE)
+        .where(is_recent & F.expr("later > _slice"))
+        .selectExpr(*_TILE, *_POINT, "later AS _slice")
+    )
 
 
-def _cell_visits(blocks: DataFrame, max_gap: int) -> DataFrame:
-    """One row per point and cell of the tile that it visits.
+def _cell_visits(points: DataFrame, radius: float, max_gap: int) -> DataFrame:
+    """One row per point and cell of its tile that it visits.
 
-    A point stays at home if nothing follows it in time, or if the very next point has its spot.
+    A point stays at home if the very next one has its spot, or if only a few follow it in time
+    and none of them is near.
     """
-    following = f"OVER (PARTITION BY {', '.join(_BLOCK)} ORDER BY time, id)"
-    visits = blocks.selectExpr(
-        "*",
-        f"""lead(time) {following} - time <= {max_gap}
-            AND (lead(x) {following} <> x OR lead(y) {following} <> y) AS roams""",
-    )
+    in_order = Window.partitionBy(*_BLOCK).orderBy("time", "id")
+
+    def is_within(steps: int, **limits: float) -> Column:
+        apart = {name: F.lead(name, steps).over(in_order) - F.col(name) for name in limits}
+        return reduce(and_, (F.abs(apart[name]) <= limit for name, limit in limits.items()))
+
+    near = (is_within(steps, time=max_gap, x=radius, y=radius) for steps in range(1, LOOK_AHEAD))
+    roams = ~is_within(1, x=0, y=0) & reduce(or_, near, is_within(LOOK_AHEAD, time=max_gap))
+    visits = _with_cells(points.withColumn("roams", roams), radius)
     for axis in "xy":
         cells = f"IF(roams, sequence(low_{axis}, high_{axis}), array(home_{axis}))"
-        visits = visits.withColumn(f"cell_{axis}", F.expr(f"explode({cells})")).where(
-            f"floor(cell_{axis} / {CELLS_PER_TILE}) = tile_{axis}"
-        )
+        visits = visits.withColumn(f"cell_{axis}", F.expr(f"explode({cells})"))
+        visits = visits.where(f"floor(cell_{axis} / {CELLS_PER_TILE}) = tile_{axis}")
     return visits

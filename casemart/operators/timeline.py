@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemart.sources.scratch import materialize
+from casemart.sources.scratch import materialize, materialize_measured
 
 
 def with_next_event(
@@ -24,7 +24,7 @@ def with_next_event(
     with `next_time`: the time of their group's first event strictly after their own, or null.
     """
     marked = rows.withColumns({"_hash": F.xxhash64(*group), "_waits": ~F.col(is_event)})
-    sliced = materialize(_in_slices(marked, ["_hash", *group, time, "_waits", tie_breaker]))
+    sliced, slices = stored_slices(marked, ["_hash", *group, time, "_waits", tie_breaker])
 
     # One row per range partition, so both the window and the broadcast are bounded.
     event = F.when(F.col(is_event), F.struct("_hash", *group, time))
@@ -41,7 +41,8 @@ def with_next_event(
     is_same_group = " AND ".join(f"_carried.{name} <=> {name}" for name in group)
     beyond = F.expr(f"IF({is_same_group}, _carried.{time}, NULL)")
     return (
-        sliced.withColumn("_next", in_slice)
+        sliced.repartitionById(slices, "_slice")
+        .withColumn("_next", in_slice)
         .where("_waits")
         .join(F.broadcast(carried), "_slice")
         .select(*rows.columns, F.coalesce("_next", beyond).alias("next_time"))
@@ -91,8 +92,14 @@ def fill_days(
     return days.selectExpr(group, "day", *(f"IF(day = _seen, {n}, 0) AS {n}" for n in counts))
 
 
+def stored_slices(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """`rows` with their range partition as `_slice`, and the number of slices."""
+    sliced, last = materialize_measured(_in_slices(rows, order), F.max("_slice"))
+    return sliced, (last or 0) + 1
+
+
 def _in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number the range partitions as `_slice`. Store the result before using it twice."""
+    """The ranges differ from run to run, so the result must be stored before it is used twice."""
     return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from casemart.operators.lookup import spread
 from casemart.sources.pages import PAGE_SEPARATOR
 
+# Spark lists a folder with one task per subfolder, so the extracts are grouped under this many.
+SHELVES = 64
+
 
 def restore_pages(archive: DataFrame, folder: str) -> None:
     """Write the pages as JSON text sequences. A download without a body becomes a blank page."""
@@ -18,7 +21,8 @@ def restore_pages(archive: DataFrame, folder: str) -> None:
 
 def restore_csv_files(archive: DataFrame, folder: str) -> None:
     """Write each extract to a file of its own, in a subfolder named `file_id=<number>`."""
-    spread(archive.select("file_id", "body")).write.partitionBy("file_id").text(folder)
+    files = spread(archive.selectExpr(f"pmod(file_id, {SHELVES}) AS shelf", "file_id", "body"))
+    files.write.partitionBy("shelf", "file_id").text(folder)
 
 
 def file_id_in(path: str) -> Column:

@@ -175,8 +175,10 @@ def test_runs_continue_across_slices(spark, change_rate):
     assert sorted(tuples(value_runs(versions, "key", "time", "n", "status"))) == expected
 
 
+@pytest.mark.usefixtures("any_size")
 @pytest.mark.parametrize("extent", [400, 1_500, 6_000])
-def test_last_nearby_equals_a_search_of_all_pairs(spark, extent):
+@pytest.mark.parametrize("times", [range(-250, 250, 5), [0] * 9 + [-60, 61]], ids=["even", "burst"])
+def test_last_nearby_equals_a_search_of_all_pairs(spark, extent, times):
     rng = random.Random(extent)
 
     def spot():
@@ -184,7 +186,6 @@ def test_last_nearby_equals_a_search_of_all_pairs(spark, extent):
             return 5_040.0, 0.0
         return 5_040.0 + rng.randrange(-extent, extent, 20), float(rng.randrange(-400, 400, 20))
 
-    times = range(-250, 250, 5)
     points = sorted((rng.choice(times), n, rng.choice("ab"), *spot()) for n in range(1_500))
     expected = []
     for place, (time, n, kind, *here) in enumerate(points):

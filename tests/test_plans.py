@@ -53,16 +53,25 @@ def test_small_parents_are_broadcast(plan_of):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(
-    "name",
-    ["denormalize_requests", "unmatched_locations", "nearby_duplicate_requests", "hotspot_grid"],
-)
+@pytest.mark.parametrize("name", ["denormalize_requests", "unmatched_locations", "hotspot_grid"])
 def test_large_tables_are_neither_broadcast_nor_gathered_nor_paired(plan_of, name):
     assert not re.search("Broadcast|SinglePartition|Cartesian|Python", plan_of(name))
 
 
-def test_the_search_for_nearby_requests_shuffles_once(plan_of):
-    assert plan_of("nearby_duplicate_requests").count("Exchange hashpartitioning") == 1
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["nearby_duplicate_requests", "repeat_after_closure"])
+def test_sliced_searches_broadcast_and_gather_only_a_row_per_slice(plan_of, name):
+    plan = plan_of(name)
+    assert not re.search("Cartesian|NestedLoop|Python", plan)
+    down_to_the_scan = re.findall(r"(?:BroadcastExchange|SinglePartition).*?FileScan", plan, re.S)
+    assert down_to_the_scan
+    assert all(re.search(r"Aggregate\(keys?=\[_slice#\d+\]", part) for part in down_to_the_scan)
+
+
+def test_the_search_for_nearby_requests_shuffles_tiles_and_not_cell_visits(plan_of):
+    plan = plan_of("nearby_duplicate_requests")
+    after_the_last_shuffle = plan[: plan.index("Exchange")]
+    assert after_the_last_shuffle.count("Generate") == plan.count("Generate") == 2
 
 
 def test_the_code_generated_for_cleaning_is_short_enough_to_be_compiled(spark, capsys):

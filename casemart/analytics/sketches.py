@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.analytics.waits import TAIL_QUANTILES
@@ -73,19 +73,19 @@ def frequent_values(
     """
     # A little below the share, since null takes up one of the summary's counters.
     candidates = rows.stat.freqItems(list(columns), min_share * 0.8).first()
-    narrowed = rows.select(
-        *(
-            F.when(F.isnotnull(name), F.array(F.when(F.col(name).isin(values), F.col(name))))
-            for name, values in zip(columns, candidates, strict=True)
-        )
-    ).toDF(*columns)
+    value = F.col("value")
+    if_candidate = (
+        F.when((F.col("column_name") == name) & value.isin(own), value)
+        for name, own in zip(columns, candidates, strict=True)
+    )
+    # All other values are counted together under null, for the column's total.
     counts = (
-        narrowed.unpivot([], None, "column_name", "candidate")
-        .where("candidate IS NOT NULL")
-        .groupBy("column_name", F.expr("candidate[0] AS value"))
+        rows.unpivot([], list(columns), "column_name", "value")
+        .where(value.isNotNull())
+        .groupBy("column_name", F.coalesce(*if_candidate).alias("value"))
         .agg(F.count("*").alias("estimated_count"))
     )
-    total = F.expr("sum(estimated_count) OVER (PARTITION BY column_name)")
+    total = F.sum("estimated_count").over(Window.partitionBy("column_name"))
     return counts.withColumn("column_total", total).where(
-        F.isnotnull("value") & (F.expr("estimated_count / column_total") >= min_share)
+        value.isNotNull() & (F.expr("estimated_count / column_total") >= min_share)
     )

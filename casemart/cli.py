@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from pprint import pprint
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from casemart.catalog import QUERIES
@@ -48,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(options.master)
     try:
         result = options.command(spark, options)
-    except CasemartError as error:
+    except (CasemartError, AnalysisException) as error:
         print(f"casemart: {error}", file=sys.stderr)
         return 1
 
@@ -65,7 +66,9 @@ def _run(spark: SparkSession, options: Namespace) -> object:
     """Run all stages from landed pages to the reports, or one of them; resume after a stop."""
     workspace = stages.Workspace(spark, options.workspace)
     ran = stages.run_stages(workspace, options.pages, _settings(options), options.stage)
-    return workspace.reports.read()[reports.ALL_REPORTS] if "report" in ran else ran
+    if "report" not in ran:
+        return ran
+    return workspace.reports.read()[reports.ALL_REPORTS].orderBy("report", "group_value")
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> object:

@@ -91,7 +91,8 @@ def _in_tiles(points: DataFrame, radius: float) -> DataFrame:
 
 def _carried_forward(sliced: DataFrame, max_gap: int) -> DataFrame:
     """For each slice that begins inside a tile, the recent last points of the earlier slices."""
-    # One row per range partition, so both the window and the broadcasts are bounded.
+    # How the slice after each `_slice` begins. With one row per range partition, both the window
+    # and the broadcasts are bounded.
     heads = (
         sliced.groupBy(F.col("_slice").alias("later"))
         .agg(F.min(F.struct(*_TILE, F.col("time").alias("start"))).alias("head"))
@@ -106,8 +107,9 @@ def _carried_forward(sliced: DataFrame, max_gap: int) -> DataFrame:
         .select(*_BLOCK, "last.*", "x", "y")
     )
     return (
-        last_per_spot.join(F.broadcast(heads.drop("_slice")), _TILE)
-        .where(is_recent & F.expr("later > _slice"))
+        last_per_spot.withColumnRenamed("_slice", "origin")
+        .join(F.broadcast(heads), _TILE)
+        .where(is_recent & F.expr("origin <= _slice"))
         .selectExpr(*_TILE, *_POINT, "later AS _slice")
     )
 

@@ -13,7 +13,7 @@ from casemart.functions.outcomes import Classifier
 from casemart.functions.times import is_weekend
 from casemart.operators.constraints import audit_constraints, enforce
 from casemart.operators.folding import Folding
-from casemart.operators.lookup import lookup, require, rows_with_keys
+from casemart.operators.lookup import lookup, require, rows_with_keys, rows_without_keys
 from casemart.operators.members import assign_ids, highest_id_per_value
 from casemart.operators.ranking import first_per_key, number_rows
 from casemart.plans.clean import CATEGORY_COLUMNS, Cleaner
@@ -116,11 +116,13 @@ def add_facts(
     if strict and unkeyed:
         raise ConstraintError(f"{unkeyed} requests lack a channel, or an agency's code or name")
     facts = batch.where("is_fact").drop("unkeyed")
+    set_aside = batch.where("NOT is_fact").select("unkeyed.*")
+    if load.has_data(UNKEYED):
+        set_aside = rows_without_keys(set_aside, load[UNKEYED], ["request_id"])
     if load.has_data(FACT):
         _refuse_stored_facts(load[FACT], facts)
 
     before = Snapshot(load.spark, load.paths)
-    set_aside = batch.where("NOT is_fact").select("unkeyed.*")
     added = load.append_all({**new_members(facts, load), UNKEYED: set_aside})
     dimensions = {table: load[table] for table in DIMENSIONS}
     added[FACT] = load.append(FACT, _with_keys(facts, dimensions, compat))

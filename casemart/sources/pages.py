@@ -22,6 +22,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
     `path` is a folder of JSON files, or a page archive if it ends in `.parquet`. A file holds one
     page or a JSON text sequence of many, which spares the file system millions of small files.
+    Spark skips a file of zero bytes, so that gives no page.
     """
     if is_parquet(path):
         archive = spark.read.schema(PAGE_ARCHIVE.ddl).parquet(path)

@@ -9,13 +9,13 @@ from tests.support import AS_IF_LARGE, session_settings, write_data_folder
 
 @pytest.fixture(scope="session")
 def spark():
-    """A zone with daylight saving shows up any wall-clock time that passes through it."""
+    """Tasks get a second attempt, and the zone shows up any wall-clock time that is shifted."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "8g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -64,3 +64,5 @@ def test_keeping_a_store_current(casemart, awkward_data, tmp_path):
 def test_a_refusal_is_one_line_and_an_exit_code(spark, tmp_path, capsys):
     assert main(["report", str(tmp_path)]) == 1
     assert "table dim_date is missing" in capsys.readouterr().err
+    assert main(["extract", str(tmp_path / "nowhere"), str(tmp_path / "out")]) == 1
+    assert "nowhere" in capsys.readouterr().err

@@ -6,14 +6,14 @@ import json
 from contextlib import contextmanager
 
 import pytest
+from pyspark import TaskContext
 
 from casemart.errors import CasemartError, ConstraintError, SchemaError
-from casemart.plans import backfill, extract, normalize, raw, reports, stages, star
+from casemart.plans import backfill, extract, normalize, raw, reports, sql, stages, star
 from casemart.plans.audit import audit_star, audit_store
 from casemart.plans.clean import clean_store, rejected_requests
 from casemart.plans.daily_summary import read_summary, refresh_summary
 from casemart.plans.flatten import flat_requests
-from casemart.plans.sql import PROFILE_LOW_CARDINALITY, PROFILE_NULLS, RUN_ALL_STAGES
 from casemart.plans.updates import merge_updates
 from casemart.schemas import (
     AGENCY,
@@ -179,6 +179,20 @@ def test_flattening_a_loaded_store_gives_back_the_first_rows(spark, tmp_path, aw
     assert tuples(audit_store(store).where("violations > 0")) == []
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_ids_are_the_same_when_tasks_fail_and_run_again(spark, tmp_path, awkward_data):
+    def fail_at_the_end_of_a_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a failure made up for the test")
+
+    rows = read_table(spark, awkward_data, RAW).repartition(3)
+    flaky = rows.mapInArrow(fail_at_the_end_of_a_first_attempt, rows.schema)
+    normalize.load_store(spark, flaky, str(tmp_path))
+    requests = normalize.store_layer(spark, str(tmp_path)).read()[SERVICE_REQUEST]
+    assert_same_rows(requests, run_duckdb(sql.LOAD_NORMALIZED_STORE, awkward_data))
+
+
 def test_an_append_survives_a_stop_and_a_repeat(spark, tmp_path):
     layer = normalize.store_layer(spark, str(tmp_path))
     normalize.load_store(spark, frame(spark, RAW, [request(1, borough="NORTH")]), layer.folder)
@@ -230,8 +244,8 @@ def test_the_store_audit_counts_planted_breaches(spark, tmp_path):
 
 def test_cleaning_reports_nulls_and_shares(spark, tmp_path, awkward_data):
     report = clean_store(spark, read_store(spark, awkward_data), str(tmp_path))
-    nulls = run_duckdb(PROFILE_NULLS, awkward_data)
-    shares = run_duckdb(PROFILE_LOW_CARDINALITY, awkward_data)
+    nulls = run_duckdb(sql.PROFILE_NULLS, awkward_data)
+    shares = run_duckdb(sql.PROFILE_LOW_CARDINALITY, awkward_data)
     assert sorted(map(tuple, report.null_counts)) == sorted(tuples(nulls))
     assert sorted(map(tuple, report.value_shares)) == sorted(tuples(shares))
 
@@ -269,8 +283,9 @@ def test_a_refused_or_stopped_batch_leaves_the_star_unchanged(spark, small_star)
     with stopped_after_writing(FACT):
         offer()
     assert contents(small_star) == before
-    offer()
+    offer(cleaned(3, channel=None))
     assert tuples(small_star.read()[DIM_CHANNEL]) == [(0, "PHONE"), (1, "KIOSK")]
+    assert tuples(small_star.read()[star.UNKEYED], "request_id") == [(3,)]
 
 
 def test_the_star_and_the_store_give_the_same_reports(spark, tmp_path, awkward_data):
@@ -306,7 +321,7 @@ def test_a_run_that_stops_in_every_stage_ends_like_an_unbroken_one(
 
     assert stages.run_stages(workspace, pages) == ["report"]
     result = workspace.reports.read()[reports.ALL_REPORTS]
-    assert_same_rows(result, run_duckdb(RUN_ALL_STAGES, awkward_data))
+    assert_same_rows(result, run_duckdb(sql.RUN_ALL_STAGES, awkward_data))
     assert stages.run_stages(workspace, pages, only="clean") == ["clean"]
     assert stages.run_stages(workspace, pages) == ["star", "report"]
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from casemart.errors import SchemaError
 from casemart.operators.components import connected_components
 from casemart.operators.folding import CategoryRewriter, Folding, count_values
 from casemart.operators.lookup import lookup, require, rows_with_keys
@@ -43,6 +44,11 @@ def test_lookup_spreads_identical_rows_of_a_hot_key(spark):
     assert max(count for _, count in placed.groupBy("task").count().collect()) < 16_000 / 3
 
 
+def test_lookup_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(SchemaError, match="other types"):
+        lookup(frame(spark, "key int", []), frame(spark, "key bigint", []), ["key"])
+
+
 def test_a_missing_required_key_fails_the_job(spark):
     with pytest.raises(SparkRuntimeException, match="a row has no channel_key"):
         require(frame(spark, "channel_key bigint", [(1,), (None,)]), ["channel_key"]).collect()

@@ -8,6 +8,7 @@ import re
 import shutil
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -31,6 +32,7 @@ TAGS = Table("tags", "id bigint, tag string")
 
 
 def test_restored_pages_keep_their_number_and_their_state(spark, tmp_path):
+    # The last two bodies are corrupted on purpose.
     bodies = ['[{"a":\r\n"é"}]', "[]", "", None, "[1]\x1e[2]", "\ufeff[3]"]
     restore_pages(frame(spark, "body string", zip(bodies)), str(tmp_path / "pages"))
     pages = with_elements(read_pages(spark, str(tmp_path / "pages")))
@@ -59,6 +61,7 @@ def test_csv_replaces_an_earlier_export_but_no_other_files(spark, tmp_path):
 
 
 def test_the_loader_stops_at_a_bad_record(spark, tmp_path):
+    # The record is cut short on purpose.
     (tmp_path / "short.csv").write_text(",".join(RAW.columns) + "\n1,2025-01-01 00:00:00\n")
     with pytest.raises(SparkRuntimeException, match="wrong_field_count in .*short.csv"):
         read_raw_csv(spark, str(tmp_path)).select("agency").collect()
@@ -187,3 +190,9 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
         assert shared_folder(spark).removeprefix("file:") in passing
     assert not exists(spark, passing)
     assert lasting.count() == 3
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(CasemartError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))

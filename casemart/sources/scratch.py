@@ -34,14 +34,18 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
+def scratch_path(spark: SparkSession, label: str, *, outlive_scope: bool = False) -> str:
     """An unused path that lasts until the enclosing `scratch_scope` or the application ends."""
     parent = _scope.get()
-    if parent is None:
+    if parent is None or outlive_scope:
         parent = _unused_folder(spark)
         system, location = locate(spark, parent)
         system.mkdirs(location)
         system.deleteOnExit(location)
+    return unused_path(parent, label)
+
+
+def unused_path(parent: str, label: str) -> str:
     return f"{parent}/{label}-{uuid4().hex[:12]}"
 
 

@@ -36,18 +36,21 @@ class Shards:
     def of(cls, docs: DataFrame, id_column: str, text_column: str) -> Shards:
         """Within a shard, rows are in order of their id, with null ids last."""
         ship_package(docs.sparkSession)
+        names = docs.columns
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             numbers = count(TaskContext.get().partitionId() << _SHARD_BITS)
             for batch in batches:
                 for part in slices(*batch.columns, limit=min(SLICE_BYTES, 1 << ROW_BITS)):
-                    rows = batch[part].take(pc.sort_indices(batch[part][id_column]))
+                    rows = batch[part].rename_columns(names)
+                    rows = rows.take(pc.sort_indices(rows[id_column]))
                     size = rows[text_column].nbytes
                     shard = {"shard": next(numbers), "size": size, "rows": _compressed(rows)}
                     yield pa.RecordBatch.from_pylist([shard])
 
-        shards = spread(docs).mapInArrow(cut, "shard bigint, size bigint, rows binary")
-        table = store(shards, "shards")
+        # `mapInArrow` cannot take every column name, so they are put back afterwards.
+        numbered = spread(docs).toDF(*(f"_{place}" for place in range(len(names))))
+        table = store(numbered.mapInArrow(cut, "shard bigint, size bigint, rows binary"), "shards")
         return cls(table.drop("size"), table.agg(F.sum("size")).first()[0] or 0)
 
     def map(

@@ -91,13 +91,13 @@ def remove_repeated_passages(
     passages = shards.deliver(
         requests, partial(on_texts, _cut_passages), from_arrow_schema(_PASSAGES)
     )
-    kept = [field for field in docs.schema if field.name.lower() not in _ADDED.names]
+    kept = [place for place, name in enumerate(docs.columns) if name.lower() not in _ADDED.names]
+    schema = StructType([*(docs.schema[place] for place in kept), *from_arrow_schema(_ADDED)])
 
     def rewrite(_: int, rows: pa.RecordBatch, received: pa.Table) -> pa.Table:
         added = _remove_occurrences(rows[id_column], rows[text_column], received)
-        return pa.table({field.name: rows[field.name] for field in kept} | added)
+        return pa.table([*rows.select(kept).columns, *added.columns], schema.names)
 
-    schema = StructType([*kept, *from_arrow_schema(_ADDED)])
     return shards.deliver(passages, rewrite, schema)
 
 
@@ -176,7 +176,7 @@ def _cut_passages(
     return pa.table([shard[heads], place[heads], ids[text[heads]], phrases], schema=_PASSAGES)
 
 
-def _remove_occurrences(ids: pa.Array, texts: pa.Array, passages: pa.Table) -> dict[str, pa.Array]:
+def _remove_occurrences(ids: pa.Array, texts: pa.Array, passages: pa.Table) -> pa.RecordBatch:
     words = Words(texts, AS_WRITTEN)
     confirmed = (
         (passage["words"], passage["first_id"])
@@ -191,8 +191,7 @@ def _remove_occurrences(ids: pa.Array, texts: pa.Array, passages: pa.Table) -> d
     ]
     kept = pc.if_else(texts.is_valid(), pa.array(kept, pa.binary()), None).view(pa.string())
     removed = [sum(end - start for start, end in found) for found in spans]
-    columns = pa.record_batch([words.counts, removed, spans, kept], schema=_ADDED).columns
-    return dict(zip(_ADDED.names, columns, strict=True))
+    return pa.record_batch([words.counts, removed, spans, kept], schema=_ADDED)
 
 
 def _stands_at(words: Words, phrase: bytes, first: int) -> bool:

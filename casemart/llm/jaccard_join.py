@@ -271,15 +271,11 @@ def _assemble_sets(
 
 
 def _join_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Group the sets by each of their first tokens, and join the tiles of every group."""
-    entries = sets.select("*", F.explode(F.expr("slice(tokens, 1, int(prefix))")).alias("key"))
-    groups = entries.groupBy("key").agg(
-        F.count("*").alias("members"),
-        F.ceil(F.sum(F.size("tokens") + _SET_LOAD) / TILE_LOAD).alias("tiles"),
-    )
-    placed = entries.join(store(groups.where("members > 1"), "groups"), "key")
+    """Cut each group into tiles, and join every tile with each of its group."""
+    placed = sets.join(store(_place_in_groups(sets), "places"), "node")
     placed = placed.withColumn("tile", F.expr("pmod(xxhash64(node), tiles)"))
     paired = placed.withColumn("other", F.expr("explode(sequence(0, tiles - 1))")).selectExpr(
+        "family",
         "key",
         "least(tile, other) AS low",
         "greatest(tile, other) AS high",
@@ -290,13 +286,45 @@ def _join_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         return _join_tiles(members, threshold)
 
     forests = "node bigint, root bigint, links bigint"
-    return paired.groupBy("key", "low", "high").applyInArrow(join, forests)
+    return paired.groupBy("family", "key", "low", "high").applyInArrow(join, forests)
+
+
+def _place_in_groups(sets: DataFrame) -> DataFrame:
+    """The groups of each `node`, with their `tiles`. Any two similar sets have one in common.
+
+    The sets with the same `key` among their first tokens are a group. Near copies share many keys,
+    so groups that overlap are merged into a `family`, which holds each set once. A family that is
+    a long chain of small groups stays apart, as it does whenever that moves fewer tokens.
+    """
+    tiles = f"ceil(load / {TILE_LOAD})"
+    loads = sets.withColumn("load", F.size("tokens") + _SET_LOAD)
+    entries = loads.selectExpr("node", "load", "explode(slice(tokens, 1, int(prefix))) AS key")
+    groups = entries.groupBy("key").agg(
+        F.min("node").alias("first"), F.max("node").alias("last"), F.sum("load").alias("load")
+    )
+    groups = store(groups.where("first < last").selectExpr("key", "first", f"{tiles} tiles"), "keys")
+    entries = store(entries.join(groups, "key"), "entries")
+
+    families = connected_components(entries.selectExpr("node AS a", "first AS b"))
+    members = entries.groupBy("node", "load").agg(
+        F.collect_list(F.struct("key", "tiles")).alias("groups"), F.sum("tiles").alias("trips")
+    )
+    members = store(members.join(families.toDF("node", "family"), "node"), "members")
+    totals = members.groupBy("family").agg(
+        F.sum("load").alias("load"), F.expr("sum(double(load) * trips) AS moved_apart")
+    )
+    merged = totals.where(f"double(load) * {tiles} <= moved_apart").selectExpr(
+        "family", f"array(struct(bigint(NULL) AS key, {tiles} AS tiles)) AS merged"
+    )
+    return members.join(store(merged, "families"), "family", "left").selectExpr(
+        "node", "family", "inline(coalesce(merged, groups))"
+    )
 
 
 def _join_tiles(members: pa.Table, threshold: Fraction) -> pa.Table:
     """Join two tiles of a group, or one with itself.
 
-    A pair is found only in the group of its rarest common token, and so is counted once.
+    Where groups are not merged, a pair counts only in that of its rarest common token.
     """
     rows = members.combine_chunks().to_batches()[0]
     key, low, high = (rows[name][0].as_py() for name in ("key", "low", "high"))
@@ -306,8 +334,8 @@ def _join_tiles(members: pa.Table, threshold: Fraction) -> pa.Table:
 
     names, first, tokens, uses = np.unique_all(names)
     holders, weights = holders[first], np.where(uses > 1, weights[first], 0)
-    key_holders = holders[np.searchsorted(names, key)]
-    rarer = np.flatnonzero((holders < key_holders) | (holders == key_holders) & (names < key))
+    by_rarity = np.argsort(holders, stable=True)
+    rarer = by_rarity[: 0 if key is None else np.argmax(names[by_rarity] == key)]
     bitmaps = Bitmaps(weights)
     signatures = bitmaps.encode(len(rows), owners, tokens)
     excluded = bitmaps.encode(1, np.zeros_like(rarer), rarer)[0]

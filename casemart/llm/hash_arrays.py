@@ -2,6 +2,7 @@
 
 The leading bits of a hash pick a slot of about a dozen entries, and only the next 32 bits are
 stored. A hash that is absent is therefore taken for a present one once in 300 million lookups.
+Few rows of counts are distinct, so an entry has just the number of its row: six bytes in all.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import xxhash
 from pyarrow import fs
 from pyspark import SparkFiles
 
-from casemart.llm.arrays import bounds_of
+from casemart.llm.arrays import bounds_of, hash_sequences
 
 
 def write_hash_array(uri: str, hashes: np.ndarray, counts: np.ndarray) -> None:
@@ -24,8 +25,12 @@ def write_hash_array(uri: str, hashes: np.ndarray, counts: np.ndarray) -> None:
     slot_bits = max(1, len(hashes).bit_length() - 4)
     slots, keys = _split(hashes, slot_bits)
     slot_bounds = bounds_of(np.bincount(slots, minlength=1 << slot_bits)).astype(np.uint32)
-    columns = [column.astype(np.min_scalar_type(column.max(initial=0))) for column in counts.T]
-    arrays = [pa.ListArray.from_arrays([0, len(a)], a) for a in (slot_bounds, keys, *columns)]
+    encoded = pa.array(hash_sequences(*counts.view(np.uint64).T)).dictionary_encode()
+    codes = encoded.indices.to_numpy().astype(np.min_scalar_type(len(encoded.dictionary)))
+    examples = np.empty(len(encoded.dictionary), np.int64)
+    examples[codes] = np.arange(len(codes))
+    arrays = (slot_bounds, keys, codes, *counts[examples].T)
+    arrays = [pa.ListArray.from_arrays([0, len(array)], array) for array in arrays]
     batch = pa.record_batch(arrays, [str(place) for place in range(len(arrays))])
 
     system, path = _file_system(uri)
@@ -41,7 +46,8 @@ class HashArray:
     def __init__(self, uri: str) -> None:
         with pa.memory_map(_mappable_path(uri)) as source:
             batch = pa.ipc.open_file(source.read_buffer()).get_batch(0)
-        self._slot_bounds, self._keys, *self._columns = (a.values.to_numpy() for a in batch.columns)
+        self._slot_bounds, self._keys, self._codes, *counts = (a.values.to_numpy() for a in batch)
+        self._counts = np.pad(counts, ((0, 0), (1, 0)))
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """One row per stored column, with the count of each hash, or 0 if it is absent."""
@@ -54,7 +60,7 @@ class HashArray:
             place += (probe - place) * (self._keys[probe] <= keys)
         place = np.minimum(place, last)
         found = occupied & (self._keys[place] == keys)
-        return np.stack([column[place] * found for column in self._columns])
+        return self._counts.take((self._codes[place] + 1) * found, axis=1)
 
 
 def _split(hashes: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:

@@ -110,7 +110,7 @@ class KneserNeyModel:
 
         texts = docs.select(column(text_column).alias("text"))
         size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        arrays = _Arrays(folder, order, Routing.for_text(spark, size, max_waves))
+        arrays = _Arrays(folder, order, Routing.for_text(spark, size, max_waves, order - 1))
 
         def summed(parcels: DataFrame) -> DataFrame:
             by_array = parcels.groupBy("destination")

@@ -73,8 +73,11 @@ class Routing:
     buckets: int
 
     @classmethod
-    def for_text(cls, spark: SparkSession, text_bytes: int, max_waves: int) -> Routing:
-        waves = max(1, min(max_waves, text_bytes // TEXT_BYTES_PER_WAVE))
+    def for_text(
+        cls, spark: SparkSession, text_bytes: int, max_waves: int, shuffles: int = 1
+    ) -> Routing:
+        """For a job in whose waves each word's record goes through that many `shuffles`."""
+        waves = max(1, min(max_waves, text_bytes * shuffles // TEXT_BYTES_PER_WAVE))
         needed = math.ceil(text_bytes / waves / TEXT_BYTES_PER_BUCKET)
         return cls(waves, max(needed, spark.sparkContext.defaultParallelism))
 

@@ -75,10 +75,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the words lost to 13-word runs of earlier documents, and a digest of the rest."""
+    """Per document, the words lost to 13-word runs of earlier ones, and a digest of the rest."""
     docs = read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")
     kept_words = F.trim(F.regexp_replace("kept_text", r"[ \t-\r]{2,}|[\t-\r]", " "))
-    return remove_repeated_passages(docs).select(
+    return remove_repeated_passages(docs.fillna({"text": ""})).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
 

@@ -7,7 +7,6 @@ how far it may jump without passing any pattern. On clean text most words are ne
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial

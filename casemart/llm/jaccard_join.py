@@ -302,7 +302,8 @@ def _place_in_groups(sets: DataFrame) -> DataFrame:
     groups = entries.groupBy("key").agg(
         F.min("node").alias("first"), F.max("node").alias("last"), F.sum("load").alias("load")
     )
-    groups = store(groups.where("first < last").selectExpr("key", "first", f"{tiles} tiles"), "keys")
+    groups = groups.where("first < last").selectExpr("key", "first", f"{tiles} AS tiles")
+    groups = store(groups, "groups")
     entries = store(entries.join(groups, "key"), "entries")
 
     families = connected_components(entries.selectExpr("node AS a", "first AS b"))
@@ -329,7 +330,8 @@ def _join_tiles(members: pa.Table, threshold: Fraction) -> pa.Table:
     rows = members.combine_chunks().to_batches()[0]
     key, low, high = (rows[name][0].as_py() for name in ("key", "low", "high"))
     tile, nodes, sizes, copies = (rows[n].to_numpy() for n in ("tile", "node", "size", "copies"))
-    names, holders, weights = (rows[n].flatten().to_numpy() for n in ("tokens", "holders", "weights"))
+    lists = ("tokens", "holders", "weights")
+    names, holders, weights = (rows[name].flatten().to_numpy() for name in lists)
     owners = rows["tokens"].value_parent_indices().to_numpy()
 
     names, first, tokens, uses = np.unique_all(names)

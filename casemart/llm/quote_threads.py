@@ -126,7 +126,7 @@ def format_conversations(
 
 
 def split_quotes(text: str) -> tuple[str, dict[int, list[str]]]:
-    """A message without its quotes, and its normalised paragraphs by level. Its own have level 0."""
+    """A message without its quotes, and its normalised paragraphs by level, its own at 0."""
     lines = []
     for line in text.replace("\r\n", "\n").split("\n"):
         marks = _QUOTE_MARKS.match(line)

@@ -8,7 +8,6 @@ Few rows of counts are distinct, so an entry has just the number of its row: six
 from __future__ import annotations
 
 import os
-from urllib.parse import urlsplit
 from uuid import uuid4
 
 import numpy as np
@@ -69,9 +68,8 @@ def _split(hashes: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    parts = urlsplit(uri)
-    if parts.scheme in ("", "file"):
-        return fs.LocalFileSystem(), parts.path
+    if uri.startswith(("/", "file:")):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
     return fs.FileSystem.from_uri(uri)
 
 

@@ -3,11 +3,14 @@
 1. Shingles are counted over the whole corpus. Those that exactly the same documents have become
    one weighted token, which shrinks a near copy to a few tokens and keeps every overlap exact.
 2. Equal sets collapse into one representative.
-3. Two similar sets must share one of their rarest tokens. So the sets are grouped by those, and
-   a large group is cut into tiles that fit in a task.
+3. Two similar sets must share one of their rarest tokens. So the sets are grouped by those.
+   Groups that overlap are merged, and a large one is cut into tiles that fit in a task.
 4. Each tile becomes a signature tree, and the trees of a group are joined by dual traversal.
    A task returns a spanning forest and a count of links per set, never the pairs themselves.
 5. The connected components of the forests are the groups of near duplicates.
+
+Exact copies cost linear time however many there are. Counting the links among n different near
+copies takes time in n squared, which is spread over as many tasks as there are pairs of tiles.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ from casemart.llm.arrays import (
 from casemart.llm.parcels import Layout, Routing
 from casemart.llm.shards import ROW_BITS, Shards
 from casemart.llm.signature_tree import Bitmaps, SignatureTree, similar_pairs
-from casemart.llm.tasks import column, store
+from casemart.llm.tasks import column, store, store_outcome
 from casemart.llm.words import LOWER_CASED, Words
 from casemart.operators.components import connected_components
 
@@ -96,15 +99,18 @@ def drop_near_duplicates(
     It is the row with the smallest id, or one of them if that id is repeated.
     """
     shards = Shards.of(docs, id_column, text_column)
-    groups = _groups(shards, id_column, text_column, shingle_words, threshold, max_waves)
-    dropped = groups.where("node <> leader.node")
-    mail = dropped.select(F.shiftright("node", ROW_BITS).alias("destination"), "node")
+
+    def find_dropped() -> DataFrame:
+        groups = _groups(shards, id_column, text_column, shingle_words, threshold, max_waves)
+        dropped = groups.where("node <> leader.node")
+        return dropped.select(F.shiftright("node", ROW_BITS).alias("destination"), "node")
 
     def keep_others(shard: int, rows: pa.RecordBatch, received: pa.Table) -> pa.Table:
         kept = np.ones(len(rows), bool)
         kept[received["node"].to_numpy() - (shard << ROW_BITS)] = False
         return pa.table(rows.filter(kept))
 
+    mail = store_outcome(docs.sparkSession, find_dropped, "dropped")
     return shards.deliver(mail, keep_others, docs.schema)
 
 

@@ -25,9 +25,8 @@ from casemart.errors import CasemartError
 from casemart.llm.arrays import hash_sequences, mix, run_bounds
 from casemart.llm.hash_arrays import HashArray, write_hash_array
 from casemart.llm.parcels import Layout, Routing
-from casemart.llm.tasks import annotate, column, ship_package, slices
+from casemart.llm.tasks import annotate, column, ship_package, slices, spread_texts
 from casemart.llm.words import LOWER_CASED, Words
-from casemart.operators.lookup import spread
 from casemart.sources.files import Journal, exists, locate, qualified
 from casemart.sources.scratch import scratch_path, scratch_scope
 
@@ -117,7 +116,8 @@ class KneserNeyModel:
             return by_array.applyInArrow(lambda group: _sum_array(arrays, group), _RECORDS.ddl)
 
         def count_wave(wave: int) -> DataFrame:
-            parcels = spread(texts).mapInArrow(partial(_send_grams, arrays, wave), _RECORDS.ddl)
+            send = partial(_send_grams, arrays, wave)
+            parcels = spread_texts(texts).mapInArrow(send, _RECORDS.ddl)
             for _ in range(order - 1):
                 parcels = summed(parcels)
             return parcels
@@ -148,7 +148,7 @@ class KneserNeyModel:
 
         A null text is empty. Each row is scored alone and whole, and no rows give no rows.
         """
-        return annotate(spread(docs), [column(text_column)], _Scorer(self), _SCORES)
+        return annotate(spread_texts(docs), [column(text_column)], _Scorer(self), _SCORES)
 
     @classmethod
     def _from_tallies(cls, arrays: _Arrays, parcels: pa.Table) -> KneserNeyModel:

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from casemart.llm.arrays import bounds_of
 from casemart.llm.gru import PADDING, BiGru, train
-from casemart.llm.tasks import annotate, column
+from casemart.llm.tasks import annotate, column, spread_texts
 from casemart.llm.words import utf8
-from casemart.operators.lookup import spread
 from casemart.sources.files import Journal
 
 UNDETERMINED = "und"
@@ -86,9 +85,8 @@ class LanguageIdentifier:
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         added = "lang_pred string, score double, lang_shares map<string, double>"
-        return annotate(
-            spread(docs), [column(text_column)], lambda texts: model.value.identify(texts), added
-        )
+        inputs = [column(text_column)]
+        return annotate(spread_texts(docs), inputs, lambda t: model.value.identify(t), added)
 
     def identify(self, texts: pa.Array) -> tuple[list[str], np.ndarray, list[dict[str, float]]]:
         """What `predict` adds, for texts in memory."""

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casemart.llm.tasks import SLICE_BYTES, ship_package, slices, store
-from casemart.operators.lookup import spread
+from casemart.llm.tasks import SLICE_BYTES, ship_package, slices, spread_texts, store
 
 # A row's address holds its input partition, its shard's number there, and its place in the shard.
 ROW_BITS = 22
@@ -49,7 +48,7 @@ class Shards:
                     yield pa.RecordBatch.from_pylist([shard])
 
         # `mapInArrow` cannot take every column name, so they are put back afterwards.
-        numbered = spread(docs).toDF(*(f"_{place}" for place in range(len(names))))
+        numbered = spread_texts(docs).toDF(*(f"_{place}" for place in range(len(names))))
         table = store(numbered.mapInArrow(cut, "shard bigint, size bigint, rows binary"), "shards")
         return cls(table.drop("size"), table.agg(F.sum("size")).first()[0] or 0)
 

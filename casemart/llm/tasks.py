@@ -20,8 +20,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import casemart
+from casemart.operators.lookup import estimated_bytes
 from casemart.sources.files import locate
-from casemart.sources.scratch import scratch_path
+from casemart.sources.scratch import scratch_path, scratch_scope
 
 # Text is worked on in slices of this size, since its arrays take some 30 times as much memory.
 SLICE_BYTES = 4 << 20
@@ -114,18 +115,23 @@ def annotate(
     return computed.select("*", f"{result}.*").drop(result)
 
 
+def spread_texts(rows: DataFrame) -> DataFrame:
+    """Share a corpus among all cores if it has too few files and bytes to reach them by itself."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_narrow = estimated_bytes(rows) < cores * SLICE_BYTES and len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if is_narrow else rows
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to the shared scratch folder, and free the shuffle files that led to them."""
-    spark = rows.sparkSession
+    return _write(rows, scratch_path(rows.sparkSession, label))
+
+
+def store_outcome(spark: SparkSession, job: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what `job` returns, and remove all that it stored on the way."""
     path = scratch_path(spark, label)
-    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    earlier = spark.conf.get(cleanup)
-    spark.conf.set(cleanup, "true")
-    try:
-        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-    finally:
-        spark.conf.set(cleanup, earlier)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope(spark):
+        return _write(job(), path)
 
 
 def bounded_blocks(table: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
@@ -144,3 +150,15 @@ def bounded_blocks(table: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
         block.append(row)
         filled += row_size
     yield block
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    spark, cleanup = rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    earlier = spark.conf.get(cleanup)
+    spark.conf.set(cleanup, "true")
+    try:
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+    finally:
+        if earlier != "true":
+            spark.conf.set(cleanup, earlier)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from casemart.llm.arrays import sum_runs
-from casemart.llm.tasks import annotate, column
+from casemart.llm.tasks import annotate, column, spread_texts
 from casemart.llm.words import AS_WRITTEN, Words
 
 # SentencePiece's mark for the start of a word, and how far below its worst piece it rates a
@@ -82,7 +82,8 @@ def count_tokens(
     `trie_nodes` nodes of about 120 bytes each. That affects only the speed.
     """
     counter = _TaskCounter(docs.sparkSession.sparkContext.broadcast(vocabulary), trie_nodes)
-    return annotate(docs, [column(text_column)], counter, "n_pretokens bigint, n_tokens bigint")
+    added = "n_pretokens bigint, n_tokens bigint"
+    return annotate(spread_texts(docs), [column(text_column)], counter, added)
 
 
 class PrefixTrie:

@@ -69,13 +69,23 @@ class Shards:
         mail: DataFrame,
         function: Callable[[int, pa.RecordBatch, pa.Table], pa.Table],
         schema: StructType | str,
+        busy: DataFrame | None = None,
     ) -> DataFrame:
-        """Like `map`, also passing the rows of `mail` whose `destination` is that shard."""
+        """Like `map`, also passing the rows of `mail` whose `destination` is that shard.
+
+        `busy` lists each `destination` whose mail is divided into `parts`. Such a shard is copied,
+        and `function` is called once for the mail of each `part`.
+        """
 
         def each(shard: pa.Table, received: pa.Table) -> pa.Table:
             return function(shard["shard"][0].as_py(), _restored(shard["rows"][0]), received)
 
-        both = self.table.groupBy("shard").cogroup(mail.groupBy("destination"))
+        table, part = self.table, []
+        if busy is not None:
+            counted = table.join(busy.withColumnRenamed("destination", "shard"), "shard", "left")
+            copies = "explode(sequence(0L, coalesce(parts, 1) - 1)) AS part"
+            table, part = counted.selectExpr("shard", "rows", copies), ["part"]
+        both = table.groupBy("shard", *part).cogroup(mail.groupBy("destination", *part))
         return both.applyInArrow(each, schema)
 
 

@@ -21,18 +21,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from casemart.llm.arrays import count_up, merge_spans, run_bounds, run_numbers
+from casemart.llm.arrays import count_up, merge_spans, mix, run_bounds, run_numbers
 from casemart.llm.parcels import Layout, Routing
 from casemart.llm.shards import Shards
+from casemart.llm.tasks import store, store_outcome
 from casemart.llm.words import AS_WRITTEN, Words, utf8
 
 # Longer passages are split, and more text is spread over several automata of about 60 MB each.
 PASSAGE_WINDOWS = 256
 AUTOMATON_BYTES = 1 << 20
 
+# A shard that is asked for more windows than this answers in several tasks.
+REQUESTS_PER_TASK = 1 << 20
+
 # Flags of a window in a shard: several ids have it; it and one other always follow each other.
 _SHARED, _CHAINED = 1, 2
 
@@ -87,10 +92,12 @@ def remove_repeated_passages(
         reports = shards.map(partial(on_texts, report), _REPORTS.ddl)
         return reports.groupBy("destination").applyInArrow(_request_recurring, _REQUESTS.ddl)
 
-    requests = routing.run_waves(requests_of, "requests")
-    passages = shards.deliver(
-        requests, partial(on_texts, _cut_passages), from_arrow_schema(_PASSAGES)
-    )
+    def find_passages() -> DataFrame:
+        requests, busy = _divide_busy_shards(routing.run_waves(requests_of, "requests"))
+        cut = partial(on_texts, _cut_passages)
+        return shards.deliver(requests, cut, from_arrow_schema(_PASSAGES), busy)
+
+    passages = store_outcome(docs.sparkSession, find_passages, "passages")
     kept = [place for place, name in enumerate(docs.columns) if name.lower() not in _ADDED.names]
     schema = StructType([*(docs.schema[place] for place in kept), *from_arrow_schema(_ADDED)])
 
@@ -155,6 +162,28 @@ def _request_recurring(parcels: pa.Table) -> pa.Table:
     )
 
 
+def _divide_busy_shards(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests with their `part`, and the shards that have more than one.
+
+    The earliest documents hold the passages that every shard asks for. Their requests are divided
+    by who asks, which keeps the windows of a passage together.
+    """
+    parts = F.ceil(F.sum(F.length("flags")) / REQUESTS_PER_TASK).alias("parts")
+    busy = store(requests.groupBy("destination").agg(parts).where("parts > 1"), "busy")
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parcel in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            asked, count = _REQUESTS.unpack(pa.table(parcel)), parcel["parts"][0].as_py()
+            divided = _REQUESTS.pack(mix(asked.shard) % np.uint64(count), **vars(asked))
+            destination = pa.repeat(parcel["destination"][0], len(divided))
+            divided = divided.append_column("part", divided["destination"])
+            yield from divided.set_column(0, "destination", destination).to_batches()
+
+    divided = requests.join(busy, "destination").mapInArrow(divide, f"{_REQUESTS.ddl}, part bigint")
+    whole = requests.join(busy, "destination", "left_anti").selectExpr("*", "0L AS part")
+    return whole.union(divided), busy
+
+
 def _cut_passages(
     _: int, ids: np.ndarray, words: Words, window: int, parcels: pa.Table
 ) -> pa.Table:

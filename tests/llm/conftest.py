@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from casemart.llm import parcels, shards
+from casemart.llm import parcels, shards, substring_dedup
 
 
 @pytest.fixture
@@ -11,6 +11,7 @@ def tiny_shards(monkeypatch):
     monkeypatch.setattr(parcels, "TEXT_BYTES_PER_WAVE", 1)
     monkeypatch.setattr(parcels, "TEXT_BYTES_PER_BUCKET", 5000)
     monkeypatch.setattr(shards, "SLICE_BYTES", 2000)
+    monkeypatch.setattr(substring_dedup, "REQUESTS_PER_TASK", 200)
 
 
 @pytest.fixture(params=["few shards", "many shards"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 # The multipliers of the SplitMix64 generator.
@@ -78,7 +80,7 @@ def sum_runs(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(totals[bounds])
 
 
-def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """Half-open spans in order, with those that touch or overlap joined."""
     merged: list[tuple[int, int]] = []
     for start, end in sorted(spans):

@@ -35,7 +35,7 @@ def find_contamination(
     window: int = 13,
     min_share: float = 0.05,
     text_column: str = "text",
-    block_bytes: int = 1 << 20,
+    block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Mark the words of each document that lie in a window of a benchmark item.
 
@@ -78,30 +78,33 @@ class WuManber:
         """A pattern starts at each of `firsts`, and is labelled like the text that it is in."""
         self.length = length
         self.block = min(3, (length + 1) // 2)
-        self.bits = max(16, (32 * len(words)).bit_length())
+        self.bits = max(16, (16 * min(len(words), length * len(firsts))).bit_length())
 
         self.shifts = np.full(1 << self.bits, min(length - self.block + 1, 255), np.uint8)
         for shift in reversed(range(int(self.shifts[0]))):
             self.shifts[self._block_hashes(words, firsts + length - 1 - shift)] = shift
 
-        # The prefix hash divides a suffix's bucket, as many items may end alike.
-        self.buckets: dict[int, dict[bytes, set[str | None]]] = {}
-        for first, key in zip(firsts.tolist(), self._bucket_keys(words, firsts), strict=True):
-            bucket = self.buckets.setdefault(key, {})
-            pattern = words.phrase(first, first + length)
-            bucket.setdefault(pattern, set()).add(labels[words.text_of[first]])
-
-    def search(self, words: Words) -> Iterator[tuple[int, int, set[str | None]]]:
-        """The text, the first word in it and the labels of every occurrence of a pattern."""
+        # A bucket is a run of equal keys: a suffix hash, divided further by a prefix hash.
+        keys = self._bucket_keys(words, firsts)
+        self.keys, firsts = np.sort(keys), firsts[np.argsort(keys)]
+        self.text, places = words.spaced
+        self.patterns = np.stack(
+            [places[firsts] + 1, places[firsts + length], words.text_of[firsts]], axis=1
+        ).astype(np.uint32)
+        self.labels = labels
+
+    def search(self, words: Words) -> Iterator[tuple[int, int, str | None]]:
+        """The text, the first word in it and the label of every occurrence of a pattern."""
         firsts = self._stops(words) - (self.length - 1)
         texts = np.searchsorted(words.bounds, firsts, "right") - 1
-        within = firsts + self.length <= words.bounds[texts + 1]
-        firsts, texts = firsts[within], texts[within]
         keys = self._bucket_keys(words, firsts)
-        for text, first, key in zip(texts.tolist(), firsts.tolist(), keys, strict=True):
-            for pattern, labels in self.buckets.get(key, {}).items():
-                if words.phrase(first, first + self.length) == pattern:
-                    yield text, first - int(words.bounds[text]), labels
+        lows, highs = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, "right")
+        selected = (lows < highs) & (firsts + self.length <= words.bounds[texts + 1])
+        for text, first, low, high in np.stack([texts, firsts, lows, highs], 1)[selected].tolist():
+            phrase = words.phrase(first, first + self.length)
+            for start, end, item in self.patterns[low:high].tolist():
+                if self.text[start:end] == phrase:
+                    yield text, first - int(words.bounds[text]), self.labels[item]
 
     def _stops(self, words: Words) -> np.ndarray:
         """The words at which the shift is zero. Only there can a pattern end."""
@@ -120,9 +123,9 @@ class WuManber:
         hashes = hash_sequences(*(words.hashes(lasts - back) for back in range(self.block)))
         return (hashes >> np.uint64(64 - self.bits)).view(np.int64)
 
-    def _bucket_keys(self, words: Words, firsts: np.ndarray) -> list[int]:
+    def _bucket_keys(self, words: Words, firsts: np.ndarray) -> np.ndarray:
         suffixes = self._block_hashes(words, firsts + self.length - 1)
-        return (suffixes << self.bits | self._block_hashes(words, firsts + self.block - 1)).tolist()
+        return suffixes << self.bits | self._block_hashes(words, firsts + self.block - 1)
 
 
 def compile_items(items: Sequence[Row], window: int) -> list[WuManber]:
@@ -139,12 +142,12 @@ def _search(
     matchers: Broadcast, texts: pa.Array, earlier_spans: pa.Array, earlier_ids: pa.Array
 ) -> tuple:
     words = Words(texts, ALPHANUMERIC)
-    spans = [[(span["start"], span["end"]) for span in row] for row in earlier_spans.to_pylist()]
+    spans = [{(span["start"], span["end"]) for span in row} for row in earlier_spans.to_pylist()]
     ids = [set(row) for row in earlier_ids.to_pylist()]
     for matcher in matchers.value:
-        for text, first, labels in matcher.search(words):
-            spans[text].append((first, first + matcher.length))
-            ids[text] |= labels
+        for text, first, item_id in matcher.search(words):
+            spans[text].add((first, first + matcher.length))
+            ids[text].add(item_id)
     spans = [merge_spans(row) for row in spans]
     hit = [sum(end - start for start, end in row) for row in spans]
     return words.counts, hit, spans, [sorted(row - {None}) for row in ids]

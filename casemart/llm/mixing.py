@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from casemart.llm.tasks import column, store, unused_name
 
-# The end of a leaf's prefix is looked for in one slice of about this many documents.
-SLICE_DOCUMENTS = 4096
-
 _DRAW_BITS = 62
 
 
@@ -89,7 +86,7 @@ class Mixture:
             "leaf",
             "int(budget DIV tokens) AS epochs",
             "budget % tokens AS rest",
-            f"{1 << _DRAW_BITS} DIV ceil(documents / {SLICE_DOCUMENTS}) AS slice_width",
+            f"{1 << _DRAW_BITS} DIV ceil(sqrt(documents)) AS slice_width",
         )
         leaves = store(leaves, "leaves")
         plans = leaves.join(self._last_keys(sizes, leaves), "leaf", "left")
@@ -147,8 +144,8 @@ class Mixture:
     def _last_keys(self, sizes: DataFrame, leaves: DataFrame) -> DataFrame:
         """The key at which each leaf's last, partial epoch reaches the rest of its budget.
 
-        Sums per slice of the key range tell in which slice that happens. Only that slice is sorted,
-        however large the leaf is.
+        Sums per slice of the key range tell in which slice that happens, and only that slice is
+        sorted. A leaf of n documents has sqrt(n) slices, so no window holds more rows than that.
         """
         keyed = sizes.join(leaves.where("rest > 0"), "leaf")
         keyed = keyed.withColumn("key", self._key(F.col("id"), F.col("epochs")))

@@ -9,7 +9,6 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from casemart.llm import mixing
 from casemart.llm.mixing import Level, Mixture, word_count
 from tests.llm.support import ODD_TEXTS, with_clashes, words_of
 from tests.support import frame, tuples
@@ -45,8 +44,7 @@ def test_a_shortage_goes_to_siblings_before_ancestors(spark, total, expected):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_each_leaf_gives_the_prefix_of_its_stream(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "SLICE_DOCUMENTS", 8)
+def test_each_leaf_gives_the_prefix_of_its_stream(spark):
     chance = random.Random(9)
     values = ["web", "books", None], ["en", "en", "de"], ["hot", "hot", "hot", "other", None]
     rows = [(n, *map(chance.choice, [*values, [0, 1, 7, 30, None]])) for n in range(900)]

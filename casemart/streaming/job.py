@@ -24,6 +24,9 @@ from casemart.sources.scratch import scratch_path
 BYTES_PER_BATCH = 64 * 2**30
 BATCHES_PER_TIDY_UP = 50
 
+# By default Spark skips a file that is dated a week before the newest one, as a late copy can be.
+_NO_FILE_EXPIRES = {"maxFileAge": "3650000d"}
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -84,7 +87,7 @@ class StreamJob:
         return self.layer(spark, folder).read()
 
     def _read(self, spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
-        reader = spark.readStream.schema(self.source.ddl)
+        reader = spark.readStream.schema(self.source.ddl).options(**_NO_FILE_EXPIRES)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:

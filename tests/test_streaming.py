@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,7 +23,10 @@ from tests.support import arrow_table, assert_same_rows, at, run_duckdb, tuples
 def test_shuffled_batches_with_a_crash_after_publishing(
     spark, awkward_data, tmp_path, monkeypatch, name
 ):
-    """The crash comes before Spark records the batch as done, so Spark offers it again."""
+    """The crash comes before Spark records the batch as done, so Spark offers it again.
+
+    The last file lands only then, and is dated 60 days back like a copy that keeps its time.
+    """
     catch_up, publish = StreamJob.catch_up, StreamJob._publish
     offered = []
 
@@ -34,10 +39,12 @@ def test_shuffled_batches_with_a_crash_after_publishing(
     def catch_up_in_pieces(self, spark, source, folder, **options):
         rows = pq.read_table(source)
         order = random.Random(name).sample(range(rows.num_rows), rows.num_rows)
-        for piece in range(4):
+        for piece in range(3):
             pq.write_table(rows.take(order[piece::4]), tmp_path / f"{piece}.parquet")
         with pytest.raises(StreamingQueryException, match="made up for the test"):
             catch_up(self, spark, str(tmp_path), folder, files_per_batch=1, **options)
+        pq.write_table(rows.take(order[3::4]), tmp_path / "late.parquet")
+        os.utime(tmp_path / "late.parquet", (time.time() - 60 * 86_400,) * 2)
         return catch_up(self, spark, str(tmp_path), folder, files_per_batch=1, **options)
 
     monkeypatch.setattr(StreamJob, "_publish", publish_then_crash)

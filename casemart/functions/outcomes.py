@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.errors import CasemartError
+from casemart.operators.lookup import broadcast_limit, estimated_bytes
 
 # The standard outcomes in order of priority, each with the stock phrases that signal it.
 STANDARD_PHRASES = {
@@ -63,8 +65,11 @@ STANDARD_PHRASES = {
 }
 STANDARD_FALLBACK = "NO_VIOLATION_FOUND"
 
-# Rules are settings that become part of the query. A longer table is refused, never cut short.
-MAX_RULES = 10_000
+# Up to this many rules are compiled into the query one by one. More are matched as one array.
+COMPILED_RULES = 64
+
+# Rules reach the executors even if broadcast joins are off, up to Spark's default size for those.
+_DEFAULT_BROADCAST_BYTES = 10 * 2**20
 
 
 class Rule(NamedTuple):
@@ -90,29 +95,42 @@ class Classifier:
 
     @classmethod
     def from_table(cls, rules: DataFrame, fallback: str = STANDARD_FALLBACK) -> Classifier:
-        rows = rules.select(*Rule._fields).take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise CasemartError(f"a classifier takes at most {MAX_RULES:,} rules")
-        return cls(tuple(sorted(Rule(*row) for row in rows)), fallback)
+        """The rules of a table, which must be small enough to broadcast."""
+        rules = rules.select(*Rule._fields)
+        limit = max(broadcast_limit(rules.sparkSession), _DEFAULT_BROADCAST_BYTES)
+        size = F.sum(F.octet_length(F.concat_ws(",", *Rule._fields)))
+        if estimated_bytes(rules) > limit and (rules.agg(size).first()[0] or 0) > limit:
+            raise CasemartError("raise spark.sql.autoBroadcastJoinThreshold to the rules' size")
+        return cls(tuple(sorted(Rule(*row) for row in rules.collect())), fallback)
 
     def classify(self, requests: DataFrame) -> DataFrame:
         """Add `rule_id`, which is null without a match, and `resolution_type`."""
         rules, text = sorted(self.rules), F.col("_lowered")
-        first_match = F.when(F.lit(False), 0)
-        for place, rule in enumerate(rules):
-            first_match = first_match.when(text.contains(rule.phrase), place)
-        matched = _lowered(requests).withColumn("_place", first_match.otherwise(len(rules)))
-
-        ids = F.lit([rule.rule_id for rule in rules]).cast("array<bigint>")
-        outcomes = F.lit([*(rule.bucket_name for rule in rules), self.fallback])
+        if len(rules) <= COMPILED_RULES:
+            first_match = F.when(F.lit(False), 0)
+            for place, rule in enumerate(rules, start=1):
+                first_match = first_match.when(text.contains(rule.phrase), place)
+        else:
+            phrases = _array([rule.phrase for rule in rules], "string")
+            first_match = F.array_position(F.transform(phrases, text.contains), True).cast("int")
+        matched = _lowered(requests).withColumn("_place", F.coalesce(first_match, F.lit(0)))
+
+        ids = _array([None, *(rule.rule_id for rule in rules)], "bigint")
+        outcomes = _array([self.fallback, *(rule.bucket_name for rule in rules)], "string")
         found = {"rule_id": F.get(ids, "_place"), "resolution_type": F.get(outcomes, "_place")}
         return matched.withColumns(found).drop("_lowered", "_place")
 
     def list_matches(self, requests: DataFrame) -> DataFrame:
         """Add `rule_ids`: all matching rules, lowest first, as comma-separated text."""
-        text = F.col("_lowered")
-        ids = (F.when(text.contains(rule.phrase), str(rule.rule_id)) for rule in sorted(self.rules))
-        return _lowered(requests).withColumn("rule_ids", F.concat_ws(",", *ids)).drop("_lowered")
+        pairs = [{"id": str(rule.rule_id), "phrase": rule.phrase} for rule in sorted(self.rules)]
+        rules = _array(pairs, "struct<id: string, phrase: string>")
+        ids = F.filter(rules, lambda rule: F.col("_lowered").contains(rule.phrase)).id
+        return _lowered(requests).withColumn("rule_ids", F.array_join(ids, ",")).drop("_lowered")
+
+
+def _array(values: list, kind: str) -> Column:
+    """A constant array of any length, as a single expression."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
 
 
 def _lowered(requests: DataFrame) -> DataFrame:

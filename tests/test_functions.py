@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casemart.errors import CasemartError
 from casemart.functions import moments, times
-from casemart.functions.outcomes import MAX_RULES, Classifier, Rule
+from casemart.functions.outcomes import Classifier, Rule
 from casemart.functions.text import first_token, mask_digits, squeeze_blanks
 from tests.support import at, frame, tuples
 
@@ -90,9 +90,19 @@ def test_rules_and_fallback_are_settings_and_phrases_are_literal(spark):
     assert classified(spark, ["x"], Classifier(())) == [(None, "NO_VIOLATION_FOUND")]
 
 
-def test_an_overlong_rule_table_is_refused(spark):
-    rules = spark.range(MAX_RULES + 1).selectExpr("id rule_id", "'A' bucket_name", "'a' phrase")
-    with pytest.raises(CasemartError, match="at most"):
+def test_any_number_of_rules_classify(spark):
+    rules = spark.range(10_001).selectExpr("id", "'B' || id", "id || ';'").toDF(*Rule._fields)
+    classifier = Classifier.from_table(rules, fallback="NONE")
+    texts = ["x 97;", "10000", "1; 0;", None]
+    unmatched = None, "NONE"
+    assert classified(spark, texts, classifier) == [(7, "B7"), unmatched, (0, "B0"), unmatched]
+    listed = classifier.list_matches(frame(spark, "resolution_description string", [("10000;",)]))
+    assert tuples(listed, "rule_ids") == [("0,10000",)]
+
+
+def test_rules_that_are_too_large_to_broadcast_are_refused(spark):
+    rules = spark.range(10**6).selectExpr("id rule_id", "'A' bucket_name", "'a phrase' phrase")
+    with pytest.raises(CasemartError, match="autoBroadcastJoinThreshold"):
         Classifier.from_table(rules)
 
 

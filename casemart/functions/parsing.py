@@ -7,7 +7,6 @@ for a number. A value is therefore cast only if it has the expected form.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,11 +52,7 @@ def tokens_to_null(
     records: DataFrame, columns: Sequence[str], tokens: Sequence[str] = NULL_TOKENS
 ) -> DataFrame:
     """Read the text values that are exactly one of `tokens` as null."""
-    # Spark tests a list as a hash set only if it is longer than this, which here is four times
-    # faster. Random filler, which no field can equal, brings the list up to that length.
-    short = int(records.sparkSession.conf.get("spark.sql.optimizer.inSetConversionThreshold"))
-    filler = [uuid4().hex for _ in range(short + 1 - len(tokens))]
-    values = [F.lit(value) for value in [*tokens, *filler]]
+    values = [F.lit(token) for token in tokens]
     return records.withColumns({n: F.when(~F.col(n).isin(values), F.col(n)) for n in columns})
 
 

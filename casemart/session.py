@@ -20,6 +20,8 @@ SETTINGS = {
     # A join skips its sorts if every partition of one side turns out to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The null tokens of an extract are tested four times faster as a hash set than one by one.
+    "spark.sql.optimizer.inSetConversionThreshold": "4",
     # Recording the Python call site of each column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 class Table:
     """A table's name, its columns as Spark DDL, and the rules that the audits check.
 
-    The first column is the primary key. A foreign key has the name of its parent's key.
+    The first column is the primary key. A foreign key has the name of its parent's key. A table
+    whose rows get replaced is `ranged_by` a column: each of its files holds one range of that.
     """
 
     name: str
@@ -21,6 +22,7 @@ class Table:
     required: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
     parents: tuple[Table, ...] = ()
+    ranged_by: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -88,6 +90,7 @@ SERVICE_REQUEST = Table(
     resolution_description string
     """,
     parents=(AGENCY, COMPLAINT, LOCATION, PARK),
+    ranged_by="request_id",
 )
 STORE_TABLES = (AGENCY, COMPLAINT, BOROUGH, PARK, LOCATION, SERVICE_REQUEST)
 
@@ -146,5 +149,6 @@ FACT = Table(
     """,
     required=("date_key", "agency_key", "wait_time_hours", "wait_time_days"),
     parents=DIMENSIONS,
+    ranged_by="fact_id",
 )
 STAR_TABLES = (*DIMENSIONS, FACT)

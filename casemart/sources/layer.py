@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.errors import SchemaError
-from casemart.operators.lookup import rows_with_keys, rows_without_keys
+from casemart.operators.lookup import is_small, rows_with_keys, rows_without_keys
 from casemart.schemas import Table, Tables
 from casemart.session import run_together
 from casemart.sources.files import Journal, qualified
@@ -94,6 +94,9 @@ class Load(Snapshot):
         """Add `rows` to `table` and return their number."""
         rows = rows.selectExpr(*table.columns)
         _check_columns(table, dict(rows.dtypes))
+        if table.ranged_by:
+            rows = rows.coalesce(1) if is_small(rows) else rows.repartitionByRange(table.ranged_by)
+            rows = rows.sortWithinPartitions(table.ranged_by)
         path = f"{self._folder}/{table.name}/{uuid4().hex}"
         written = Observation()
         rows.observe(written, F.expr("count(*) AS rows")).write.parquet(path)
@@ -119,26 +122,36 @@ class Load(Snapshot):
 
         With `replacing`, the stored rows with its keys go instead, so a key can lose its rows.
         Only the files that hold such a key are rewritten. The keys are read more than once.
+
+        The table should be `ranged_by` the first column of `on`. A batch of recent keys then lies
+        in few files, and Parquet's statistics rule out the others.
         """
         keys = rows if replacing is None else replacing
-        jobs = [partial(self.append, table, rows)]
+        rows = rows.selectExpr(*table.columns)
+        _check_columns(table, dict(rows.dtypes))
         if self.has_data(table):
             stored = self[table].select(*on, "_metadata.file_path")
             if touched := _files_in(rows_with_keys(stored, keys, on)):
-                others = rows_without_keys(self._take_out(table, touched), keys, on)
-                jobs.append(partial(self.append, table, others))
-        run_together(self.spark, jobs)
+                rows = rows.union(rows_without_keys(self._take_out(table, touched), keys, on))
+        self.append(table, rows)
 
     def merge_small_files(self, table: Table) -> None:
         """Rewrite the small files that many small loads leave behind. No row changes."""
         if self.has_data(table):
             stored = self[table].where(f"_metadata.file_size < {SMALL_FILE_BYTES}")
             if len(small := _files_in(stored.select("_metadata.file_path"))) > 1:
-                self.append(table, self._take_out(table, small).hint("rebalance"))
+                rows = self._take_out(table, small)
+                self.append(table, rows if table.ranged_by else rows.hint("rebalance"))
 
     def _take_out(self, table: Table, files: set[str]) -> DataFrame:
-        """Drop `files` from the table's listing, and return their rows."""
-        self.paths[table] = sorted(set(map(_plain_path, self[table].inputFiles())) - files)
+        """Drop `files` from the table's listing, and return their rows.
+
+        Only a folder that loses a file is listed file by file from then on.
+        """
+        enclosing = {file[:end] for file in files for end, mark in enumerate(file) if mark == "/"}
+        folders = [path for path in self.paths[table] if path in enclosing]
+        inside = map(_plain_path, _read(self.spark, table, folders).inputFiles())
+        self.paths[table] = sorted({*self.paths[table], *inside} - enclosing - files)
         return _read(self.spark, table, sorted(files))
 
 

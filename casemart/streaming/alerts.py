@@ -15,7 +15,7 @@ from casemart.streaming.job import StreamJob
 _WATCHED = """
     unique_key bigint, agency string,
     first_seen timestamp_ntz, deadline timestamp_ntz, closed_seen timestamp_ntz"""
-ALERTS = Table("overdue_requests", _WATCHED)
+ALERTS = Table("overdue_requests", _WATCHED, ranged_by="unique_key")
 NOT_YET_DUE = Table("requests_not_yet_due", _WATCHED)
 
 

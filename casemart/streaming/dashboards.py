@@ -17,9 +17,15 @@ from casemart.sources.layer import Load
 from casemart.sources.scratch import materialize
 from casemart.streaming.job import StreamJob, first_sightings
 
-HOURLY_INTAKE = Table("hourly_intake", "hour_start timestamp_ntz, borough string, requests bigint")
+HOURLY_INTAKE = Table(
+    "hourly_intake",
+    "hour_start timestamp_ntz, borough string, requests bigint",
+    ranged_by="hour_start",
+)
 OUTCOME_COUNTS = Table(
-    "outcome_counts", "window_start date, resolution_type string, closings bigint"
+    "outcome_counts",
+    "window_start date, resolution_type string, closings bigint",
+    ranged_by="window_start",
 )
 CURRENT_WAITS = Table(
     "current_waits",
@@ -27,6 +33,7 @@ CURRENT_WAITS = Table(
     unique_key bigint, delivery_id bigint, resolution_action_updated_date timestamp_ntz,
     channel_name string, wait_seconds bigint
     """,
+    ranged_by="unique_key",
 )
 CHANNEL_REPORT = Table(
     "wait_by_channel",

@@ -20,6 +20,7 @@ EPISODES = Table(
     incident_address string, incident_zip string, complaint_type string,
     episode_start timestamp_ntz, episode_end timestamp_ntz, reports bigint
     """,
+    ranged_by="episode_start",
 )
 
 _GROUP = ["incident_address", "incident_zip", "complaint_type"]

@@ -22,12 +22,15 @@ PAGE_QUARANTINE = Table("bad_pages", "page_id bigint, record_no int, defect stri
 
 # The delivery that each request in the store came from.
 STORED_DELIVERY = Table(
-    "request_delivery", "request_id bigint, delivery_id bigint, delivered_at timestamp_ntz"
+    "request_delivery",
+    "request_id bigint, delivery_id bigint, delivered_at timestamp_ntz",
+    ranged_by="request_id",
 )
 CURRENT_STATE = Table(
     "current_requests",
     f"""{RAW.ddl.rstrip()},
     delivery_id bigint, first_delivered_at timestamp_ntz, last_delivered_at timestamp_ntz""",
+    ranged_by="unique_key",
 )
 
 

@@ -52,8 +52,8 @@ WAIT_TRAITS = {
 
 Traits = Mapping[str, list[str]]
 
-# A model has a coefficient for at most this many traits, the most frequent ones.
-MAX_TRAITS = 2**18
+# Traits are hashed into this many slots. That bounds a model's size and leaves no trait out.
+TRAIT_SLOTS = 2**20
 
 # Each coefficient is pulled towards zero about as strongly as by this many requests.
 PRIOR_REQUESTS = 10
@@ -89,11 +89,16 @@ def backtest_outcomes(
 
 
 def train_wait_model(requests: DataFrame, path: str) -> None:
-    """Fit a ridge regression of ln(1 + hours) to requests with `wait_seconds`, and save it."""
+    """Fit a ridge regression of ln(1 + hours) to requests with `wait_seconds`, and save it.
+
+    Without any requests, the model predicts a wait of zero.
+    """
     log_hours = F.log1p(F.col("wait_seconds") / SECONDS_PER_HOUR)
     with scratch_scope(requests.sparkSession):
         cells = _cells(_with_calendar(requests), WAIT_TRAITS, F.avg(log_hours).alias("label"))
-        encoder, total = _encoder(cells, WAIT_TRAITS)
+        if cells.isEmpty():
+            cells = cells.sparkSession.sql("SELECT array('none') traits, 1L weight, 0D label")
+        encoder, total = _encoder(cells)
         regression = LinearRegression(
             weightCol="weight", regParam=PRIOR_REQUESTS / total, standardization=False
         )
@@ -112,7 +117,7 @@ def train_outcome_model(requests: DataFrame, path: str) -> None:
     with scratch_scope(requests.sparkSession):
         outcomes = requests.withColumnRenamed("resolution_type", "known_outcome")
         cells = _cells(outcomes, OUTCOME_TRAITS, by=["known_outcome"])
-        encoder, total = _encoder(cells, OUTCOME_TRAITS)
+        encoder, total = _encoder(cells)
         labels = StringIndexer(
             inputCol="known_outcome", outputCol="label", stringOrderType="alphabetAsc"
         )
@@ -154,7 +159,8 @@ def _with_calendar(requests: DataFrame) -> DataFrame:
 
 def _with_traits(rows: DataFrame, traits: Traits) -> DataFrame:
     named = (f"'{kind}' || string(struct({', '.join(parts)}))" for kind, parts in traits.items())
-    return rows.withColumn("traits", F.expr(f"array({', '.join(named)})"))
+    slots = (f"string(pmod(xxhash64({trait}), {TRAIT_SLOTS}))" for trait in named)
+    return rows.withColumn("traits", F.expr(f"array({', '.join(slots)})"))
 
 
 def _cells(
@@ -165,18 +171,13 @@ def _cells(
     return materialize(_with_traits(cells, traits))
 
 
-def _encoder(cells: DataFrame, traits: Traits) -> tuple[CountVectorizerModel, float]:
-    """An encoder with the traits in a repeatable order, and the number of training requests."""
-    frequent = (
-        cells.select(F.explode("traits").alias("trait"), "weight")
-        .groupBy("trait")
-        .agg(F.sum("weight").alias("requests"))
-        .orderBy(F.desc("requests"), "trait")
-        .take(MAX_TRAITS)
-    )
-    if not frequent:
+def _encoder(cells: DataFrame) -> tuple[CountVectorizerModel, int]:
+    """An encoder with the slots in use in a repeatable order, and the number of requests."""
+    total = cells.agg(F.sum("weight")).first()[0]
+    if not total:
         raise CasemartError("there are no requests to learn from")
+    slots = cells.select(F.explode("traits").alias("slot")).distinct().collect()
     encoder = CountVectorizerModel.from_vocabulary(
-        [row.trait for row in frequent], inputCol="traits", outputCol="features"
+        sorted(row.slot for row in slots), inputCol="traits", outputCol="features"
     )
-    return encoder, sum(row.requests for row in frequent) / len(traits)
+    return encoder, total

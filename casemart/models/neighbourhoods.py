@@ -5,17 +5,19 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casemart.operators.lookup import lookup
 from casemart.operators.ranking import number_few_rows, number_rows
 from casemart.plans.flatten import stored_requests
 from casemart.schemas import Tables
 from casemart.session import run_together
-from casemart.sources.scratch import materialize, materialize_measured
+from casemart.sources.scratch import materialize, materialize_measured, scratch_path
 
 ZIPS_PER_TASK = 10_000
 
@@ -28,16 +30,13 @@ def cluster_zips(
     Gives each zip's `requests`, `cluster` and `distance` from the cluster's mean profile. The
     best of several seeded `starts` is kept, and clusters are numbered by their lowest zip.
     """
-    profiles, zips = materialize_measured(_profiles(store, min_requests), F.count("*"))
+    profiles = _profiles(store, min_requests)
+    zips = profiles.count()
     if zips == 0:
         return profiles.selectExpr("zip", "requests", "0 AS cluster", "0D AS distance")
 
     # Seeded sampling is repeatable only if the rows lie in the same partitions in the same order.
-    points = (
-        profiles.repartition(zips // ZIPS_PER_TASK + 1, "zip")
-        .sortWithinPartitions("zip")
-        .withColumn("features", array_to_vector(F.col("shares")))
-    )
+    points = profiles.repartition(zips // ZIPS_PER_TASK + 1, "zip").sortWithinPartitions("zip")
     fits = [partial(_fit, points, clusters, seed) for seed in range(starts)]
     _, _, best = min(run_together(points.sparkSession, fits), key=lambda fit: fit[:2])
 
@@ -47,7 +46,7 @@ def cluster_zips(
         F.min("zip").alias("lowest_zip"),
     )
     one_per_cluster = number_few_rows(means, ["lowest_zip"], "cluster")
-    squares = "zip_with(shares, mean, (share, centre) -> pow(share - centre, 2))"
+    squares = "transform(mean, (centre, place) -> pow(coalesce(shares[place], 0) - centre, 2))"
     return assigned.join(F.broadcast(one_per_cluster), "prediction").selectExpr(
         "zip",
         "requests",
@@ -57,24 +56,34 @@ def cluster_zips(
 
 
 def _profiles(store: Tables, min_requests: int) -> DataFrame:
-    """Per zip, its `requests` and the `shares` of all complaint types in alphabetical order."""
+    """Per zip, its `requests` and the `shares` of its complaint types, also as sparse `features`.
+
+    Types are numbered in alphabetical order.
+    """
     requests = stored_requests(store, ["zip"], ["complaint_type"])
     counts = materialize(requests.groupBy("zip", "complaint_type").count().dropna())
     types, width = materialize_measured(counts.select("complaint_type").distinct(), F.count("*"))
-    return (
+    profiles = (
         lookup(counts, number_rows(types, ["complaint_type"], "place"), ["complaint_type"])
         .groupBy("zip")
         .agg(
             F.expr("sum(count) AS requests"),
-            F.expr("map_from_entries(collect_list(struct(place, count))) AS by_type"),
+            F.expr("array_sort(collect_list(struct(int(place) AS place, count))) AS types"),
         )
         .where(F.col("requests") >= min_requests)
+        .selectExpr("*", "types.place indices", "transform(types.count, n -> n / requests) values")
         .selectExpr(
             "zip",
             "requests",
-            f"transform(sequence(0L, {width - 1}), n -> coalesce(by_type[n], 0) / requests) shares",
+            "map_from_arrays(indices, values) AS shares",
+            f"struct(0Y AS type, {width} AS size, indices, values) AS features",
         )
     )
+    # No function builds a sparse vector, but one is stored as this struct and can be read from it.
+    path = scratch_path(profiles.sparkSession, "profiles")
+    profiles.write.parquet(path)
+    schema = StructType(profiles.schema.fields[:-1]).add("features", VectorUDT())
+    return profiles.sparkSession.read.schema(schema).parquet(path)
 
 
 def _fit(points: DataFrame, clusters: int, seed: int) -> tuple[int, float, KMeansModel]:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.analytics.waits import tail_hours
+from casemart.functions import moments
 from casemart.functions.outcomes import Classifier
-from casemart.functions.times import SECONDS_PER_HOUR, day_of, whole_seconds
+from casemart.functions.times import SECONDS_PER_HOUR, day_of, month_start, whole_seconds
 from casemart.operators.lookup import lookup
 from casemart.operators.ranking import first_per_key
 from casemart.sources.scratch import materialize
@@ -38,10 +39,12 @@ def reopenings(deliveries: DataFrame, classifier: Classifier = Classifier()) ->
         versions.where("closed_date IS NOT NULL"), ["unique_key"], ["updated", "delivery_id"]
     )
     outcomes = classifier.classify(firsts).withColumnRenamed("updated", "closed_at")
-    closings = materialize(outcomes.select("unique_key", "closed_at", "resolution_type"))
+    closings = materialize(
+        outcomes.selectExpr("unique_key", "closed_at", "delivery_id closed_by", "resolution_type")
+    )
     reopened = (
         lookup(versions.where("closed_date IS NULL"), closings, ["unique_key"], "inner")
-        .where("updated > closed_at")
+        .where("updated > closed_at OR updated = closed_at AND delivery_id > closed_by")
         .groupBy("unique_key")
         .agg((F.min(whole_seconds("closed_at", "updated")) / SECONDS_PER_HOUR).alias("hours"))
     )
@@ -57,6 +60,45 @@ def reopenings(deliveries: DataFrame, classifier: Classifier = Classifier()) ->
     )
 
 
+def report_history(deliveries: DataFrame) -> DataFrame:
+    """The waits per month of creation, as they were known when each month of deliveries ended.
+
+    A request gives a row only in a month that delivered it: the wait of its newest version so far,
+    less that of the one before. The report `as_of` a day is the sum of those changes, so neither
+    the feed nor a request is repeated for every month.
+    """
+    is_counted = F.expr("closed_date >= created_date AND resolution_description IS NOT NULL")
+    version = F.struct(
+        "resolution_action_updated_date",
+        "delivery_id",
+        month_start("created_date").alias("month_start"),
+        F.when(is_counted, whole_seconds("created_date", "closed_date")).alias("seconds"),
+    )
+    as_of = F.add_months(month_start("delivered_at"), 1).alias("as_of")
+    monthly = deliveries.groupBy("unique_key", as_of).agg(F.max(version).alias("newest"))
+    so_far = Window.partitionBy("unique_key").orderBy("as_of")
+    known = monthly.withColumn("known", F.max("newest").over(so_far))
+    known = known.withColumn("replaced", F.lag("known").over(so_far))
+
+    signed = (
+        F.struct(f"{name}.month_start", f"{name}.seconds", *moments.of_row(f"{name}.seconds", sign))
+        for name, sign in (("known", 1), ("replaced", -1))
+    )
+    changes = known.select("as_of", F.inline(F.array(*signed))).where("seconds IS NOT NULL")
+    changes = changes.groupBy("as_of", "month_start").agg(*moments.merged())
+
+    # There is one day per calendar month, so the list is short whatever the feed's size.
+    days = F.lit([day for (day,) in deliveries.select(as_of).distinct().collect()])
+    later_days = F.filter(days.cast("array<date>"), lambda day: day >= F.col("as_of"))
+    return (
+        changes.withColumn("as_of", F.explode(later_days))
+        .groupBy("as_of", "month_start")
+        .agg(*moments.merged())
+        .where("count > 0")
+        .select("as_of", "month_start", *moments.statistics())
+    )
+
+
 def _dated(deliveries: DataFrame) -> DataFrame:
     versions = deliveries.withColumnRenamed("resolution_action_updated_date", "updated")
     return versions.where("updated IS NOT NULL")

@@ -74,6 +74,11 @@ def open_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload.open_backlog(read_store(spark, data_dir))
 
 
+def workload_at_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's wait, next to the queue that it met and that queue's recent speed."""
+    return workload.queue_at_intake(read_store(spark, data_dir))
+
+
 def top_complaints_per_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each community board's three most frequent complaint types."""
     return workload.top_complaints_per_board(read_store(spark, data_dir))
@@ -143,6 +148,11 @@ def reopen_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.reopenings(feed, read_classifier(spark, data_dir))
 
 
+def wait_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly wait figures as they were known at each past month's end."""
+    return deliveries.report_history(read_table(spark, data_dir, FEED))
+
+
 def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail waits per borough and month, with borough totals."""
     return sketches.wait_quantiles(read_store(spark, data_dir))

@@ -372,12 +372,45 @@ gaps AS (
         (SELECT date_sub('second', closed_at, min(resolution_action_updated_date)) / 3600
          FROM request_feed f
          WHERE f.unique_key = c.unique_key AND closed_date IS NULL
-           AND resolution_action_updated_date > closed_at) AS hours
+           AND (resolution_action_updated_date > closed_at
+                OR resolution_action_updated_date = closed_at AND f.delivery_id > c.delivery_id)
+        ) AS hours
     FROM closings c)
 SELECT resolution_type, count(*) AS closed, count(hours) AS reopened,
     count(hours) / count(*) AS reopen_share, avg(hours) AS mean_hours_to_reopen
 FROM gaps GROUP BY ALL"""
 
+WAIT_REPORT_HISTORY = f"""
+WITH days AS (
+    SELECT DISTINCT (date_trunc('month', delivered_at) + INTERVAL 1 MONTH)::DATE AS as_of
+    FROM request_feed),
+known AS (
+    SELECT *, date_sub('second', created_date, closed_date) / 3600 AS hours
+    FROM days JOIN request_feed ON delivered_at < as_of
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY as_of, unique_key
+        ORDER BY resolution_action_updated_date DESC NULLS LAST, delivery_id DESC))
+SELECT as_of, date_trunc('month', created_date)::DATE AS month_start, {WAIT_STATISTICS}
+FROM known WHERE closed_date >= created_date AND resolution_description IS NOT NULL GROUP BY ALL"""
+
+WORKLOAD_AT_INTAKE = statement(
+    REQUESTS,
+    """
+covered AS (
+    SELECT request_id, created_timestamp AS created, closed_timestamp AS closed, hours,
+        to_json([upper(agency_code), upper(borough_name), upper(board_id)]) AS queue
+    FROM requests WHERE coalesce(closed_timestamp, created_timestamp) >= created_timestamp),
+pairs AS (
+    SELECT r.request_id, r.hours AS wait_hours,
+        p.request_id IS NOT NULL AND (p.closed IS NULL OR p.closed > r.created) AS is_open,
+        if(p.closed > r.created - INTERVAL 24 HOURS AND p.closed <= r.created, p.hours, NULL) recent
+    FROM covered r LEFT JOIN covered p ON p.queue = r.queue AND p.created < r.created)""",
+    """
+SELECT request_id, wait_hours, count(*) FILTER (is_open) AS open_ahead,
+    count(recent) AS recent_closings, avg(recent) AS recent_mean_wait_hours
+FROM pairs GROUP BY ALL""",
+)
+
 EXACT_WAITS_BY_BOROUGH_AND_MONTH = statement(
     REQUESTS,
     """

@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemart.functions.times import SECONDS_PER_HOUR, day_of
-from casemart.operators.timeline import fill_days
+from casemart.functions.times import (
+    MICROS_PER_HOUR,
+    SECONDS_PER_HOUR,
+    day_of,
+    epoch_micros,
+    whole_seconds,
+)
+from casemart.operators.timeline import fill_days, running_totals
 from casemart.plans.flatten import IS_OPEN_OR_CLOSED_LATER, stored_requests, valid_requests
 from casemart.schemas import SERVICE_REQUEST, Tables
+from casemart.sources.scratch import materialize
 
 HOURS_PER_WEEK = 168
 BASELINE_LAGS = (7, 14, 21, 28)
@@ -81,6 +88,46 @@ def open_backlog(store: Tables) -> DataFrame:
     return days.withColumn("backlog", F.sum(days.opened - days.closed).over(so_far))
 
 
+def queue_at_intake(store: Tables, recent_hours: int = 24) -> DataFrame:
+    """Per request: the earlier ones of its agency and board that were open, or closed recently.
+
+    Each request changes its queue's figures three times: just after it is created, when it closes,
+    and when that closing is no longer recent. A request reads the running totals at its creation.
+    One that never closes leaves at the end of time, so every queue adds up to zero and a single
+    running total serves them all, however large one is.
+    """
+    queue = ["agency_code", "borough_name", "board_id"]
+    requests = stored_requests(store, upper=queue, where=IS_OPEN_OR_CLOSED_LATER).select(
+        *queue,
+        "request_id",
+        epoch_micros("created_timestamp").alias("created"),
+        epoch_micros("closed_timestamp").alias("closed"),
+        whole_seconds("created_timestamp", "closed_timestamp").alias("wait"),
+    )
+    leaves = f"greatest(coalesce(closed, {2**63 - 1}), created + 1)"
+    changes = materialize(requests).selectExpr(
+        f"xxhash64({', '.join(queue)}) AS queue_hash",
+        *queue,
+        "request_id",
+        "wait",
+        f"""stack(4,
+            created, true, 0, 0, 0L,
+            created + 1, false, 1, 0, 0L,
+            {leaves}, false, -1, int(closed IS NOT NULL), coalesce(wait, 0),
+            closed + {recent_hours * MICROS_PER_HOUR}, false, 0, -1, -wait
+        ) AS (time, reads, open, recent, recent_wait)""",
+    )
+    order = ["queue_hash", *queue, "time", "reads", "request_id"]
+    totals = running_totals(changes.dropna(subset="time"), order, ["open", "recent", "recent_wait"])
+    return totals.where("reads").selectExpr(
+        "request_id",
+        f"wait / {SECONDS_PER_HOUR} AS wait_hours",
+        "open AS open_ahead",
+        "recent AS recent_closings",
+        f"try_divide(recent_wait, recent) / {SECONDS_PER_HOUR} AS recent_mean_wait_hours",
+    )
+
+
 def top_complaints_per_board(store: Tables, top: int = 3) -> DataFrame:
     """Each community board's `top` complaint types, with their share and mean wait."""
     cells = (

@@ -77,6 +77,25 @@ def value_runs(rows: DataFrame, key: str, time: str, tie_breaker: str, value: st
     )
 
 
+def running_totals(rows: DataFrame, order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Replace each of `amounts` by its sum over the rows up to this one and its ties in `order`."""
+    sliced, slices = stored_slices(rows, order)
+
+    # One row per range partition, so both the window and the broadcast are bounded.
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sliced.groupBy("_slice").agg(
+        F.struct(*(F.sum(F.sum(name)).over(earlier).alias(name) for name in amounts)).alias("_sums")
+    )
+    so_far = Window.partitionBy("_slice").orderBy(*order)
+    return (
+        sliced.repartitionById(slices, "_slice")
+        .withColumns({name: F.sum(name).over(so_far) for name in amounts})
+        .join(F.broadcast(carried), "_slice")
+        .withColumns({name: F.expr(f"{name} + coalesce(_sums.{name}, 0)") for name in amounts})
+        .select(*rows.columns)
+    )
+
+
 def fill_days(
     daily: DataFrame, group: str, first: Column, last: Column, counts: Sequence[str]
 ) -> DataFrame:

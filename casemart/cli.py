@@ -17,9 +17,12 @@ from casemart.functions.outcomes import STANDARD_FALLBACK, Classifier
 from casemart.operators.folding import Folding
 from casemart.plans import audit, backfill, clean, extract, normalize, reports, stages, star
 from casemart.plans.raw import PAGE_SIZE, Scope
+from casemart.plans.repair import repair_store
+from casemart.plans.sync import sync_star
+from casemart.plans.trace import preview_tables
 from casemart.plans.updates import merge_updates
 from casemart.plans.views import run_sql
-from casemart.schemas import FEED, RAW, RULES, Table
+from casemart.schemas import FEED, RAW, RULES, SERVICE_REQUEST, Table
 from casemart.session import build_session
 from casemart.sources.csv_files import read_raw_csv
 from casemart.sources.dataset import read_store
@@ -91,6 +94,12 @@ def _import_csv(spark: SparkSession, options: Namespace) -> object:
     return {table.name: rows for table, rows in counts.items()}
 
 
+def _migrate_csv(spark: SparkSession, options: Namespace) -> object:
+    """Take over one large legacy CSV extract, keeping each request's first record."""
+    counts = extract.migrate_extract(spark, options.file, options.folder).row_counts()
+    return {table.name: rows for table, rows in counts.items()}
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> object:
     """Copy the newest raw requests in batches, going on from the last cursor."""
     sizes = {"page_size": options.page_size, "batches": options.batches}
@@ -118,6 +127,26 @@ def _merge(spark: SparkSession, options: Namespace) -> object:
     return merge_updates(spark, deliveries, options.store).groupBy("action").count()
 
 
+def _repair(spark: SparkSession, options: Namespace) -> object:
+    """Write a copy of a store without twin members and dangling keys."""
+    store = normalize.store_layer(spark, options.store).read()
+    counts = repair_store(store, options.repaired).row_counts()
+    return {table.name: rows for table, rows in counts.items()}
+
+
+def _unlocated(spark: SparkSession, options: Namespace) -> object:
+    """List the stored requests that have no location."""
+    store = normalize.store_layer(spark, options.store).read()
+    return normalize.requests_without_location(store[SERVICE_REQUEST], store)
+
+
+def _preview(spark: SparkSession, options: Namespace) -> object:
+    """Show the size and the first rows of a store's joined and cleaned tables."""
+    store = normalize.store_layer(spark, options.store).read()
+    folding = Folding(options.fold_threshold, options.compat)
+    return preview_tables(clean.Cleaner(store, folding, _classifier(options)))
+
+
 def _clean(spark: SparkSession, options: Namespace) -> object:
     """Write the cleaned CSV extract of a store, and profile it."""
     folding = Folding(options.fold_threshold, options.compat)
@@ -130,6 +159,13 @@ def _star(spark: SparkSession, options: Namespace) -> object:
     return star.load_star(spark, options.cleaned, options.star, **choices)
 
 
+def _sync(spark: SparkSession, options: Namespace) -> object:
+    """Insert, restate and delete facts until a loaded star agrees with the store."""
+    store = normalize.store_layer(spark, options.store).read()
+    folding = Folding(options.fold_threshold, options.compat)
+    return sync_star(store, options.star, folding, _classifier(options)).groupBy("action").count()
+
+
 def _report(spark: SparkSession, options: Namespace) -> object:
     """Answer the seven wait-time reports, or one of them, from the star schema."""
     if options.by is None:
@@ -208,15 +244,20 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--load", metavar="RAW", help="CSV files, or a table ending in .parquet")
     add(_extract, "pages folder", scope)
     add(_import_csv, "files folder")
+    add(_migrate_csv, "file folder")
     batches = add(_backfill, "raw folder", scope, shown)
     batches.add_argument("--page-size", type=int, default=PAGE_SIZE)
     batches.add_argument("--batches", type=int, default=backfill.BATCHES_PER_RUN)
     add(_adopt, "data store")
     add(_normalize, "raw store", replace, compat)
     add(_merge, "feed store", shown)
+    add(_repair, "store repaired")
+    add(_unlocated, "store", shown)
+    add(_preview, "store", rules, folding, compat)
     add(_clean, "store folder", rules, folding, compat)
     load = add(_star, "cleaned star", replace, compat)
     load.add_argument("--strict", action="store_true", help="stop if a request cannot be keyed")
+    add(_sync, "store star", rules, folding, compat, shown)
     add(_report, "star", shown).add_argument("--by", choices=reports.REPORTS)
     add(_audit_store, "store", shown)
     add(_audit_star, "star", shown)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -14,15 +15,16 @@ from casemart.functions.times import SECONDS_PER_DAY, calendar_parts, wall_clock
 from casemart.operators.folding import OTHER, UNSPECIFIED, CategoryRewriter, Folding, count_values
 from casemart.operators.lookup import spread
 from casemart.plans.flatten import (
+    CAN_BE_KEYED,
     IS_VALID,
-    flat_requests,
     stored_requests,
     valid_requests,
+    weighted_values,
     with_attributes,
 )
 from casemart.plans.normalize import store_layer
 from casemart.plans.profiles import folded_shares, null_counts
-from casemart.schemas import CLEANED, FLAT, SERVICE_REQUEST, Tables
+from casemart.schemas import CLEANED, FLAT, LOCATION, SERVICE_REQUEST, Tables
 from casemart.session import run_together
 from casemart.sources.csv_files import write_csv
 from casemart.sources.scratch import materialize, scratch_scope
@@ -41,6 +43,7 @@ CATEGORY_COLUMNS = (
     "park_borough",
     "city",
 )
+_AGENCY_ATTRIBUTES = ["agency_code", "agency_name"]
 
 
 @dataclass(frozen=True)
@@ -59,19 +62,49 @@ class Cleaner:
     """
 
     def __init__(
-        self, store: Tables, folding: Folding = Folding(), classifier: Classifier = Classifier()
+        self,
+        store: Tables,
+        folding: Folding = Folding(),
+        classifier: Classifier = Classifier(),
+        counts: DataFrame | None = None,
     ) -> None:
-        self.mapping = materialize(folding.mapping(category_counts(store)))
-        self._store = store
-        self._fold = CategoryRewriter(self.mapping, CATEGORY_COLUMNS)
+        """`counts` are the `category_counts` of at least the columns that will be asked for."""
+        self.store, self.folding = store, folding
+        counts = category_counts(store) if counts is None else counts
+        self.mapping = materialize(folding.mapping(counts))
+        self.fold = CategoryRewriter(self.mapping, CATEGORY_COLUMNS)
         self._classifier = classifier
 
     def requests(self, where: Column | str = "true") -> DataFrame:
         """The 43 cleaned columns of the valid requests whose own columns meet `where`."""
-        valid = spread(self._store[SERVICE_REQUEST].where(IS_VALID).where(where))
-        flat = with_attributes(valid, self._store, FLAT.columns, self._fold)
+        return self.clean(self.store, where)
+
+    def clean(self, part: Tables, where: Column | str = "true") -> DataFrame:
+        """Like `requests`, for a part of the store."""
+        valid = spread(part[SERVICE_REQUEST].where(IS_VALID).where(where))
+        flat = with_attributes(valid, part, FLAT.columns, self.fold)
         return with_features(flat, self._classifier)
 
+    def keyed_requests(self, attributes: Sequence[str]) -> DataFrame:
+        """The requests that can become facts, with wait, outcome and only the `attributes` named.
+
+        They are classified before any join, so no description is shuffled.
+        """
+        valid = self._classifier.classify(self.store[SERVICE_REQUEST].where(IS_VALID))
+        own = ["request_id", "created_timestamp", "channel", "resolution_type"]
+        keys = [table.key for table in SERVICE_REQUEST.parents]
+        narrow = valid.select(*own, *keys, _wait_days().alias("waittime"))
+        wanted = [*_AGENCY_ATTRIBUTES, *attributes]
+        return with_attributes(narrow, self.store, wanted, self.fold).where(CAN_BE_KEYED)
+
+    def unkeyed_requests(self) -> DataFrame:
+        """The 43 cleaned columns of the few valid requests that cannot become facts."""
+        unkeyed = valid_requests(self.store, _AGENCY_ATTRIBUTES).where(f"NOT ({CAN_BE_KEYED})")
+        requests = materialize(unkeyed.select(*SERVICE_REQUEST.columns))
+        used = requests.select("location_id").distinct()
+        locations = materialize(self.store[LOCATION].join(used, "location_id", "left_semi"))
+        return self.clean(ChainMap({SERVICE_REQUEST: requests, LOCATION: locations}, self.store))
+
 
 def clean_store(
     spark: SparkSession,
@@ -83,23 +116,24 @@ def clean_store(
     """Overwrite the cleaned CSV extract from a store, given as its tables or as its folder."""
     if isinstance(store, str):
         store = store_layer(spark, store).read()
+    with scratch_scope(spark):
+        others = [name for name in FLAT.columns if name not in CATEGORY_COLUMNS]
+        profile = materialize(weighted_values(store, CATEGORY_COLUMNS, others))
 
-    def count_nulls() -> list[Row]:
-        return null_counts(flat_requests(store, IS_VALID)).collect()
-
-    def write_and_count_shares() -> list[Row]:
-        cleaner = Cleaner(store, folding, classifier)
-        write = partial(write_csv, cleaner.requests(), csv_folder)
-        return run_together(spark, [write, folded_shares(cleaner.mapping).collect])[1]
+        def write_and_count_shares() -> list[Row]:
+            counts = count_values(profile, CATEGORY_COLUMNS, "requests")
+            cleaner = Cleaner(store, folding, classifier, counts)
+            write = partial(write_csv, cleaner.requests(), csv_folder)
+            return run_together(spark, [write, folded_shares(cleaner.mapping).collect])[1]
 
-    with scratch_scope(spark):
-        return CleaningReport(*run_together(spark, [count_nulls, write_and_count_shares]))
+        jobs = [lambda: null_counts(profile, FLAT.columns).collect(), write_and_count_shares]
+        return CleaningReport(*run_together(spark, jobs))
 
 
 def with_features(flat: DataFrame, classifier: Classifier) -> DataFrame:
     """Add the wait in days, calendar parts, the precise-location flag and the outcome."""
     features = {
-        "waittime": whole_seconds("created_timestamp", "closed_timestamp") / SECONDS_PER_DAY,
+        "waittime": _wait_days(),
         **calendar_parts("created_timestamp", "created"),
         **calendar_parts("closed_timestamp", "closed"),
         "has_precise_location": F.expr("nanvl(latitude, NULL) IS NOT NULL"),
@@ -109,7 +143,7 @@ def with_features(flat: DataFrame, classifier: Classifier) -> DataFrame:
 
 def category_counts(store: Tables, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """How many valid requests hold each stored value of the category columns."""
-    return count_values(valid_requests(store, columns), columns)
+    return count_values(weighted_values(store, columns), columns, "requests")
 
 
 def compare_with_legacy_folding(counts: DataFrame, folding: Folding = Folding()) -> DataFrame:
@@ -153,3 +187,7 @@ def rejected_requests(store: Tables) -> DataFrame:
     END AS reason"""
     requests = stored_requests(store, ["agency_code", "agency_name"])
     return requests.selectExpr(*SERVICE_REQUEST.columns, reason).where("reason IS NOT NULL")
+
+
+def _wait_days() -> Column:
+    return whole_seconds("created_timestamp", "closed_timestamp") / SECONDS_PER_DAY

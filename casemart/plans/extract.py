@@ -9,15 +9,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.errors import CasemartError
 from casemart.functions.parsing import NULL_TOKENS
 from casemart.operators.lookup import spread
 from casemart.operators.ranking import first_per_key
 from casemart.plans.profiles import extent
 from casemart.plans.raw import Scope
-from casemart.schemas import RAW, Table
+from casemart.schemas import FILE_ARCHIVE, RAW, Table
 from casemart.session import run_together
-from casemart.sources.archive import file_id_in
-from casemart.sources.csv_files import read_raw_records, write_csv
+from casemart.sources.csv_files import parse_raw_records, read_raw_records, split_bodies, write_csv
+from casemart.sources.csv_splits import read_numbered_records
+from casemart.sources.files import is_file, is_parquet
 from casemart.sources.layer import Layer, Snapshot
 from casemart.sources.pages import MALFORMED_PAGE, is_good_record, parse_pages, read_pages
 from casemart.sources.scratch import materialize
@@ -25,6 +27,10 @@ from casemart.sources.scratch import materialize
 PAGE_QUARANTINE = Table("bad_pages", "page string, record_no int, defect string, text string")
 IMPORTED = Table("raw_requests", f"file string, file_id bigint, {RAW.ddl}")
 FILE_QUARANTINE = Table("bad_records", f"defect string, text string, {IMPORTED.ddl}")
+MIGRATED = Table("raw_requests", f"record_no bigint, {RAW.ddl.rstrip()}, records bigint")
+MIGRATION_QUARANTINE = Table(
+    "bad_records", f"record_no bigint, defect string, text string, {RAW.ddl}"
+)
 
 
 @dataclass(frozen=True)
@@ -90,11 +96,20 @@ def export_raw(raw: DataFrame, folder: str, scope: Scope = Scope()) -> None:
 def import_csv_files(
     spark: SparkSession, files: str, folder: str, null_tokens: Sequence[str] = NULL_TOKENS
 ) -> Snapshot:
-    """Replace the layer in `folder` by the good and the bad records of delivered CSV files."""
+    """Replace the layer in `folder` by the good and the bad records of delivered CSV files.
+
+    `files` is a folder, or a file archive if it ends in `.parquet`. An archive's bodies are parsed
+    where they lie, and only its records have a `file_id`.
+    """
     layer = Layer(spark, folder, [IMPORTED, FILE_QUARANTINE])
     with layer.load() as load:
-        records = materialize(read_raw_records(spark, files, null_tokens))
-        records = records.withColumn("file_id", file_id_in("file"))
+        if is_parquet(files):
+            archive = spread(spark.read.schema(FILE_ARCHIVE.ddl).parquet(files))
+            texts = split_bodies(archive.withColumnRenamed("file_name", "file"))
+            records = materialize(parse_raw_records(texts, null_tokens))
+        else:
+            records = materialize(read_raw_records(spark, files, null_tokens))
+            records = records.selectExpr("*", "bigint(NULL) AS file_id")
         load.clear(*layer.tables)
         load.append_all(
             {
@@ -105,6 +120,29 @@ def import_csv_files(
     return layer.read()
 
 
+def migrate_extract(
+    spark: SparkSession, file: str, folder: str, null_tokens: Sequence[str] = NULL_TOKENS
+) -> Snapshot:
+    """Replace the layer in `folder` by each request's first good record in one large CSV file.
+
+    First means in file order, as for the legacy loader, and `records` counts a request's good
+    records. Bad ones are set aside with their number. All workers share the reading of the file.
+    """
+    if not is_file(spark, file):
+        raise CasemartError(f"{file} is not a single file")
+    layer = Layer(spark, folder, [MIGRATED, MIGRATION_QUARANTINE])
+    with layer.load() as load:
+        texts = spread(read_numbered_records(spark, file).drop("file"))
+        records = materialize(parse_raw_records(texts, null_tokens))
+        good = records.where("defect IS NULL")
+        counts = good.groupBy("unique_key").agg(F.count("*").alias("records"))
+        firsts = first_per_key(good, ["unique_key"], ["record_no"]).join(counts, "unique_key")
+        load.clear(*layer.tables)
+        bad = records.where("defect IS NOT NULL")
+        load.append_all({MIGRATED: firsts, MIGRATION_QUARANTINE: bad})
+    return layer.read()
+
+
 def validate_pages(pages: DataFrame) -> DataFrame:
     """One row per `page_id` that says whether it should be fetched again.
 

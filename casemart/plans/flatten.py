@@ -7,6 +7,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemart.functions.parsing import nan_to_null
 from casemart.functions.times import whole_seconds
 from casemart.operators.lookup import lookup
 from casemart.schemas import (
@@ -17,6 +18,7 @@ from casemart.schemas import (
     LOCATION,
     PARK,
     SERVICE_REQUEST,
+    Table,
     Tables,
 )
 
@@ -37,6 +39,7 @@ def with_attributes(
     store: Tables,
     attributes: Collection[str],
     rewrite: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    parents: Sequence[Table] = (LOCATION, BOROUGH, AGENCY, COMPLAINT, PARK),
 ) -> DataFrame:
     """Add the named columns of the flat table to `requests`. A missing parent gives nulls.
 
@@ -46,16 +49,24 @@ def with_attributes(
     """
     wanted = set(attributes) | ({"borough_id"} if "borough_name" in attributes else set())
     rows = rewrite(requests)
-    for table in (LOCATION, BOROUGH, AGENCY, COMPLAINT, PARK):
+    for table in parents:
         flat_names = {name: _FLAT_NAMES.get(name, name) for name in table.columns[1:]}
         columns = [f"{name} AS {flat}" for name, flat in flat_names.items() if flat in wanted]
         if columns:
             parent = rewrite(store[table].selectExpr(table.key, *columns))
-            keys_like = requests if table in SERVICE_REQUEST.parents else rows
+            keys_like = requests if table.key in requests.columns else rows
             rows = lookup(rows, parent, [table.key], keys_like=keys_like)
     return rows
 
 
+def with_location(totals: DataFrame, store: Tables, attributes: Collection[str]) -> DataFrame:
+    """Add a location's `attributes` to rows that are unique in `location_id`, and so never hot."""
+    wanted = [name for name in LOCATION.columns if name in attributes]
+    locations = store[LOCATION].select("location_id", "borough_id", *wanted)
+    locations = with_attributes(locations, store, attributes, parents=[BOROUGH])
+    return totals.join(locations.drop("borough_id"), "location_id", "left")
+
+
 def stored_requests(
     store: Tables,
     attributes: Sequence[str] = (),
@@ -85,3 +96,28 @@ def valid_requests(
 def flat_requests(store: Tables, where: str = "true") -> DataFrame:
     """One 30-column row per request that meets `where`."""
     return stored_requests(store, FLAT.columns, where=where).selectExpr(*FLAT.columns)
+
+
+def weighted_values(
+    store: Tables, columns: Sequence[str], presence_of: Sequence[str] = ()
+) -> DataFrame:
+    """The values of flat `columns` among the valid requests, each row with its `requests`.
+
+    Requests are counted per foreign key first, so none is joined to a parent. The location's
+    columns lie in other rows than the rest, where they are null. So for each column, the weights of
+    its non-null rows add up to the requests that have a value. Of the columns in `presence_of` only
+    that is kept: they are true or null.
+    """
+    wanted, valid = [*columns, *presence_of], store[SERVICE_REQUEST].where(IS_VALID)
+
+    def summed(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        values = [name for name in rows.columns if name in columns]
+        flags = [F.when(F.isnotnull(n), True).alias(n) for n in rows.columns if n in presence_of]
+        groups = nan_to_null(rows).groupBy(*keys, *values, *flags)
+        return groups.agg(F.sum("requests").alias("requests"))
+
+    small = [AGENCY, COMPLAINT, PARK]
+    own = summed(valid.withColumn("requests", F.lit(1)), [table.key for table in small])
+    located = valid.groupBy("location_id").agg(F.count("*").alias("requests"))
+    located = summed(with_location(located, store, wanted))
+    return with_attributes(own, store, wanted, parents=small).unionByName(located, True)

@@ -63,8 +63,11 @@ _ORDER = raw_order([STORE_COLUMNS.get(name, name) for name in RAW.columns])
 
 @dataclass(frozen=True)
 class StoreReport:
+    """Of the added requests that lack a location: their number, and the lowest id among them."""
+
     rows_added: Mapping[str, int]
     requests_without_location: int
+    first_without_location: int | None
 
 
 def store_layer(spark: SparkSession, folder: str) -> Layer:
@@ -92,12 +95,21 @@ def load_store(
         raw = materialize(read_raw_csv(spark, extract)) if isinstance(extract, str) else extract
         added = add_requests(load, raw, compat)
         requests = load.appended_since(load.start, SERVICE_REQUEST)
+        unlocated = requests_without_location(requests, load)
         return StoreReport(
             {table.name: rows for table, rows in added.items()},
-            requests.where("location_id IS NULL").count(),
+            *unlocated.agg(F.count("*"), F.min("request_id")).first(),
         )
 
 
+def requests_without_location(requests: DataFrame, store: Tables) -> DataFrame:
+    """The `request_id` and `location_id` of those that have no location, or one without a value."""
+    is_blank = " AND ".join(f"{name} IS NULL" for name in NATURAL_KEYS[LOCATION])
+    blank = stored_members(store, LOCATION).where(is_blank).select("location_id")
+    keys = requests.select("request_id", "location_id")
+    return keys.where("location_id IS NULL").unionByName(keys.join(blank, "location_id", "semi"))
+
+
 def add_requests(load: Load, raw: DataFrame, compat: bool = False) -> dict[Table, int]:
     """Append the members and requests of `raw` that the store lacks, and count them."""
     rows = in_store_terms(raw)

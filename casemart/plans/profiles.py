@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemart.functions.parsing import nan_to_null
 from casemart.functions.times import MICROS_PER_SECOND, epoch_micros, iso_text
 from casemart.operators.quantiles import exact_quantiles
 from casemart.operators.ranking import number_rows
@@ -51,10 +50,15 @@ def time_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return totals.join(quartiles.selectExpr("column_name", *in_seconds), "column_name", "left")
 
 
-def null_counts(rows: DataFrame) -> DataFrame:
-    """Count and share of the null or NaN values of each column that has any, in one pass."""
-    missing = nan_to_null(rows).selectExpr(
-        "count(*) AS _rows", *(f"count(*) - count({name}) AS {name}" for name in rows.columns)
+def null_counts(weighted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count and share of the nulls in each of `columns` that has any, from `weighted_values`.
+
+    The first column must have none.
+    """
+    present = [f"sum(IF({name} IS NULL, 0, requests))" for name in columns]
+    missing = weighted.selectExpr(
+        f"{present[0]} AS _rows",
+        *(f"{present[0]} - {count} AS {name}" for count, name in zip(present, columns)),
     )
     return (
         missing.unpivot(["_rows"], None, "column_name", "null_count")

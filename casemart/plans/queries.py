@@ -27,9 +27,12 @@ from casemart.plans import (
     normalize,
     profiles,
     raw,
+    repair,
     reports,
     stages,
     star,
+    sync,
+    trace,
     updates,
     views,
 )
@@ -46,6 +49,7 @@ from casemart.schemas import (
     FACT,
     FEED,
     FILE_ARCHIVE,
+    FLAT,
     LOCATION,
     PAGE_ARCHIVE,
     RAW,
@@ -53,7 +57,7 @@ from casemart.schemas import (
     Table,
     Tables,
 )
-from casemart.sources.archive import restore_csv_files, restore_pages
+from casemart.session import run_together
 from casemart.sources.csv_files import read_csv, read_raw_csv
 from casemart.sources.dataset import (
     STORE_NAMES,
@@ -63,7 +67,7 @@ from casemart.sources.dataset import (
     table_path,
 )
 from casemart.sources.layer import Snapshot
-from casemart.sources.pages import is_good_record, parse_pages
+from casemart.sources.pages import bundle_pages, is_good_record, parse_pages
 from casemart.sources.scratch import materialize, scratch_path
 
 log = logging.getLogger(__name__)
@@ -75,8 +79,7 @@ FOLDED_UNTIL = "2025-09-01"
 
 def extract_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw CSV extract made from the archived JSON pages, read back as it was written."""
-    landing = scratch_path(spark, "pages")
-    restore_pages(read_table(spark, data_dir, PAGE_ARCHIVE), landing)
+    landing = bundle_pages(read_table(spark, data_dir, PAGE_ARCHIVE), scratch_path(spark, "pages"))
     report = extract.extract_pages(spark, landing, scratch_path(spark, "extract"))
     log.info("%s", report)
     return read_csv(spark, report.csv_folder, RAW)
@@ -101,9 +104,8 @@ def validate_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good records of the archived CSV files as a typed table; bad ones are quarantined."""
-    landing = scratch_path(spark, "files")
-    restore_csv_files(read_table(spark, data_dir, FILE_ARCHIVE), landing)
-    imported = extract.import_csv_files(spark, landing, scratch_path(spark, "imported"))
+    archive = table_path(data_dir, FILE_ARCHIVE)
+    imported = extract.import_csv_files(spark, archive, scratch_path(spark, "imported"))
     return imported[extract.IMPORTED].drop("file")
 
 
@@ -207,6 +209,12 @@ def audit_normalized_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_store(read_store(spark, data_dir)).replace(file_names, subset="table_name")
 
 
+def repair_normalized_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's keys in a mended copy of the store, and what the repair did with each."""
+    repaired = repair.repair_store(read_store(spark, data_dir), scratch_path(spark, "store"))
+    return repair.keys_with_states(repaired)
+
+
 def merge_request_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All requests after merging the feed into a copy of the store, with what the merge did."""
     layer = normalize.store_layer(spark, scratch_path(spark, "store"))
@@ -234,6 +242,15 @@ def clean_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, _cleaned_extract(spark, data_dir), CLEANED)
 
 
+def trace_cleaning_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cleaning dropped, upper-cased or folded, per request. Logs a preview of both tables."""
+    store, classifier = read_store(spark, data_dir), read_classifier(spark, data_dir)
+    cleaner = clean.Cleaner(store, classifier=classifier)
+    for name, preview in trace.preview_tables(cleaner).items():
+        log.info("the %s table: %s", name, preview)
+    return trace.trace_changes(cleaner)
+
+
 def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored requests that never become facts, with the rule that stops each."""
     rejected = clean.rejected_requests(read_store(spark, data_dir))
@@ -271,8 +288,8 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each column is missing among the valid requests."""
-    valid = flatten.flat_requests(read_store(spark, data_dir), flatten.IS_VALID)
-    return profiles.null_counts(valid)
+    present = flatten.weighted_values(read_store(spark, data_dir), [], presence_of=FLAT.columns)
+    return profiles.null_counts(present, FLAT.columns)
 
 
 def profile_low_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,6 +321,23 @@ def append_star_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_load(first, layer.read(), FACT, "load_no", (1, 2))
 
 
+def sync_star_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts before or after carrying the feed through a copy of the store into its star."""
+    store, classifier = read_store(spark, data_dir), read_classifier(spark, data_dir)
+    warehouse = star.star_layer(spark, scratch_path(spark, "star"))
+    merged = normalize.store_layer(spark, scratch_path(spark, "store"))
+    merged.copy_from(store)
+    run_together(
+        spark,
+        [
+            lambda: star.rebuild_star(store, warehouse.folder, classifier=classifier),
+            lambda: updates.merge_updates(spark, read_table(spark, data_dir, FEED), merged.folder),
+        ],
+    )
+    sync_log = sync.sync_star(merged.read(), warehouse.folder, classifier=classifier)
+    return sync.facts_with_action(warehouse.read(), sync_log)
+
+
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension: the creation dates that occur among the facts."""
     return _dimensions(spark, data_dir, [DIM_DATE])[DIM_DATE]
@@ -413,8 +447,8 @@ def _loaded_star(
     spark: SparkSession, data_dir: str, classifier: Classifier = Classifier(), compat: bool = False
 ) -> str:
     folder = scratch_path(spark, "star")
-    store = read_store(spark, data_dir)
-    log.info("%s", star.rebuild_star(store, folder, Folding(compat=compat), classifier))
+    store, folding = read_store(spark, data_dir), Folding(compat=compat)
+    log.info("%s", star.rebuild_star(store, folder, folding, classifier, keep_unkeyed=False))
     return folder
 
 

@@ -6,17 +6,18 @@ star is at hand. Both ways give the same figures.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions import moments
 from casemart.functions.times import is_weekend
 from casemart.operators.folding import Folding
 from casemart.operators.lookup import lookup
-from casemart.plans.flatten import CAN_BE_KEYED, valid_requests
+from casemart.plans.flatten import CAN_BE_KEYED, valid_requests, with_location
 from casemart.plans.star import UNKNOWN_LOCATION_TYPE, star_layer
 from casemart.schemas import (
     DIM_CHANNEL,
@@ -106,18 +107,21 @@ def report_moments(
     """The moments of the wait per `report` and `group_value`.
 
     Requests are aggregated by their unfolded values, with the count that decides on folding next
-    to the waits. Folding then merges a few aggregated rows, and the store is read only once.
+    to the waits. Folding then merges a few aggregated rows. For the location reports they are
+    aggregated per location first, so no request is joined to one.
     """
-    reports = {name: REPORTS[name] for name in names}
-    sources = [report.source for report in reports.values()]
-    groups = ", ".join(f"'{name}', upper({report.source})" for name, report in reports.items())
-    cells = (
-        fact_waits(store, sources)
-        .selectExpr(f"stack({len(reports)}, {groups}) AS (report, value)", "fact_seconds")
-        .where("report <> 'complaint_type' OR value IS NOT NULL")
-        .groupBy("report", "value")
-        .agg(F.count("*").alias("valid"), *moments.of_group("fact_seconds"))
-    )
+    located = {name: REPORTS[name] for name in names if REPORTS[name].dimension is DIM_LOCATION}
+    others = {name: REPORTS[name] for name in names if name not in located}
+    per_request = [F.count("*").alias("valid"), *moments.of_group("fact_seconds")]
+    parts = []
+    if others:
+        requests = fact_waits(store, [report.source for report in others.values()])
+        parts.append(_by_report(requests, others).agg(*per_request))
+    if located:
+        totals = fact_waits(store).groupBy("location_id").agg(*per_request)
+        totals = with_location(totals, store, [report.source for report in located.values()])
+        parts.append(_by_report(totals, located).agg(F.expr("sum(valid) valid"), *moments.merged()))
+    cells = reduce(DataFrame.union, parts)
     report, value = F.col("report"), F.col("value")
     group_value = (
         F.when(report.isin("weekday", "month"), value)
@@ -151,3 +155,12 @@ def wait_statistics(hours: Column) -> list[Column]:
         F.stddev_pop(hours).alias("stdev_waittime_hours"),
         F.avg(hours).alias("mean_waittime_hours"),
     ]
+
+
+def _by_report(rows: DataFrame, reports: Mapping[str, Report]) -> GroupedData:
+    groups = ", ".join(f"'{name}', upper({report.source})" for name, report in reports.items())
+    return (
+        rows.selectExpr("*", f"stack({len(reports)}, {groups}) AS (report, value)")
+        .where("report <> 'complaint_type' OR value IS NOT NULL")
+        .groupBy("report", "value")
+    )

@@ -163,12 +163,12 @@ mapping AS (
     FROM counts c)"""
 
 
-def _facts(folding: str) -> str:
+def _facts(folding: str, valid: str = REQUESTS) -> str:
     folded = _each(
         f"(SELECT {folding} FROM mapping WHERE column_name = '@' AND value = valid.@) AS @",
         _CATEGORIES,
     )
-    return f"""{REQUESTS}, {_VALUES},
+    return f"""{valid}, {_VALUES},
 folded AS (SELECT * REPLACE ({folded}) FROM valid),
 facts AS (
     FROM folded
@@ -698,3 +698,81 @@ SELECT created_timestamp::DATE AS created_day, upper(channel) AS channel, {WAIT_
     if(max(max(closed_timestamp)) OVER (PARTITION BY created_day) < '2025-12-01', 1, 2) AS last_run
 FROM valid GROUP BY 1, 2""",
 )
+
+_CHANGED = _each("if(f.@ <> r.@ AND f.@ {0} upper(r.@), '@', NULL)", _CATEGORIES)
+TRACE_CLEANING_CHANGES = statement(
+    FACTS,
+    f"""
+SELECT r.request_id, f.request_id IS NOT NULL AS kept,
+    if(kept, concat_ws(',', {_CHANGED.format("=")}), NULL) AS recased_columns,
+    if(kept, concat_ws(',', {_CHANGED.format("<>")}), NULL) AS folded_columns
+FROM requests r LEFT JOIN folded f ON f.request_id = r.request_id""",
+)
+
+_REQUEST_PARENTS = ["agency", "complaint", "location", "park"]
+_KEY_STATE = """
+    CASE WHEN r.@_id IS NULL THEN 'absent' WHEN @.survivor IS NULL THEN 'cleared'
+         WHEN @.survivor = r.@_id THEN 'kept' ELSE 'merged' END AS @_state"""
+REPAIR_NORMALIZED_STORE = statement(
+    *(
+        f"""
+{table} AS (
+    SELECT {table}_id, max({table}_id) OVER (PARTITION BY {", ".join(_PARENT_KEYS[table])}) survivor
+    FROM store_{table})"""
+        for table in ("agency", "complaint", "borough", "park")
+    ),
+    f"""
+location AS (
+    SELECT location_id, max(location_id) OVER (PARTITION BY survivor, {", ".join(_PLACE)}) survivor
+    FROM (SELECT * REPLACE ({NAN_AS_NULL}) FROM store_location)
+    LEFT JOIN borough USING (borough_id))
+""",
+    f"""
+SELECT request_id, {_each("@.survivor AS @_id", _REQUEST_PARENTS)},
+    {_each(_KEY_STATE, _REQUEST_PARENTS)}
+FROM store_request r {_each("LEFT JOIN @ ON @.@_id = r.@_id", _REQUEST_PARENTS, " ")}""",
+)
+
+_FACT_VALUES = f"""
+SELECT request_id AS fact_id, created_timestamp::DATE AS date, agency_code, complaint_type,
+    if(complaint_type IS NULL, NULL, complaint_descriptor) AS descriptor, channel AS channel_name,
+    {OUTCOME} AS resolution_type, coalesce(location_type, 'UNKNOWN') AS location_type, board_id,
+    borough_name AS borough, zip, city, hours AS wait_time_hours, hours / 24 AS wait_time_days
+FROM facts"""
+_MERGED_VALID = """
+valid AS (
+    FROM (FROM requests WHERE request_id NOT IN (SELECT unique_key FROM applied)
+          UNION ALL BY NAME
+          SELECT unique_key AS request_id, created_date AS created_timestamp,
+              closed_date AS closed_timestamp, open_data_channel_type AS channel,
+              resolution_description, agency AS agency_code, agency_name, complaint_type,
+              descriptor AS complaint_descriptor, location_type, borough AS borough_name, city,
+              nullif(regexp_extract(community_board, '\\S+'), '') AS board_id, incident_zip AS zip,
+              date_sub('second', created_date, closed_date) / 3600 AS hours
+          FROM applied)
+    WHERE closed_timestamp >= created_timestamp AND resolution_description IS NOT NULL)"""
+SYNC_STAR_WITH_STORE = statement(
+    REQUESTS,
+    NEWEST_DELIVERIES,
+    f"""
+taken AS (
+    FROM newest
+    WHERE unique_key IN (SELECT request_id FROM ({MERGE_REQUEST_UPDATES}) WHERE action <> 'kept')),
+applied AS (
+    SELECT * REPLACE (coalesce(
+        (SELECT arg_max([s.agency_name], agency_id) FROM store_agency s
+         WHERE s.agency_code IS NOT DISTINCT FROM t.agency),
+        (SELECT arg_max([o.agency_name], (o.created_date, o.unique_key)) FROM taken o
+         WHERE o.agency IS NOT DISTINCT FROM t.agency))[1] AS agency_name)
+    FROM taken t),
+old_facts AS MATERIALIZED ({statement(FACTS, _FACT_VALUES)}),
+new_facts AS MATERIALIZED ({statement(_facts("corrected", _MERGED_VALID), _FACT_VALUES)})""",
+    """
+SELECT fact_id, CASE WHEN fact_id NOT IN (SELECT fact_id FROM old_facts) THEN 'inserted'
+                     WHEN fact_id IN (SELECT fact_id FROM (FROM new_facts EXCEPT FROM old_facts))
+                         THEN 'updated' ELSE 'kept' END AS action, * EXCLUDE (fact_id)
+FROM new_facts
+UNION ALL
+SELECT fact_id, 'deleted', * EXCLUDE (fact_id)
+FROM old_facts ANTI JOIN new_facts USING (fact_id)""",
+)

@@ -16,7 +16,7 @@ from casemart.operators.folding import Folding
 from casemart.operators.lookup import lookup, require, rows_with_keys, rows_without_keys
 from casemart.operators.members import assign_ids, highest_id_per_value
 from casemart.operators.ranking import first_per_key, number_rows
-from casemart.plans.clean import CATEGORY_COLUMNS, Cleaner
+from casemart.plans.clean import CATEGORY_COLUMNS, Cleaner, category_counts
 from casemart.plans.flatten import CAN_BE_KEYED, valid_requests
 from casemart.schemas import (
     CLEANED,
@@ -35,7 +35,7 @@ from casemart.schemas import (
 from casemart.session import run_together
 from casemart.sources.csv_files import read_csv
 from casemart.sources.layer import Layer, Load, Snapshot
-from casemart.sources.scratch import materialize, materialize_measured, scratch_scope
+from casemart.sources.scratch import materialize, materialize_measured
 
 UNKNOWN_LOCATION_TYPE = "UNKNOWN"
 
@@ -62,6 +62,7 @@ STAR_COLUMNS = {
 }
 
 _ATTRIBUTES = {**NATURAL_KEYS, DIM_AGENCY: ["agency_code", "agency_name"]}
+_FACT_VALUES = ["fact_id", *(n for t in DIMENSIONS for n in _ATTRIBUTES[t]), "wait_time_days"]
 _REQUIRED_KEYS = ("date_key", "agency_key", "channel_key", "resolution_key")
 
 
@@ -101,11 +102,34 @@ def rebuild_star(
     folder: str,
     folding: Folding = Folding(),
     classifier: Classifier = Classifier(),
+    *,
+    keep_unkeyed: bool = True,
 ) -> dict[str, int]:
-    """Clean a store and replace the star in `folder` by it, without a cleaned extract between."""
-    with scratch_scope(store.spark):
-        cleaned = Cleaner(store, folding, classifier).requests()
-        return load_star(store.spark, cleaned, folder, replace=True, compat=folding.compat)
+    """Clean a store and replace the star in `folder` by it, without a cleaned extract between.
+
+    Facts carry only the star's columns through the joins. Requests that cannot be keyed are set
+    aside whole, or without `keep_unkeyed` left in the store, where `rejected_requests` lists them.
+    """
+    layer = star_layer(store.spark, folder)
+    with layer.load() as load:
+        load.clear(*layer.tables)
+        folded = [n for n in CATEGORY_COLUMNS if keep_unkeyed or n in _cleaned_names(DIMENSIONS)]
+        cleaner = Cleaner(store, folding, classifier, category_counts(store, folded))
+        facts, unkeyed = run_together(
+            store.spark,
+            [
+                lambda: materialize(facts_of(cleaner)),
+                lambda: cleaner.unkeyed_requests() if keep_unkeyed else None,
+            ],
+        )
+        added = _append_batch(load, facts, unkeyed, folding.compat)
+    return {table.name: rows for table, rows in added.items()}
+
+
+def facts_of(cleaner: Cleaner) -> DataFrame:
+    """A store's facts in star terms, with their members' values instead of keys."""
+    requests = cleaner.keyed_requests(_cleaned_names(DIMENSIONS))
+    return in_star_terms(requests, cleaner.folding.compat).selectExpr(*_FACT_VALUES)
 
 
 def add_facts(
@@ -121,13 +145,7 @@ def add_facts(
         set_aside = rows_without_keys(set_aside, load[UNKEYED], ["request_id"])
     if load.has_data(FACT):
         _refuse_stored_facts(load[FACT], facts)
-
-    before = Snapshot(load.spark, load.paths)
-    added = load.append_all({**new_members(facts, load), UNKEYED: set_aside})
-    dimensions = {table: load[table] for table in DIMENSIONS}
-    added[FACT] = load.append(FACT, _with_keys(facts, dimensions, compat))
-    enforce(audit_constraints({**dimensions, FACT: load.appended_since(before, FACT)}))
-    return added
+    return _append_batch(load, facts, set_aside if unkeyed else None, compat)
 
 
 def build_dimensions(
@@ -200,10 +218,43 @@ def new_members(
     return dict(zip(dimensions, run_together(star.spark, jobs), strict=True))
 
 
+def with_keys(facts: DataFrame, dimensions: Tables, compat: bool) -> DataFrame:
+    """Add the six keys and the wait in hours.
+
+    The legacy loader found a complaint by its type alone, and no location that has a null.
+    """
+    keyed = facts
+    for table, members in dimensions.items():
+        key = NATURAL_KEYS[table]
+        if compat and table is DIM_COMPLAINT:
+            key = ["complaint_type"]
+            members = highest_id_per_value(members, key, table.key)
+        ids = members.selectExpr(*key, table.key)
+        keyed = lookup(keyed, ids, key, nulls_match=not compat, keys_like=facts)
+    return require(keyed, _REQUIRED_KEYS).selectExpr("*", "wait_time_days * 24 AS wait_time_hours")
+
+
+def _append_batch(
+    load: Load, facts: DataFrame, unkeyed: DataFrame | None, compat: bool
+) -> dict[Table, int]:
+    before = Snapshot(load.spark, load.paths)
+    set_aside = {} if unkeyed is None else {UNKEYED: unkeyed}
+    added = {UNKEYED: 0} | load.append_all(new_members(facts, load) | set_aside)
+    dimensions = {table: load[table] for table in DIMENSIONS}
+    added[FACT] = load.append(FACT, with_keys(facts, dimensions, compat))
+    enforce(audit_constraints({**dimensions, FACT: load.appended_since(before, FACT)}))
+    return added
+
+
+def _cleaned_names(dimensions: Sequence[Table]) -> list[str]:
+    """The attributes of `dimensions` under their names in the cleaned table."""
+    names = {ours: theirs for theirs, ours in STAR_COLUMNS.items()}
+    return [names.get(name, name) for table in dimensions for name in _ATTRIBUTES[table]]
+
+
 def _facts_from_store(store: Tables, dimensions: Sequence[Table], folding: Folding) -> DataFrame:
     """The facts in star terms, joined and folded only as far as `dimensions` need."""
-    cleaned_names = {ours: theirs for theirs, ours in STAR_COLUMNS.items()}
-    needed = [cleaned_names.get(name, name) for table in dimensions for name in _ATTRIBUTES[table]]
+    needed = _cleaned_names(dimensions)
     requests = valid_requests(store, ["agency_code", "agency_name", *needed])
     if categories := [name for name in needed if name in CATEGORY_COLUMNS]:
         requests = folding.fold(requests, categories)
@@ -217,10 +268,7 @@ def _narrowed(cleaned: DataFrame, compat: bool) -> DataFrame:
         f"{CAN_BE_KEYED} AS is_fact",
         f"IF({CAN_BE_KEYED}, NULL, struct({', '.join(CLEANED.columns)})) AS unkeyed",
     )
-    attributes = [name for table in DIMENSIONS for name in _ATTRIBUTES[table]]
-    return in_star_terms(marked, compat).selectExpr(
-        "fact_id", *attributes, "wait_time_days", "is_fact", "unkeyed"
-    )
+    return in_star_terms(marked, compat).selectExpr(*_FACT_VALUES, "is_fact", "unkeyed")
 
 
 def _refuse_stored_facts(stored: DataFrame, facts: DataFrame) -> None:
@@ -233,16 +281,3 @@ def _refuse_stored_facts(stored: DataFrame, facts: DataFrame) -> None:
 def _with_date_parts(dates: DataFrame) -> DataFrame:
     parts = {part: F.expr(f"{part}(date)") for part in ("year", "month", "day", "weekday")}
     return dates.withColumns({**parts, "is_weekend": is_weekend(parts["weekday"])})
-
-
-def _with_keys(facts: DataFrame, dimensions: Tables, compat: bool) -> DataFrame:
-    """The legacy loader found a complaint by its type alone, and no location that has a null."""
-    keyed = facts
-    for table, members in dimensions.items():
-        key = NATURAL_KEYS[table]
-        if compat and table is DIM_COMPLAINT:
-            key = ["complaint_type"]
-            members = highest_id_per_value(members, key, table.key)
-        ids = members.selectExpr(*key, table.key)
-        keyed = lookup(keyed, ids, key, nulls_match=not compat, keys_like=facts)
-    return require(keyed, _REQUIRED_KEYS).selectExpr("*", "wait_time_days * 24 AS wait_time_hours")

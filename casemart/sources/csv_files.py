@@ -6,16 +6,23 @@ from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casemart.functions.parsing import NULL_TOKENS, tokens_to_null, type_records
+from casemart.operators.lookup import estimated_bytes
 from casemart.schemas import RAW, Table
-from casemart.sources.files import check_replaceable
+from casemart.sources.csv_splits import read_numbered_records, records_in
+from casemart.sources.files import check_replaceable, file_sizes
 
 # A file with quoted line breaks is read by a single task, so none may grow large.
 ROWS_PER_FILE = 250_000
 
+# A delivered file above this size is shared among tasks, at the price of a second pass over it.
+LARGE_FILE_BYTES = 256 * 2**20
+
 # Left to detect line ends itself, the parser would rewrite a CRLF inside a quoted field.
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_TEXT_FIELDS = f"{RAW.text_ddl}, _misfit string"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -57,18 +64,48 @@ def read_raw_records(
     Gives `file`, the 31 typed raw columns, `defect` (null for a good record) and the `text`
     that makes a record bad. Codes stay text, nothing is trimmed, and `null_tokens` become null.
     """
-    *leading, last = RAW.columns
-    lines = spark.read.option("columnPruning", False).csv(
+    fields = spark.read.option("columnPruning", False).csv(
         path,
-        schema=f"{RAW.text_ddl}, _misfit string",
+        schema=_TEXT_FIELDS,
         multiLine=True,
         columnNameOfCorruptRecord="_misfit",
         recursiveFileLookup=True,
         **_DIALECT,
     )
+    large = F.col("bytes") > LARGE_FILE_BYTES
+    if estimated_bytes(fields) > LARGE_FILE_BYTES and file_sizes(spark, path).where(large).head():
+        return parse_raw_records(read_numbered_records(spark, path), null_tokens).drop("record_no")
+    return _typed(fields.selectExpr("_metadata.file_path AS file", "*"), null_tokens)
+
+
+def split_bodies(files: DataFrame) -> DataFrame:
+    """Replace each row's `body`, a whole CSV file, by the `record_no` and `text` of its records."""
+    records = F.posexplode(records_in(F.col("body"))).alias("record_no", "text")
+    return files.select(*(name for name in files.columns if name != "body"), records)
+
+
+def parse_raw_records(texts: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+    """Parse the `text` of numbered records as `read_raw_records` would. Number 0 is the header."""
+    options = {"escape": '"', "lineSep": "\n", "columnNameOfCorruptRecord": "_misfit"}
+    fields = F.inline(F.array(F.from_csv("text", _TEXT_FIELDS, options)))
+    return _typed(texts.where("record_no > 0").select("*", fields).drop("text"), null_tokens)
+
+
+def read_raw_csv(
+    spark: SparkSession, path: str, null_tokens: Sequence[str] = NULL_TOKENS
+) -> DataFrame:
+    """A raw extract that is meant to be sound: a bad record fails the job that reads it."""
+    records = read_raw_records(spark, path, null_tokens)
+    check = "assert_true(defect IS NULL, concat(defect, ' in ', file)) IS NULL"
+    return records.where(check).selectExpr(*RAW.columns)
+
+
+def _typed(fields: DataFrame, null_tokens: Sequence[str]) -> DataFrame:
+    origin = [name for name in fields.columns if name not in (*RAW.columns, "_misfit")]
+    *leading, last = RAW.columns
     # In a CRLF file the last field keeps its carriage return, and a blank line is not skipped.
-    fields = lines.selectExpr(
-        "_metadata.file_path AS file",
+    fields = fields.selectExpr(
+        *origin,
         *leading,
         rf"TRIM(TRAILING '\r' FROM {last}) AS {last}",
         "_misfit",
@@ -76,17 +113,9 @@ def read_raw_records(
     ).where("_misfit IS DISTINCT FROM ''")
     records = type_records(tokens_to_null(fields, RAW.columns, null_tokens), time_separators=" T")
     return records.selectExpr(
-        "file",
+        *origin,
         *RAW.columns,
         "IF(_misfit IS NULL, defect, 'wrong_field_count') AS defect",
-        "coalesce(_misfit, IF(defect IS NULL, NULL, to_json(_as_read))) AS text",
+        r"""coalesce(TRIM(TRAILING '\r' FROM _misfit), IF(defect IS NULL, NULL, to_json(_as_read)))
+            AS text""",
     )
-
-
-def read_raw_csv(
-    spark: SparkSession, path: str, null_tokens: Sequence[str] = NULL_TOKENS
-) -> DataFrame:
-    """A raw extract that is meant to be sound: a bad record fails the job that reads it."""
-    records = read_raw_records(spark, path, null_tokens)
-    check = "assert_true(defect IS NULL, concat(defect, ' in ', file)) IS NULL"
-    return records.where(check).selectExpr(*RAW.columns)

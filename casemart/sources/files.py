@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from casemart.errors import CasemartError, ConcurrentLoadError
 
@@ -39,6 +40,20 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def file_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """The `path` and `bytes` of each file under `path` that is not empty, without reading any."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("replace(_metadata.file_path, ':///', ':/') AS path", "length AS bytes")
+
+
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `path` of each file of zero bytes under `path`, which Spark lists but never reads."""
+    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True).inputFiles()
+    paths = pa.array([file.replace(":///", ":/", 1) for file in listed], pa.string())
+    files = spark.createDataFrame(pa.table({"path": paths}))
+    return files.join(file_sizes(spark, path), "path", "left_anti")
+
+
 def check_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse to overwrite anything but an empty folder or the output of an earlier Spark write."""
     system, location = locate(spark, folder)

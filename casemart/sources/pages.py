@@ -6,40 +6,53 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.parsing import type_records
+from casemart.operators.lookup import spread
 from casemart.schemas import PAGE_ARCHIVE, RAW
-from casemart.sources.files import is_parquet
+from casemart.sources.files import empty_files, is_parquet
 
 MALFORMED_PAGE = "malformed_page"
+BUNDLE_SUFFIX = ".jsonl"
 
-# Starts each text of a JSON text sequence (RFC 7464). It cannot occur in valid JSON.
-PAGE_SEPARATOR = "\x1e"
-
-_STRICT_JSON = {"allowSingleQuotes": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "maxStringLen": str(2**31 - 1)}
+_QUOTED_BRACE = r'"(\{|\\u007[bB])'
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """One row per page, with its name as `page` and its text as `body`.
 
-    `path` is a folder of JSON files, or a page archive if it ends in `.parquet`. A file holds one
-    page or a JSON text sequence of many, which spares the file system millions of small files.
-    Spark skips a file of zero bytes, so that gives no page.
+    `path` is a folder with one JSON file per page, which is named by its path. An empty file is a
+    page too. Many pages share a file in a page archive, whose path ends in `.parquet`, and in the
+    output of `bundle_pages`.
     """
     if is_parquet(path):
-        archive = spark.read.schema(PAGE_ARCHIVE.ddl).parquet(path)
-        return archive.selectExpr("string(page_id) AS page", "body")
-    texts = spark.read.text(path, lineSep=PAGE_SEPARATOR, recursiveFileLookup=True)
-    return texts.where("value <> ''").selectExpr("_metadata.file_path AS page", "value AS body")
+        return _named(spark.read.schema(PAGE_ARCHIVE.ddl).parquet(path))
+    if path.rstrip("/").endswith(BUNDLE_SUFFIX):
+        reader = spark.read.options(mode="FAILFAST", **_STRICT_JSON)
+        return reader.json(path, "page string, body string")
+    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    pages = texts.selectExpr("_metadata.file_path AS page", "value AS body")
+    return pages.union(empty_files(spark, path).selectExpr("path", "''"))
+
+
+def bundle_pages(archive: DataFrame, name: str) -> str:
+    """Land an archive's pages as JSON Lines, one named page per line, and return the folder."""
+    spread(_named(archive)).write.json(name + BUNDLE_SUFFIX)
+    return name + BUNDLE_SUFFIX
 
 
 def with_elements(pages: DataFrame) -> DataFrame:
-    """Add `elements`: the JSON text of each element of `body`, or null unless it is a whole array.
+    """Add `elements`: the text of each element of `body`, or null unless it is one whole array.
 
-    Spark's parser stops after the first value and takes a lone object for a list of one. Inside
-    an envelope, a body is accepted only if it is an array and the field after it is reached.
+    Spark's parser stops after the first value and takes a lone object for a list of one. So the
+    body is parsed as the first of two lists. The second holds the body's own checksum, which the
+    body cannot supply, and is reached only if nothing is missing or left over.
     """
-    envelope = F.concat(F.lit('{"elements":'), F.col("body"), F.lit(',"complete":true}'))
-    parsed = pages.select("*", _fields_of(envelope, "elements array<string>, complete boolean"))
-    return parsed.withColumn("elements", F.expr("IF(complete, elements, NULL)")).drop("complete")
+    checksum = F.xxhash64("body").cast("string")
+    envelope = F.concat(F.lit("["), F.col("body"), F.lit(",["), checksum, F.lit("]]"))
+    lists = F.from_json(envelope, "array<array<string>>", _STRICT_JSON)
+    parsed = pages.withColumn("elements", F.explode(F.array(lists)))
+    is_whole = F.get("elements", 1) == F.array(checksum)
+    return parsed.withColumn("elements", F.when(is_whole, F.get("elements", 0)))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -50,17 +63,25 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     one row, with its body as `text`. An empty page gives one row whose `record_no` is null.
     """
     page = [name for name in pages.columns if name != "body"]
-    split = with_elements(pages).selectExpr(
-        *page,
-        "elements IS NULL AS is_malformed",
-        "posexplode_outer(coalesce(elements, array(body))) AS (place, text)",
+    split = (
+        with_elements(pages)
+        .select("*", F.isnull("elements").alias("is_malformed"), _masked_elements().alias("masked"))
+        .selectExpr(
+            *page,
+            "is_malformed",
+            """posexplode_outer(zip_with(
+                   coalesce(elements, array(body)), IF(is_malformed, array(), masked),
+                   (text, masked) -> named_struct(
+                       'text', text, 'is_object', startswith(coalesce(masked, text), '{'))
+               )) AS (place, element)""",
+        )
     )
     elements = split.selectExpr(
         *page,
         "is_malformed",
         "IF(is_malformed, NULL, place + 1) AS record_no",
-        "text",
-        "NOT is_malformed AND startswith(text, '{') IS TRUE AS is_record",
+        "element.text",
+        "NOT is_malformed AND element.is_object IS TRUE AS is_record",
     )
     fields = _fields_of(F.expr("IF(is_record, text, NULL)"), RAW.text_ddl)
     records = type_records(elements.select("*", fields), time_separators="T")
@@ -73,6 +94,20 @@ def is_good_record() -> Column:
     return F.expr("is_record AND defect IS NULL")
 
 
+def _named(archive: DataFrame) -> DataFrame:
+    return archive.selectExpr("string(page_id) AS page", "body")
+
+
+def _masked_elements() -> Column:
+    """The elements again, but with no string starting with a brace; none if no string does.
+
+    The parser gives a string without its quotes, so such a one would look like an object.
+    """
+    body = F.regexp_replace("body", _QUOTED_BRACE, '"_')
+    masked = F.from_json(body, "array<string>", _STRICT_JSON)
+    return F.when(F.col("body").rlike(_QUOTED_BRACE), masked).otherwise(F.array())
+
+
 def _fields_of(json: Column, schema: str) -> Column:
     """One row of an object's fields. Through a generator, later filters do not parse it again."""
     return F.inline_outer(F.array(F.from_json(json, schema, _STRICT_JSON)))

@@ -56,6 +56,10 @@ def test_keeping_a_store_current(casemart, awkward_data, tmp_path):
     assert "columns=31" in casemart("extract", pages, tmp_path / "raw", "--agency", "DRW")
     assert "'agency': 1" in casemart("normalize", tmp_path / "raw/csv", tmp_path / "store")
     assert "inserted" in casemart("merge", feed, tmp_path / "store")
+    assert "inserted" in casemart("sync", tmp_path / "store", tmp_path / "star")
+    assert "'merged_ids': 0" in casemart("repair", tmp_path / "store", tmp_path / "repaired")
+    assert "columns=43" in casemart("preview", tmp_path / "repaired")
+    assert "request_id" in casemart("unlocated", tmp_path / "repaired")
     assert "|25 " in casemart("backfill", raw, tmp_path / "batches", "--page-size=1", "--batches=2")
     assert "hourly_intake" in casemart("stream", feed, tmp_path / "live", "hourly-intake")
     assert "next_cursor" in casemart("query", awkward_data, "profile_extent")

@@ -9,7 +9,19 @@ import pytest
 from pyspark import TaskContext
 
 from casemart.errors import CasemartError, ConstraintError, SchemaError
-from casemart.plans import backfill, extract, normalize, raw, reports, sql, stages, star
+from casemart.operators.folding import Folding
+from casemart.plans import (
+    backfill,
+    extract,
+    normalize,
+    raw,
+    repair,
+    reports,
+    sql,
+    stages,
+    star,
+    sync,
+)
 from casemart.plans.audit import audit_star, audit_store
 from casemart.plans.clean import clean_store, rejected_requests
 from casemart.plans.daily_summary import read_summary, refresh_summary
@@ -19,6 +31,7 @@ from casemart.schemas import (
     AGENCY,
     BOROUGH,
     CLEANED,
+    DIM_AGENCY,
     DIM_CHANNEL,
     DIM_COMPLAINT,
     FACT,
@@ -31,7 +44,16 @@ from casemart.schemas import (
 from casemart.sources.csv_files import read_csv
 from casemart.sources.dataset import read_store, read_table, table_path
 from casemart.sources.layer import Load
-from tests.support import assert_same_rows, at, frame, run_duckdb, tuples
+from casemart.sources.pages import bundle_pages
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    run_duckdb,
+    session_settings,
+    tuples,
+    write_data_folder,
+)
 
 
 class Stopped(Exception):
@@ -87,6 +109,7 @@ def test_extract_takes_its_scope_and_quarantines_what_it_cannot_read(spark, tmp_
     records = [good, good, at_cut_off, good | {"unique_key": "SR-1"}]
     (pages / "1.json").write_text(json.dumps(records, indent=1))
     (pages / "2.json").write_text(json.dumps([good])[:-1])
+    (pages / "page 3.json").touch()
 
     folder, scope = str(tmp_path / "out"), raw.Scope("DRW", "Open", "2025-06-01")
     for _ in range(2):
@@ -98,9 +121,48 @@ def test_extract_takes_its_scope_and_quarantines_what_it_cannot_read(spark, tmp_
     assert [(page[-6:], *rest) for page, *rest in tuples(quarantine.drop("text"))] == [
         ("1.json", 4, "unreadable_key"),
         ("2.json", None, "malformed_page"),
+        ("3.json", None, "malformed_page"),
     ]
 
 
+def test_only_objects_of_whole_arrays_are_records_and_bad_pages_keep_their_name(spark, tmp_path):
+    record = '{"unique_key": "1", "created_date": "2025-01-01T00:00:00", "note": "{", "Note": 1}'
+    # All but the first three bodies are corrupted on purpose.
+    bodies = [
+        f"[{record}, {record}]",
+        f' [{record}, "{{oops", {json.dumps(record)}, "\\u007b}}", {{}}, [{record}], null]\n',
+        "[ ]",
+        f'[{record}],"next":"x"',
+        f"[{record}],[1]",
+        f"[{record}]]",
+        record,
+        "null",
+        None,
+    ]
+    archive = frame(spark, "page_id bigint, body string", enumerate(bodies))
+    assert tuples(extract.validate_pages(archive)) == [
+        (0, "ok", 2, 0, 0, 2, at("2025-01-01")),
+        (1, "ok", 2, 1, 1, 2, at("2025-01-01")),
+        (2, "empty", 0, 0, 0, 0, None),
+        *((page, "malformed", 0, 0, 0, 0, None) for page in range(3, 9)),
+    ]
+    extract.extract_pages(spark, bundle_pages(archive, f"{tmp_path}/pages"), f"{tmp_path}/out")
+    quarantine = extract.page_quarantine(spark, f"{tmp_path}/out").read()[extract.PAGE_QUARANTINE]
+    assert tuples(quarantine, "page") == list(zip("1345678"))
+
+
+def test_a_migration_keeps_the_first_record_in_file_order(spark, tmp_path):
+    # The first and the fourth record are spoiled on purpose.
+    lines = ["7,soon,,", '7,2025-01-01 08:00:00,,"A\n\nB"', "", "7,2025-06-01 08:00:00,,C", "8,,,"]
+    body = [",".join(RAW.columns), *(line and line + "," * 27 for line in [*lines, lines[3]])]
+    (tmp_path / "all.csv").write_text("\r\n".join(body), newline="")
+    tables = extract.migrate_extract(spark, f"{tmp_path}/all.csv", f"{tmp_path}/out")
+    assert tuples(tables[extract.MIGRATED], "record_no", "agency", "records") == [(2, "A\n\nB", 3)]
+    assert tuples(tables[extract.MIGRATION_QUARANTINE], "record_no") == [(1,), (4,)]
+    with pytest.raises(CasemartError, match="not a single file"):
+        extract.migrate_extract(spark, str(tmp_path), f"{tmp_path}/out")
+
+
 def test_import_quarantines_bad_records_with_their_file(spark, tmp_path):
     files = tmp_path / "files"
     files.mkdir()
@@ -228,6 +290,90 @@ def test_a_merge_survives_a_stop_and_a_repeat(spark, tmp_path, awkward_data):
     assert original[LOCATION].exceptAll(broken.read()[LOCATION]).count() == 0
 
 
+def test_a_load_names_the_requests_without_a_location(spark, tmp_path):
+    rows = [request(1, city="Port"), request(2), request(3, latitude=float("nan"))]
+    report = normalize.load_store(spark, frame(spark, RAW, rows), str(tmp_path))
+    store = normalize.store_layer(spark, str(tmp_path)).read()
+    assert (report.requests_without_location, report.first_without_location) == (2, 2)
+    unlocated = normalize.requests_without_location(store[SERVICE_REQUEST], store)
+    assert tuples(unlocated) == [(2, 0), (3, 0)]
+
+
+def test_merging_the_newest_hundredth_of_the_keys_rewrites_few_files(spark, tmp_path):
+    layer = normalize.store_layer(spark, str(tmp_path))
+    many_files = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    update = {"delivery_id": 1, "resolution_action_updated_date": at("2025-09-02")}
+    with session_settings(spark, many_files):
+        normalize.load_store(spark, frame(spark, RAW, map(request, range(3200))), layer.folder)
+    before = set(layer.read()[SERVICE_REQUEST].inputFiles())
+    feed = frame(spark, FEED, [request(key, **update) for key in range(3168, 3200)])
+    assert merge_updates(spark, feed, layer.folder).count() == 32
+    assert (len(before), len(before - set(layer.read()[SERVICE_REQUEST].inputFiles()))) == (32, 1)
+
+
+def test_a_repair_merges_twins_clears_dangling_keys_and_then_has_nothing_to_do(spark, tmp_path):
+    """Locations 1 and 2 are twins once their boroughs are, and 3 and 4 once a key is cleared."""
+    keys = enumerate([1, 4, 7, None])
+    places = [(1, 1, None), (2, 2, float("nan")), (3, 99, None), (4, None, None)]
+    tables = {
+        BOROUGH: [{"borough_id": 1}, {"borough_id": 2}],
+        LOCATION: [dict(zip(["location_id", "borough_id", "latitude"], row)) for row in places],
+        SERVICE_REQUEST: [{"request_id": n, "location_id": key} for n, key in keys],
+    }
+    store = read_store(spark, write_data_folder(tmp_path / "data", tables))
+    once = repair.repair_store(store, f"{tmp_path}/once")
+    assert tuples(repair.keys_with_states(once), "request_id", "location_id", "location_state") == [
+        (0, 2, "merged"),
+        (1, 4, "kept"),
+        (2, None, "cleared"),
+        (3, None, "absent"),
+    ]
+    merged = [("borough", 1, 2), ("location", 1, 2), ("location", 3, 4)]
+    assert tuples(once[repair.MERGED_IDS]) == merged
+    assert tuples(once[repair.UNLOCATED]) == [(2, 7), (3, None)]
+    twice = repair.repair_store(once, f"{tmp_path}/twice")
+    for table in tables:
+        assert_same_rows(twice[table], once[table])
+
+
+def test_a_sync_survives_a_stop_and_a_repeat_and_keeps_stored_keys(spark, tmp_path):
+    def store_with(name, agency_name, **closings):
+        usual = {"created_timestamp": at("2025-09-01"), "resolution_description": ""}
+        usual["agency_id"] = 1
+        requests = [
+            usual | {"request_id": ord(key), "closed_timestamp": at(closed), "channel": channel}
+            for key, (closed, channel) in closings.items()
+        ]
+        agency = {"agency_id": 1, "agency_code": "NYPD", "agency_name": agency_name}
+        tables = {AGENCY: [agency], SERVICE_REQUEST: requests}
+        return read_store(spark, write_data_folder(tmp_path / name, tables))
+
+    quick, slow, folding = ("2025-09-02", "PHONE"), ("2025-09-03", "APP"), Folding(threshold=0)
+    layer = star.star_layer(spark, f"{tmp_path}/star")
+    star.rebuild_star(store_with("old", "Police", b=quick, c=quick, d=quick), layer.folder, folding)
+    store = store_with("new", "Patrol", a=slow, b=quick, c=slow, d=("2025-09-02", None))
+    before = contents(layer)
+    with stopped_after_writing(FACT):
+        sync.sync_star(store, layer.folder, folding)
+    assert contents(layer) == before
+
+    log, synced = sync.sync_star(store, layer.folder, folding), layer.read()
+    assert tuples(sync.facts_with_action(synced, log), "action", "fact_id", "wait_time_days") == [
+        ("deleted", ord("d"), 1),
+        ("inserted", ord("a"), 2),
+        ("kept", ord("b"), 1),
+        ("updated", ord("c"), 2),
+    ]
+    assert tuples(synced[DIM_CHANNEL]) == [(0, "PHONE"), (1, "APP")]
+    assert tuples(synced[DIM_AGENCY]) == [(0, "NYPD", "PATROL")]
+    assert tuples(synced[star.UNKEYED], "request_id") == [(ord("d"),)]
+    assert sync.sync_star(store, layer.folder, folding).count() == 0
+    assert layer.read().paths == synced.paths
+
+
 def test_the_store_audit_counts_planted_breaches(spark, tmp_path):
     layer = normalize.store_layer(spark, str(tmp_path))
     agencies = [(1, "A", None), (1, "A", None), (None, None, None), (None, None, None)]
@@ -266,6 +412,20 @@ def test_the_star_sets_unkeyed_rows_aside_and_skips_untyped_complaints(small_sta
     assert [row.violations for row in audit_star(tables).collect()] == [0] * 29
 
 
+def test_the_star_audit_counts_planted_damage(spark, small_star):
+    first = min(tuples(small_star.read()[FACT]))
+    with small_star.load() as load:
+        load.clear(DIM_CHANNEL)
+        load.append(DIM_COMPLAINT, frame(spark, DIM_COMPLAINT.ddl, [(5, None, None)]))
+        load.append(FACT, frame(spark, FACT.ddl, [first, (9, None, *first[2:])]))
+    assert tuples(audit_star(small_star.read()).where("violations > 0")) == [
+        ("dim_complaint", "not_null", "complaint_type", 1),
+        ("fact_service_request", "foreign_key", "channel_key", 4),
+        ("fact_service_request", "not_null", "date_key", 1),
+        ("fact_service_request", "primary_key", "fact_id", 1),
+    ]
+
+
 def test_a_refused_or_stopped_batch_leaves_the_star_unchanged(spark, small_star):
     def offer(*rows, **options):
         batch = frame(spark, CLEANED, [cleaned(9, channel="KIOSK"), *rows])

@@ -8,6 +8,7 @@ import pytest
 
 from casemart.catalog import QUERIES
 from casemart.plans.clean import Cleaner
+from casemart.plans.star import facts_of
 from casemart.sources.dataset import read_store
 from tests.support import sample_data, session_settings
 
@@ -44,7 +45,25 @@ def test_first_rows_are_chosen_before_the_shuffle(plan_of):
 
 
 def test_a_filter_does_not_make_pages_be_parsed_again(plan_of):
-    assert plan_of("scan_request_pages").count("from_json(") == 2
+    """One parse is of the page and one of each record. A third runs only for suspect pages."""
+    plan = plan_of("scan_request_pages")
+    assert (plan.count("from_json("), plan.count("THEN from_json(")) == (3, 1)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_no_description_or_street_of_a_fact_is_shuffled(spark, capsys):
+    facts_of(Cleaner(read_store(spark, sample_data("sf0.01")))).explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert shuffled and not re.search("resolution_description|street|address", "".join(shuffled))
+    assert plan.count("store_location.parquet") == 1 and "store_park" not in plan
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["wait_by_city", "fold_rare_categories", "profile_nulls"])
+def test_requests_are_aggregated_before_they_meet_their_location(plan_of, name):
+    per_location = r"HashAggregate\(keys=\[location_id#\d+L\], functions=\[partial_"
+    assert re.search(per_location, plan_of(name))
 
 
 def test_small_parents_are_broadcast(plan_of):
@@ -59,7 +78,9 @@ def test_large_tables_are_neither_broadcast_nor_gathered_nor_paired(plan_of, nam
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", ["nearby_duplicate_requests", "repeat_after_closure"])
+@pytest.mark.parametrize(
+    "name", ["nearby_duplicate_requests", "repeat_after_closure", "workload_at_intake"]
+)
 def test_sliced_searches_broadcast_and_gather_only_a_row_per_slice(plan_of, name):
     plan = plan_of(name)
     assert not re.search("Cartesian|NestedLoop|Python", plan)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 import re
 import shutil
 from datetime import datetime
@@ -18,25 +19,35 @@ from casemart.errors import CasemartError, ConcurrentLoadError, SchemaError
 from casemart.functions.parsing import NULL_TOKENS
 from casemart.plans.queries import import_raw_csv
 from casemart.schemas import FILE_ARCHIVE, RAW, Table
-from casemart.sources.archive import restore_pages
-from casemart.sources.csv_files import read_csv, read_raw_csv, write_csv
+from casemart.sources import csv_files
+from casemart.sources.csv_files import read_csv, read_raw_csv, read_raw_records, write_csv
+from casemart.sources.csv_splits import read_numbered_records
 from casemart.sources.dataset import table_path
 from casemart.sources.files import Journal, exists
 from casemart.sources.layer import Layer, Snapshot, unlisted_files
-from casemart.sources.pages import read_pages, with_elements
+from casemart.sources.pages import bundle_pages, read_pages, with_elements
 from casemart.sources.scratch import materialize, scratch_scope, shared_folder
-from tests.support import arrow_table, assert_same_rows, at, frame, sample_data, tuples
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    frame,
+    sample_data,
+    session_settings,
+    tuples,
+)
 
 NOTES = Table("notes", "id bigint, text string")
 TAGS = Table("tags", "id bigint, tag string")
 
 
-def test_restored_pages_keep_their_number_and_their_state(spark, tmp_path):
+def test_bundled_pages_keep_their_name_and_their_state(spark, tmp_path):
     # The last two bodies are corrupted on purpose.
     bodies = ['[{"a":\r\n"é"}]', "[]", "", None, "[1]\x1e[2]", "\ufeff[3]"]
-    restore_pages(frame(spark, "body string", zip(bodies)), str(tmp_path / "pages"))
-    pages = with_elements(read_pages(spark, str(tmp_path / "pages")))
-    assert tuples(pages, "elements") == [(None,)] * 4 + [(['{"a":"é"}'],), ([],)]
+    archive = frame(spark, "page_id bigint, body string", enumerate(bodies))
+    pages = with_elements(read_pages(spark, bundle_pages(archive, str(tmp_path / "pages"))))
+    malformed = [(page, None) for page in "2345"]
+    assert tuples(pages, "page", "elements") == [("0", ['{"a":"é"}']), ("1", []), *malformed]
 
 
 def test_csv_keeps_every_text_time_and_number(spark, tmp_path):
@@ -67,6 +78,40 @@ def test_the_loader_stops_at_a_bad_record(spark, tmp_path):
         read_raw_csv(spark, str(tmp_path)).select("agency").collect()
 
 
+def test_a_file_read_in_any_blocks_gives_pythons_records(spark, tmp_path):
+    # Stray quotes, and a last quote that never closes, are put in on purpose.
+    fields = ["", "a", '5" pipe', '""', '"x"y"', '"a,""b"""', '"\n"', '"a\r\n\n""\n,b"', "é\\"]
+    chance = random.Random(0)
+    records = [",".join(chance.choices(fields, k=3)) for _ in range(150)]
+    records += ['"' + "line\n" * 200 + '"', "last,\"open\nfor ever"]
+    text = "".join(chance.choice(["\n", "\r\n", "\n\r\n\n"]) + record for record in records)
+    (tmp_path / "large.csv").write_text(text, newline="")
+    assert len([row for row in csv.reader(io.StringIO(text, newline="")) if row]) == len(records)
+
+    def texts(rows):
+        return {n: text.removesuffix("\r") for n, text in tuples(rows, "record_no", "text")}
+
+    in_place = csv_files.split_bodies(frame(spark, "body string", [(text,)]))
+    assert texts(in_place) == dict(enumerate(records))
+    for block_bytes in ("61", "1000000"):
+        settings = {"spark.sql.files.maxPartitionBytes": block_bytes}
+        with session_settings(spark, settings):
+            assert texts(read_numbered_records(spark, str(tmp_path))) == dict(enumerate(records))
+
+
+def test_large_files_are_shared_among_tasks_with_the_same_result(
+    spark, awkward_data, tmp_path, monkeypatch
+):
+    for file in pq.read_table(table_path(awkward_data, FILE_ARCHIVE)).to_pylist():
+        (tmp_path / f"{file['file_id']}.csv").write_text(file["body"] or "", newline="")
+    whole = read_raw_records(spark, str(tmp_path)).drop("text").toArrow()
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 3000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        split = read_raw_records(spark, str(tmp_path)).drop("text")
+    assert len(split.inputFiles()) > len(list(tmp_path.iterdir()))
+    assert_same_rows(split, whole)
+
+
 def typed(text, kind):
     """The value of one CSV field, by Python's own parsers."""
     try:

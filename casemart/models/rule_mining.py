@@ -2,18 +2,21 @@
 
 All work is done on distinct texts, weighted by their requests:
 
-1. Every short run of words in a text is a candidate phrase.
+1. A clause says first who or what, and then what happened. So the endings of clauses are the
+   candidate phrases, if they have two telling words.
 2. A phrase is ruled out if the texts that rules already decide use it for different outcomes, as
    they do with greetings and sign-offs.
 3. Each unmatched text votes for its most widespread remaining phrase.
-4. Proposals that share a keyword, a word that is rare outside unmatched texts, form a theme.
-5. The outcome is that of the decided texts with the same phrase, or else with the same words.
-   Texts that resemble no decided ones call for a new outcome, which is named after their theme.
+4. A proposal gets a known outcome only if its texts have all the telling words of one of that
+   outcome's rules, and so missed it by spacing, spelling or word order.
+5. Proposals with the same outcome form a theme if they share a keyword or are said of the same
+   subject. A theme without a known outcome calls for a new one, which is named after it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.analytics.resolutions import distinct_texts
@@ -29,20 +32,27 @@ MAX_PHRASE_WORDS = 6
 # At most this share of a term's requests may be decided for other outcomes than its usual one.
 MAX_CONFLICT_SHARE = 0.1
 
-# The share of a proposal's words that must point to a known outcome for it to be suggested.
-MIN_SIMILARITY = 1 / 3
+# Each telling word of a rule must be in this share of a proposal's requests to give its outcome.
+MIN_RULE_COVERAGE = 0.8
 
-# A keyword is in this share of its proposal's requests, and this share of its uses is unmatched.
-MIN_KEYWORD_COVERAGE = 0.2
+# A keyword or subject is in this share of its proposal's requests, and this share of its uses is
+# unmatched.
+MIN_KEYWORD_COVERAGE = 0.1
 MIN_KEYWORD_EXCLUSIVITY = 0.9
 
-# English words too common to begin or end a phrase.
+# English words that say nothing about an outcome, and those that do only along with another.
 FUNCTION_WORDS = """
-    a an and are as at be been but by for from had has have if in is it its of on or so that the
-    this to was were who with
+    a about after all also an and any are as at be been being but by can could did do does for
+    from had has have he her him his i if in into is it its may might must of on or our she
+    should so some than that the their them then there these they this those to was we were what
+    when which who will with would you your
 """.split()
+NEGATIONS = ["cannot", "never", "no", "nor", "not"]
 
-_NOT_IN_A_WORD = r"[^\p{L}\p{M}'’/ ]+"
+_NOT_IN_A_CLAUSE = r"[^\p{L}\p{M}'’ ]+| {2,}"
+
+# A clause up to its first telling word. The closing blank keeps it apart from the bare word.
+_SUBJECT = rf"^ ?((?:(?:{'|'.join(FUNCTION_WORDS)}) )*+\S++ )"
 
 
 def suggest_rules(
@@ -51,9 +61,12 @@ def suggest_rules(
     """One row per proposed `phrase` that would catch at least `min_requests` unmatched requests.
 
     `theme` is the leading phrase of the proposal's theme. `requests` counts the unmatched requests
-    that chose the phrase, so no request is counted twice, and `example` is their most frequent
-    text. `suggested_bucket` comes with its `confidence` and its `evidence`: `same_phrase`,
-    `same_words`, or `new_outcome`, for which there is no confidence.
+    that chose the phrase, and `example` is their most frequent text. `suggested_bucket` is the same
+    for a whole theme. It comes with its `confidence` and its `evidence`: `same_phrase` if decided
+    texts have the phrase too, `same_words`, or `new_outcome`, for which there is no confidence.
+
+    All other unmatched requests are in one more row with the evidence `no_proposal`. So each is
+    counted exactly once.
     """
     texts = distinct_texts(requests, classifier).selectExpr(
         "first_request_id AS text_id",
@@ -61,74 +74,86 @@ def suggest_rules(
         "requests",
         "IF(rule_id IS NULL, NULL, resolution_type) AS outcome",
     )
-    phrases, stems = _terms(texts, _phrases()), _terms(texts, _stems())
-    phrase_use, stem_use = run_together(
-        texts.sparkSession, [lambda: _usage(phrases), lambda: _usage(stems)]
+    phrases = _terms(texts, _endings())
+    keywords = _terms(texts, F.concat(_stems("text"), _in_clauses([_SUBJECT])))
+    phrase_use, keyword_use = run_together(
+        texts.sparkSession, [lambda: _usage(phrases), lambda: _usage(keywords)]
     )
 
     safe = phrase_use.where(f"decided - agreeing <= {MAX_CONFLICT_SHARE} * (unmatched + decided)")
     options = lookup(phrases.where("outcome IS NULL"), safe, ["term"], "inner")
-    best_first = ["unmatched DESC", "length(term) DESC", "term"]
-    votes = materialize(
-        first_per_key(options, ["text_id"], best_first)
-        .withColumnRenamed("term", "phrase")
-        .join(texts.select("text_id", "text"), "text_id")
-    )
-    proposals = materialize(
-        votes.groupBy("phrase", "usual_outcome", "agreeing", "decided")
-        .agg(
+    choices = first_per_key(options, ["text_id"], ["unmatched DESC", "length(term) DESC", "term"])
+    choices = choices.selectExpr("text_id", "term AS phrase", "usual_outcome")
+    votes = materialize(texts.where("outcome IS NULL").join(choices, "text_id", "left"))
+    tallies = materialize(
+        votes.groupBy("phrase", "usual_outcome").agg(
             F.expr("sum(requests) AS caught"),
             F.expr("count(*) AS wordings"),
             F.expr("min(text_id) AS first_request_id"),
-            F.expr("min_by(text, struct(-requests, text_id)) AS example"),
+            F.expr("min(struct(-requests, text_id, text)) AS commonest"),
         )
-        .where(F.col("caught") >= min_requests)
     )
-    vocabulary = materialize(_vocabulary(votes, proposals, stem_use))
-    return (
-        _with_themes(proposals, vocabulary)
-        .join(_outcome_by_words(vocabulary), "phrase", "left")
-        .selectExpr(
-            "theme",
-            "theme_requests",
-            "phrase",
-            "caught AS requests",
-            "wordings",
-            """coalesce(usual_outcome, similar_outcome, upper(translate(theme, ' ', '_')))
-               AS suggested_bucket""",
-            "coalesce(try_divide(agreeing, decided), similarity) AS confidence",
-            """CASE WHEN decided > 0 THEN 'same_phrase' WHEN similarity > 0 THEN 'same_words'
-                    ELSE 'new_outcome' END AS evidence""",
-            "first_request_id",
-            "example",
-        )
+    is_proposed = F.isnotnull("phrase") & (F.col("caught") >= min_requests)
+    proposals = tallies.where(is_proposed)
+    outcomes = _known_outcomes(_coverage(votes, proposals, _stems("text")), classifier)
+    proposals = materialize(proposals.join(outcomes, "phrase", "left"))
+
+    rows = _with_themes(proposals, votes, keyword_use).selectExpr(
+        "theme",
+        "theme_requests",
+        "phrase",
+        "caught AS requests",
+        "wordings",
+        "coalesce(known_outcome, upper(translate(theme, ' ', '_'))) AS suggested_bucket",
+        "confidence",
+        """CASE WHEN known_outcome IS NULL THEN 'new_outcome'
+                WHEN known_outcome = usual_outcome THEN 'same_phrase'
+                ELSE 'same_words' END AS evidence""",
+        "first_request_id",
+        "commonest.text AS example",
+    )
+    remainder = tallies.where(~is_proposed).selectExpr(
+        "sum(caught) AS requests",
+        "sum(wordings) AS wordings",
+        "'no_proposal' AS evidence",
+        "min(first_request_id) AS first_request_id",
+        "min(commonest).text AS example",
     )
+    return rows.unionByName(remainder.where("requests > 0"), allowMissingColumns=True)
 
 
-def _phrases() -> Column:
-    """The runs of words in `text` that have single blanks between them, so a rule would match."""
-    clauses = F.split("text", f"{_NOT_IN_A_WORD}| {{2,}}")
+def _endings() -> Column:
+    """The ends of clauses that start and finish with a telling word, not both of them negations.
 
-    def runs(clause: Column) -> Column:
-        found = (
-            F.regexp_extract_all(clause, F.lit(_run_pattern(words)))
-            for words in range(2, MAX_PHRASE_WORDS + 1)
-        )
-        lone_word = F.regexp_extract_all(clause, F.lit(r"^ ?(\S{3,}) ?$"))
-        return F.concat(lone_word, *found)
+    A clause of one long word counts too, as some scripts are written without blanks.
+    """
+    telling = rf"(?!(?:{'|'.join(FUNCTION_WORDS)})(?!\S))\S++"
+    content = rf"(?!(?:{'|'.join(NEGATIONS)})(?!\S)){telling}"
+    patterns = [
+        rf"(?<!\S)({telling}(?: \S++){{{inner}}} {content}) ?$"
+        for inner in range(MAX_PHRASE_WORDS - 1)
+    ]
+    return _in_clauses([rf"^ ?(?=\S{{4}})({content})$", *patterns])
 
-    return F.flatten(F.transform(clauses, runs))
 
+def _in_clauses(patterns: list[str]) -> Column:
+    """A clause has single blanks between its words, so a rule with a part of it would match."""
 
-def _run_pattern(words: int) -> str:
-    """Captures each run of that many words inside a lookahead, so that runs may overlap."""
-    telling = rf"(?!(?:{'|'.join(FUNCTION_WORDS)})(?!\S))\S++"
-    return rf"(?<!\S)(?=({telling}(?: \S++){{{words - 2}}} {telling}))"
+    def matches(clause: Column) -> Column:
+        return F.concat(*(F.regexp_extract_all(clause, F.lit(pattern)) for pattern in patterns))
+
+    return F.flatten(F.transform(F.split("text", _NOT_IN_A_CLAUSE), matches))
+
+
+def _subject_of_phrase() -> Column:
+    clauses = F.filter(F.split("text", _NOT_IN_A_CLAUSE), lambda c: c.contains(F.col("phrase")))
+    return F.regexp_extract_all(F.get(clauses, 0), F.lit(_SUBJECT))
 
 
-def _stems() -> Column:
-    words = F.array_except(F.split("text", f"{_NOT_IN_A_WORD}| "), F.lit(["", *FUNCTION_WORDS]))
-    return F.transform(words, lambda word: F.regexp_replace(word, r"(?<=.{4})(ing|ed|s)$", ""))
+def _stems(column: str) -> Column:
+    words = F.split(F.regexp_replace(column, r"['’]s\b", ""), r"[^\p{L}\p{M}]+")
+    telling = F.array_except(words, F.split(F.lit(" " + " ".join(FUNCTION_WORDS)), " "))
+    return F.transform(telling, lambda word: F.regexp_replace(word, r"(?<=.{4})(ing|ed|s)$", ""))
 
 
 def _terms(texts: DataFrame, terms: Column) -> DataFrame:
@@ -152,47 +177,49 @@ def _usage(terms: DataFrame) -> DataFrame:
     )
 
 
-def _vocabulary(votes: DataFrame, proposals: DataFrame, stem_use: DataFrame) -> DataFrame:
-    """The stems that are common in each proposal's texts, with their `coverage` and their usage."""
-    counts = (
-        _terms(votes.select("phrase", "text", "requests"), _stems())
-        .groupBy("phrase", "term")
-        .agg(F.sum("requests").alias("requests"))
+def _coverage(votes: DataFrame, proposals: DataFrame, terms: Column) -> DataFrame:
+    """Each proposal with each of its texts' `terms`, and the share of its requests that has it."""
+    counts = _terms(votes, terms).groupBy("phrase", "term").agg(F.sum("requests").alias("having"))
+    coverage = F.col("having") / F.col("caught")
+    return counts.join(proposals, "phrase").withColumn("coverage", coverage)
+
+
+def _known_outcomes(stems: DataFrame, classifier: Classifier) -> DataFrame:
+    """Per phrase, the outcome of the first rule whose telling words its texts all have."""
+    columns = pa.schema({"rule_id": pa.int64(), "bucket_name": pa.string(), "phrase": pa.string()})
+    rules = pa.Table.from_pylist([rule._asdict() for rule in classifier.rules], columns)
+    needed = F.array_distinct(_stems("phrase"))
+    needs = stems.sparkSession.createDataFrame(rules).select(
+        "rule_id", "bucket_name", F.size(needed).alias("needed"), F.explode(needed).alias("term")
     )
-    sizes = proposals.select("phrase", "caught", "first_request_id")
-    common = (
-        counts.join(sizes, "phrase")
-        .withColumn("coverage", F.expr("requests / caught"))
-        .where(F.col("coverage") >= MIN_KEYWORD_COVERAGE)
+    return (
+        stems.where(F.col("coverage") >= MIN_RULE_COVERAGE)
+        .join(needs, "term")
+        .groupBy("phrase", "rule_id", "bucket_name", "needed")
+        .agg(F.count("*").alias("found"), F.min("coverage").alias("coverage"))
+        .where("found = needed")
+        .groupBy("phrase")
+        .agg(
+            F.expr("min_by(bucket_name, rule_id) AS known_outcome"),
+            F.expr("min_by(coverage, rule_id) AS confidence"),
+        )
     )
-    return lookup(common, stem_use, ["term"], "inner")
 
 
-def _with_themes(proposals: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    keywords = vocabulary.where(f"unmatched >= {MIN_KEYWORD_EXCLUSIVITY} * (unmatched + decided)")
-    keywords = keywords.selectExpr("term", "first_request_id AS a")
-    links = lookup(keywords, keywords.groupBy("term").agg(F.min("a").alias("b")), ["term"])
+def _with_themes(proposals: DataFrame, votes: DataFrame, keyword_use: DataFrame) -> DataFrame:
+    common = _coverage(votes, proposals, F.concat(_stems("phrase"), _subject_of_phrase()))
+    rare_elsewhere = f"unmatched >= {MIN_KEYWORD_EXCLUSIVITY} * (unmatched + decided)"
+    keywords = materialize(
+        common.where(F.col("coverage") >= MIN_KEYWORD_COVERAGE)
+        .join(keyword_use.where(rare_elsewhere), "term", "left_semi")
+        .selectExpr("term", "known_outcome", "first_request_id AS a")
+    )
+    shared = ["term", "known_outcome"]
+    firsts = keywords.groupBy(*shared).agg(F.min("a").alias("b"))
     return with_component_totals(
         proposals,
         "first_request_id",
-        links,
+        lookup(keywords, firsts, shared, nulls_match=True),
         F.expr("min_by(phrase, struct(-caught, phrase)) AS theme"),
         F.expr("sum(caught) AS theme_requests"),
     )
-
-
-def _outcome_by_words(vocabulary: DataFrame) -> DataFrame:
-    """Stems that decided texts use for one outcome only vote for it; all others abstain."""
-    weight = F.col("coverage") / F.sum("coverage").over(Window.partitionBy("phrase"))
-    return (
-        vocabulary.withColumn("weight", weight)
-        .where(f"decided > 0 AND decided - agreeing <= {MAX_CONFLICT_SHARE} * decided")
-        .groupBy("phrase", "usual_outcome")
-        .agg(F.round(F.sum("weight"), 6).alias("votes"))
-        .where(F.col("votes") >= MIN_SIMILARITY)
-        .groupBy("phrase")
-        .agg(
-            F.expr("max_by(usual_outcome, struct(votes, usual_outcome)) AS similar_outcome"),
-            F.expr("max(votes) AS similarity"),
-        )
-    )

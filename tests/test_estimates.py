@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from casemart.analytics import sql
 from casemart.catalog import QUERIES
-from casemart.functions.outcomes import Classifier, Rule
+from casemart.functions.outcomes import STANDARD_PHRASES, Classifier, Rule
 from casemart.models import forecast
 from casemart.models.neighbourhoods import cluster_zips
-from casemart.models.rule_mining import suggest_rules
+from casemart.models.rule_mining import FUNCTION_WORDS, NEGATIONS, suggest_rules
 from casemart.plans.sql import OUTCOME, REQUESTS, statement
 from casemart.schemas import COMPLAINT, LOCATION, SERVICE_REQUEST
 from casemart.sources.dataset import read_store, read_table
 from tests.support import (
     assert_same_rows,
+    at,
     frame,
     run_duckdb,
     sample_data,
@@ -176,7 +177,7 @@ def test_suggested_rules_skip_greetings_and_recognize_near_misses(spark):
     ]
     requests = frame(spark, "request_id bigint, resolution_description string", enumerate(texts))
     found = {row.requests: row for row in suggest_rules(requests).collect()}
-    assert sorted(found) == [2, 3, 4, 5]
+    assert (found.pop(1).evidence, sorted(found)) == ("no_proposal", [2, 3, 4, 5])
     assert not any("thanks" in row.phrase for row in found.values())
     assert (found[3].suggested_bucket, found[3].evidence) == ("ENFORCEMENT_ACTION", "same_phrase")
     assert found[4].theme == found[5].theme != found[2].theme
@@ -187,8 +188,8 @@ def test_suggested_rules_skip_greetings_and_recognize_near_misses(spark):
 def test_adopting_the_suggested_rules_matches_most_unmatched_requests(spark):
     requests = read_table(spark, sample_data("sf0.1"), SERVICE_REQUEST)
     is_held_out = F.col("created_timestamp").cast("date") >= "2025-09-01"
-    proposals = suggest_rules(requests.where(~is_held_out)).collect()
-    added = tuple(Rule(100 + n, "NEW", row.phrase) for n, row in enumerate(proposals))
+    proposals = suggest_rules(requests.where(~is_held_out)).dropna(subset="phrase").collect()
+    added = tuple(Rule(n, row.suggested_bucket, row.phrase) for n, row in enumerate(proposals, 100))
     held_out = requests.where(is_held_out).dropna(subset="resolution_description")
     before, after = (
         Classifier(Classifier().rules + rules).classify(held_out).where("rule_id IS NULL").count()
@@ -196,6 +197,37 @@ def test_adopting_the_suggested_rules_matches_most_unmatched_requests(spark):
     )
     assert len(proposals) < 60 and after < 0.1 * before
 
+    # Made-up texts in the wording of the sample. Each line should get one outcome of its own.
+    kinds = [
+        ["The map pin does not exist.", "The door number lies in the river."],
+        ["The entry was merged with an earlier one.", "This ticket repeats an open case."],
+        ["The driver got a spoken warning.", "The host was warned and agreed to stop."],
+        ["The person who rang withdrew the ticket.", "The tenant no longer wants a visit."],
+        ["The crew was unable to\ngain entry."],
+    ]
+    rows = [(kind, text) for kind, texts in enumerate(kinds) for text in texts]
+    texts = frame(spark, "kind int, resolution_description string", rows)
+    adopted = Classifier(Classifier().rules + added).classify(texts)
+    *new, near_miss = [o for _, o in tuples(adopted.select("kind", "resolution_type").distinct())]
+    assert len(new) == len(set(new) - set(STANDARD_PHRASES)) == 4
+    assert near_miss == "UNABLE_TO_COMPLETE_INVESTIGATION"
+
+
+def test_suggestions_account_for_every_unmatched_request_with_one_outcome_per_theme(spark):
+    data_dir = sample_data("sf0.01")
+    found = QUERIES["suggest_resolution_rules"](spark, data_dir).toPandas()
+    unmatched = run_duckdb(sql.UNMATCHED_RESOLUTION_TEXTS, data_dir).to_pandas()
+    assert found.requests.sum() == unmatched.request_count.sum()
+    assert (found.groupby("theme").suggested_bucket.nunique() == 1).all()
+    assert all(set(p.split()) - {*FUNCTION_WORDS, *NEGATIONS, "n/a"} for p in found.phrase.dropna())
+
+
+def test_waits_are_predicted_even_without_training_requests(spark, tmp_path):
+    times = {"created_timestamp": at("2025-11-01"), "closed_timestamp": at("2025-11-02")}
+    request = {"request_id": 1, "resolution_description": "", **times}
+    data_dir = write_data_folder(tmp_path, {SERVICE_REQUEST: [request]})
+    assert tuples(QUERIES["predict_wait_hours"](spark, data_dir)) == [(1, 24.0, 0.0)]
+
 
 @pytest.mark.parametrize("name", MODELS)
 def test_models_give_the_same_result_under_another_partitioning(spark, name):

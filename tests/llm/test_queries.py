@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from casemart.llm import queries, sql
+from casemart.llm.__main__ import main
 from casemart.llm.queries import BENCHMARK, DOCUMENTS, PAGES
 from casemart.sources.dataset import table_path
 from tests.llm.support import ODD_TEXTS, by_id, words_of
@@ -68,8 +69,9 @@ def test_every_document_is_scored_by_a_model_of_the_others(spark, data_dir, docs
         assert row["held_out"] or row["n_known"] == row["n_tokens"]
 
 
-def test_every_word_has_at_least_one_token(spark, data_dir, docs):
-    found = by_id(queries.token_counts(spark, data_dir))
+def test_the_command_line_counts_at_least_a_token_per_word(spark, data_dir, docs, tmp_path):
+    main(["token_counts", data_dir, f"{tmp_path}/out"])
+    found = by_id(spark.read.parquet(f"{tmp_path}/out"))
     for key, doc in docs.items():
         assert len(words_of(doc["text"])) == found[key]["n_pretokens"] <= found[key]["n_tokens"]
 

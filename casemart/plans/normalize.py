@@ -105,9 +105,9 @@ def load_store(
 def requests_without_location(requests: DataFrame, store: Tables) -> DataFrame:
     """The `request_id` and `location_id` of those that have no location, or one without a value."""
     is_blank = " AND ".join(f"{name} IS NULL" for name in NATURAL_KEYS[LOCATION])
-    blank = stored_members(store, LOCATION).where(is_blank).select("location_id")
+    blank = materialize(stored_members(store, LOCATION).where(is_blank).select("location_id"))
     keys = requests.select("request_id", "location_id")
-    return keys.where("location_id IS NULL").unionByName(keys.join(blank, "location_id", "semi"))
+    return keys.where("location_id IS NULL").union(lookup(keys, blank, ["location_id"], "left_semi"))
 
 
 def add_requests(load: Load, raw: DataFrame, compat: bool = False) -> dict[Table, int]:

@@ -127,17 +127,22 @@ def typed(text, kind):
         return None
 
 
+def good_record(fields):
+    """The typed values of a CSV record, or None if it is bad."""
+    texts = {n: None if f in NULL_TOKENS else f for n, f in zip(RAW.columns, fields)}
+    row = {name: typed(texts.get(name), kind) for name, kind in RAW.types.items()}
+    is_readable = row["unique_key"] is not None and row["created_date"]
+    has_bad_closing = texts.get("closed_date") and not row["closed_date"]
+    return row if len(fields) == 31 and is_readable and not has_bad_closing else None
+
+
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 def test_import_equals_pythons_csv_reader(spark, awkward_data, data):
     data_dir = awkward_data if data == "awkward" else sample_data("sf0.01")
     expected = []
     for file in pq.read_table(table_path(data_dir, FILE_ARCHIVE)).to_pylist():
         for fields in list(csv.reader(io.StringIO(file["body"] or "", newline="")))[1:]:
-            texts = {n: None if f in NULL_TOKENS else f for n, f in zip(RAW.columns, fields)}
-            row = {name: typed(texts.get(name), kind) for name, kind in RAW.types.items()}
-            is_readable = row["unique_key"] is not None and row["created_date"]
-            has_bad_closing = texts.get("closed_date") and not row["closed_date"]
-            if len(fields) == 31 and is_readable and not has_bad_closing:
+            if row := good_record(fields):
                 expected.append({"file_id": file["file_id"], **row})
     table = Table("imported", f"file_id bigint, {RAW.ddl}")
     assert expected

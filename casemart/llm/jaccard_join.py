@@ -2,15 +2,16 @@
 
 1. Shingles are counted over the whole corpus. Those that exactly the same documents have become
    one weighted token, which shrinks a near copy to a few tokens and keeps every overlap exact.
-2. Equal sets collapse into one representative.
+2. Sets with the same tokens and size are equally similar to every other, so one stands for all.
+   That collapses exact copies, and also pages of one template that differ in a field.
 3. Two similar sets must share one of their rarest tokens. So the sets are grouped by those.
    Groups that overlap are merged, and a large one is cut into tiles that fit in a task.
 4. Each tile becomes a signature tree, and the trees of a group are joined by dual traversal.
    A task returns a spanning forest and a count of links per set, never the pairs themselves.
 5. The connected components of the forests are the groups of near duplicates.
 
-Exact copies cost linear time however many there are. Counting the links among n different near
-copies takes time in n squared, which is spread over as many tasks as there are pairs of tiles.
+Sets that collapse cost linear time however many there are. Counting the links among n near copies
+that do not takes time in n squared, which is spread over as many tasks as there are pairs of tiles.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ _SET_LOAD = 64
 _REPORTS = Layout(hash=np.uint64, circle=np.int32, holders=np.int32)
 _TOKENS = Layout(circle=np.int32, token=np.uint64, holders=np.int64, weight=np.int32)
 _SETS = (
-    "node bigint, id bigint, size bigint, digest binary, prefix bigint, "
+    "node bigint, id bigint, size bigint, digest binary, links_twins boolean, prefix bigint, "
     "tokens array<bigint>, holders array<bigint>, weights array<bigint>"
 )
 
@@ -69,10 +70,10 @@ def near_duplicate_groups(
     their sets is at least `threshold`, ties included. `component_id` is the smallest id that links
     lead to, and `n_links` counts the other rows that a row links with directly.
 
-    A row without words, or with a null text, links with nothing. So does one with a null id, whose
-    component is null. Repeated rows count as copies. Other columns are ignored, a text of any
-    length is read whole, and an empty table gives an empty one. Shingles are compared by 64-bit
-    hashes; nothing else is approximate.
+    Ids are integers. A row without words, or with a null text, links with nothing. So does one with
+    a null id, whose component is null. Repeated rows count as copies. Other columns are ignored, a
+    text of any length is read whole, and an empty table gives an empty one. Shingles are compared
+    by 64-bit hashes; nothing else is approximate. Up to `max_waves` waves share the large shuffle.
     """
     narrow = docs.select(column(id_column).alias("id"), column(text_column).alias("text"))
     shards = Shards.of(narrow, "id", "text")
@@ -124,7 +125,7 @@ def _groups(
     sets = _token_sets(shards, id_column, text_column, length, threshold, max_waves)
 
     candidates = sets.where("digest IS NOT NULL")
-    classes = candidates.groupBy("digest").agg(
+    classes = candidates.groupBy("digest", "links_twins").agg(
         F.min(F.struct("id", "node")).alias("first"), F.count("*").alias("copies")
     )
     classes = store(classes.select("*", "first.node"), "classes")
@@ -138,7 +139,7 @@ def _groups(
         "digest",
         "first",
         "coalesce(component, node) AS component",
-        "coalesce(links, 0) + copies - 1 AS n_links",
+        "coalesce(links, 0) + IF(links_twins, copies - 1, 0) AS n_links",
     )
     linked = store(linked, "linked")
     leaders = store(linked.groupBy("component").agg(F.min("first").alias("leader")), "leaders")
@@ -147,7 +148,8 @@ def _groups(
     led = store(linked.join(leaders, "component").select("digest", "leader", "n_links"), "led")
     own = ["node", "id", "size"]
     alone = sets.where("digest IS NULL").selectExpr(*own, "struct(id, node)", "0L")
-    return candidates.join(led, "digest").select(*own, "leader", "n_links").union(alone)
+    leader = "IF(n_links > 0, leader, struct(id, node)) AS leader"
+    return candidates.join(led, "digest").selectExpr(*own, leader, "n_links").union(alone)
 
 
 class _ShingleIndex:
@@ -243,7 +245,8 @@ def _assemble_sets(
     token, row = index.members(told.circle[distinct])
 
     needed = -(-index.sizes * threshold.numerator // threshold.denominator)
-    slack = np.bincount(row, weights[token], len(ids)).astype(np.int64) - needed
+    shared = np.bincount(row, weights[token], len(ids)).astype(np.int64)
+    slack = shared - needed
     can_link = (slack >= 0) & (index.sizes > 0) & ids.is_valid().to_numpy(zero_copy_only=False)
     order = np.argsort(row, kind="stable")
     order = order[can_link[row[order]]]
@@ -254,12 +257,12 @@ def _assemble_sets(
     before = bounds_of(weights)
     in_prefix = before[:-1] - before[bounds[row]] <= slack[row]
 
-    # Sets are equal only if they have the same tokens and no shingle of their own.
+    # Twins have the same digest. They have their shared shingles in common, and no others.
+    twins_union = 2 * index.sizes - shared
     nodes, names = (shard << ROW_BITS) + np.arange(len(ids)), told.token[token].view(np.int64)
-    seeds = np.where(slack + needed == index.sizes, 0, nodes + 1).tolist()
     digests = [
-        xxhash.xxh3_128_digest(names[bounds[r] : bounds[r + 1]], seeds[r]) if can_link[r] else None
-        for r in range(len(ids))
+        xxhash.xxh3_128_digest(names[bounds[r] : bounds[r + 1]], size) if can_link[r] else None
+        for r, size in enumerate(index.sizes.tolist())
     ]
     per_row = partial(pa.ListArray.from_arrays, pa.array(bounds, pa.int32()))
     return pa.table(
@@ -268,6 +271,7 @@ def _assemble_sets(
             "id": ids.cast(pa.int64()),
             "size": index.sizes,
             "digest": pa.array(digests, pa.binary()),
+            "links_twins": shared * threshold.denominator >= twins_union * threshold.numerator,
             "prefix": np.bincount(row[in_prefix], minlength=len(ids)),
             "tokens": per_row(names),
             "holders": per_row(told.holders[token]),

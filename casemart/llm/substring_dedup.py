@@ -75,7 +75,8 @@ def remove_repeated_passages(
     takes any from others. An empty table gives an empty one. A text of any length is read whole.
 
     Words are removed only after a literal match. If two windows share a 64-bit hash, the worst
-    outcome is that one of them stays.
+    outcome is that one of them stays. Ids are integers, and up to `max_waves` waves share the large
+    shuffle.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

@@ -78,6 +78,18 @@ def test_near_copies_are_joined_as_one_family_and_a_chain_in_its_groups(spark, m
     assert sorted(places) == [(n, None, 1) for n in range(5)] + sorted(in_chain)
 
 
+def test_pages_of_one_template_collapse_without_gaining_or_losing_links(spark):
+    """Each has 8 common words. Two pages are 0.8 alike with one word of their own, but not two."""
+    pages = [(name, own) for name, own in [("a", 1), ("b", 2), ("c", 2)] for _ in range(3)]
+    texts = [
+        " ".join([*(f"{name}{word}" for word in range(8)), *(f"{n}-{word}" for word in range(own))])
+        for n, (name, own) in enumerate([*pages, ("c", 0)])
+    ]
+    found = near_duplicate_groups(documents(spark, list(enumerate(texts))), shingle_words=1)
+    expected = [*[(0, 2)] * 3, (3, 0), (4, 0), (5, 0), *[(6, 1)] * 3, (6, 3)]
+    assert [row[2:] for row in tuples(found)] == expected
+
+
 def test_one_row_of_each_group_stays_whole(spark):
     # Texts 1 and 2 are exactly 0.8 alike. Text 3 is 5/7 like text 2.
     texts = [" ".join("abcdefghijk"[:words]) for words in (8, 9, 11)]

@@ -107,7 +107,8 @@ def requests_without_location(requests: DataFrame, store: Tables) -> DataFrame:
     is_blank = " AND ".join(f"{name} IS NULL" for name in NATURAL_KEYS[LOCATION])
     blank = materialize(stored_members(store, LOCATION).where(is_blank).select("location_id"))
     keys = requests.select("request_id", "location_id")
-    return keys.where("location_id IS NULL").union(lookup(keys, blank, ["location_id"], "left_semi"))
+    at_blank = lookup(keys, blank, ["location_id"], "left_semi")
+    return keys.where("location_id IS NULL").union(at_blank)
 
 
 def add_requests(load: Load, raw: DataFrame, compat: bool = False) -> dict[Table, int]:

@@ -201,7 +201,7 @@ def test_adopting_the_suggested_rules_matches_most_unmatched_requests(spark):
     kinds = [
         ["The map pin does not exist.", "The door number lies in the river."],
         ["The entry was merged with an earlier one.", "This ticket repeats an open case."],
-        ["The driver got a spoken warning.", "The host was warned and agreed to stop."],
+        ["The owner got a spoken warning.", "The host was warned and agreed to stop."],
         ["The person who rang withdrew the ticket.", "The tenant no longer wants a visit."],
         ["The crew was unable to\ngain entry."],
     ]

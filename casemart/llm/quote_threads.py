@@ -107,13 +107,15 @@ def format_conversations(
     of more than `max_turns` goes on in further parts, which keeps rows and tasks bounded and loses
     nothing. A null role is the template's default, and an empty message is an empty turn.
     """
-    replies = store(replies, "replies")
-    numbered = number_rows(replies, ["thread_id", "depth", "sent", "message_id"], "number")
+    order = ["thread_id", "depth", "sent", "message_id"]
+    replies = store(replies.select(*order, "parent_id", "role", "text"), "replies")
+    numbered = number_rows(replies.select(*order), order, "number")
     firsts = numbered.where("depth = 0").selectExpr("thread_id", "number AS first_number")
-    turn = template.render(F.col("role"), F.col("text")).alias("text")
-    parts = numbered.join(firsts, "thread_id").groupBy(
-        "thread_id", F.expr(f"(number - first_number) DIV {max_turns}").alias("part")
+    places = numbered.join(firsts, "thread_id").selectExpr(
+        "message_id", "number", f"(number - first_number) DIV {max_turns} AS part"
     )
+    parts = replies.join(places, "message_id").groupBy("thread_id", "part")
+    turn = template.render(F.col("role"), F.col("text")).alias("text")
     turns = F.array_sort(F.collect_list(F.struct("number", "message_id", "parent_id", turn)))
     return parts.agg(turns.alias("turns")).selectExpr(
         "thread_id",
@@ -182,7 +184,7 @@ def _find_parents(parsed: DataFrame) -> DataFrame:
 
 
 def _find_roots(parents: DataFrame) -> DataFrame:
-    """Add each reply's first `ancestor` and `depth`. Every round doubles the distance covered."""
+    """Add each reply's first `ancestor` and `depth`. Every step doubles the distance covered."""
     state = parents.selectExpr("*", "parent_id AS ancestor", "1L AS depth", "false AS arrived")
     while not state.where("NOT arrived").isEmpty():
         above = state.selectExpr("message_id AS ancestor", "struct(*) AS above")

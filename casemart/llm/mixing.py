@@ -149,7 +149,10 @@ class Mixture:
         """
         keyed = sizes.join(leaves.where("rest > 0"), "leaf")
         keyed = keyed.withColumn("key", self._key(F.col("id"), F.col("epochs")))
-        keyed = keyed.withColumn("slice", F.expr("key DIV slice_width"))
+        keyed = keyed.selectExpr("leaf", "rest", "size", "key", "key DIV slice_width AS slice")
+
+        # Summed straight after the join, a large leaf would have to stay in one of its tasks.
+        keyed = store(keyed, "keys")
         slices = store(_reaching_rest(keyed, "slice"), "slices")
         last = _reaching_rest(keyed.drop("rest").join(slices, ["leaf", "slice"]), "key")
         return last.selectExpr("leaf", "key AS last_key")

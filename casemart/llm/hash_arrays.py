@@ -28,7 +28,7 @@ def write_hash_array(uri: str, hashes: np.ndarray, counts: np.ndarray) -> None:
     codes = encoded.indices.to_numpy().astype(np.min_scalar_type(len(encoded.dictionary)))
     examples = np.empty(len(encoded.dictionary), np.int64)
     examples[codes] = np.arange(len(codes))
-    arrays = (slot_bounds, keys, codes, *counts[examples].T)
+    arrays = (slot_bounds, keys, codes, *np.pad(counts[examples], ((1, 0), (0, 0))).T)
     arrays = [pa.ListArray.from_arrays([0, len(array)], array) for array in arrays]
     batch = pa.record_batch(arrays, [str(place) for place in range(len(arrays))])
 
@@ -45,8 +45,8 @@ class HashArray:
     def __init__(self, uri: str) -> None:
         with pa.memory_map(_mappable_path(uri)) as source:
             batch = pa.ipc.open_file(source.read_buffer()).get_batch(0)
-        self._slot_bounds, self._keys, self._codes, *counts = (a.values.to_numpy() for a in batch)
-        self._counts = np.pad(counts, ((0, 0), (1, 0)))
+        arrays = (column.values.to_numpy() for column in batch.columns)
+        self._slot_bounds, self._keys, self._codes, *self._counts = arrays
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """One row per stored column, with the count of each hash, or 0 if it is absent."""
@@ -59,7 +59,8 @@ class HashArray:
             place += (probe - place) * (self._keys[probe] <= keys)
         place = np.minimum(place, last)
         found = occupied & (self._keys[place] == keys)
-        return self._counts.take((self._codes[place] + 1) * found, axis=1)
+        rows = (self._codes[place].astype(np.intp) + 1) * found  # Row 0 is all zeros.
+        return np.stack([column[rows] for column in self._counts])
 
 
 def _split(hashes: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:

@@ -149,9 +149,11 @@ class Load(Snapshot):
         Only a folder that loses a file is listed file by file from then on.
         """
         enclosing = {file[:end] for file in files for end, mark in enumerate(file) if mark == "/"}
-        folders = [path for path in self.paths[table] if path in enclosing]
-        inside = map(_plain_path, _read(self.spark, table, folders).inputFiles())
-        self.paths[table] = sorted({*self.paths[table], *inside} - enclosing - files)
+        losing = (enclosing | files).intersection(self.paths[table])
+        inside = set(map(_plain_path, _read(self.spark, table, sorted(losing)).inputFiles()))
+        if not files <= inside:
+            raise SchemaError(f"table {table.name} is not listed by plain folders and files")
+        self.paths[table] = sorted(set(self.paths[table]) - losing | inside - files)
         return _read(self.spark, table, sorted(files))
 
 

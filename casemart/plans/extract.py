@@ -99,7 +99,7 @@ def import_csv_files(
     """Replace the layer in `folder` by the good and the bad records of delivered CSV files.
 
     `files` is a folder, or a file archive if it ends in `.parquet`. An archive's bodies are parsed
-    where they lie, and only its records have a `file_id`.
+    where they lie. A file has a `file_id` if it lies in a subfolder named `file_id=<number>`.
     """
     layer = Layer(spark, folder, [IMPORTED, FILE_QUARANTINE])
     with layer.load() as load:
@@ -109,7 +109,8 @@ def import_csv_files(
             records = materialize(parse_raw_records(texts, null_tokens))
         else:
             records = materialize(read_raw_records(spark, files, null_tokens))
-            records = records.selectExpr("*", "bigint(NULL) AS file_id")
+            file_id = F.regexp_extract("file", r"/file_id=(-?\d+)/[^/]*$", 1).try_cast("bigint")
+            records = records.withColumn("file_id", file_id)
         load.clear(*layer.tables)
         load.append_all(
             {

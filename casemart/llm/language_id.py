@@ -31,6 +31,7 @@ EXCERPT_BYTES = 1024
 
 _TRAINING_LANES = 64
 _LABELLING_LANES = 1024
+_PROBABILITIES_PER_STEP = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -99,7 +100,7 @@ class LanguageIdentifier:
             scores[rows] = pooled.max(axis=1).clip(0, 1)
             for row, best, wins in zip(rows, pooled.argmax(axis=1), won.tolist(), strict=True):
                 labels[row] = self.languages[best]
-                shares[row] = {name: won for name, won in zip(self.languages, wins) if won}
+                shares[row] = {name: share for name, share in zip(self.languages, wins) if share}
         return labels, scores, shares
 
     def _pool(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -113,8 +114,9 @@ class LanguageIdentifier:
 
         totals = np.zeros((2, len(texts), len(self.languages)))
         owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
-        for first in range(0, len(sequences), _LABELLING_LANES):
-            lanes = slice(first, first + _LABELLING_LANES)
+        width = min(_LABELLING_LANES, _PROBABILITIES_PER_STEP // len(self.languages))
+        for first in range(0, len(sequences), width):
+            lanes = slice(first, first + width)
             batch = np.ascontiguousarray(sequences[lanes].T, np.intp)
             real = (batch != PADDING)[:, None]
             probabilities = self.network.probabilities(batch)

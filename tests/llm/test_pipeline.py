@@ -28,7 +28,7 @@ def test_each_stage_takes_its_case_and_a_stopped_run_resumes(spark, tmp_path, mo
     texts |= {10: None, 11: "", 12: "1 2 3", 13: texts[0], 14: edited(chance, texts[1], 1)}
     texts |= {15: f"{own}\n{texts[2].split('\n')[-1]}", 16: texts[3].split("\n")[0]}
     texts |= {17: f"{prose(chance, 99)} {item}", 18: prose(chance, 50_000), None: prose(chance, 20)}
-    rows = [(n, text, "en", None, text and len(text)) for n, text in texts.items()]
+    rows = [(n, text, "en", None, len(text or "")) for n, text in texts.items()]
     rows += [rows[4], (19, prose(chance, 20), None, "src1", None)]
     data_dir, workspace = write_folder(tmp_path, rows, [(1, item)]), tmp_path / "workspace"
 

@@ -24,6 +24,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def has_small_inputs(rows: DataFrame) -> bool:
+    """Whether all that `rows` are computed from is small. For a join, Spark multiplies sizes."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (inputs.apply(number).computeStats().sizeInBytes() for number in range(inputs.size()))
+    return sum(sizes) <= broadcast_limit(rows.sparkSession)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

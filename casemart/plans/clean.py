@@ -88,9 +88,9 @@ class Cleaner:
     def keyed_requests(self, attributes: Sequence[str]) -> DataFrame:
         """The requests that can become facts, with wait, outcome and only the `attributes` named.
 
-        They are classified before any join, so no description is shuffled.
+        They are classified before any join, so no join has to shuffle their descriptions.
         """
-        valid = self._classifier.classify(self.store[SERVICE_REQUEST].where(IS_VALID))
+        valid = self._classifier.classify(spread(self.store[SERVICE_REQUEST].where(IS_VALID)))
         own = ["request_id", "created_timestamp", "channel", "resolution_type"]
         keys = [table.key for table in SERVICE_REQUEST.parents]
         narrow = valid.select(*own, *keys, _wait_days().alias("waittime"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.errors import SchemaError
-from casemart.operators.lookup import is_small, rows_with_keys, rows_without_keys
+from casemart.operators.lookup import has_small_inputs, rows_with_keys, rows_without_keys
 from casemart.schemas import Table, Tables
 from casemart.session import run_together
 from casemart.sources.files import Journal, qualified
@@ -94,9 +94,8 @@ class Load(Snapshot):
         """Add `rows` to `table` and return their number."""
         rows = rows.selectExpr(*table.columns)
         _check_columns(table, dict(rows.dtypes))
-        if table.ranged_by:
-            rows = rows.coalesce(1) if is_small(rows) else rows.repartitionByRange(table.ranged_by)
-            rows = rows.sortWithinPartitions(table.ranged_by)
+        if table.ranged_by and not _fits_one_range(rows):
+            rows = rows.repartitionByRange(table.ranged_by).sortWithinPartitions(table.ranged_by)
         path = f"{self._folder}/{table.name}/{uuid4().hex}"
         written = Observation()
         rows.observe(written, F.expr("count(*) AS rows")).write.parquet(path)
@@ -141,7 +140,8 @@ class Load(Snapshot):
             stored = self[table].where(f"_metadata.file_size < {SMALL_FILE_BYTES}")
             if len(small := _files_in(stored.select("_metadata.file_path"))) > 1:
                 rows = self._take_out(table, small)
-                self.append(table, rows if table.ranged_by else rows.hint("rebalance"))
+                is_ranged = table.ranged_by and not _fits_one_range(rows)
+                self.append(table, rows if is_ranged else rows.hint("rebalance"))
 
     def _take_out(self, table: Table, files: set[str]) -> DataFrame:
         """Drop `files` from the table's listing, and return their rows.
@@ -256,6 +256,12 @@ def _read(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
+def _fits_one_range(rows: DataFrame) -> bool:
+    """Sorting a small batch into ranges gains nothing if Spark then merges them again."""
+    merges = rows.sparkSession.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+    return merges and has_small_inputs(rows)
+
+
 def _check_columns(table: Table, found: Mapping[str, str]) -> None:
     if found != table.types:
         lacking = sorted(table.types.items() - found.items())

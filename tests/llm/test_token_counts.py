@@ -5,8 +5,10 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import struct
 
 import pytest
+import sentencepiece
 
 from casemart.llm.queries import VOCABULARY_FILE
 from casemart.llm.token_counts import PrefixTrie, UnigramVocabulary, count_tokens
@@ -66,6 +68,32 @@ def test_a_published_vocabulary():
         assert trie.insert(f"▁{word}") == brute_force(word, vocabulary)
 
 
+def unigram_model(scores):
+    """The bytes of a SentencePiece unigram model with these pieces, in protocol buffer format."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text, score, kind):
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    normal, unknown = 1, 2
+    return piece("<unk>", 0, unknown) + b"".join(piece(*item, normal) for item in scores.items())
+
+
+def test_counts_equal_those_of_sentencepiece_for_a_unigram_model(tmp_path):
+    chance = random.Random(9)
+    stems = ["".join(chance.choices("abcé", k=chance.randrange(1, 6))) for _ in range(150)]
+    pieces = [*"▁abcé", *stems, *(f"▁{stem}" for stem in stems[:50])]
+    model_file = tmp_path / "made_up.model"
+    model_file.write_bytes(unigram_model({piece: chance.uniform(-12, -2) for piece in pieces}))
+
+    tokenizer = sentencepiece.SentencePieceProcessor(model_file=str(model_file))
+    trie = PrefixTrie(UnigramVocabulary.from_sentencepiece(model_file))
+    words = ["".join(chance.choices("abcé", k=chance.randrange(1, 30))) for _ in range(2000)]
+    assert [trie.insert(f"▁{word}") for word in words] == list(map(len, tokenizer.encode(words)))
+
+
 def test_a_long_word_repeated_rows_clashing_columns_and_an_empty_table(spark):
     docs = with_clashes(documents(spark, [(None, "abc" * 100_000)] * 2), "N_Tokens")
     vocabulary = UnigramVocabulary(SCORES)

@@ -6,12 +6,14 @@
    That collapses exact copies, and also pages of one template that differ in a field.
 3. Two similar sets must share one of their rarest tokens. So the sets are grouped by those.
    Groups that overlap are merged, and a large one is cut into tiles that fit in a task.
-4. Each tile becomes a signature tree, and the trees of a group are joined by dual traversal.
+4. A large group has a core: the sets so close to its common text that any two of them must link.
+   Links within the core are counted without comparing any pair.
+5. Each tile becomes a signature tree, and the trees of a group are joined by dual traversal.
    A task returns a spanning forest and a count of links per set, never the pairs themselves.
-5. The connected components of the forests are the groups of near duplicates.
+6. The connected components of the forests are the groups of near duplicates.
 
-Sets that collapse cost linear time however many there are. Counting the links among n near copies
-that do not takes time in n squared, which is spread over as many tasks as there are pairs of tiles.
+Sets that collapse or lie in a core cost linear time however many there are. A group of n sets with
+r outside its core takes time in n times r, spread over as many tasks as there are pairs of tiles.
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ from casemart.llm.signature_tree import Bitmaps, SignatureTree, similar_pairs
 from casemart.llm.tasks import column, store, store_outcome
 from casemart.llm.words import LOWER_CASED, Words
 from casemart.operators.components import connected_components
+from casemart.operators.lookup import lookup
 
 # The load of a tile: its tokens, plus a fixed charge per set. This keeps its bitmaps under 100 MB.
 TILE_LOAD = 1 << 18
@@ -281,10 +284,69 @@ def _assemble_sets(
 
 
 def _join_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Cut each group into tiles, and join every tile with each of its group."""
-    placed = sets.join(store(_place_in_groups(sets), "places"), "node")
-    placed = placed.withColumn("tile", F.expr("pmod(xxhash64(node), tiles)"))
-    paired = placed.withColumn("other", F.expr("explode(sequence(0, tiles - 1))")).selectExpr(
+    """Spanning forests of all links: each `node`, its `root`, and a share of its `links`."""
+    places = store(_place_in_groups(sets), "places")
+    is_crowded = F.expr("key IS NULL AND tiles > 1")
+    tiled = places.where(~is_crowded).selectExpr(
+        "node", "family", "key", "pmod(xxhash64(node), tiles) AS tile", "tiles AS partners"
+    )
+    if places.where(is_crowded).isEmpty():
+        return _join_tile_pairs(sets, tiled, threshold)
+
+    crowds = _tile_around_cores(sets.join(places.where(is_crowded), "node"), threshold)
+    tiled = tiled.union(crowds.where("partners > 0").select(*tiled.columns))
+    cores = crowds.where("links > 0").select("node", "root", "links")
+    return _join_tile_pairs(sets, tiled, threshold).union(cores)
+
+
+def _tile_around_cores(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each member's `tile` and `partners`, and its `links` within the core that `root` stands for.
+
+    The outer tiles come first and are joined with all. Those of the core meet only the outer ones.
+    """
+    marked = store(_mark_cores(store(members, "crowds"), threshold), "marked")
+    families = marked.groupBy("family").agg(
+        F.expr(f"ceil(sum(IF(in_core, load, 0)) / {TILE_LOAD}) AS core_tiles"),
+        F.expr(f"ceil(sum(IF(in_core, 0, load)) / {TILE_LOAD}) AS outer_tiles"),
+        F.expr("sum(IF(in_core, copies, 0)) AS core_copies"),
+        F.expr("min(IF(in_core, node, NULL)) AS root"),
+    )
+    number = "pmod(xxhash64(node), IF(in_core, core_tiles, outer_tiles))"
+    return lookup(marked, store(families, "cores"), ["family"]).selectExpr(
+        *("node", "family", "key", "root"),
+        f"IF(in_core, outer_tiles, 0) + {number} AS tile",
+        "IF(in_core, 0, core_tiles) + outer_tiles AS partners",
+        "IF(in_core, core_copies - copies, 0) AS links",
+    )
+
+
+def _mark_cores(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Whether each member of a family is `in_core`. Any two that are link with each other.
+
+    A family's common text is its tokens with more holders than half its rows. Two sets that have
+    c and d of its weight w share at least c + d - w. A set is in the core if by that bound it
+    brings its half of the overlap that a link needs. At 0.8 it may have changed 1 shingle in 18.
+    """
+    totals = members.groupBy("family").agg(F.sum("copies").alias("family_rows"))
+    common = "filter(arrays_zip(tokens, holders, weights), t -> 2 * t.holders > family_rows)"
+    counted = lookup(members, store(totals, "totals"), ["family"])
+    counted = counted.withColumn("common", F.expr(common))
+
+    tokens = counted.select("family", F.inline("common")).distinct()
+    texts = store(tokens.groupBy("family").agg(F.sum("weights").alias("whole")), "texts")
+    held = "aggregate(common, 0L, (total, t) -> total + t.weights)"
+    above, below = threshold.as_integer_ratio()
+    return lookup(counted, texts, ["family"], keys_like=members).selectExpr(
+        *("node", "family", "key", "copies"),
+        f"size(tokens) + {_SET_LOAD} AS load",
+        f"((2 * {held} - whole) * {above + below} >= size * {2 * above}) IS TRUE AS in_core",
+    )
+
+
+def _join_tile_pairs(sets: DataFrame, tiled: DataFrame, threshold: Fraction) -> DataFrame:
+    """Join each `tile` of a group with those whose number is below its `partners`."""
+    placed = sets.join(tiled, "node")
+    paired = placed.withColumn("other", F.expr("explode(sequence(0, partners - 1))")).selectExpr(
         "family",
         "key",
         "least(tile, other) AS low",

@@ -78,6 +78,35 @@ def test_near_copies_are_joined_as_one_family_and_a_chain_in_its_groups(spark, m
     assert sorted(places) == [(n, None, 1) for n in range(5)] + sorted(in_chain)
 
 
+def test_a_crowd_of_close_and_distant_copies_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_LOAD", 10_000)
+    chance = random.Random(8)
+    mixed, close = prose(chance, 300), prose(chance, 300)
+    texts = [edited(chance, mixed, chance.choice([1, 2, 2, 3, 5, 9])) for _ in range(200)]
+    texts += [edited(chance, close, 2) for _ in range(100)]
+    rows = list(enumerate([*texts, *texts[::7]]))
+    found = near_duplicate_groups(documents(spark, rows))
+    assert sorted(tuples(found)) == brute_force(rows, 5, Fraction(4, 5))
+
+
+def test_a_core_is_compared_only_with_the_sets_outside_it(spark, monkeypatch):
+    """Each set lacks one of 18 common tokens, which is the most that a core allows."""
+    monkeypatch.setattr(jaccard_join, "TILE_LOAD", 500)
+    shared = [[token for token in range(18) if token != lacking] for lacking in range(18)]
+    rows = [(100 * f + n, f, 180, tokens) for f in (1, 2) for n, tokens in enumerate(shared)]
+    columns = "node bigint, family bigint, size bigint, tokens array<bigint>"
+    members = spark.createDataFrame([*rows, (299, 2, 181, shared[0])], columns).selectExpr(
+        "*",
+        "bigint(NULL) AS key",
+        "1L AS copies",
+        "array_repeat(17L, 17) AS holders",
+        "array_repeat(10L, 17) AS weights",
+    )
+    tiled = jaccard_join._tile_around_cores(members, Fraction(4, 5))
+    found = tiled.groupBy("family", "root", "links", "partners").count()
+    assert sorted(tuples(found)) == [(1, 100, 17, 0, 18), (2, 200, 0, 4, 1), (2, 200, 17, 1, 18)]
+
+
 def test_pages_of_one_template_collapse_without_gaining_or_losing_links(spark):
     """Each has 8 common words. Two pages are 0.8 alike with one word of their own, but not two."""
     pages = [(name, own) for name, own in [("a", 1), ("b", 2), ("c", 2)] for _ in range(3)]

@@ -294,6 +294,7 @@ def _join_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         return _join_tile_pairs(sets, tiled, threshold)
 
     crowds = _tile_around_cores(sets.join(places.where(is_crowded), "node"), threshold)
+    crowds = store(crowds, "tiled")
     tiled = tiled.union(crowds.where("partners > 0").select(*tiled.columns))
     cores = crowds.where("links > 0").select("node", "root", "links")
     return _join_tile_pairs(sets, tiled, threshold).union(cores)

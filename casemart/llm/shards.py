@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casemart.llm.tasks import SLICE_BYTES, ship_package, slices, spread_texts, store
+from casemart.llm.tasks import (
+    SLICE_BYTES,
+    release_memory,
+    ship_package,
+    slices,
+    spread_texts,
+    store,
+)
 
 # A row's address holds its input partition, its shard's number there, and its place in the shard.
 ROW_BITS = 22
@@ -61,6 +68,7 @@ class Shards:
             for batch in batches:
                 for number, rows in zip(batch["shard"], batch["rows"], strict=True):
                     yield from function(number.as_py(), _restored(rows)).to_batches()
+            release_memory()
 
         return self.table.mapInArrow(each, schema)
 
@@ -78,7 +86,9 @@ class Shards:
         """
 
         def each(shard: pa.Table, received: pa.Table) -> pa.Table:
-            return function(shard["shard"][0].as_py(), _restored(shard["rows"][0]), received)
+            result = function(shard["shard"][0].as_py(), _restored(shard["rows"][0]), received)
+            release_memory()
+            return result
 
         table, part = self.table, []
         if busy is not None:

@@ -115,6 +115,12 @@ def annotate(
     return computed.select("*", f"{result}.*").drop(result)
 
 
+def release_memory() -> None:
+    """Give back what Arrow and NumPy have freed. A reused worker would hold it in later stages."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def spread_texts(rows: DataFrame) -> DataFrame:
     """Share a corpus among all cores if it has too few files and bytes to reach them by itself."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

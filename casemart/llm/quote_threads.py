@@ -21,12 +21,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.llm.tasks import annotate, column, store
+from casemart.llm.tasks import annotate, column, spread_texts, store
+from casemart.operators.lookup import lookup
 from casemart.operators.ranking import first_per_key, number_rows
 
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|said):\s*$")
 
+_REPLY_ORDER = ["depth", "sent", "message_id"]
 _PARSED = (
     "body string, written array<binary>, "
     "quoted array<struct<key: binary, level: int, in_context: boolean, length: int>>"
@@ -70,9 +72,10 @@ def link_replies(
     joins its grandparent. Among a level's matches, one whose own quotes fit goes first, then the
     longest paragraph, then the latest message. A thread is named after its first message.
 
-    Rows with a null id are left out, and of rows with the same id the first by the other columns
-    counts. A null text is empty, and a null topic is a topic like any other. Other columns are
-    ignored, a text of any length is read whole, and no rows give no rows.
+    Rows with a null id are left out, and of rows with the same id the first by `sent`, role and
+    unquoted text counts. A null text is empty, and a null topic is a topic like any other. Other
+    columns are ignored, a text of any length is read whole, and no rows give no rows. Quotations,
+    which are most of a mail archive, are hashed where they are read and never shuffled.
     """
     topic = column(topic_column).cast("string") if topic_column else F.lit(None).cast("string")
     rows = messages.select(
@@ -82,9 +85,8 @@ def link_replies(
         column(text_column).alias("text"),
         topic.alias("topic"),
     ).where("message_id IS NOT NULL")
-    rows = first_per_key(rows, ["message_id"], ["sent", "role", "text", "topic"])
-    parsed = annotate(rows, [F.col("text"), F.col("topic")], _parse_all, _PARSED)
-    parsed = store(parsed.drop("text", "topic"), "messages")
+    parsed = annotate(spread_texts(rows), [F.col("text"), F.col("topic")], _parse_all, _PARSED)
+    parsed = _one_per_id(store(parsed.drop("text", "topic"), "messages"))
 
     ancestry = _find_roots(store(_find_parents(parsed), "parents"))
     return parsed.join(ancestry, "message_id", "left").selectExpr(
@@ -105,18 +107,17 @@ def format_conversations(
 
     Turns are ordered by depth, `sent` and id, so each comes after the one that it answers. A thread
     of more than `max_turns` goes on in further parts, which keeps rows and tasks bounded and loses
-    nothing. A null role is the template's default, and an empty message is an empty turn.
+    nothing. A null role is the template's default, and an empty message is an empty turn. Messages
+    may be filtered out beforehand, even a thread's first one.
     """
-    order = ["thread_id", "depth", "sent", "message_id"]
-    replies = store(replies.select(*order, "parent_id", "role", "text"), "replies")
-    numbered = number_rows(replies.select(*order), order, "number")
-    firsts = numbered.where("depth = 0").selectExpr("thread_id", "number AS first_number")
-    places = numbered.join(firsts, "thread_id").selectExpr(
-        "message_id", "number", f"(number - first_number) DIV {max_turns} AS part"
-    )
-    parts = replies.join(places, "message_id").groupBy("thread_id", "part")
+    if max_turns < 1:
+        raise ValueError("a part needs at least one turn")
+    replies = replies.select("thread_id", *_REPLY_ORDER, "parent_id", "role", "text")
+    replies = store(replies, "replies")
+    later = store(_later_parts(replies, max_turns), "parts")
+    parts = lookup(replies, later, ["message_id"]).fillna({"part": 0}).groupBy("thread_id", "part")
     turn = template.render(F.col("role"), F.col("text")).alias("text")
-    turns = F.array_sort(F.collect_list(F.struct("number", "message_id", "parent_id", turn)))
+    turns = F.sort_array(F.collect_list(F.struct(*_REPLY_ORDER, "parent_id", turn)))
     return parts.agg(turns.alias("turns")).selectExpr(
         "thread_id",
         "part",
@@ -172,6 +173,26 @@ def _parse(text: str | None, topic: str | None) -> tuple[str, list[bytes], list[
     return body, written, quoted
 
 
+def _one_per_id(parsed: DataFrame) -> DataFrame:
+    """Ids are counted first, so that only the rows of a repeated one are sorted whole."""
+    key = ["message_id"]
+    repeated = store(parsed.groupBy(key).count().where("count > 1").select(key), "repeated")
+    rivals = lookup(parsed, repeated, key, "left_semi")
+    firsts = first_per_key(rivals, key, ["sent", "role", "body", "written", "quoted"])
+    return lookup(parsed, repeated, key, "left_anti").union(store(firsts, "firsts"))
+
+
+def _later_parts(replies: DataFrame, max_turns: int) -> DataFrame:
+    """The `part` of each message that is not in part 0. Only long threads are numbered."""
+    turns = replies.select("message_id", "thread_id", "depth", "sent")
+    long = turns.groupBy("thread_id").count().where(f"count > {max_turns}").select("thread_id")
+    turns = lookup(turns, store(long, "long"), ["thread_id"], "left_semi")
+    numbered = number_rows(turns, ["thread_id", *_REPLY_ORDER], "number")
+    firsts = store(numbered.groupBy("thread_id").agg(F.min("number").alias("start")), "starts")
+    part = f"(number - start) DIV {max_turns} AS part"
+    return numbered.join(firsts, "thread_id").selectExpr("message_id", part).where("part > 0")
+
+
 def _find_parents(parsed: DataFrame) -> DataFrame:
     """A key has one original, so a paragraph that many write and many quote joins without pairs."""
     place = F.struct("sent", "message_id")

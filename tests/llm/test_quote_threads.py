@@ -91,5 +91,13 @@ def test_topics_keep_threads_apart_and_turns_cannot_be_forged(spark):
     ]
 
 
+def test_a_repeated_id_counts_once_and_a_thread_outlives_its_first_message(spark):
+    rows = [(1, 1, "user", "Spam"), (2, 9, "user", "A later version")]
+    rows += [(key, key, "user", f"> Spam\nAnswer {key}") for key in (2, 3, 4)]
+    replies = link_replies(frame(spark, MESSAGES, rows)).where("text <> 'Spam'")
+    parts = format_conversations(replies, max_turns=2)
+    assert tuples(parts, "thread_id", "part", "message_ids") == [(1, 0, [2, 3]), (1, 1, [4])]
+
+
 def test_no_messages_give_no_conversations(spark):
     assert tuples(format_conversations(link_replies(frame(spark, MESSAGES, [])))) == []

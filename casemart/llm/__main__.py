@@ -21,6 +21,9 @@ QUERIES = {
         queries.document_languages,
         queries.language_model_scores,
         queries.source_mixture,
+        queries.document_shards,
+        queries.periodic_runs,
+        queries.spelling_variants,
     )
 }
 

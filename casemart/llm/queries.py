@@ -10,12 +10,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.errors import CasemartError
+from casemart.llm.balanced_shards import BalancedShards, links_of_equals
 from casemart.llm.decontamination import find_contamination
 from casemart.llm.jaccard_join import near_duplicate_groups
 from casemart.llm.kneser_ney import KneserNeyModel
 from casemart.llm.language_id import LanguageIdentifier
 from casemart.llm.mixing import Level, Mixture, word_count
+from casemart.llm.periodic_runs import PeriodicRuns
+from casemart.llm.spelling_variants import SpellingVariants
 from casemart.llm.substring_dedup import remove_repeated_passages
+from casemart.llm.tasks import store
 from casemart.llm.token_counts import UnigramVocabulary, count_tokens
 from casemart.llm.url_filter import Rule, judge_urls
 from casemart.schemas import Table
@@ -29,6 +34,11 @@ PAGES = Table("pages", "page_id bigint, url string, html string")
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 
+SHARDS = BalancedShards(count=40)
+
+# What a shard's file needs for a record besides its text.
+RECORD_OVERHEAD_BYTES = 16
+
 URL_RULES = (
     Rule("org", "/", "allow"),
     Rule("example.org", "/es/", "block"),
@@ -77,9 +87,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words lost to 13-word runs of earlier ones, and a digest of the rest."""
     docs = read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")
-    kept_words = F.trim(F.regexp_replace("kept_text", r"[ \t-\r]{2,}|[\t-\r]", " "))
     return remove_repeated_passages(docs.fillna({"text": ""})).select(
-        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+        "doc_id", "n_words", "n_removed", _digest_of_words("kept_text").alias("kept_sha256")
     )
 
 
@@ -93,6 +102,8 @@ def token_counts(spark: SparkSession, data_dir: str, model_file: str | None = No
 
     The default is `VOCABULARY_FILE` in the folder that the variable TOKENIZER_DIR names.
     """
+    if not (model_file or os.environ.get("TOKENIZER_DIR")):
+        raise CasemartError(f"set TOKENIZER_DIR to the folder that holds {VOCABULARY_FILE}")
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     vocabulary = UnigramVocabulary.from_sentencepiece(model_file)
     counted = count_tokens(read_table(spark, data_dir, DOCUMENTS), vocabulary)
@@ -134,5 +145,60 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     return MIXTURE.select(docs, word_count(F.col("text")))
 
 
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its place in 40 shards with equally many rows, where equal texts stay together.
+
+    `law` names what is kept even. Shards are dealt anew for another count, so there is no
+    `grown_shard`. A null text has no bytes.
+    """
+    docs = read_table(spark, data_dir, DOCUMENTS).selectExpr(
+        "doc_id",
+        f"coalesce(octet_length(text), 0) + {RECORD_OVERHEAD_BYTES}L AS size",
+        "coalesce(crc32(text), 0) AS text_crc32",
+        "unhex(md5(text)) AS digest",
+    )
+    docs = store(docs, "sizes")
+    placement = SHARDS.place(docs, links_of_equals(docs, F.col("digest")))
+    return docs.join(placement, "doc_id").selectExpr(
+        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its runs of four or more repeats, and a digest of what is left without them."""
+    return summarize_runs(read_table(spark, data_dir, DOCUMENTS))
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """Per row, the number of runs, the longest one, and digests of all runs and the kept words.
+
+    Of equally long runs the first is shown, and then the one with the smallest period.
+    """
+    found = PeriodicRuns().collapse(docs.selectExpr("doc_id", "coalesce(text, '') AS text"))
+    longest = F.expr("get(runs, int(array_position(runs.length, array_max(runs.length))) - 1)")
+    lines = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period AS exponent_milli"),
+        F.expr(f"sha2(array_join({lines}, ''), 256) AS runs_sha256"),
+        _digest_of_words("kept_text").alias("collapsed_sha256"),
+        "n_words",
+        "n_dropped",
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word of seven or more letters, the far more frequent word that it is a misspelling of."""
+    variants = SpellingVariants()
+    return variants.group(variants.words(read_table(spark, data_dir, DOCUMENTS)))
+
+
+def _digest_of_words(name: str) -> Column:
+    """The SHA-256 of a text's words, joined by single spaces."""
+    return F.sha2(F.trim(F.regexp_replace(name, r"[ \t-\r]{2,}|[\t-\r]", " ")), 256)
+
+
 def _held_out(folds: int) -> Column:
     return F.expr(f"crc32(string(doc_id)) % {folds} <=> 1")

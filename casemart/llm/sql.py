@@ -82,3 +82,64 @@ SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = reached.doc_id)
        (SELECT count(*) FROM links WHERE links.doc_id = reached.doc_id) AS n_links
 FROM reached GROUP BY doc_id
 """
+
+PERIODIC_RUNS = f"""
+WITH docs AS (SELECT doc_id, regexp_extract_all({_TEXT}, {_BETWEEN_BLANKS}) AS w FROM documents),
+words AS MATERIALIZED (SELECT doc_id, unnest(range(len(w))) AS place, unnest(w) AS word FROM docs),
+matches AS (
+    SELECT doc_id, a.place, b.place - a.place AS period,
+           a.place - row_number() OVER (PARTITION BY doc_id, period ORDER BY a.place) AS stretch
+    FROM words a JOIN words b USING (doc_id, word) WHERE a.place < b.place),
+stretches AS (
+    SELECT doc_id, period, min(place) AS start, count(*) + period AS length
+    FROM matches GROUP BY doc_id, period, stretch HAVING length >= greatest(6, 4 * period)),
+runs AS MATERIALIZED (
+    SELECT doc_id, start, length, min(period) AS period FROM stretches GROUP BY ALL),
+found AS (
+    SELECT doc_id, count(*) AS n, first(runs ORDER BY length DESC, start, period) AS longest,
+           string_agg(concat_ws(',', start, length, period) || chr(10), '' ORDER BY start, period)
+               AS lines
+    FROM runs GROUP BY doc_id),
+dropped AS (SELECT doc_id, unnest(range(start + period, start + length)) AS place FROM runs),
+kept AS (
+    SELECT doc_id, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS text
+    FROM words ANTI JOIN dropped USING (doc_id, place) GROUP BY doc_id)
+SELECT doc_id, coalesce(found.n, 0) AS n_runs, longest.start, longest.length, longest.period,
+       1000 * longest.length // longest.period AS exponent_milli,
+       sha256(coalesce(lines, '')) AS runs_sha256, sha256({_TEXT}) AS collapsed_sha256,
+       len(w) AS n_words, len(w) - coalesce(kept.n, 0) AS n_dropped
+FROM docs LEFT JOIN found USING (doc_id) LEFT JOIN kept USING (doc_id)
+"""
+
+LETTER_RUNS = f"""
+SELECT doc_id, unnest(regexp_extract_all({_LOWER_TEXT}, '[a-zÀ-ÿ]+')) AS word
+FROM documents
+"""
+
+# The variants among the rows of a table `occurrences`.
+VARIANTS_OF_OCCURRENCES = """
+WITH RECURSIVE words AS MATERIALIZED (
+    SELECT word, count(*) AS n FROM occurrences WHERE len(word) >= 7 GROUP BY word HAVING n >= 2),
+gaps AS MATERIALIZED (
+    SELECT word, place, word[:place - 1] || word[place + 1:] AS rest
+    FROM (SELECT word, unnest(range(1, len(word) + 1)) AS place FROM words)),
+edits AS MATERIALIZED (
+    SELECT a.word, b.word AS other FROM gaps a JOIN gaps b USING (place, rest) WHERE a.word < b.word
+    UNION
+    SELECT word, rest FROM gaps WHERE rest IN (SELECT word FROM words)),
+near AS (
+    SELECT pairs.word, count(*) AS n_near, max(n) AS best_n, first(other ORDER BY n DESC, other) best
+    FROM (FROM edits UNION ALL SELECT other, word FROM edits) pairs
+    JOIN words ON words.word = pairs.other GROUP BY pairs.word),
+forms AS MATERIALIZED (
+    SELECT word, n, coalesce(n_near, 0) AS n_near, if(best_n >= 10 * n, best, NULL) AS form,
+           if(best_n >= 10 * n, best_n, NULL) AS form_n
+    FROM words LEFT JOIN near USING (word)),
+roots AS (
+    SELECT word, word AS root FROM forms WHERE form IS NULL
+    UNION ALL
+    SELECT forms.word, root FROM forms JOIN roots ON roots.word = forms.form)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN roots USING (word)
+"""
+
+SPELLING_VARIANTS = f"WITH occurrences AS ({LETTER_RUNS}) FROM ({VARIANTS_OF_OCCURRENCES})"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 
 import duckdb
 import pyarrow as pa
@@ -16,7 +17,14 @@ from casemart.sources.dataset import table_path
 from tests.llm.support import ODD_TEXTS, by_id, words_of
 from tests.support import arrow_table, assert_same_rows, sample_data
 
-STATED = ["benchmark_contamination", "url_verdicts", "repeated_passages", "near_duplicates"]
+STATED = [
+    "benchmark_contamination",
+    "url_verdicts",
+    "repeated_passages",
+    "near_duplicates",
+    "periodic_runs",
+    "spelling_variants",
+]
 
 
 @pytest.fixture(scope="module")
@@ -81,3 +89,15 @@ def test_the_mixture_has_the_weights_of_its_domains(spark, data_dir):
     tokens = dict(mixture.groupBy("domain").sum("n_tokens").collect())
     shares = {domain: count / sum(tokens.values()) for domain, count in tokens.items()}
     assert shares == pytest.approx(queries.MIXTURE.levels[0].weights, abs=0.03)
+
+
+def test_shards_are_even_and_keep_equal_texts_together(spark, data_dir, docs):
+    found, shard_of_text = by_id(queries.document_shards(spark, data_dir)), {}
+    sizes = Counter(row["shard"] for row in found.values())
+    assert found.keys() == docs.keys()
+    assert sizes.keys() == set(range(40)) and max(sizes.values()) - min(sizes.values()) <= 1
+    for key, row in found.items():
+        text = docs[key]["text"]
+        encoded = (text or "").encode()
+        assert (row["size"], row["text_crc32"]) == (len(encoded) + 16, zlib.crc32(encoded))
+        assert text is None or shard_of_text.setdefault(text, row["shard"]) == row["shard"]

@@ -133,7 +133,7 @@ def migrate_extract(
         raise CasemartError(f"{file} is not a single file")
     layer = Layer(spark, folder, [MIGRATED, MIGRATION_QUARANTINE])
     with layer.load() as load:
-        texts = spread(read_numbered_records(spark, file).drop("file"))
+        texts = read_numbered_records(spark, file).drop("file")
         records = materialize(parse_raw_records(texts, null_tokens))
         good = records.where("defect IS NULL")
         counts = good.groupBy("unique_key").agg(F.count("*").alias("records"))

@@ -58,7 +58,7 @@ from casemart.schemas import (
     Tables,
 )
 from casemart.session import run_together
-from casemart.sources.csv_files import read_csv, read_raw_csv
+from casemart.sources.csv_files import read_export, read_raw_csv
 from casemart.sources.dataset import (
     STORE_NAMES,
     read_classifier,
@@ -82,7 +82,7 @@ def extract_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = bundle_pages(read_table(spark, data_dir, PAGE_ARCHIVE), scratch_path(spark, "pages"))
     report = extract.extract_pages(spark, landing, scratch_path(spark, "extract"))
     log.info("%s", report)
-    return read_csv(spark, report.csv_folder, RAW)
+    return read_export(spark, report.csv_folder, RAW)
 
 
 def scan_request_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +239,7 @@ def denormalize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 43-column cleaned extract of the store, read back from its CSV files."""
-    return read_csv(spark, _cleaned_extract(spark, data_dir), CLEANED)
+    return read_export(spark, _cleaned_extract(spark, data_dir), CLEANED)
 
 
 def trace_cleaning_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,24 +5,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.parsing import NULL_TOKENS, tokens_to_null, type_records
-from casemart.operators.lookup import estimated_bytes
 from casemart.schemas import RAW, Table
-from casemart.sources.csv_splits import read_numbered_records, records_in
-from casemart.sources.files import check_replaceable, file_sizes
+from casemart.sources.csv_splits import read_numbered_records, records_in, without_ending
+from casemart.sources.files import check_replaceable
 
-# A file with quoted line breaks is read by a single task, so none may grow large.
+# Other tools read a file with quoted line breaks in a single task, so none may grow large.
 ROWS_PER_FILE = 250_000
 
-# A delivered file above this size is shared among tasks, at the price of a second pass over it.
-LARGE_FILE_BYTES = 256 * 2**20
-
 # Left to detect line ends itself, the parser would rewrite a CRLF inside a quoted field.
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
-_TEXT_FIELDS = f"{RAW.text_ddl}, _misfit string"
+
+# How Python writes the numbers that are not finite. Java's spellings are always understood.
+_NOT_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+
+# The character that `from_csv` takes for the end of a record.
+_END_MARK = chr(0xFFFF)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -42,20 +43,42 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read back exactly what `write_csv` wrote. A wrong header or a bad value fails the job."""
-    # With a null marker that occurs nowhere, only a bare empty field is null and `""` is text.
+def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Read back exactly what `write_csv` wrote, with one task for each of its bounded files."""
     return spark.read.csv(
-        path,
+        folder,
         schema=table.ddl,
         multiLine=True,
-        nullValue=uuid4().hex,
+        nullValue=_unused_text(),
         mode="FAILFAST",
         enforceSchema=False,
         **_DIALECT,
     )
 
 
+def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """The rows of a CSV file or folder with the columns of `table`. Tasks share a large file.
+
+    A bare empty field is null, `""` is empty text, and all other text stays as it is. Records end
+    in LF or CRLF. Another header, another number of fields or an unreadable value fails the job,
+    which names the file and the record.
+    """
+    header = F.from_csv(_record_text(), f"{table.text_ddl}, _misfit string", _parser_options())
+    declared = F.struct(*(F.lit(name) for name in table.columns), F.lit(None).cast("string"))
+    records = read_numbered_records(spark, path).toDF("_file", "_record_no", "text")
+    is_header = F.col("_record_no") == 0
+    records = records.withColumn("_other_header", F.when(is_header, header != declared))
+
+    other_header = F.format_string(f"%s lacks the header of {table.name}", "_file")
+    misfit = F.format_string("record %s of %s does not fit: %s", "_record_no", "_file", "_misfit")
+    is_row = (
+        F.when(F.col("_other_header"), F.raise_error(other_header))
+        .when(is_header | F.isnull("_misfit"), ~is_header)
+        .otherwise(F.raise_error(misfit))
+    )
+    return _with_fields(records, table.ddl).where(is_row).select(*table.columns)
+
+
 def read_raw_records(
     spark: SparkSession, path: str, null_tokens: Sequence[str] = NULL_TOKENS
 ) -> DataFrame:
@@ -64,18 +87,7 @@ def read_raw_records(
     Gives `file`, the 31 typed raw columns, `defect` (null for a good record) and the `text`
     that makes a record bad. Codes stay text, nothing is trimmed, and `null_tokens` become null.
     """
-    fields = spark.read.option("columnPruning", False).csv(
-        path,
-        schema=_TEXT_FIELDS,
-        multiLine=True,
-        columnNameOfCorruptRecord="_misfit",
-        recursiveFileLookup=True,
-        **_DIALECT,
-    )
-    large = F.col("bytes") > LARGE_FILE_BYTES
-    if estimated_bytes(fields) > LARGE_FILE_BYTES and file_sizes(spark, path).where(large).head():
-        return parse_raw_records(read_numbered_records(spark, path), null_tokens).drop("record_no")
-    return _typed(fields.selectExpr("_metadata.file_path AS file", "*"), null_tokens)
+    return parse_raw_records(read_numbered_records(spark, path), null_tokens).drop("record_no")
 
 
 def split_bodies(files: DataFrame) -> DataFrame:
@@ -85,10 +97,17 @@ def split_bodies(files: DataFrame) -> DataFrame:
 
 
 def parse_raw_records(texts: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
-    """Parse the `text` of numbered records as `read_raw_records` would. Number 0 is the header."""
-    options = {"escape": '"', "lineSep": "\n", "columnNameOfCorruptRecord": "_misfit"}
-    fields = F.inline(F.array(F.from_csv("text", _TEXT_FIELDS, options)))
-    return _typed(texts.where("record_no > 0").select("*", fields).drop("text"), null_tokens)
+    """Parse the `text` of numbered records as `read_raw_records` does. Number 0 is the header."""
+    origin = [name for name in texts.columns if name != "text"]
+    fields = _with_fields(texts.where("record_no > 0"), RAW.text_ddl)
+    fields = fields.selectExpr("*", "struct(unique_key, created_date, closed_date) AS _as_read")
+    records = type_records(tokens_to_null(fields, RAW.columns, null_tokens), time_separators=" T")
+    return records.selectExpr(
+        *origin,
+        *RAW.columns,
+        "IF(_misfit IS NULL, defect, 'wrong_field_count') AS defect",
+        "coalesce(_misfit, IF(defect IS NULL, NULL, to_json(_as_read))) AS text",
+    )
 
 
 def read_raw_csv(
@@ -100,22 +119,28 @@ def read_raw_csv(
     return records.where(check).selectExpr(*RAW.columns)
 
 
-def _typed(fields: DataFrame, null_tokens: Sequence[str]) -> DataFrame:
-    origin = [name for name in fields.columns if name not in (*RAW.columns, "_misfit")]
-    *leading, last = RAW.columns
-    # In a CRLF file the last field keeps its carriage return, and a blank line is not skipped.
-    fields = fields.selectExpr(
-        *origin,
-        *leading,
-        rf"TRIM(TRAILING '\r' FROM {last}) AS {last}",
-        "_misfit",
-        "struct(unique_key, created_date, closed_date) AS _as_read",
-    ).where("_misfit IS DISTINCT FROM ''")
-    records = type_records(tokens_to_null(fields, RAW.columns, null_tokens), time_separators=" T")
-    return records.selectExpr(
-        *origin,
-        *RAW.columns,
-        "IF(_misfit IS NULL, defect, 'wrong_field_count') AS defect",
-        r"""coalesce(TRIM(TRAILING '\r' FROM _misfit), IF(defect IS NULL, NULL, to_json(_as_read)))
-            AS text""",
-    )
+def _with_fields(records: DataFrame, ddl: str) -> DataFrame:
+    """Replace `text` by the fields of `ddl` and `_misfit`: the record itself if it does not fit."""
+    end_mark, stand_in = F.lit(_END_MARK), F.lit(_unused_text())
+    text = F.replace(_record_text(), end_mark, stand_in)
+    origin = [name for name in records.columns if name != "text"]
+
+    # As a generator, the parser runs once per record however many filters read its fields.
+    parsed = F.from_csv(text, f"{ddl}, _misfit string", _parser_options())
+    fields = records.select(*origin, F.inline(F.array(parsed)))
+    texts = [name for name, kind in fields.dtypes[len(origin) :] if kind == "string"]
+    return fields.withColumns({name: F.replace(name, stand_in, end_mark) for name in texts})
+
+
+def _record_text() -> Column:
+    return without_ending(F.col("text"), "\r")
+
+
+def _parser_options() -> dict[str, str]:
+    dialect = {"escape": '"', "nullValue": _unused_text(), "columnNameOfCorruptRecord": "_misfit"}
+    return dialect | _NOT_FINITE
+
+
+def _unused_text() -> str:
+    """As the null marker, this makes only a bare empty field null, and leaves `""` as text."""
+    return uuid4().hex

@@ -1,104 +1,167 @@
 """Finding the records in CSV text whose quoted fields may hold line breaks.
 
 Spark gives such a file to one task, since a task that starts midway cannot know whether it is
-inside quotes. Here each task first works out how its block would end in either case. Chaining
-those few answers tells every block how it really starts, and a second pass cuts out the records.
+inside quotes. Here each block of a large file is first scanned for either case. Chaining those few
+answers tells every block how it really starts, and a second pass cuts out its records. A file that
+fits into one block needs only that second pass, so all files are read alike, whatever their size.
+
+No record is stored or shuffled on the way, except the few that lie across two blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.errors import CasemartError
+from casemart.operators.lookup import estimated_bytes
+from casemart.session import moved_to, session_with
+from casemart.sources.quote_scan import RecordCutter, blocks_in
 from casemart.sources.scratch import materialize
 
+# A quote that never closes would make one record of all the rest of its file.
+MAX_RECORD_BYTES = 32 * 2**20
+
+_MIN_BLOCK_BYTES = 256 * 2**10
+_TOO_LONG = "record %s of %s is longer than %s bytes; it may lack a closing quote"
+
 # A quote opens a field only at its start. No pattern backtracks, so fields may have any length.
-_QUOTED = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_QUOTED}"?+)?+[^,\n]*+'
+_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\n]*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
-_ENDS_INSIDE_QUOTES = rf"\A(?:{_FIELD},)*+{_QUOTED}\z"
 
-_RECORDS_PER_BATCH = 10_000
+_OUTCOME = """file string, offset bigint, starts_inside boolean, ends_inside boolean, begun bigint,
+    head binary, tail binary"""
+
+
+class Start(NamedTuple):
+    """How a block starts, and the number of the last record that began before it."""
+
+    file: str
+    offset: int
+    starts_inside: bool
+    last_no: int
 
 
 def records_in(body: Column) -> Column:
     """The texts of a CSV file's records, header first. Empty lines are none."""
-    texts = F.regexp_extract_all(body, F.lit(_RECORD), 0)
+    texts = F.regexp_extract_all(without_ending(body, "\n"), F.lit(_RECORD), 0)
     return F.array_remove(F.array_remove(texts, ""), "\r")
 
 
-def read_numbered_records(spark: SparkSession, path: str) -> DataFrame:
+def without_ending(text: Column, mark: str) -> Column:
+    return F.when(text.endswith(mark), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def read_numbered_records(
+    spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """`file`, `record_no` and `text` of the records under `path`, with several tasks per file.
 
-    A file's header has the number 0. Empty lines are no records. Only the pieces of a record that
-    lies across two blocks are shuffled.
+    A file's header has the number 0. Empty lines are no records. One that is longer than
+    `max_record_bytes` fails the job.
+    """
+    lines = _read_lines(spark, path)
+    starts, seams = [], None
+    if (shared := lines.where("is_shared")).rdd.getNumPartitions():
+        outcomes = materialize(_try_both_starts(shared, max_record_bytes), "blocks")
+        sizes = outcomes.withColumns({end: F.length(end) for end in ("head", "tail")})
+        starts = list(_chain(sizes.collect(), max_record_bytes))
+        seams = _rejoin(outcomes, spark.createDataFrame(pa.table([*zip(*starts)], Start._fields)))
+
+    records = _cut(lines, starts, max_record_bytes)
+    reason = F.format_string(_TOO_LONG, "record_no", "file", F.lit(max_record_bytes))
+    refusal = F.when(F.length("text") > max_record_bytes, F.raise_error(reason))
+    records = records.withColumn("text", refusal.otherwise(F.col("text").cast("string")))
+    return records if seams is None else records.union(seams)
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` with its block's `file` and `offset`, and whether that file `is_shared`.
+
+    Spark sizes blocks by the cores that it has at the moment. Here the size is fixed once, so that
+    both passes see the same blocks even if executors come and go.
     """
-    line = F.col("value")
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        line.isin("", "\r").alias("is_empty"),
-        line.rlike(_ENDS_INSIDE_QUOTES).alias("opens"),
-        F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES).alias("stays_open"),
-        line,
+    options = {"lineSep": "\n", "recursiveFileLookup": True}
+    files, settings = spark.read.text(path, **options), spark._jsparkSession.sessionState().conf()
+    work = estimated_bytes(files) + len(files.inputFiles()) * settings.filesOpenCostInBytes()
+    share = max(work // spark.sparkContext.defaultParallelism, _MIN_BLOCK_BYTES)
+    size = min(share, settings.filesMaxPartitionBytes())
+    fixed = {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.minPartitionNum": "1"}
+    lines = session_with(spark, fixed).read.text(path, **options)
+    lines = lines.selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS offset",
+        r"binary(value || '\n') AS line",
+        f"_metadata.file_size > {size} AS is_shared",
     )
+    return moved_to(spark, lines)
 
-    # Nested, so that they are shipped by value and executors need not have this package installed.
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[tuple]]]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        return groupby(rows, itemgetter(0, 1))
-
-    def try_both_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (file, offset), rows in blocks(batches):
-            inside, records = [False, True], [0, 0]
-            for _, _, is_empty, opens, stays_open in rows:
-                for case in (0, 1):
-                    records[case] += not (inside[case] or is_empty)
-                    inside[case] = stays_open if inside[case] else opens
-            outcome = {"file": file, "offset": offset, "inside": inside, "records": records}
-            yield pa.RecordBatch.from_pylist([outcome])
-
-    outcomes = "file string, offset bigint, inside array<boolean>, records array<bigint>"
-    one_per_block = lines.drop("value").mapInArrow(try_both_starts, outcomes).collect()
-    starts = spark.sparkContext.broadcast(_chain(one_per_block))
-
-    def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for block, rows in blocks(batches):
-            inside, number = starts.value[block]
-            begun_here, texts = not inside, []
-            for _, _, is_empty, opens, stays_open, text in rows:
-                if inside or not is_empty:
-                    number += not inside
-                    texts.append(text)
-                    if not (inside := stays_open if inside else opens):
-                        yield *block, number, "\n".join(texts), begun_here
-                        begun_here, texts = True, []
-            if texts:
-                yield *block, number, "\n".join(texts), False
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["file", "offset", "record_no", "text", "is_whole"]
-        for batch in batched(pieces_of(batches), _RECORDS_PER_BATCH):
-            yield pa.record_batch(list(zip(*batch)), names)
+def _try_both_starts(lines: DataFrame, limit: int) -> DataFrame:
+    """Two rows per block: what it holds if it starts outside quotes, and if inside."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (file, offset), parts in blocks_in(batches):
+            cutters = {inside: RecordCutter(inside, limit) for inside in (False, True)}
+            for part in parts:
+                for cutter in cutters.values():
+                    cutter.cut(part)
+            rows = [
+                (file, offset, inside, cutter.inside, cutter.begun, cutter.head, cutter.tail)
+                for inside, cutter in cutters.items()
+            ]
+            yield pa.record_batch([*zip(*rows)], [f.split()[0] for f in _OUTCOME.split(",")])
 
-    columns = "file string, offset bigint, record_no bigint, text string, is_whole boolean"
-    pieces = materialize(lines.mapInArrow(cut, columns), "records")
-    in_order = F.expr(r"array_join(array_sort(collect_list(struct(offset, text))).text, '\n')")
-    rejoined = pieces.where("NOT is_whole").groupBy("file", "record_no").agg(in_order)
-    return pieces.where("is_whole").select("file", "record_no", "text").union(rejoined)
+    return lines.mapInArrow(scan, _OUTCOME)
 
 
-def _chain(outcomes: Iterable[Row]) -> dict[tuple[str, int], tuple[bool, int]]:
-    """For each block: whether it starts inside quotes, and the number of the last record begun."""
-    starts = {}
+def _chain(outcomes: Iterable[Row], limit: int) -> Iterator[Start]:
+    """Follow each file from block to block, given the sizes of their heads and tails."""
     for file, blocks in groupby(sorted(outcomes), itemgetter("file")):
-        inside, number = False, -1
-        for block in blocks:
-            starts[file, block.offset] = inside, number
-            inside, number = block.inside[inside], number + block.records[inside]
-    return starts
+        inside, number, open_bytes = False, -1, 0
+        for offset, cases in groupby(blocks, itemgetter("offset")):
+            yield Start(file, offset, inside, number)
+            block = list(cases)[inside]
+            ending = open_bytes + block.head
+            open_bytes = block.tail + (0 if block.head else open_bytes)
+            for record_no, size in ((number, ending), (number + block.begun, open_bytes)):
+                if size > limit + 1:
+                    raise CasemartError(_TOO_LONG % (record_no, file, limit))
+            inside, number = block.ends_inside, number + block.begun
+
+
+def _rejoin(outcomes: DataFrame, starts: DataFrame) -> DataFrame:
+    """The records that do not end in the block where they begin."""
+    pieces = outcomes.join(starts, ["file", "offset", "starts_inside"]).selectExpr(
+        "file", "offset", "stack(2, last_no, head, last_no + begun, tail) AS (record_no, piece)"
+    )
+    in_order = "array_join(array_sort(collect_list(struct(offset, string(piece) text))).text, '')"
+    text = without_ending(F.expr(in_order), "\n")
+    return pieces.where("length(piece) > 0").groupBy("file", "record_no").agg(text)
+
+
+def _cut(lines: DataFrame, starts: Iterable[Start], limit: int) -> DataFrame:
+    """The records that lie within one block."""
+    known = lines.sparkSession.sparkContext.broadcast({start[:2]: start[2:] for start in starts})
+
+    def numbered(file: str, first: int, texts: pa.Array) -> pa.RecordBatch:
+        columns = [pa.repeat(file, len(texts)), first + np.arange(len(texts)), texts]
+        return pa.record_batch(columns, ["file", "record_no", "text"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (file, offset), parts in blocks_in(batches):
+            inside, last_no = known.value[file, offset] if offset else (False, -1)
+            cutter = RecordCutter(inside, limit)
+            for part in parts:
+                yield numbered(file, last_no + 1 + cutter.whole, cutter.cut(part))
+            if cutter.tail and (file, offset) not in known.value:
+                yield numbered(file, cutter.whole, pa.array([cutter.tail[:-1]]))
+
+    return lines.mapInArrow(cut, "file string, record_no bigint, text binary")

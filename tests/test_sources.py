@@ -59,7 +59,8 @@ def test_csv_keeps_every_text_time_and_number(spark, tmp_path):
     rows = [(text, times[n % 3], numbers[n % 5], text) for n, text in enumerate(texts)]
     original = frame(spark, table.ddl, [*rows, (None, None, None, None)])
     write_csv(original, str(tmp_path / "csv"))
-    assert_same_rows(read_csv(spark, str(tmp_path / "csv"), table), original)
+    for read in (read_csv, csv_files.read_export):
+        assert_same_rows(read(spark, str(tmp_path / "csv"), table), original)
 
 
 def test_csv_replaces_an_earlier_export_but_no_other_files(spark, tmp_path):
@@ -99,16 +100,13 @@ def test_a_file_read_in_any_blocks_gives_pythons_records(spark, tmp_path):
             assert texts(read_numbered_records(spark, str(tmp_path))) == dict(enumerate(records))
 
 
-def test_large_files_are_shared_among_tasks_with_the_same_result(
-    spark, awkward_data, tmp_path, monkeypatch
-):
+def test_large_files_are_shared_among_tasks_with_the_same_result(spark, awkward_data, tmp_path):
     for file in pq.read_table(table_path(awkward_data, FILE_ARCHIVE)).to_pylist():
         (tmp_path / f"{file['file_id']}.csv").write_text(file["body"] or "", newline="")
-    whole = read_raw_records(spark, str(tmp_path)).drop("text").toArrow()
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 3000)
+    whole = read_raw_records(spark, str(tmp_path)).toArrow()
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        split = read_raw_records(spark, str(tmp_path)).drop("text")
-    assert len(split.inputFiles()) > len(list(tmp_path.iterdir()))
+        split = read_raw_records(spark, str(tmp_path))
+    assert split.rdd.getNumPartitions() > len(list(tmp_path.iterdir()))
     assert_same_rows(split, whole)
 
 

@@ -16,6 +16,7 @@ from casemart.errors import CasemartError
 from casemart.functions.outcomes import STANDARD_FALLBACK, Classifier
 from casemart.operators.folding import Folding
 from casemart.plans import audit, backfill, clean, extract, normalize, reports, stages, star
+from casemart.plans.handover import migrate_cleaned_file
 from casemart.plans.raw import PAGE_SIZE, Scope
 from casemart.plans.repair import repair_store
 from casemart.plans.sync import sync_star
@@ -100,6 +101,13 @@ def _migrate_csv(spark: SparkSession, options: Namespace) -> object:
     return {table.name: rows for table, rows in counts.items()}
 
 
+def _migrate_cleaned(spark: SparkSession, options: Namespace) -> object:
+    """Take over one large cleaned CSV file, as a typed table and a loaded star."""
+    choices = {"strict": options.strict, "compat": options.compat}
+    counts = migrate_cleaned_file(spark, options.file, options.star, **choices).row_counts()
+    return {table.name: rows for table, rows in counts.items()}
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> object:
     """Copy the newest raw requests in batches, going on from the last cursor."""
     sizes = {"page_size": options.page_size, "batches": options.batches}
@@ -221,6 +229,8 @@ def _parser() -> ArgumentParser:
     compat.add_argument("--compat", action="store_true", help="reproduce the legacy figures")
     replace = ArgumentParser(add_help=False)
     replace.add_argument("--replace", action="store_true", help="empty the tables first")
+    strict = ArgumentParser(add_help=False)
+    strict.add_argument("--strict", action="store_true", help="stop if a request cannot be keyed")
     shown = ArgumentParser(add_help=False)
     shown.add_argument("--output", metavar="NEW_FOLDER", help="write the whole result as Parquet")
     shown.add_argument("--rows", type=int, default=200, help="how many rows to print otherwise")
@@ -245,6 +255,7 @@ def _parser() -> ArgumentParser:
     add(_extract, "pages folder", scope)
     add(_import_csv, "files folder")
     add(_migrate_csv, "file folder")
+    add(_migrate_cleaned, "file star", strict, compat)
     batches = add(_backfill, "raw folder", scope, shown)
     batches.add_argument("--page-size", type=int, default=PAGE_SIZE)
     batches.add_argument("--batches", type=int, default=backfill.BATCHES_PER_RUN)
@@ -255,8 +266,7 @@ def _parser() -> ArgumentParser:
     add(_unlocated, "store", shown)
     add(_preview, "store", rules, folding, compat)
     add(_clean, "store folder", rules, folding, compat)
-    load = add(_star, "cleaned star", replace, compat)
-    load.add_argument("--strict", action="store_true", help="stop if a request cannot be keyed")
+    add(_star, "cleaned star", replace, strict, compat)
     add(_sync, "store star", rules, folding, compat, shown)
     add(_report, "star", shown).add_argument("--by", choices=reports.REPORTS)
     add(_audit_store, "store", shown)

@@ -505,6 +505,10 @@ SELECT {", ".join(FLAT.columns)}, hours / 24 AS waittime, {_CALENDAR_PARTS},
 FROM folded""",
 )
 
+CLEANED_WITH_FACTS = f"""
+SELECT *, channel IS NOT NULL AND agency_code IS NOT NULL AND agency_name IS NOT NULL AS is_fact
+FROM ({CLEAN_REQUESTS})"""
+
 REJECTED_REQUESTS = statement(
     FACTS,
     """

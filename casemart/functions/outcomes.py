@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.errors import CasemartError
+from casemart.functions.phrase_index import places_of_phrases
 from casemart.operators.lookup import broadcast_limit, estimated_bytes
 
 # The standard outcomes in order of priority, each with the stock phrases that signal it.
@@ -65,7 +66,7 @@ STANDARD_PHRASES = {
 }
 STANDARD_FALLBACK = "NO_VIOLATION_FOUND"
 
-# Up to this many rules are compiled into the query one by one. More are matched as one array.
+# Up to this many rules are compiled into the query one by one. More are matched by an index.
 COMPILED_RULES = 64
 
 # Rules reach the executors even if broadcast joins are off, up to Spark's default size for those.
@@ -111,8 +112,7 @@ class Classifier:
             for place, rule in enumerate(rules, start=1):
                 first_match = first_match.when(text.contains(rule.phrase), place)
         else:
-            phrases = _array([rule.phrase for rule in rules], "string")
-            first_match = F.array_position(F.transform(phrases, text.contains), True).cast("int")
+            first_match = F.get(places_of_phrases(text, [rule.phrase for rule in rules], 1), 0)
         matched = _lowered(requests).withColumn("_place", F.coalesce(first_match, F.lit(0)))
 
         ids = _array([None, *(rule.rule_id for rule in rules)], "bigint")
@@ -122,10 +122,14 @@ class Classifier:
 
     def list_matches(self, requests: DataFrame) -> DataFrame:
         """Add `rule_ids`: all matching rules, lowest first, as comma-separated text."""
-        pairs = [{"id": str(rule.rule_id), "phrase": rule.phrase} for rule in sorted(self.rules)]
-        rules = _array(pairs, "struct<id: string, phrase: string>")
-        ids = F.filter(rules, lambda rule: F.col("_lowered").contains(rule.phrase)).id
-        return _lowered(requests).withColumn("rule_ids", F.array_join(ids, ",")).drop("_lowered")
+        rules, text = sorted(self.rules), F.col("_lowered")
+        if len(rules) <= COMPILED_RULES:
+            ids = [F.when(text.contains(rule.phrase), str(rule.rule_id)) for rule in rules]
+        else:
+            names = _array([None, *(str(rule.rule_id) for rule in rules)], "string")
+            places = places_of_phrases(text, [rule.phrase for rule in rules])
+            ids = [F.transform(places, lambda place: F.get(names, place))]
+        return _lowered(requests).withColumn("rule_ids", F.concat_ws(",", *ids)).drop("_lowered")
 
 
 def _array(values: list, kind: str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import statistics
 from datetime import date
 
@@ -100,6 +101,25 @@ def test_any_number_of_rules_classify(spark):
     assert tuples(listed, "rule_ids") == [("0,10000",)]
 
 
+@pytest.mark.parametrize("count", [40, 400])
+@pytest.mark.parametrize("has_empty_phrase", [False, True])
+def test_indexed_and_compiled_rules_equal_a_plain_search(spark, count, has_empty_phrase):
+    """Made-up phrases of few letters repeat, overlap and contain each other."""
+    chance = random.Random(count)
+    phrases = ["".join(chance.choices("ab é😀", k=chance.randint(3, 6))) for _ in range(count)]
+    phrases[count // 2] = "" if has_empty_phrase else phrases[0]
+    rules = [Rule(3 * place, f"B{place % 7}", phrase) for place, phrase in enumerate(phrases)]
+    texts = [None, *("".join(chance.choices("aAb É😀", k=n % 40)) for n in range(300))] * 2
+    matching = [[r for r in rules if t is not None and r.phrase in t.lower()] for t in texts]
+
+    classifier = Classifier(tuple(reversed(rules)), fallback="NONE")
+    expected = [own[0][:2] if own else (None, "NONE") for own in matching]
+    assert classified(spark, texts, classifier) == expected
+    requests = frame(spark, "n int, resolution_description string", enumerate(texts))
+    listed = [row.rule_ids for row in sorted(classifier.list_matches(requests).collect())]
+    assert listed == [",".join(str(rule.rule_id) for rule in own) for own in matching]
+
+
 def test_rules_that_are_too_large_to_broadcast_are_refused(spark):
     rules = spark.range(10**6).selectExpr("id rule_id", "'A' bucket_name", "'a phrase' phrase")
     with pytest.raises(CasemartError, match="autoBroadcastJoinThreshold"):

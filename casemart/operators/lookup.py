@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 
 from casemart.errors import SchemaError
+from casemart.operators.hot_keys import find_hot_keys, known_hot_keys
+from casemart.operators.key_ranges import in_key_ranges, on_number_line
 
-# A key with this share of the rows is always found to be hot; at most 1 / share keys are.
-HOT_KEY_SHARE = 0.002
 MAX_SALTS = 2048
 
 
+class Buckets(NamedTuple):
+    """A table whose `rows` lie in `count` hash buckets of its `key`, but for a small `rest`."""
+
+    rows: DataFrame
+    rest: DataFrame
+    key: str
+    count: int
+
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> Buckets:
+        return self._replace(rows=change(self.rows), rest=change(self.rest))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the size of `rows`, as Spark derives it from their files, allows a broadcast."""
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
@@ -49,13 +61,16 @@ def lookup(
     *,
     nulls_match: bool = False,
     keys_like: DataFrame | None = None,
+    hot_hashes: Sequence[int] | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` that is unique in the columns `on`, adding its other columns.
 
-    `how` is left, inner, left_semi or left_anti. A small table is broadcast. Otherwise one pass
-    over the key columns finds the hot keys, whose rows are then spread over many tasks, each
-    with a copy of the matching table row. That pass reads `keys_like` if given: a frame that is
-    cheaper than `rows` and has about the same keys. It affects only the speed.
+    `how` is left, inner, left_semi or left_anti. A small table is broadcast. Otherwise the rows of
+    a hot key are spread over many tasks, each with a copy of the matching table row.
+
+    Hot keys are known from the write of a stored key column, or given as `hot_hashes`, their
+    `xxhash64`. Failing that, one pass over the key columns finds them. It reads `keys_like` if
+    given: a frame that is cheaper than `rows` and has about the same keys.
     """
     our_types, their_types = dict(rows.dtypes), dict(table.dtypes)
     if differing := [name for name in on if our_types[name] != their_types[name]]:
@@ -63,9 +78,13 @@ def lookup(
     if is_small(table):
         return _equi_join(rows, F.broadcast(table), on, how, nulls_match)
 
-    keys = (rows if keys_like is None else keys_like).select(F.xxhash64(*on).alias("hash"))
-    hot = keys.stat.freqItems(["hash"], HOT_KEY_SHARE).first()[0]
-    is_hot = f"_hash IN ({', '.join(f'{key}L' for key in hot) or 'NULL'})"
+    if len(on) == 1 and (known := known_hot_keys(rows, on[0])) is not None:
+        hot = [f"xxhash64({our_types[on[0]]}({key}))" for key in ("NULL", *known)]
+    else:
+        if hot_hashes is None:
+            hot_hashes = find_hot_keys(rows if keys_like is None else keys_like, F.xxhash64(*on))
+        hot = [f"{key}L" for key in hot_hashes]
+    is_hot = f"_hash IN ({', '.join(hot) or 'NULL'})"
     salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
 
     # The first column is usually an id, and the input partition separates even identical rows.
@@ -82,6 +101,30 @@ def lookup(
     return rows.join(table, matches, how).drop("_route", "_their_route", *theirs)
 
 
+def lookup_in_buckets(rows: DataFrame, table: Buckets) -> DataFrame:
+    """A left `lookup` by a bigint key, in which only `rows` are shuffled.
+
+    A bucket cannot be split, so the rows of a hot or null key are scattered over all buckets, where
+    they match nothing. They find their few table rows by a broadcast, which also brings the `rest`.
+    """
+    key = table.key
+    if (hot := known_hot_keys(rows, key)) is None:
+        hot = find_hot_keys(rows, F.col(key))
+    is_hot = f"{key} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
+    scattered = f"xxhash64({rows.columns[0]}, spark_partition_id())"
+    routed = rows.selectExpr("*", f"IF({key} IS NULL OR {is_hot}, {scattered}, {key}) AS _route")
+
+    added = [name for name in table.rows.columns if name != key]
+    bucketed, (theirs,) = _keys_renamed(table.rows, [key])
+    matches = F.expr(f"_route = {theirs} AND {key} BETWEEN {theirs} AND {theirs}")
+    joined = routed.repartition(table.count, "_route").join(bucketed, matches, "left").drop(theirs)
+
+    others = table.rows.where(is_hot).union(table.rest)
+    others = F.broadcast(others.select(key, F.struct(*added).alias("_other")))
+    joined = _equi_join(joined, others, [key], "left", nulls_match=False)
+    return joined.selectExpr(*rows.columns, *(f"coalesce({n}, _other.{n}) AS {n}" for n in added))
+
+
 def require(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fail the job that reads a null in one of `columns`, such as a key that a lookup missed."""
     return rows.withColumns(
@@ -92,16 +135,18 @@ def require(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def rows_with_keys(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of a large stored `table` whose key occurs in `batch`. Null equals null.
 
-    Request numbers and times rise as a table grows, so the batch's range of the first key
-    column is pushed down to the scan, where it skips the old files.
+    A stored table lies in ranges of its first key column. If that holds numbers or times, a few
+    ranges that cover the batch are pushed down to the scan, which skips the files and pages outside
+    them. Keys that prove small enough are broadcast, so that no stored row is shuffled.
     """
-    leading = on[0]
-    kind = batch.schema[leading].dataType
-    if isinstance(kind, (IntegralType, DateType, TimestampNTZType)):
-        low, high = batch.selectExpr(f"string(min({leading}))", f"string(max({leading}))").first()
-        in_range = F.col(leading).between(F.lit(low).cast(kind), F.lit(high).cast(kind))
-        table = table.where(in_range | F.col(leading).isNull())
-    return _equi_join(table, batch.select(*on), on, "left_semi", nulls_match=True)
+    keys = batch.select(*on)
+    if not is_small(table) and (number := on_number_line(keys, on[0])) is not None:
+        size = F.sum(F.octet_length(F.concat_ws("", *on)) + 16 * len(on))
+        median, key_bytes = keys.agg(F.approx_percentile(number, 0.5, 100), size).first()
+        table = table.where(in_key_ranges(keys, on[0], median))
+        if (key_bytes or 0) <= broadcast_limit(batch.sparkSession):
+            keys = F.broadcast(keys)
+    return _equi_join(table, keys, on, "left_semi", nulls_match=True)
 
 
 def rows_without_keys(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:

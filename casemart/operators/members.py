@@ -15,10 +15,14 @@ from casemart.sources.scratch import materialize
 
 
 class Members(NamedTuple):
-    """A batch's members: those to be stored, and the natural key and id of every one."""
+    """A batch's members: those to be stored, and the natural key and id of every one.
+
+    `hot_hashes` are the `xxhash64` of the natural keys that hold many of its rows, if counted.
+    """
 
     new: DataFrame
     ids: DataFrame
+    hot_hashes: Sequence[int] | None = None
 
 
 def assign_ids(

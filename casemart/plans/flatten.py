@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
+from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.parsing import nan_to_null
 from casemart.functions.times import whole_seconds
-from casemart.operators.lookup import lookup
+from casemart.operators.lookup import is_small, lookup, lookup_in_buckets
 from casemart.schemas import (
     AGENCY,
     BOROUGH,
@@ -21,6 +22,7 @@ from casemart.schemas import (
     Table,
     Tables,
 )
+from casemart.sources.buckets import read_buckets
 
 # The times are compared, not the wait: half a second too early would be cut to a wait of 0.
 HAS_VALID_WAIT = "closed_timestamp >= created_timestamp"
@@ -45,17 +47,23 @@ def with_attributes(
 
     Spark keeps a left join even if none of its columns is used, so only the parents that are
     needed are joined, each cut down to the columns that are. `rewrite` is applied to each table
-    before the joins, where it meets a parent's value once and not once per request.
+    before the joins, where it meets a parent's value once and not once per request. A large parent
+    that lies in buckets is joined where it lies.
     """
     wanted = set(attributes) | ({"borough_id"} if "borough_name" in attributes else set())
     rows = rewrite(requests)
     for table in parents:
         flat_names = {name: _FLAT_NAMES.get(name, name) for name in table.columns[1:]}
         columns = [f"{name} AS {flat}" for name, flat in flat_names.items() if flat in wanted]
-        if columns:
-            parent = rewrite(store[table].selectExpr(table.key, *columns))
+        if not columns:
+            continue
+        narrowed = methodcaller("selectExpr", table.key, *columns)
+        parent = narrowed(store[table])
+        if table is LOCATION and not is_small(parent) and (buckets := read_buckets(store, table)):
+            rows = lookup_in_buckets(rows, buckets.transform(narrowed).transform(rewrite))
+        else:
             keys_like = requests if table.key in requests.columns else rows
-            rows = lookup(rows, parent, [table.key], keys_like=keys_like)
+            rows = lookup(rows, rewrite(parent), [table.key], keys_like=keys_like)
     return rows
 
 

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.parsing import nan_to_null
 from casemart.functions.text import first_token
-from casemart.operators.lookup import lookup, rows_with_keys, rows_without_keys
+from casemart.operators.hot_keys import count_frequent, frequent_counts
+from casemart.operators.lookup import has_small_inputs, lookup, rows_with_keys, rows_without_keys
 from casemart.operators.members import Members, assign_ids, highest_id_per_value
 from casemart.operators.ranking import first_per_key
 from casemart.plans.raw import raw_order
@@ -28,9 +29,10 @@ from casemart.schemas import (
     Tables,
 )
 from casemart.session import run_together
+from casemart.sources.buckets import keep_bucketed
 from casemart.sources.csv_files import read_raw_csv
 from casemart.sources.layer import Layer, Load, Snapshot
-from casemart.sources.scratch import materialize
+from casemart.sources.scratch import materialize, materialize_measured
 
 # The raw columns that have another name in the store.
 STORE_COLUMNS = {
@@ -116,6 +118,7 @@ def add_requests(load: Load, raw: DataFrame, compat: bool = False) -> dict[Table
     rows = in_store_terms(raw)
     members = find_members(rows, load, compat=compat)
     added = load.append_all(new_parent_rows(members))
+    keep_bucketed(load, LOCATION)
 
     requests = first_per_key(rows, ["request_id"], _ORDER)
     if load.has_data(SERVICE_REQUEST):
@@ -155,11 +158,14 @@ def find_members(
     def members_of(table: Table, candidates: DataFrame) -> dict[Table, Members]:
         key, order = NATURAL_KEYS[table], _deciding_order(table)
         whole_board = ["community_board"] if compat and table is LOCATION else []
-        firsts = first_per_key(_only(candidates, order, key), key + whole_board, order)
+        first_rows = partial(first_per_key, keys=key + whole_board, order=order)
+        candidates = _only(candidates, order, key)
         if table is LOCATION:
-            firsts = materialize(firsts)
+            firsts, hot = _stored_with_hot_hashes(first_rows, candidates, key)
+        else:
+            firsts, hot = first_rows(candidates), None
         stored = stored_members(store, table) if store.has_data(table) else None
-        return {table: assign_ids(firsts, key, order, table.key, stored)}
+        return {table: assign_ids(firsts, key, order, table.key, stored)._replace(hot_hashes=hot)}
 
     def lookup_members() -> dict[Table, Members]:
         small = [table for table in tables if table in LOOKUP_TABLES]
@@ -184,8 +190,8 @@ def link_members(
 ) -> DataFrame:
     """Add the ids of each request's agency, complaint, location and park."""
     for table in SERVICE_REQUEST.parents:
-        ids, key = members[table].ids, NATURAL_KEYS[table]
-        requests = lookup(requests, ids, key, nulls_match=True, keys_like=keys_like)
+        (_, ids, hot), key = members[table], NATURAL_KEYS[table]
+        requests = lookup(requests, ids, key, nulls_match=True, keys_like=keys_like, hot_hashes=hot)
     return requests
 
 
@@ -232,6 +238,19 @@ def shadowed_members(store: Tables) -> DataFrame:
     return reduce(DataFrame.union, parts).toDF("table_name", "member_id", "found_id", "requests")
 
 
+def _stored_with_hot_hashes(
+    reduced: Callable[[DataFrame], DataFrame], rows: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, list[int]]:
+    """Store `reduced(rows)`. The same pass finds the hot values of `key`; a small batch has none."""
+    if has_small_inputs(rows):
+        return materialize(reduced(rows)), []
+    seen, counts = Observation(), count_frequent(F.xxhash64(*key)).alias("keys")
+    watched = rows.observe(seen, F.count("*").alias("rows"), counts)
+    stored, count = materialize_measured(reduced(watched), F.count("*"))
+    frequent = frequent_counts(seen.get["keys"], seen.get["rows"]) if count else []
+    return stored, [value for value, _ in frequent]
+
+
 def _deciding_order(table: Table) -> list[str]:
     """The raw order up to the table's last column. Two members differ by then at the latest."""
     own = [place for place, term in enumerate(_ORDER) if term.split()[0] in table.columns]

@@ -6,6 +6,7 @@ star is at hand. Both ways give the same figures.
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -29,6 +30,8 @@ from casemart.schemas import (
     Table,
     Tables,
 )
+from casemart.sources.layer import Snapshot
+from casemart.sources.layout import read_days
 
 MEASURES = "count bigint, stdev_waittime_hours double, mean_waittime_hours double"
 ALL_REPORTS = Table("wait_time_reports", f"report string, group_value string, {MEASURES}")
@@ -55,10 +58,23 @@ REPORTS = {
 
 
 def run_reports(
-    spark: SparkSession, star_folder: str, names: Sequence[str] = tuple(REPORTS)
+    spark: SparkSession,
+    star_folder: str,
+    names: Sequence[str] = tuple(REPORTS),
+    days: Column | str | None = None,
 ) -> DataFrame:
-    """The named reports from the star stored in `star_folder`."""
-    return reports_from_star(star_layer(spark, star_folder).read(), names)
+    """The named reports from the star stored in `star_folder`, or from its part for some `days`."""
+    star = star_layer(spark, star_folder).read()
+    return reports_from_star(star if days is None else star_of_days(star, days), names)
+
+
+def star_of_days(star: Snapshot, days: Column | str) -> Tables:
+    """The star with only the facts whose creation date meets a condition on the date dimension.
+
+    An example is `year = 2025 AND month = 11`. Only the fact files of those months are read.
+    """
+    facts = read_days(FACT, star.paths[FACT], star[DIM_DATE].where(days))
+    return ChainMap({FACT: facts}, star)
 
 
 def reports_from_star(star: Tables, names: Sequence[str] = tuple(REPORTS)) -> DataFrame:

@@ -15,6 +15,8 @@ class Table:
 
     The first column is the primary key. A foreign key has the name of its parent's key. A table
     whose rows get replaced is `ranged_by` a column: each of its files holds one range of that.
+    One that is `dated_by` a date dimension has a folder per month. The frequent values of the
+    foreign key that a table is `skewed_by` are counted as it is written.
     """
 
     name: str
@@ -23,6 +25,8 @@ class Table:
     unique: tuple[str, ...] = ()
     parents: tuple[Table, ...] = ()
     ranged_by: str | None = None
+    dated_by: Table | None = None
+    skewed_by: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -91,6 +95,7 @@ SERVICE_REQUEST = Table(
     """,
     parents=(AGENCY, COMPLAINT, LOCATION, PARK),
     ranged_by="request_id",
+    skewed_by="location_id",
 )
 STORE_TABLES = (AGENCY, COMPLAINT, BOROUGH, PARK, LOCATION, SERVICE_REQUEST)
 
@@ -150,5 +155,6 @@ FACT = Table(
     required=("date_key", "agency_key", "wait_time_hours", "wait_time_days"),
     parents=DIMENSIONS,
     ranged_by="fact_id",
+    dated_by=DIM_DATE,
 )
 STAR_TABLES = (*DIMENSIONS, FACT)

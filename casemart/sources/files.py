@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -40,6 +41,48 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def plain_path(uri: str) -> str:
+    """A file's path as `qualified` writes it, from the URI under which Spark reports it."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The entries of a folder, if it exists, without those that readers of tables skip."""
+    system, location = locate(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is free. A local file's checksum stays behind."""
+    (system, old), (_, new) = locate(spark, source), locate(spark, target)
+    if system.getUri().getScheme() == "file":
+        system = system.getRawFileSystem()
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise ConcurrentLoadError(f"{source} could not be moved to {target}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that must be new."""
+    system, location = locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
 def file_sizes(spark: SparkSession, path: str) -> DataFrame:
     """The `path` and `bytes` of each file under `path` that is not empty, without reading any."""
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
@@ -78,21 +121,13 @@ class Journal:
         number = self._highest_number()
         if number == 0:
             return 0, {}
-        system, location = locate(self.spark, self._path(number))
-        stream = system.open(location)
-        try:
-            return number, json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return number, json.loads(read_text(self.spark, self._path(number)))
 
     def record(self, number: int, entry: dict[str, Any]) -> None:
         """Add entry `number`, failing if another job has added it first."""
-        system, draft = locate(self.spark, f"{self.folder}/_draft-{uuid4().hex}")
-        stream = system.create(draft, False)
-        try:
-            stream.write(json.dumps(entry, indent=1).encode())
-        finally:
-            stream.close()
+        aside = f"{self.folder}/_draft-{uuid4().hex}"
+        write_text(self.spark, aside, json.dumps(entry, indent=1))
+        system, draft = locate(self.spark, aside)
         _, target = locate(self.spark, self._path(number))
         if system.exists(target) or not system.rename(draft, target):
             raise ConcurrentLoadError(f"another job has written {self._path(number)}")

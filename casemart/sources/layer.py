@@ -11,18 +11,17 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
-from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.errors import SchemaError
-from casemart.operators.lookup import has_small_inputs, rows_with_keys, rows_without_keys
+from casemart.operators.lookup import rows_with_keys, rows_without_keys
 from casemart.schemas import Table, Tables
 from casemart.session import run_together
-from casemart.sources.files import Journal, qualified
+from casemart.sources import layout
+from casemart.sources.files import Journal, plain_path, qualified
 from casemart.sources.scratch import scratch_scope
 
 SMALL_FILE_BYTES = 8 * 2**20
@@ -33,7 +32,8 @@ _JOURNAL = "_loads"
 class Snapshot(Mapping[Table, DataFrame]):
     """Tables as they stood at one moment, each read with its declared schema.
 
-    `notes` holds what a job published along with them, such as its cursor.
+    `notes` holds what a job published along with them, such as its cursor, and `writes` what is
+    known about the folders that they lie in.
     """
 
     def __init__(
@@ -41,13 +41,15 @@ class Snapshot(Mapping[Table, DataFrame]):
         spark: SparkSession,
         paths: Mapping[Table, Sequence[str]],
         notes: Mapping[str, Any] | None = None,
+        writes: layout.Writes | None = None,
     ) -> None:
         self.spark = spark
         self.paths = {table: list(parts) for table, parts in paths.items()}
         self.notes = dict(notes or {})
+        self.writes = dict(writes or {})
 
     def __getitem__(self, table: Table) -> DataFrame:
-        return _read(self.spark, table, self.paths[table])
+        return self.rows_in(table, self.paths[table])
 
     def __iter__(self) -> Iterator[Table]:
         return iter(self.paths)
@@ -58,10 +60,13 @@ class Snapshot(Mapping[Table, DataFrame]):
     def has_data(self, table: Table) -> bool:
         return bool(self.paths[table])
 
+    def rows_in(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        return layout.read(self.spark, table, paths, self.writes)
+
     def appended_since(self, earlier: Snapshot, table: Table) -> DataFrame:
         """The rows appended to `table` after the `earlier` snapshot, found without a join."""
         known = set(earlier.paths[table])
-        return _read(self.spark, table, [path for path in self.paths[table] if path not in known])
+        return self.rows_in(table, [path for path in self.paths[table] if path not in known])
 
     def row_counts(self) -> dict[Table, int]:
         filled = [table for table in self if self.has_data(table)]
@@ -75,8 +80,9 @@ class Snapshot(Mapping[Table, DataFrame]):
         return self
 
     def _verify(self, table: Table) -> None:
+        reader = self.spark.read.option("recursiveFileLookup", bool(table.dated_by))
         try:
-            found = self.spark.read.parquet(*self.paths[table]).dtypes
+            found = reader.parquet(*self.paths[table]).dtypes
         except AnalysisException as error:
             raise SchemaError(f"table {table.name} is missing: {error.getMessage()}") from error
         _check_columns(table, dict(found))
@@ -86,23 +92,20 @@ class Load(Snapshot):
     """A load in progress. Reading from it shows its own changes; nobody else sees them yet."""
 
     def __init__(self, start: Snapshot, folder: str) -> None:
-        super().__init__(start.spark, start.paths, start.notes)
+        super().__init__(start.spark, start.paths, start.notes, start.writes)
         self.start = start
-        self._folder = folder
+        self.folder = folder
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add `rows` to `table` and return their number."""
         rows = rows.selectExpr(*table.columns)
         _check_columns(table, dict(rows.dtypes))
-        if table.ranged_by and not _fits_one_range(rows):
-            rows = rows.repartitionByRange(table.ranged_by).sortWithinPartitions(table.ranged_by)
-        path = f"{self._folder}/{table.name}/{uuid4().hex}"
-        written = Observation()
-        rows.observe(written, F.expr("count(*) AS rows")).write.parquet(path)
-        count = written.get["rows"]
-        if count:
+        path = layout.new_folder(self.folder, table)
+        written = layout.write(table, rows, path, self)
+        if written["rows"]:
+            self.writes[layout.write_id(path)] = written
             self.paths[table].append(path)
-        return count
+        return written["rows"]
 
     def append_all(self, tables: Tables) -> dict[Table, int]:
         """Append to several tables side by side."""
@@ -134,13 +137,20 @@ class Load(Snapshot):
                 rows = rows.union(rows_without_keys(self._take_out(table, touched), keys, on))
         self.append(table, rows)
 
+    def delete(self, table: Table, condition: Column) -> None:
+        """Drop the rows for which `condition` is true, rewriting only the files that hold one."""
+        if self.has_data(table):
+            if touched := _files_in(self[table].where(condition).select("_metadata.file_path")):
+                rows = self._take_out(table, touched)
+                self.append(table, rows.where(~condition.eqNullSafe(True)))
+
     def merge_small_files(self, table: Table) -> None:
         """Rewrite the small files that many small loads leave behind. No row changes."""
         if self.has_data(table):
             stored = self[table].where(f"_metadata.file_size < {SMALL_FILE_BYTES}")
             if len(small := _files_in(stored.select("_metadata.file_path"))) > 1:
                 rows = self._take_out(table, small)
-                is_ranged = table.ranged_by and not _fits_one_range(rows)
+                is_ranged = table.ranged_by and not layout.fits_one_range(rows)
                 self.append(table, rows if is_ranged else rows.hint("rebalance"))
 
     def _take_out(self, table: Table, files: set[str]) -> DataFrame:
@@ -150,11 +160,11 @@ class Load(Snapshot):
         """
         enclosing = {file[:end] for file in files for end, mark in enumerate(file) if mark == "/"}
         losing = (enclosing | files).intersection(self.paths[table])
-        inside = set(map(_plain_path, _read(self.spark, table, sorted(losing)).inputFiles()))
+        inside = set(map(plain_path, self.rows_in(table, sorted(losing)).inputFiles()))
         if not files <= inside:
             raise SchemaError(f"table {table.name} is not listed by plain folders and files")
         self.paths[table] = sorted(set(self.paths[table]) - losing | inside - files)
-        return _read(self.spark, table, sorted(files))
+        return self.rows_in(table, sorted(files))
 
 
 class Layer:
@@ -194,7 +204,10 @@ class Layer:
             yield load
         if number == 0 or (load.paths, load.notes) != (start.paths, start.notes):
             tables = entry.get("tables", {}) | self._listing(load)
-            self._journal.record(number + 1, {"tables": tables, "notes": load.notes})
+            in_use = {layout.write_id(path) for table in tables.values() for path in table["paths"]}
+            writes = {name: noted for name, noted in load.writes.items() if name in in_use}
+            entry = {"tables": tables, "notes": load.notes, "writes": writes}
+            self._journal.record(number + 1, entry)
 
     def create(self) -> Snapshot:
         """Create the tables, empty, if the layer does not exist yet."""
@@ -204,6 +217,7 @@ class Layer:
     def copy_from(self, source: Snapshot) -> Snapshot:
         """Make the layer a copy of `source`. It shares the files, which no load ever changes."""
         with self.load() as load:
+            load.writes |= source.writes
             for table, paths in source.paths.items():
                 load.paths[table] = [qualified(self.spark, path) for path in paths]
         return self.read()
@@ -216,7 +230,7 @@ class Layer:
                 paths[table] = [p if ":/" in p else f"{self.folder}/{p}" for p in listed["paths"]]
             elif table not in self._optional:
                 raise SchemaError(f"table {table.name} is missing from {self.folder}")
-        return Snapshot(self.spark, paths, entry["notes"])
+        return Snapshot(self.spark, paths, entry["notes"], entry.get("writes"))
 
     def _listing(self, load: Load) -> dict[str, Any]:
         """The layer's own paths are listed relative to its folder, so that it can be moved."""
@@ -249,19 +263,6 @@ def unlisted_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.where(in_a_table & ~is_listed)
 
 
-def _read(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
-    if paths:
-        return spark.read.schema(table.ddl).parquet(*paths)
-    nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in table.types.items())
-    return spark.range(0).selectExpr(*nulls).limit(0)
-
-
-def _fits_one_range(rows: DataFrame) -> bool:
-    """Sorting a small batch into ranges gains nothing if Spark then merges them again."""
-    merges = rows.sparkSession.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
-    return merges and has_small_inputs(rows)
-
-
 def _check_columns(table: Table, found: Mapping[str, str]) -> None:
     if found != table.types:
         lacking = sorted(table.types.items() - found.items())
@@ -270,8 +271,4 @@ def _check_columns(table: Table, found: Mapping[str, str]) -> None:
 
 
 def _files_in(rows: DataFrame) -> set[str]:
-    return {_plain_path(row.file_path) for row in rows.select("file_path").distinct().collect()}
-
-
-def _plain_path(uri: str) -> str:
-    return unquote(uri).replace(":///", ":/", 1)
+    return {plain_path(row.file_path) for row in rows.select("file_path").distinct().collect()}

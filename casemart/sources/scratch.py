@@ -52,12 +52,21 @@ def unused_path(parent: str, label: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends."""
-    folder = _unused_folder(spark)
-    token = _scope.set(folder)
+    with passing_folder(spark, shared_folder(spark), "casemart") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """A new folder in `parent` under a name of its own, which is removed when the block ends."""
+    folder = f"{parent}/{label}-{uuid4().hex}"
     try:
-        yield
+        yield folder
     finally:
-        _scope.reset(token)
         system, location = locate(spark, folder)
         system.delete(location, True)
 

@@ -108,6 +108,18 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_is_close, ours, theirs)), f"{ours} differs from {theirs}"
 
 
+def plan_nodes(plan: Any) -> list[Any]:
+    """All operators of a physical plan, or of the plan by which some rows were last collected."""
+    if isinstance(plan, DataFrame):
+        plan = plan._jdf.queryExecution().executedPlan()
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return plan_nodes(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return plan_nodes(plan.plan())
+    children = (plan.children().apply(number) for number in range(plan.children().size()))
+    return [plan, *(node for child in children for node in plan_nodes(child))]
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value:.6g}" for value in row if isinstance(value, float)]

@@ -81,7 +81,7 @@ def test_numbers_are_gapless_even_if_most_rows_tie_in_the_first_term(spark):
 def test_stored_members_keep_their_highest_id_and_new_ones_follow(spark):
     stored = frame(spark, "id bigint, name string", [(0, "a"), (4, "a"), (2, None), (9, "unused")])
     members = frame(spark, "name string, seen int", [("c", 2), ("a", 3), ("A", 1), (None, 0)])
-    new, ids = assign_ids(members, ["name"], ["seen"], "id", stored)
+    new, ids, _ = assign_ids(members, ["name"], ["seen"], "id", stored)
     assert tuples(new, "name", "id") == [("A", 10), ("c", 11)]
     assert tuples(ids) == [("A", 10), ("a", 4), ("c", 11), (None, 2)]
 

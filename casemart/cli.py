@@ -16,15 +16,18 @@ from casemart.errors import CasemartError
 from casemart.functions.outcomes import STANDARD_FALLBACK, Classifier
 from casemart.operators.folding import Folding
 from casemart.plans import audit, backfill, clean, extract, normalize, reports, stages, star
+from casemart.plans.archive import archive_requests
 from casemart.plans.handover import migrate_cleaned_file
+from casemart.plans.publish import publish_tables, register_tables
 from casemart.plans.raw import PAGE_SIZE, Scope
 from casemart.plans.repair import repair_store
 from casemart.plans.sync import sync_star
 from casemart.plans.trace import preview_tables
 from casemart.plans.updates import merge_updates
 from casemart.plans.views import run_sql
-from casemart.schemas import FEED, RAW, RULES, SERVICE_REQUEST, Table
+from casemart.schemas import FEED, LOCATION, RAW, RULES, SERVICE_REQUEST, Table
 from casemart.session import build_session
+from casemart.sources.buckets import keep_bucketed
 from casemart.sources.csv_files import read_raw_csv
 from casemart.sources.dataset import read_store
 from casemart.sources.files import is_parquet
@@ -135,6 +138,17 @@ def _merge(spark: SparkSession, options: Namespace) -> object:
     return merge_updates(spark, deliveries, options.store).groupBy("action").count()
 
 
+def _bucket(spark: SparkSession, options: Namespace) -> object:
+    """Bucket the large location table of an adopted or streamed store, as loads and merges do."""
+    with normalize.store_layer(spark, options.store).load(create=False) as load:
+        return {"buckets": keep_bucketed(load, LOCATION)}
+
+
+def _archive(spark: SparkSession, options: Namespace) -> object:
+    """Move the requests that were closed before a time from the store into an archive."""
+    return archive_requests(spark, options.store, options.archive, options.before)
+
+
 def _repair(spark: SparkSession, options: Namespace) -> object:
     """Write a copy of a store without twin members and dangling keys."""
     store = normalize.store_layer(spark, options.store).read()
@@ -176,9 +190,20 @@ def _sync(spark: SparkSession, options: Namespace) -> object:
 
 def _report(spark: SparkSession, options: Namespace) -> object:
     """Answer the seven wait-time reports, or one of them, from the star schema."""
-    if options.by is None:
-        return reports.run_reports(spark, options.star).orderBy("report", "group_value")
-    return reports.single_report(reports.run_reports(spark, options.star, [options.by]), options.by)
+    names = [options.by] if options.by else list(reports.REPORTS)
+    rows = reports.run_reports(spark, options.star, names, options.days)
+    if options.by:
+        return reports.single_report(rows, options.by)
+    return rows.orderBy("report", "group_value")
+
+
+def _publish(spark: SparkSession, options: Namespace) -> object:
+    """Publish a store and a star as plain Parquet tables, with definitions for other tools."""
+    layers = normalize.store_layer(spark, options.store), star.star_layer(spark, options.star)
+    changes = publish_tables(*(layer.read() for layer in layers), options.place)
+    if options.database:
+        register_tables(spark, options.place, options.database)
+    return changes
 
 
 def _audit_store(spark: SparkSession, options: Namespace) -> object:
@@ -262,13 +287,18 @@ def _parser() -> ArgumentParser:
     add(_adopt, "data store")
     add(_normalize, "raw store", replace, compat)
     add(_merge, "feed store", shown)
+    add(_bucket, "store")
+    add(_archive, "store archive before")
     add(_repair, "store repaired")
     add(_unlocated, "store", shown)
     add(_preview, "store", rules, folding, compat)
     add(_clean, "store folder", rules, folding, compat)
     add(_star, "cleaned star", replace, strict, compat)
     add(_sync, "store star", rules, folding, compat, shown)
-    add(_report, "star", shown).add_argument("--by", choices=reports.REPORTS)
+    report = add(_report, "star", shown)
+    report.add_argument("--by", choices=reports.REPORTS)
+    report.add_argument("--days", metavar="CONDITION", help="such as 'year = 2025 AND month = 11'")
+    add(_publish, "store star place").add_argument("--database", help="enter the tables there too")
     add(_audit_store, "store", shown)
     add(_audit_star, "star", shown)
     add(_unlisted_files, "layer", shown)

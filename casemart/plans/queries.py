@@ -18,6 +18,7 @@ from casemart.functions.outcomes import Classifier
 from casemart.functions.times import wall_clock
 from casemart.operators.folding import Folding
 from casemart.plans import (
+    archive,
     audit,
     backfill,
     clean,
@@ -26,6 +27,7 @@ from casemart.plans import (
     flatten,
     normalize,
     profiles,
+    publish,
     raw,
     repair,
     reports,
@@ -75,6 +77,9 @@ log = logging.getLogger(__name__)
 # Where the incremental jobs split the stored requests into an earlier and a later period.
 SECOND_LOAD_FROM = "2025-12-01"
 FOLDED_UNTIL = "2025-09-01"
+ARCHIVED_BEFORE = "2025-09-01"
+
+REPORTED_MONTH = "year = 2025 AND month = 11"
 
 
 def extract_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,8 +210,7 @@ def last_key_per_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_normalized_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breaches of the store's key, uniqueness and foreign-key rules, under the files' names."""
-    file_names = {table.name: name for table, name in STORE_NAMES.items()}
-    return audit.audit_store(read_store(spark, data_dir)).replace(file_names, subset="table_name")
+    return _under_file_names(audit.audit_store(read_store(spark, data_dir)))
 
 
 def repair_normalized_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,6 +230,15 @@ def merge_request_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.with_action(requests.select(*own, *shown, "resolution_description"), merge_log)
 
 
+def archive_closed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each stored row is after a copy of the store has moved old requests to an archive."""
+    store = normalize.store_layer(spark, scratch_path(spark, "store"))
+    old = normalize.store_layer(spark, scratch_path(spark, "archive"))
+    store.copy_from(read_store(spark, data_dir))
+    log.info("%s", archive.archive_requests(spark, store.folder, old.folder, ARCHIVED_BEFORE))
+    return _under_file_names(archive.whereabouts(store.read(), old.read()))
+
+
 def request_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered request's statuses, with the period in which each held."""
     history = updates.status_history(read_table(spark, data_dir, FEED))
@@ -338,6 +351,20 @@ def sync_star_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync.facts_with_action(warehouse.read(), sync_log)
 
 
+def publish_open_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request and its fact, from plain tables published before and after taking the feed."""
+    stored, classifier = read_store(spark, data_dir), read_classifier(spark, data_dir)
+    store = normalize.store_layer(spark, scratch_path(spark, "store"))
+    warehouse = star.star_layer(spark, _loaded_star(spark, data_dir, classifier))
+    place = scratch_path(spark, "published")
+    publish.publish_tables(store.copy_from(stored), warehouse.read(), place)
+
+    updates.merge_updates(spark, read_table(spark, data_dir, FEED), store.folder)
+    sync.sync_star(store.read(), warehouse.folder, classifier=classifier)
+    log.info("%s", publish.publish_tables(store.read(), warehouse.read(), place))
+    return publish.requests_with_facts(publish.read_published(spark, place))
+
+
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension: the creation dates that occur among the facts."""
     return _dimensions(spark, data_dir, [DIM_DATE])[DIM_DATE]
@@ -372,6 +399,11 @@ def wait_time_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.run_reports(spark, _loaded_star(spark, data_dir))
 
 
+def wait_reports_for_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven reports for the requests created in November 2025, from that month's fact files."""
+    return reports.run_reports(spark, _loaded_star(spark, data_dir), days=REPORTED_MONTH)
+
+
 def wait_time_reports_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven legacy reports, to reconcile figures that were published earlier."""
     return reports.run_reports(spark, _loaded_star(spark, data_dir, compat=True))
@@ -477,6 +509,11 @@ def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reports.single_report(rows, name)
 
 
+def _under_file_names(rows: DataFrame) -> DataFrame:
+    file_names = {table.name: name for table, name in STORE_NAMES.items()}
+    return rows.replace(file_names, subset="table_name")
+
+
 def _by_load(
     before: Snapshot, after: Snapshot, table: Table, column: str, labels: tuple[object, object]
 ) -> DataFrame:

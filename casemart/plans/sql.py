@@ -643,6 +643,12 @@ WHERE location_type IS NOT NULL""",
 )
 
 WAIT_TIME_REPORTS = statement(FACTS, REPORT_GROUPS, _SEVEN_REPORTS)
+WAIT_REPORTS_FOR_MONTH = statement(
+    f"all_facts AS ({statement(FACTS, 'FROM facts')})",
+    "facts AS (FROM all_facts WHERE date_trunc('month', created_timestamp) = '2025-11-01')",
+    REPORT_GROUPS,
+    _SEVEN_REPORTS,
+)
 WAIT_TIME_REPORTS_COMPAT = statement(
     _facts("legacy"), _report_groups(_FULLY_LOCATED), _SEVEN_REPORTS
 )
@@ -755,10 +761,7 @@ valid AS (
               date_sub('second', created_date, closed_date) / 3600 AS hours
           FROM applied)
     WHERE closed_timestamp >= created_timestamp AND resolution_description IS NOT NULL)"""
-SYNC_STAR_WITH_STORE = statement(
-    REQUESTS,
-    NEWEST_DELIVERIES,
-    f"""
+_SYNCED = f"""{REQUESTS}, {NEWEST_DELIVERIES},
 taken AS (
     FROM newest
     WHERE unique_key IN (SELECT request_id FROM ({MERGE_REQUEST_UPDATES}) WHERE action <> 'kept')),
@@ -770,7 +773,10 @@ applied AS (
          WHERE o.agency IS NOT DISTINCT FROM t.agency))[1] AS agency_name)
     FROM taken t),
 old_facts AS MATERIALIZED ({statement(FACTS, _FACT_VALUES)}),
-new_facts AS MATERIALIZED ({statement(_facts("corrected", _MERGED_VALID), _FACT_VALUES)})""",
+new_facts AS MATERIALIZED ({statement(_facts("corrected", _MERGED_VALID), _FACT_VALUES)})"""
+
+SYNC_STAR_WITH_STORE = statement(
+    _SYNCED,
     """
 SELECT fact_id, CASE WHEN fact_id NOT IN (SELECT fact_id FROM old_facts) THEN 'inserted'
                      WHEN fact_id IN (SELECT fact_id FROM (FROM new_facts EXCEPT FROM old_facts))
@@ -780,3 +786,43 @@ UNION ALL
 SELECT fact_id, 'deleted', * EXCLUDE (fact_id)
 FROM old_facts ANTI JOIN new_facts USING (fact_id)""",
 )
+
+_SHOWN_MEMBERS = "date agency_code complaint_type channel_name resolution_type city".split()
+PUBLISH_OPEN_TABLES = statement(
+    _SYNCED,
+    """
+merged AS (
+    SELECT request_id, status, closed_timestamp, agency_code, complaint_type, incident_address,
+        borough_name, park_facility_name
+    FROM requests WHERE request_id NOT IN (SELECT unique_key FROM applied)
+    UNION ALL
+    SELECT unique_key, status, closed_date, agency, complaint_type, incident_address, borough,
+        park_facility_name
+    FROM applied)""",
+    f"""
+SELECT merged.*, fact_id IS NOT NULL AS is_fact, {_each("f.@ AS fact_@", _SHOWN_MEMBERS)},
+    wait_time_hours
+FROM merged LEFT JOIN new_facts f ON fact_id = request_id""",
+)
+
+_STAYS = {
+    "request": "row_id NOT IN (SELECT request_id FROM due)",
+    "location": """row_id = (SELECT max(location_id) FROM store_location)
+        OR NOT EXISTS (FROM due WHERE due.location_id = row_id)
+        OR EXISTS (FROM remaining WHERE remaining.location_id = row_id)""",
+}
+ARCHIVE_CLOSED_REQUESTS = statement(
+    """
+due AS (
+    FROM store_request LEFT JOIN store_location USING (location_id)
+    WHERE status = 'Closed' AND created_timestamp < '2025-09-01' AND closed_timestamp < '2025-09-01'
+),
+remaining AS (FROM store_request ANTI JOIN due USING (request_id))""",
+    " UNION ALL ".join(
+        f"""
+SELECT 'store_{table}' AS table_name, row_id, {_STAYS.get(table, "true")} AS in_store,
+    EXISTS (FROM due WHERE due.{table}_id = row_id) AS in_archive
+FROM (SELECT {table}_id AS row_id FROM store_{table})"""
+        for table in (*_PARENT_KEYS, "request")
+    ),
+)

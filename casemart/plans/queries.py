@@ -313,7 +313,7 @@ def profile_low_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts as stored after loading the cleaned CSV extract into an empty star."""
     layer = star.star_layer(spark, scratch_path(spark, "star"))
-    log.info("%s", star.load_star(spark, _cleaned_extract(spark, data_dir), layer.folder))
+    log.info("%s", star.load_star(spark, clean_requests(spark, data_dir), layer.folder))
     return layer.read()[FACT]
 
 

@@ -19,6 +19,7 @@ from casemart.plans.raw import Scope
 from casemart.plans.reports import ALL_REPORTS, run_reports
 from casemart.plans.star import add_facts, load_star, star_layer
 from casemart.schemas import CLEANED, STAR_TABLES, STORE_TABLES, Tables
+from casemart.sources.csv_files import read_export
 from casemart.sources.files import Journal
 from casemart.sources.layer import Layer
 
@@ -129,7 +130,8 @@ def _run_stage(stage: str, workspace: Workspace, pages: str, settings: Settings)
     if stage == "clean":
         return clean_store(spark, store, cleaned, settings.folding, settings.classifier)
     if stage == "star":
-        return load_star(spark, cleaned, star, replace=True, compat=compat)
+        rows = read_export(spark, cleaned, CLEANED)
+        return load_star(spark, rows, star, replace=True, compat=compat)
     with workspace.reports.load() as load:
         load.clear(ALL_REPORTS)
         return {ALL_REPORTS.name: load.append(ALL_REPORTS, run_reports(spark, star))}

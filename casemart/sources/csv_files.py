@@ -122,14 +122,18 @@ def read_raw_csv(
 def _with_fields(records: DataFrame, ddl: str) -> DataFrame:
     """Replace `text` by the fields of `ddl` and `_misfit`: the record itself if it does not fit."""
     end_mark, stand_in = F.lit(_END_MARK), F.lit(_unused_text())
-    text = F.replace(_record_text(), end_mark, stand_in)
+    records = records.withColumn("_has_mark", F.contains("text", end_mark))
     origin = [name for name in records.columns if name != "text"]
 
+    def swapped(text: Column, old: Column, new: Column) -> Column:
+        return F.when(F.col("_has_mark"), F.replace(text, old, new)).otherwise(text)
+
     # As a generator, the parser runs once per record however many filters read its fields.
+    text = swapped(_record_text(), end_mark, stand_in)
     parsed = F.from_csv(text, f"{ddl}, _misfit string", _parser_options())
     fields = records.select(*origin, F.inline(F.array(parsed)))
     texts = [name for name, kind in fields.dtypes[len(origin) :] if kind == "string"]
-    return fields.withColumns({name: F.replace(name, stand_in, end_mark) for name in texts})
+    return fields.withColumns({name: swapped(F.col(name), stand_in, end_mark) for name in texts})
 
 
 def _record_text() -> Column:

@@ -1,8 +1,8 @@
 """Files of sorted hashes with counts, which tasks write and search through memory maps.
 
-The leading bits of a hash pick a slot of about a dozen entries, and only the next 32 bits are
-stored. A hash that is absent is therefore taken for a present one once in 300 million lookups.
-Few rows of counts are distinct, so an entry has just the number of its row: six bytes in all.
+The leading bits of a hash pick a slot of at most about a dozen entries. The next 32 bits are the
+key that is searched there, and the remaining ones confirm it, so whole hashes are compared. Few
+rows of counts are distinct, so an entry has just the number of its row: eight bytes in all.
 """
 
 from __future__ import annotations
@@ -21,14 +21,15 @@ from casemart.llm.arrays import bounds_of, hash_sequences
 
 def write_hash_array(uri: str, hashes: np.ndarray, counts: np.ndarray) -> None:
     """Store sorted `hashes` with a row of `counts` each. The file appears whole or not at all."""
-    slot_bits = max(1, len(hashes).bit_length() - 4)
-    slots, keys = _split(hashes, slot_bits)
+    # With 16 bits in the slot two bytes remain, which soon saves more than the slots cost.
+    slot_bits = max(16 if len(hashes) >= 1 << 17 else 1, len(hashes).bit_length() - 4)
+    slots, keys, rests = _split(hashes, slot_bits)
     slot_bounds = bounds_of(np.bincount(slots, minlength=1 << slot_bits)).astype(np.uint32)
     encoded = pa.array(hash_sequences(*counts.view(np.uint64).T)).dictionary_encode()
     codes = encoded.indices.to_numpy().astype(np.min_scalar_type(len(encoded.dictionary)))
     examples = np.empty(len(encoded.dictionary), np.int64)
     examples[codes] = np.arange(len(codes))
-    arrays = (slot_bounds, keys, codes, *np.pad(counts[examples], ((1, 0), (0, 0))).T)
+    arrays = (slot_bounds, keys, rests, codes, *np.pad(counts[examples], ((1, 0), (0, 0))).T)
     arrays = [pa.ListArray.from_arrays([0, len(array)], array) for array in arrays]
     batch = pa.record_batch(arrays, [str(place) for place in range(len(arrays))])
 
@@ -46,11 +47,11 @@ class HashArray:
         with pa.memory_map(_mappable_path(uri)) as source:
             batch = pa.ipc.open_file(source.read_buffer()).get_batch(0)
         arrays = (column.values.to_numpy() for column in batch.columns)
-        self._slot_bounds, self._keys, self._codes, *self._counts = arrays
+        self._slot_bounds, self._keys, self._rests, self._codes, *self._counts = arrays
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """One row per stored column, with the count of each hash, or 0 if it is absent."""
-        slots, keys = _split(hashes, (len(self._slot_bounds) - 1).bit_length() - 1)
+        slots, keys, rests = _split(hashes, (len(self._slot_bounds) - 1).bit_length() - 1)
         place = self._slot_bounds[slots].astype(np.int64)
         last = self._slot_bounds[slots + 1].astype(np.int64) - 1
         occupied = place <= last
@@ -59,13 +60,22 @@ class HashArray:
             place += (probe - place) * (self._keys[probe] <= keys)
         place = np.minimum(place, last)
         found = occupied & (self._keys[place] == keys)
+
+        # The search ends at the last entry with the key. Now and then an earlier one is meant.
+        doubtful = np.flatnonzero(found)
+        while len(doubtful := doubtful[self._rests[place[doubtful]] != rests[doubtful]]):
+            place[doubtful] -= 1
+            in_slot = place[doubtful] >= self._slot_bounds[slots[doubtful]]
+            found[doubtful] = in_slot & (self._keys[place[doubtful]] == keys[doubtful])
+            doubtful = doubtful[found[doubtful]]
         rows = (self._codes[place].astype(np.intp) + 1) * found  # Row 0 is all zeros.
         return np.stack([column[rows] for column in self._counts])
 
 
-def _split(hashes: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    leading = hashes >> np.uint64(32 - slot_bits)
-    return (leading >> np.uint64(32)).view(np.int64), leading.astype(np.uint32)
+def _split(hashes: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    leading, mask = hashes >> np.uint64(32 - slot_bits), (1 << 32 - slot_bits) - 1
+    rests = (hashes & np.uint64(mask)).astype(np.min_scalar_type(mask))
+    return (leading >> np.uint64(32)).view(np.int64), leading.astype(np.uint32), rests
 
 
 def _file_system(uri: str) -> tuple[fs.FileSystem, str]:

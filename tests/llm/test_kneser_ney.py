@@ -111,7 +111,7 @@ def test_without_training_text_every_token_is_unknown(spark):
     assert tuples(model.score(documents(spark, []))) == []
 
 
-@pytest.mark.parametrize("size", [1, 5, 50_000])
+@pytest.mark.parametrize("size", [1, 5, 50_000, 200_000])
 def test_a_hash_array_finds_what_it_holds_and_nothing_else(tmp_path, size):
     generator = np.random.default_rng(size)
     present, absent = np.sort(generator.integers(0, 2**64, (2, size), np.uint64))
@@ -122,6 +122,19 @@ def test_a_hash_array_finds_what_it_holds_and_nothing_else(tmp_path, size):
     assert not array.lookup(np.append(absent, np.array([0, 2**64 - 1], np.uint64))).any()
 
 
+def test_hashes_that_differ_in_any_one_bit_are_told_apart(tmp_path):
+    hashes = np.sort(np.uint64(0x0123456789ABCDEF) ^ (1 << np.arange(64, dtype=np.uint64)))
+    write_hash_array(str(tmp_path / "array"), hashes[1::2], np.arange(1, 33)[:, None])
+    expected = [count for number in range(1, 33) for count in (0, number)]
+    assert HashArray(str(tmp_path / "array")).lookup(hashes).tolist() == [expected]
+
+
+def test_a_word_whose_hash_starts_like_a_known_one_is_unknown(spark):
+    docs = documents(spark, [(1, "w1313974"), (2, "w689898")])
+    scored = KneserNeyModel.fit(docs.where("doc_id = 1")).score(docs)
+    assert tuples(scored, "doc_id", "n_known") == [(1, 2), (2, 1)]
+
+
 def test_an_array_in_a_remote_store_is_fetched_once(tmp_path, monkeypatch):
     # A folder stands in for the store.
     remote, cache = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), tmp_path / "cache"

@@ -42,15 +42,26 @@ class BiGru:
     def weights(self) -> tuple[np.ndarray, ...]:
         return self.embedding, self.recurrent, self.readout, self.bias
 
+    @property
+    def units(self) -> int:
+        return self.recurrent.shape[-1]
+
     def probabilities(self, symbols: np.ndarray) -> np.ndarray:
         """The probability of each label at each position, as (time, label, lane)."""
-        steps, lanes = symbols.shape
+        return self.combine(self.sweep(0, symbols)[0], self.sweep(1, symbols)[0])
+
+    def sweep(
+        self, direction: int, symbols: np.ndarray, start: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """One direction's part of the logits from the states `start`, and its last states."""
+        order, (steps, lanes) = _TIME_ORDERS[direction], symbols.shape
         logits = np.empty((steps, len(self.bias), lanes), self.bias.dtype)
-        logits[:] = self.bias[:, None]
-        for direction, order in enumerate(_TIME_ORDERS):
-            for now, (state, *_) in zip(logits[order], self._run(direction, symbols[order])):
-                now += self.readout[direction] @ state.T
-        return _softmax(logits)
+        for now, (state, *_) in zip(logits[order], self._run(direction, symbols[order], start)):
+            np.matmul(self.readout[direction], state.T, out=now)
+        return logits, state
+
+    def combine(self, forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
+        return _softmax(forward + backward + self.bias[:, None])
 
     def gradients(self, symbols: np.ndarray, labels: np.ndarray) -> tuple[float, BiGru]:
         """The mean cross-entropy per position, and its gradient by backpropagation through time."""
@@ -75,16 +86,18 @@ class BiGru:
             self._unroll(direction, symbols[order], traces[direction], by_state, gradient)
         return float(loss), gradient
 
-    def _run(self, direction: int, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _run(
+        self, direction: int, symbols: np.ndarray, state: np.ndarray | None = None
+    ) -> Iterator[tuple[np.ndarray, ...]]:
         """For each time step: the new state, both gates, the candidate and the product h U2."""
-        units = self.recurrent.shape[-1]
         # sigmoid(v) = (tanh(v / 2) + 1) / 2, and the inner halving is folded into the weights.
         halving = np.array([0.5, 0.5, 1], self.bias.dtype)[:, None, None]
         embedding = np.pad(self.embedding[direction] * halving, ((0, 0), (0, 1), (0, 0)))
         embedding[0, PADDING] = 1e4
         recurrent = self.recurrent[direction] * halving
 
-        state = np.zeros((symbols.shape[1], units), self.bias.dtype)
+        if state is None:
+            state = np.zeros((symbols.shape[1], self.units), self.bias.dtype)
         for now in symbols:
             inputs, products = embedding.take(now, axis=1, mode="clip"), state @ recurrent
             gates, candidate = inputs[:2], inputs[2]

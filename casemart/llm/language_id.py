@@ -7,7 +7,7 @@ document, and a document's probabilities are the mean over its bytes.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,9 @@ import regex
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.llm.arrays import bounds_of
+from casemart.llm.familiarity import Spelling
 from casemart.llm.gru import PADDING, BiGru, train
+from casemart.llm.pooling import pool
 from casemart.llm.tasks import annotate, column, spread_texts
 from casemart.llm.words import utf8
 from casemart.sources.files import Journal
@@ -24,20 +25,18 @@ from casemart.sources.files import Journal
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 
-# Texts are read as sequences of this many bytes, in training and after. That bounds the context,
-# and lets one long text fill as many lanes as many short ones.
-SEQUENCE_BYTES = 96
-EXCERPT_BYTES = 1024
+# The network learns from crops of this length, which bounds backpropagation through time.
+CROP_BYTES = 96
 
 _TRAINING_LANES = 64
-_LABELLING_LANES = 1024
-_PROBABILITIES_PER_STEP = 1 << 16
+_PREDICTED = "lang_pred string, score double, lang_shares map<string, double>, familiarity double"
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
     languages: tuple[str, ...]
     network: BiGru
+    spellings: tuple[Spelling, ...]
 
     @classmethod
     def fit(
@@ -51,85 +50,71 @@ class LanguageIdentifier:
         text_column: str = "text",
         label_column: str = "lang",
     ) -> LanguageIdentifier:
-        """Learn from at most `sample_size` excerpts of 1 KB, shared evenly among the languages.
+        """Learn from at most `sample_size` texts, shared evenly among the languages.
 
-        Excerpts come from all over the corpus and from anywhere in a text, chosen by hash, so the
-        model does not depend on partitioning. Rows with a null label or a null or empty text teach
-        nothing, and repeated rows count once. Without any other rows no language is learned.
+        Texts come from all over the corpus, and their crops from anywhere in them, chosen by hash,
+        so the model does not depend on partitioning. Rows with a null label or a null or empty text
+        teach nothing, and repeated rows count once. Without any other rows no language is learned.
         """
-        sample = _sample_excerpts(labelled, text_column, label_column, sample_size, seed)
+        crops = 2 * _TRAINING_LANES * steps
+        sample = _sample_crops(labelled, text_column, label_column, sample_size, crops, seed)
         languages = tuple(sorted({row.language for row in sample}))
         generator = np.random.default_rng(seed)
         network = BiGru.random(units, len(languages), generator)
         if len(languages) > 1:
             train(network, _training_batches(sample, languages, generator), steps)
-        return cls(languages, network)
+        texts = ([row.crops for row in sample if row.language == name] for name in languages)
+        return cls(languages, network, tuple(map(Spelling.learn, texts)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LanguageIdentifier:
         """The model last saved in `folder`."""
         _, saved = Journal(spark, folder).latest()
         weights = (np.array(values, np.float32) for values in saved["weights"])
-        return cls(tuple(saved["languages"]), BiGru(*weights))
+        spellings = tuple(Spelling(*values) for values in saved["spellings"])
+        return cls(tuple(saved["languages"]), BiGru(*weights), spellings)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         journal, weights = Journal(spark, folder), [w.tolist() for w in self.network.weights]
-        journal.record(journal.latest()[0] + 1, {"languages": self.languages, "weights": weights})
+        spellings = [astuple(spelling) for spelling in self.spellings]
+        saved = {"languages": self.languages, "weights": weights, "spellings": spellings}
+        journal.record(journal.latest()[0] + 1, saved)
 
     def predict(self, docs: DataFrame, *, text_column: str = "text") -> DataFrame:
-        """Add `lang_pred`, `score` and `lang_shares` to every row, replacing such columns.
+        """Add `lang_pred`, `score`, `lang_shares` and `familiarity`, replacing such columns.
 
         `score` is the pooled probability of the likeliest language; a tie goes to the first by
         name. `lang_shares` says what share of the bytes got each label, which shows mixed texts.
+        Both only weigh the learned languages against each other. `familiarity` tells if a text is
+        in none of them: it is near 1 if it is spelt like its language, and near 0 if not at all.
+
         A text that is null or has no letter is `und` with score 0, as are all if no language was
         learned. Each row is judged alone and whole, nothing is shuffled, and no rows give no rows.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
-        added = "lang_pred string, score double, lang_shares map<string, double>"
         inputs = [column(text_column)]
-        return annotate(spread_texts(docs), inputs, lambda t: model.value.identify(t), added)
+        return annotate(spread_texts(docs), inputs, lambda t: model.value.identify(t), _PREDICTED)
 
-    def identify(self, texts: pa.Array) -> tuple[list[str], np.ndarray, list[dict[str, float]]]:
+    def identify(self, texts: pa.Array) -> tuple[Sequence, ...]:
         """What `predict` adds, for texts in memory."""
         encoded, letter = utf8(texts), regex.compile(r"\p{L}")
-        labels, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        labels, (scores, familiarity) = [UNDETERMINED] * len(texts), np.zeros((2, len(texts)))
         shares: list[dict[str, float]] = [{} for _ in encoded]
         rows = [r for r, text in enumerate(encoded) if letter.search(text.decode(errors="replace"))]
         if rows and self.languages:
-            pooled, won = self._pool([encoded[row] for row in rows])
+            pooled, won = pool(self.network, [encoded[row].lower() for row in rows])
             scores[rows] = pooled.max(axis=1).clip(0, 1)
             for row, best, wins in zip(rows, pooled.argmax(axis=1), won.tolist(), strict=True):
                 labels[row] = self.languages[best]
                 shares[row] = {name: share for name, share in zip(self.languages, wins) if share}
-        return labels, scores, shares
-
-    def _pool(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Per text and language: the mean probability, and the share of the positions won."""
-        sizes = np.array([len(text) for text in texts])
-        bounds = bounds_of(-(-sizes // SEQUENCE_BYTES))
-        symbols = np.full(bounds[-1] * SEQUENCE_BYTES, PADDING, np.int16)
-        for start, text in zip((bounds * SEQUENCE_BYTES).tolist(), texts):
-            symbols[start : start + len(text)] = np.frombuffer(text.lower(), np.uint8)
-        sequences = symbols.reshape(-1, SEQUENCE_BYTES)
-
-        totals = np.zeros((2, len(texts), len(self.languages)))
-        owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
-        width = min(_LABELLING_LANES, _PROBABILITIES_PER_STEP // len(self.languages))
-        for first in range(0, len(sequences), width):
-            lanes = slice(first, first + width)
-            batch = np.ascontiguousarray(sequences[lanes].T, np.intp)
-            real = (batch != PADDING)[:, None]
-            probabilities = self.network.probabilities(batch)
-            winners = (probabilities == probabilities.max(axis=1, keepdims=True)) & real
-            probabilities *= real
-            np.add.at(totals[0], owners[lanes], probabilities.sum(axis=0).T)
-            np.add.at(totals[1], owners[lanes], winners.sum(axis=0, dtype=np.int16).T)
-        return totals[0] / sizes[:, None], totals[1] / totals[1].sum(axis=1, keepdims=True)
-
-
-def _sample_excerpts(
-    labelled: DataFrame, text_column: str, label_column: str, size: int, seed: int
+                familiarity[row] = self.spellings[best].familiarity(encoded[row])
+        return labels, scores, shares, familiarity
+
+
+def _sample_crops(
+    labelled: DataFrame, text_column: str, label_column: str, size: int, crops: int, seed: int
 ) -> list[Row]:
+    """At most `size` texts, each with its `language` and its share of about that many `crops`."""
     rows = labelled.select(
         column(label_column).cast("string").alias("language"),
         column(text_column).cast("binary").alias("text"),
@@ -145,11 +130,13 @@ def _sample_excerpts(
     # A text's place is about its rank within its language, so ordering by it takes them in turns.
     texts_of = F.create_map(*(F.lit(value) for pair in counts for value in pair))
     rows = rows.withColumn("place", F.col("draw") / (1 << 52) * texts_of[F.col("language")])
-    start = f"1 + int(pmod(draw, greatest(1, length(text) - {EXCERPT_BYTES - 1})))"
-    excerpts = rows.where(F.col("place") < size / len(counts)).selectExpr(
-        "place", "language", f"substring(text, {start}, {EXCERPT_BYTES}) AS excerpt"
-    )
-    return excerpts.distinct().orderBy(*excerpts.columns).take(size)
+    chosen = F.least(texts_of[F.col("language")] * len(counts), F.lit(size))
+    rows = rows.withColumn("wanted", F.ceil(crops / chosen))
+    start = f"1 + int(pmod(xxhash64(draw, n), greatest(1, length(text) - {CROP_BYTES - 1})))"
+    cropped = f"transform(sequence(1, wanted), n -> substring(text, {start}, {CROP_BYTES}))"
+    rows = rows.where(F.col("place") < size / len(counts))
+    rows = rows.selectExpr("place", "language", f"{cropped} AS crops")
+    return rows.distinct().orderBy(*rows.columns).take(size)
 
 
 def _training_batches(
@@ -160,18 +147,17 @@ def _training_batches(
     One sequence in four changes its text midway, and one in four ends early. From those the
     network learns to label by nearby evidence, and to judge short texts.
     """
-    excerpts = np.full((len(sample), EXCERPT_BYTES + SEQUENCE_BYTES), PADDING, np.int16)
-    sizes = np.array([len(row.excerpt) for row in sample])
-    for excerpt, row in zip(excerpts, sample, strict=True):
-        excerpt[: len(row.excerpt)] = np.frombuffer(row.excerpt.lower(), np.uint8)
+    crops = np.full((sum(len(row.crops) for row in sample), CROP_BYTES), PADDING, np.int16)
+    for padded, crop in zip(crops, (crop for row in sample for crop in row.crops), strict=True):
+        padded[: len(crop)] = np.frombuffer(crop.lower(), np.uint8)
     labels = np.array([languages.index(row.language) for row in sample])
+    labels = np.repeat(labels, [len(row.crops) for row in sample])
     chances = 1 / (np.bincount(labels)[labels] * len(languages))
-    time, kind = np.arange(SEQUENCE_BYTES)[:, None], np.arange(_TRAINING_LANES) % 4
+    time, kind = np.arange(CROP_BYTES)[:, None], np.arange(_TRAINING_LANES) % 4
 
     while True:
-        first, second = generator.choice(len(sample), (2, _TRAINING_LANES), p=chances)
-        after_cut = time >= generator.integers(4, SEQUENCE_BYTES, _TRAINING_LANES)
+        first, second = generator.choice(len(crops), (2, _TRAINING_LANES), p=chances)
+        after_cut = time >= generator.integers(4, CROP_BYTES, _TRAINING_LANES)
         rows = np.where(after_cut & (kind == 0), second, first)
-        starts = generator.random(_TRAINING_LANES) * np.maximum(sizes[rows] - SEQUENCE_BYTES, 0)
-        symbols = excerpts[rows, starts.astype(np.intp) + time].astype(np.intp)
+        symbols = crops[rows, time].astype(np.intp)
         yield np.where(after_cut & (kind == 1), PADDING, symbols), labels[rows]

@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from casemart.llm.familiarity import Spelling
 from casemart.llm.gru import PADDING, BiGru
-from casemart.llm.language_id import LanguageIdentifier, _sample_excerpts
+from casemart.llm.language_id import LanguageIdentifier, _sample_crops
 from tests.llm.support import by_id, documents, with_clashes
 from tests.support import frame, tuples
 
@@ -80,6 +82,31 @@ def test_every_position_of_a_long_text_counts(spark, identifier):
     assert row.lang_shares["up"] == pytest.approx(0.3, abs=0.03)
 
 
+@pytest.mark.parametrize("added_memory", [0, 6])
+def test_pooled_pieces_equal_one_run_over_each_whole_text(identifier, added_memory):
+    """With the added memory, a state outlasts many pieces."""
+    network = BiGru(*(weights.copy() for weights in identifier.network.weights))
+    network.embedding[:, 0] += added_memory
+    chance, languages = random.Random(3), identifier.languages
+    texts = [" ".join(speak(chance, name, n) for name in languages) for n in (1, 70, 600)]
+    texts += ["a" * 1024, "cba " + "0" * 5000 + " abc"]
+    found = LanguageIdentifier(languages, network, identifier.spellings).identify(pa.array(texts))
+    for text, label, score, shares, _ in zip(texts, *found):
+        symbols = np.frombuffer(text.encode(), np.uint8)[:, None].astype(np.intp)
+        whole = network.probabilities(symbols)[:, :, 0].astype(float)
+        assert label == languages[whole.mean(axis=0).argmax()]
+        assert score == pytest.approx(whole.mean(axis=0).max(), abs=1e-4)
+        won = np.bincount(whole.argmax(axis=1), minlength=3) / len(whole)
+        assert [shares.get(name, 0) for name in languages] == pytest.approx(won, abs=1e-3)
+
+
+def test_of_equally_likely_languages_the_first_is_chosen(network):
+    network.readout[:] = 0
+    undecided = LanguageIdentifier(("a", "b"), network, (Spelling([], 1),) * 2)
+    labels, scores, *_ = undecided.identify(pa.array(["text"]))
+    assert (labels, scores.tolist()) == (["a"], [0.5])
+
+
 def test_texts_without_a_letter_are_undetermined(spark, identifier):
     docs = documents(spark, list(enumerate([None, "", " \n", "12 + 3 😀", "ж"])))
     found = by_id(identifier.predict(with_clashes(docs, "Score", "lang_pred")))
@@ -99,14 +126,20 @@ def test_the_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
     rows = [(n, f"text {n} " * 300, "rare" if n < 100 else "usual") for n in range(2000)]
     labelled = frame(spark, LABELLED, rows)
     layouts = labelled.repartition(1), labelled.repartition(7)
-    first, second = (_sample_excerpts(layout, "text", "lang", 80, 0) for layout in layouts)
+    first, second = (_sample_crops(layout, "text", "lang", 80, 800, 0) for layout in layouts)
     assert first == second and len(first) <= 80
     assert 25 <= sum(row.language == "rare" for row in first) <= 55
-    assert {len(row.excerpt) for row in first} == {1024}
+    assert {tuple(map(len, row.crops)) for row in first} == {(96,) * 10}
+
+
+def test_crops_come_from_all_over_a_text(spark):
+    text = "".join(letter * 2000 for letter in "abcdefghij")
+    (row,) = _sample_crops(frame(spark, LABELLED, [(1, text, "up")]), "text", "lang", 80, 800, 0)
+    assert set(b"".join(row.crops).decode()) == set(text)
 
 
 def test_a_saved_model_is_the_same(spark, identifier, tmp_path):
     identifier.save(spark, str(tmp_path))
     loaded = LanguageIdentifier.load(spark, str(tmp_path))
-    assert loaded.languages == identifier.languages
+    assert (loaded.languages, loaded.spellings) == (identifier.languages, identifier.spellings)
     assert all(map(np.array_equal, loaded.network.weights, identifier.network.weights))

@@ -24,21 +24,24 @@ from casemart.sources.dataset import read_table
 from casemart.sources.files import Journal
 from casemart.sources.scratch import scratch_path, scratch_scope, unused_path
 
-# Low enough to keep a text that is half in one language and half in another.
+# Both are low enough to keep a text that is half in one language and half in another.
 MIN_LANGUAGE_SCORE = 0.4
+MIN_FAMILIARITY = 0.45
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are in none of them.
 
-    Null texts and texts without a letter always go. A null `lang` becomes the predicted one. If no
-    document has a label, nothing can be learned, and all texts with a letter stay.
+    A text must be likely enough in one language, and be spelt like it. Null texts and texts without
+    a letter always go. A null `lang` becomes the predicted one. If no document has a label, nothing
+    can be learned, and all texts with a letter stay.
     """
     docs = docs.select(*DOCUMENTS.columns)
     identifier = LanguageIdentifier.fit(docs)
     if not identifier.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    accepted = identifier.predict(docs).where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    likely = identifier.predict(docs).where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    accepted = likely.where(F.col("familiarity") >= MIN_FAMILIARITY)
     return accepted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

@@ -43,6 +43,34 @@ def test_a_shortage_goes_to_siblings_before_ancestors(spark, total, expected):
     assert tuples(budgets, "source", "budget") == list(zip("abcde", expected))
 
 
+@pytest.mark.parametrize("total", [3_000, 12_000])
+def test_budgets_equal_handing_out_one_token_at_a_time(spark, total):
+    """Each token goes down to the child with room that has had least for its weight."""
+    chance = random.Random(total)
+    paths = [(d, lang, s) for d in ("web", "books") for lang in ("en", "de") for s in "abc"]
+    sizes, given = {path: chance.choice([5, 80, 300, 2_000]) for path in paths}, defaultdict(int)
+
+    def share_had(node):
+        level = LEVELS[len(node) - 1]
+        return (given[node] + 0.5) / level.weights.get(node, level.weights.get(node[-1], 1))
+
+    for _ in range(min(total, 2 * sum(sizes.values()))):
+        leaves = [path for path in paths if given[path] < 2 * sizes[path]]
+        for depth in (1, 2, 3):
+            node = min((path[:depth] for path in leaves), key=share_had)
+            leaves, given[node] = [p for p in leaves if p[:depth] == node], given[node] + 1
+    docs = frame(spark, DOCS, [(0, *path, size) for path, size in sizes.items()])
+    budgets = Mixture(LEVELS, total).budgets(docs, F.col("length")).collect()
+    expected = {path: given[path] for path in paths}
+    assert {row[:3]: row.budget for row in budgets} == pytest.approx(expected, abs=1.5)
+
+
+def test_rows_that_tie_at_the_end_of_a_budget_are_all_taken(spark):
+    docs = frame(spark, DOCS, [(key, "web", "en", "a", 10) for key in (1, 1, 1, 2, 2, 2)])
+    selected = Mixture(LEVELS, total_tokens=11).select(docs, F.col("length"))
+    assert tuples(selected, "doc_id") in ([(1,)] * 3, [(2,)] * 3)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_each_leaf_gives_the_prefix_of_its_stream(spark):
     chance = random.Random(9)

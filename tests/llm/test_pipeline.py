@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import random
+import string
 
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from casemart.llm.queries import BENCHMARK, DOCUMENTS
-from casemart.sources.dataset import table_path
+from casemart.sources.dataset import read_table, table_path
 from tests.llm.support import edited, prose, with_clashes
-from tests.support import arrow_table, frame, tuples
+from tests.support import arrow_table, frame, sample_data, tuples
 
 
 def write_folder(folder, rows, items):
@@ -56,6 +57,23 @@ def test_each_stage_takes_its_case_and_a_stopped_run_resumes(spark, tmp_path, mo
     assert tuples(mixture.where("doc_id = 19"), "epoch") == [(0,), (1,), (2,)]
 
 
+def test_texts_in_no_learned_language_go_and_the_others_stay(spark):
+    # Made-up sentences in languages that the sample lacks, and random letters.
+    foreign = [
+        "Утром над рекой стоял густой туман, и лодки не выходили из гавани до полудня.",
+        "清晨河面上起了大雾，渔船一直到中午才离开港口。",
+        "في الصباح غطى الضباب الكثيف النهر ولم تغادر القوارب الميناء حتى الظهر.",
+        "Aamulla joen yllä oli sakea sumu, eivätkä veneet lähteneet satamasta ennen puoltapäivää.",
+        "".join(random.Random(0).choices(string.ascii_lowercase + "    ", k=400)),
+    ]
+    data_dir = sample_data("sf0.01")
+    known = read_table(spark, data_dir, DOCUMENTS)
+    docs = known.union(frame(spark, DOCUMENTS, [{"doc_id": -1, "text": text} for text in foreign]))
+    kept = tuples(corpus_pipeline.identify_language(spark, docs, data_dir), "doc_id", "lang")
+    assert len({lang for _, lang in kept}) >= 3
+    assert min(kept)[0] >= 0 and len(kept) >= 0.99 * known.count()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a b", None, None, None)]], ids=["empty", "unlabelled"])
 def test_stages_ignore_other_columns(spark, tmp_path, rows):
     data_dir = write_folder(tmp_path, [], [])

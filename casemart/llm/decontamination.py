@@ -14,11 +14,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from casemart.llm.arrays import hash_sequences, merge_spans
-from casemart.llm.tasks import annotate, bounded_blocks, column, store
+from casemart.llm.tasks import annotate, bounded_blocks, column, store, with_findings
 from casemart.llm.words import ALPHANUMERIC, Words
 
 # The words are cut into lanes of this length, whose cursors all advance in one array operation.
@@ -51,18 +51,22 @@ def find_contamination(
     item with a null id hits words but is not listed. Each document row is judged alone and whole.
     An empty benchmark hits nothing, and no documents give no rows.
 
-    Documents are not shuffled. The benchmark is broadcast in blocks of at most `block_bytes`, and
-    each further block costs one more pass over the documents.
+    The benchmark is broadcast in blocks of at most `block_bytes`. With one block nothing is
+    shuffled. Each further one costs a pass over the texts that keeps only its hits, and all those
+    are joined to the documents once.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
-    earlier = [F.array().cast(_SPANS), F.array().cast("array<string>")]
-    for number, block in enumerate(bounded_blocks(items, block_bytes)):
-        matchers = docs.sparkSession.sparkContext.broadcast(compile_items(block, window))
-        docs = store(docs, "searched") if number else docs
-        docs = annotate(docs, [column(text_column), *earlier], partial(_search, matchers), _FOUND)
-        earlier = [F.col("hit_spans"), F.col("item_ids")]
+    broadcast, text = docs.sparkSession.sparkContext.broadcast, column(text_column)
+    blocks = (broadcast(compile_items(of, window)) for of in bounded_blocks(items, block_bytes))
+    first, earlier = next(blocks), _no_hits()
+    if hits := [_stored_hits(docs.select(text.alias("text")), matchers) for matchers in blocks]:
+        lists = [F.flatten(F.collect_list(name)).alias(name) for name in earlier]
+        docs, found = with_findings(docs, F.md5(text), hits, F.struct(*lists))
+        earlier = {name: F.coalesce(F.col(found)[name], none) for name, none in earlier.items()}
+    docs = annotate(docs, [text, *earlier.values()], partial(_search, first), _FOUND)
+    docs = docs.drop(found) if hits else docs
 
     share = Fraction(min_share).limit_denominator(1_000_000)
     enough = f"n_hit > 0 AND n_hit * {share.denominator} >= n_words * {share.numerator}"
@@ -138,6 +142,19 @@ def compile_items(items: Sequence[Row], window: int) -> list[WuManber]:
     return [WuManber(words, at, length, ids) for length, at in firsts.items() if len(at)]
 
 
+def _no_hits() -> dict[str, Column]:
+    return {"hit_spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
+
+
+def _stored_hits(texts: DataFrame, matchers: Broadcast) -> DataFrame:
+    """What one block hits in each distinct text. The block is released afterwards."""
+    inputs = [F.col("text"), *_no_hits().values()]
+    hits = annotate(texts, inputs, partial(_search, matchers), _FOUND).where("n_hit > 0")
+    hits = store(hits.select(F.md5("text").alias("key"), *_no_hits()).distinct(), "hits")
+    matchers.destroy()
+    return hits
+
+
 def _search(
     matchers: Broadcast, texts: pa.Array, earlier_spans: pa.Array, earlier_ids: pa.Array
 ) -> tuple:

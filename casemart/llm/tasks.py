@@ -6,6 +6,7 @@ import io
 import math
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from pathlib import Path
 from typing import Any
 from weakref import WeakSet
@@ -20,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import casemart
-from casemart.operators.lookup import estimated_bytes
+from casemart.operators.lookup import estimated_bytes, lookup
 from casemart.sources.files import locate
 from casemart.sources.scratch import scratch_path, scratch_scope
 
@@ -158,6 +159,16 @@ def bounded_blocks(table: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
     yield block
 
 
+def with_findings(
+    rows: DataFrame, key: Column, findings: Sequence[DataFrame], merged: Column
+) -> tuple[DataFrame, str]:
+    """Add the aggregate `merged` of what several passes found for each `key`, and give its name."""
+    table = reduce(DataFrame.union, findings).groupBy("key").agg(merged.alias("found"))
+    keyed = rows.select(F.struct("*").alias("row"), key.alias("key"))
+    name, joined = unused_name(rows, "found"), lookup(keyed, store(table, "found"), ["key"])
+    return joined.select("row.*", F.col("found").alias(name)), name
+
+
 def _write(rows: DataFrame, path: str) -> DataFrame:
     spark, cleanup = rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     earlier = spark.conf.get(cleanup)

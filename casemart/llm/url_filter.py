@@ -13,11 +13,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.llm.tasks import annotate, bounded_blocks, column, store
+from casemart.llm.tasks import annotate, bounded_blocks, column, store, with_findings
 
 VERDICTS = ("allow", "block")
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_JUDGED = ("host", "path", "rule", "verdict")
+_URL_KEY = "md5(host || path)"
 
 
 def judge_urls(
@@ -40,8 +42,9 @@ def judge_urls(
     empty, and one without a host or verdict is ignored. Each page row is judged alone, whatever
     the length of its URL, and no pages give no rows.
 
-    Pages are not shuffled. The rules are broadcast in blocks of at most `block_bytes`, and each
-    further block costs one more pass over the pages.
+    The rules are broadcast in blocks of at most `block_bytes`. With one block nothing is shuffled.
+    Each further one costs a pass over the URLs that keeps only the rules that fit, and all those
+    are joined to the pages once.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default must be one of {VERDICTS}")
@@ -57,12 +60,16 @@ def judge_urls(
             "verdict": F.lit(default),
         }
     )
-    inputs = [F.col(name) for name in ("host", "path", "rule", "verdict")]
-    for number, block in enumerate(bounded_blocks(rules, block_bytes)):
-        trie = pages.sparkSession.sparkContext.broadcast(RuleTrie(Rule(*row) for row in block))
-        pages = store(pages, "judged") if number else pages
-        pages = annotate(pages, inputs, partial(_decide, trie), "rule string, verdict string")
-    return pages
+    context, blocks = pages.sparkSession.sparkContext, bounded_blocks(rules, block_bytes)
+    tries = (context.broadcast(RuleTrie(Rule(*row) for row in block)) for block in blocks)
+    first = next(tries)
+    if fits := [_stored_fits(pages.select(*_JUDGED), trie) for trie in tries]:
+        precedence = "length(rule), length(substring_index(rule, '/', 1)), verdict"
+        best = F.expr(f"max(struct({precedence}, rule))")
+        pages, found = with_findings(pages, F.expr(_URL_KEY), fits, best)
+        so_far = {name: F.coalesce(F.col(found)[name], name) for name in ("rule", "verdict")}
+        pages = pages.withColumns(so_far).drop(found)
+    return _judged(pages, first)
 
 
 class Rule(NamedTuple):
@@ -116,6 +123,19 @@ class RuleTrie:
                     break
 
 
+def _judged(pages: DataFrame, trie: Broadcast) -> DataFrame:
+    inputs = [F.col(name) for name in _JUDGED]
+    return annotate(pages, inputs, partial(_decide, trie), "rule string, verdict string")
+
+
+def _stored_fits(urls: DataFrame, trie: Broadcast) -> DataFrame:
+    """One block's best rule for each distinct URL that it fits. The block is then released."""
+    fits = _judged(urls, trie).where("rule IS NOT NULL")
+    fits = store(fits.selectExpr(f"{_URL_KEY} AS key", "rule", "verdict").distinct(), "fits")
+    trie.destroy()
+    return fits
+
+
 def _decide(trie: Broadcast, *columns: pa.Array) -> tuple[list[str | None], list[str]]:
     names, verdicts = [], []
     for host, path, name, verdict in zip(*(values.to_pylist() for values in columns), strict=True):

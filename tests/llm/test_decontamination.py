@@ -7,10 +7,13 @@ import re
 
 import pyarrow as pa
 import pytest
+from pyspark import Broadcast
 from pyspark.sql import Row
 
+from casemart.llm import tasks
 from casemart.llm.decontamination import compile_items, find_contamination
 from casemart.llm.words import ALPHANUMERIC, Words
+from casemart.sources.scratch import unused_path
 from tests.llm.support import ODD_TEXTS, by_id, documents, lower_ascii, prose, with_clashes
 from tests.support import frame, tuples
 
@@ -53,6 +56,22 @@ def test_hits_equal_brute_force(spark, window, block_bytes):
         assert row["contaminated"] == (len(hit) > 0 and 20 * len(hit) >= count)
 
 
+def test_many_blocks_store_only_their_hits_and_are_released(spark, tmp_path, monkeypatch):
+    chance, released = random.Random(1), []
+    items = [(n, prose(chance, 20)) for n in range(20)]
+    rows = [(n, f"{prose(chance, 999)} {items[n][1] if n < 20 else ''}") for n in range(200)]
+    docs = with_clashes(documents(spark, rows), "found", "row")
+    tasks.ship_package(spark)
+    monkeypatch.setattr(tasks, "scratch_path", lambda _, label: unused_path(str(tmp_path), label))
+    monkeypatch.setattr(Broadcast, "destroy", lambda block: released.append(block))
+
+    found = find_contamination(docs, frame(spark, ITEMS, items), block_bytes=200)
+    hits = tuples(found.where("n_hit = 20"), "doc_id", "item_ids", "found")
+    assert sorted(hits) == [(n, [str(n)], "theirs") for n in range(20)] and len(released) == 19
+    stored = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert stored < sum(len(text) for _, text in rows) / 10
+
+
 def test_exactly_a_twentieth_is_contaminated_and_no_window_spans_two_documents(spark):
     rows = [(1, "a b " + "x " * 38), (2, "a b " + "x " * 39), (3, "x a"), (4, "b x")]
     found = find_contamination(documents(spark, rows, 1), frame(spark, ITEMS, [(1, "A, b")]))

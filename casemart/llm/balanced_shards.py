@@ -11,7 +11,6 @@ Only ids and weights are shuffled, and the driver sees one number per shard.
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -20,6 +19,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casemart.llm.constants import entry, last_reached
 from casemart.llm.tasks import column, store_outcome, unused_name
 from casemart.operators.lookup import lookup
 from casemart.operators.ranking import number_rows
@@ -80,7 +80,7 @@ class BalancedShards:
         staying, loose = labels, nodes.where("degree IS NULL")
         if min(rooms := self._rooms(staying, capacities)) < 0:
             filled = _running_weight(labels, ["shard"], [-F.col("degree"), self._draw("trim")])
-            fits = F.col("running") <= _entry(capacities, F.col("shard"))
+            fits = F.col("running") <= entry(capacities, F.col("shard"))
             staying = materialize(filled.where(fits).drop("running"))
             loose = loose.unionByName(filled.where(~fits).drop("running", "shard"))
             rooms = self._rooms(staying, capacities)
@@ -124,7 +124,7 @@ class BalancedShards:
 
         excess = F.col("flow") - F.col("swapped")
         by_merit = Window.partitionBy("target").orderBy(F.expr("gains / flow").desc(), "shard")
-        room = _entry(rooms, F.col("target")) - F.sum(excess).over(by_merit) + excess
+        room = entry(rooms, F.col("target")) - F.sum(excess).over(by_merit) + excess
         flows = flows.withColumn("quota", F.col("swapped") + F.greatest(room, F.lit(0)))
         scarce = flows.where("quota < flow").select(*pair, "quota")
         scarce, count = materialize_measured(scarce, F.count("*"))
@@ -141,18 +141,13 @@ class BalancedShards:
         lined = nodes.withColumns({"draw": self._draw("line"), "end": F.col("weight")})
         lined = running_totals(lined, ["draw", "id"], ["end"])
         middle, starts = F.expr("end - (weight + 1) DIV 2"), list(accumulate(rooms, initial=0))
-
-        def bisect(shard: Column, jump: Column) -> Column:
-            return F.when(_entry(starts, shard + jump) <= middle, shard + jump).otherwise(shard)
-
-        jumps = F.lit([1 << power for power in reversed(range(self.count.bit_length()))])
-        return lined.select(*nodes.columns, F.aggregate(jumps, F.lit(0), bisect).alias("shard"))
+        return lined.select(*nodes.columns, last_reached(starts, middle).alias("shard"))
 
     def _with_slots(self, labels: DataFrame) -> DataFrame:
         labels = materialize(labels.select("id", "shard", self._draw("slot").alias("draw")))
         firsts = accumulate(self._per_shard(labels, F.count("*")), initial=0)
         numbered = number_rows(labels, ["shard", "draw", "id"], "number")
-        slot = F.col("number") - _entry(firsts, F.col("shard"))
+        slot = F.col("number") - entry(firsts, F.col("shard"))
         return numbered.select("id", "shard", slot.alias("slot"))
 
     def _shares(self, total: int) -> list[int]:
@@ -214,8 +209,3 @@ def _running_weight(rows: DataFrame, group: list[str], order: Sequence[Column])
     summed = materialize(running_totals(ranked, [*group, "rank"], ["running"]).drop("rank"))
     before = materialize(summed.groupBy(*group).agg(F.expr("min(running - weight) AS before")))
     return lookup(summed, before, group).selectExpr(*rows.columns, "running - before AS running")
-
-
-def _entry(values: Iterable[int], index: Column) -> Column:
-    """An entry of a constant list of any length, or null beyond its end."""
-    return F.get(F.from_json(F.lit(json.dumps(list(values))), "array<bigint>"), index)

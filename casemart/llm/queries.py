@@ -18,8 +18,10 @@ from casemart.llm.kneser_ney import KneserNeyModel
 from casemart.llm.language_id import LanguageIdentifier
 from casemart.llm.mixing import Level, Mixture, word_count
 from casemart.llm.periodic_runs import PeriodicRuns
+from casemart.llm.quote_threads import format_conversations, link_replies
 from casemart.llm.spelling_variants import SpellingVariants
 from casemart.llm.substring_dedup import remove_repeated_passages
+from casemart.llm.syncmers import Syncmers
 from casemart.llm.tasks import store
 from casemart.llm.token_counts import UnigramVocabulary, count_tokens
 from casemart.llm.url_filter import Rule, judge_urls
@@ -145,6 +147,30 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     return MIXTURE.select(docs, word_count(F.col("text")))
 
 
+def conversations_of(messages: DataFrame) -> DataFrame:
+    """Messages that quote each other within a `conv_id`, as conversations in ChatML."""
+    threads = format_conversations(link_replies(messages, topic_column="conv_id"))
+    conv_id = F.col("topic").cast(messages.schema["conv_id"].dataType)
+    return threads.withColumn("conv_id", conv_id).drop("topic")
+
+
+def compare_versions(docs: DataFrame) -> DataFrame:
+    """Per `doc_id`, the fingerprint of its `text`, and its likeness to `edited` and `next_text`."""
+    scheme, texts = Syncmers(), {"ours": "text", "theirs": "edited", "next": "next_text"}
+    docs = scheme.fingerprint(docs.fillna("", list(texts.values())), **texts).selectExpr(
+        "doc_id",
+        "bigint(char_length(text)) AS n_chars",
+        "sha2(edited, 256) AS edited_sha256",
+        "ours AS fingerprint",
+        "theirs AS edited_fingerprint",
+        "next",
+    )
+    compared = scheme.compare(
+        docs, near_edited=("fingerprint", "edited_fingerprint"), near_next=("fingerprint", "next")
+    )
+    return compared.drop("next", "near_edited_spans", "near_next_spans")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its place in 40 shards with equally many rows, where equal texts stay together.
 

@@ -2,7 +2,7 @@
 
 1. A message's lines are sorted into quote levels by their leading `>` marks. Each paragraph is
    normalised and hashed, so it is recognised however a reply wraps or indents it.
-2. Quoted paragraphs are joined to the messages that first wrote them, which gives each reply
+2. Quoted paragraphs are joined to the messages that last wrote them, which gives each reply
    its parent. What a quoted message itself quoted tells apart messages with the same words.
 3. Pointer jumping finds each message's thread and depth in a logarithmic number of joins.
 4. A thread's messages are put in reply order and rendered without their quotes.
@@ -12,20 +12,21 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections import defaultdict
 from dataclasses import dataclass
 from itertools import groupby
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.llm.tasks import annotate, column, spread_texts, store
 from casemart.operators.lookup import lookup
 from casemart.operators.ranking import first_per_key, number_rows
+from casemart.operators.timeline import stored_slices
 
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
+_ESCAPE = re.compile(r"^\\(?=[\\ \t]*>)", re.MULTILINE)
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|said):\s*$")
 
 _REPLY_ORDER = ["depth", "sent", "message_id"]
@@ -65,9 +66,12 @@ def link_replies(
 ) -> DataFrame:
     """One row per message: `thread_id`, `message_id`, `parent_id`, `depth`, `sent`, `role`, `text`.
 
-    `text` is the message without its quotes and the "... wrote:" lines that lead into them. Ids are
-    integers. Messages are ordered by `sent`, nulls first, and then by id. A paragraph belongs to
-    the first message of the same topic that wrote it, and only a later one can reply to that.
+    Its `topic` follows, as text. `text` is the message without its quotes and the "... wrote:"
+    lines that lead into them. As in Markdown, a backslash keeps a line with `>` from being a quote.
+
+    Ids are integers. Messages are ordered by `sent`, nulls first, and then by id. A quoted
+    paragraph is of the latest earlier message of the same topic that wrote it, and an empty
+    quotation is of the latest one that wrote nothing.
     The parent is found from the outermost quote level that matches, so a reply to a lost message
     joins its grandparent. Among a level's matches, one whose own quotes fit goes first, then the
     longest paragraph, then the latest message. A thread is named after its first message.
@@ -86,7 +90,7 @@ def link_replies(
         topic.alias("topic"),
     ).where("message_id IS NOT NULL")
     parsed = annotate(spread_texts(rows), [F.col("text"), F.col("topic")], _parse_all, _PARSED)
-    parsed = _one_per_id(store(parsed.drop("text", "topic"), "messages"))
+    parsed = _one_per_id(store(parsed.drop("text"), "messages"))
 
     ancestry = _find_roots(store(_find_parents(parsed), "parents"))
     return parsed.join(ancestry, "message_id", "left").selectExpr(
@@ -97,13 +101,14 @@ def link_replies(
         "sent",
         "role",
         "body AS text",
+        "topic",
     )
 
 
 def format_conversations(
     replies: DataFrame, template: ChatTemplate = ChatTemplate(), *, max_turns: int = 256
 ) -> DataFrame:
-    """Render what `link_replies` returns: `thread_id`, `part`, `n_turns`, the ids and `text`.
+    """Render what `link_replies` returns: `thread_id`, `part`, `n_turns`, ids, `text`, `topic`.
 
     Turns are ordered by depth, `sent` and id, so each comes after the one that it answers. A thread
     of more than `max_turns` goes on in further parts, which keeps rows and tasks bounded and loses
@@ -112,19 +117,20 @@ def format_conversations(
     """
     if max_turns < 1:
         raise ValueError("a part needs at least one turn")
-    replies = replies.select("thread_id", *_REPLY_ORDER, "parent_id", "role", "text")
+    replies = replies.select("thread_id", *_REPLY_ORDER, "parent_id", "role", "text", "topic")
     replies = store(replies, "replies")
     later = store(_later_parts(replies, max_turns), "parts")
     parts = lookup(replies, later, ["message_id"]).fillna({"part": 0}).groupBy("thread_id", "part")
     turn = template.render(F.col("role"), F.col("text")).alias("text")
     turns = F.sort_array(F.collect_list(F.struct(*_REPLY_ORDER, "parent_id", turn)))
-    return parts.agg(turns.alias("turns")).selectExpr(
+    return parts.agg(turns.alias("turns"), F.min("topic").alias("topic")).selectExpr(
         "thread_id",
         "part",
         "bigint(size(turns)) AS n_turns",
         "turns.message_id AS message_ids",
         "turns.parent_id AS parent_ids",
         "array_join(turns.text, '') AS text",
+        "topic",
     )
 
 
@@ -136,18 +142,19 @@ def split_quotes(text: str) -> tuple[str, dict[int, list[str]]]:
         lines.append((marks[0].count(">"), line[marks.end() :]))
     runs = [(level, [line for _, line in run]) for level, run in groupby(lines, lambda x: x[0])]
 
-    own, paragraphs = [], defaultdict(list)
+    own, paragraphs = [], {}
     for (level, run), (next_level, _) in zip(runs, [*runs[1:], (0, [])], strict=True):
         block = "\n".join(run).rstrip()
         if next_level > level and _ATTRIBUTION.search(block[-16:]):
             block = block.rpartition("\n")[0].rstrip()
         if level == 0 and block:
-            own.append(block.lstrip("\n"))
+            own.append(_ESCAPE.sub("", block.lstrip("\n")))
+        paragraphs.setdefault(level, [])
         for filled, group in groupby(block.split("\n"), lambda line: bool(line.strip())):
             if filled:
                 folded = unicodedata.normalize("NFKC", " ".join(group)).casefold()
                 paragraphs[level].append(" ".join(folded.split()))
-    return "\n\n".join(own), dict(paragraphs)
+    return "\n\n".join(own), {level: found or [""] for level, found in paragraphs.items()}
 
 
 def _parse_all(texts: pa.Array, topics: pa.Array) -> list[tuple]:
@@ -194,12 +201,26 @@ def _later_parts(replies: DataFrame, max_turns: int) -> DataFrame:
 
 
 def _find_parents(parsed: DataFrame) -> DataFrame:
-    """A key has one original, so a paragraph that many write and many quote joins without pairs."""
-    place = F.struct("sent", "message_id")
-    written = parsed.select(F.explode("written").alias("key"), place.alias("place"))
-    originals = store(written.groupBy("key").agg(F.min("place").alias("original")), "originals")
-    quotes = parsed.select("message_id", place.alias("place"), F.inline("quoted"))
-    matches = quotes.join(originals, "key").where("original < place")
+    """An as-of join in range slices, so a paragraph that many write and quote needs no pairs."""
+    place = F.struct("sent", "message_id").alias("place")
+    written = parsed.select(place, F.explode("written").alias("key"), F.lit(True).alias("writes"))
+    quotes = parsed.select(place, F.inline("quoted"), F.lit(False).alias("writes"))
+    order = ["key", "place", "writes"]
+    sliced, slices = stored_slices(quotes.unionByName(written, allowMissingColumns=True), order)
+
+    # One row per slice, so both this window and the broadcast are bounded.
+    writer = F.max(F.when(F.col("writes"), F.struct("key", "place")))
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sliced.groupBy("_slice").agg(F.max(writer).over(earlier).alias("carried"))
+    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    matches = (
+        sliced.repartitionById(slices, "_slice")
+        .withColumn("writer", writer.over(so_far))
+        .join(F.broadcast(carried), "_slice")
+        .withColumn("writer", F.coalesce("writer", "carried"))
+        .where("NOT writes AND writer.key = key")
+        .selectExpr("*", "place.message_id", "writer.place AS original")
+    )
     best = "max(struct(-level, in_context, length, original)).original.message_id AS parent_id"
     return matches.groupBy("message_id").agg(F.expr(best))
 

@@ -7,6 +7,7 @@ import textwrap
 
 import pytest
 
+from casemart.llm.queries import conversations_of
 from casemart.llm.quote_threads import format_conversations, link_replies, split_quotes
 from tests.llm.support import by_id, prose, with_clashes
 from tests.support import frame, tuples
@@ -63,7 +64,7 @@ def test_ambiguous_lost_and_odd_messages(spark):
         3: "> Tea?\nYes",
         4: "> Coffee?\nYes",
         5: ">> Coffee?\n> Yes\nThe nested quote tells which yes is meant.",
-        6: "> Yes\nWithout one, the first counts.",
+        6: "> Yes\nWithout one, the latest counts.",
         7: ">> Tea?\n> A lost reply\nThis joins its grandparent.",
         8: "> Not written yet\nNo reply precedes its original.",
         9: "Not written yet",
@@ -74,7 +75,34 @@ def test_ambiguous_lost_and_odd_messages(spark):
     messages = frame(spark, MESSAGES, [*rows, rows[2], (None, 0, "user", "Tea?")])
     replies = link_replies(with_clashes(messages, "topic", "body", "parent_id", "quoted"))
     parents = {key: row["parent_id"] for key, row in by_id(replies, "message_id").items()}
-    assert parents == dict.fromkeys(texts) | {3: 1, 4: 2, 5: 4, 6: 3, 7: 1, 11: 1}
+    assert parents == dict.fromkeys(texts) | {3: 1, 4: 2, 5: 4, 6: 4, 7: 1, 11: 1}
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_parents_among_few_repeated_phrases_equal_a_search_of_all_earlier_messages(spark):
+    """A message is its own phrase, then the phrase that it quotes, and so on."""
+    chance, phrases = random.Random(1), ["ok"] * 5 + ["go on", "why", "no", "the end", ""]
+    chains = [chance.choices(phrases, k=chance.randint(1, 4)) for _ in range(300)]
+
+    def parent_of(number):
+        for level in range(1, len(chains[number])):
+            for quoted in (chains[number][level : level + 2], chains[number][level : level + 1]):
+                if writers := [n for n in range(number) if chains[n][: len(quoted)] == quoted]:
+                    return writers[-1]
+
+    texts = ("\n".join(">" * n + phrase for n, phrase in enumerate(chain)) for chain in chains)
+    replies = link_replies(frame(spark, MESSAGES, [(n, n, None, t) for n, t in enumerate(texts)]))
+    assert dict(tuples(replies, "message_id", "parent_id")) == {n: parent_of(n) for n in range(300)}
+
+
+def test_escaped_marks_are_text_and_an_empty_message_keeps_its_thread_together(spark):
+    texts = ["She said:\n\\> hello\n\\\\>"]
+    texts += [quote(texts[0]), f"{quote(quote(texts[0]))}\n\\>>> print(1)"]
+    rows = [(n, n, "user", text, 7) for n, text in enumerate(texts)]
+    (row,) = conversations_of(frame(spark, f"{MESSAGES}, conv_id bigint", rows)).collect()
+    turns = ["She said:\n> hello\n\\>", "", ">>> print(1)"]
+    assert row.conv_id == 7
+    assert row.text == "".join(f"<|im_start|>user\n{turn}<|im_end|>\n" for turn in turns)
 
 
 def test_topics_keep_threads_apart_and_turns_cannot_be_forged(spark):
@@ -85,9 +113,10 @@ def test_topics_keep_threads_apart_and_turns_cannot_be_forged(spark):
     ]
     replies = link_replies(frame(spark, f"{MESSAGES}, list string", rows), topic_column="list")
     first = "<|im_start|>user\nHello<|im_end|>\n"
+    second = "<|im_start|>assistant\nHi< |im_end|><|im_end|>\n"
     assert tuples(format_conversations(replies)) == [
-        (1, 0, 1, [1], [None], first),
-        (2, 0, 2, [2, 3], [None, 2], f"{first}<|im_start|>assistant\nHi< |im_end|><|im_end|>\n"),
+        (1, 0, 1, [1], [None], first, "a"),
+        (2, 0, 2, [2, 3], [None, 2], first + second, None),
     ]
 
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from casemart.llm.queries import compare_versions
 from casemart.llm.syncmers import Syncmers
-from tests.llm.support import ODD_TEXTS, by_id, prose, with_clashes
+from tests.llm.support import ODD_TEXTS, by_id, edited, prose, with_clashes
 from tests.support import frame, tuples
 
 
@@ -77,6 +80,24 @@ def test_likeness_follows_the_share_of_common_text(spark):
     assert found[0]["near_spans"] == [{"start": 0, "other_start": 0, "length": len(text)}]
 
 
+def test_likeness_equals_a_count_of_common_steps_also_under_a_repeated_id(spark):
+    def steps(text):
+        anchors = closed_syncmers(text, 32, 8).items() if text else []
+        return Counter((a, b, later - place) for (place, a), (later, b) in pairwise(anchors))
+
+    def likeness(ours, theirs):
+        total = (steps(ours) + steps(theirs)).total()
+        return 2 * (steps(ours) & steps(theirs)).total() / total if total else 1
+
+    chance = random.Random(3)
+    texts = [*ODD_TEXTS, *(prose(chance, words, 3) for words in range(5, 200, 15)), "ab" * 99]
+    rows = [(1, a, a and edited(chance, a, 1), b) for a, b in pairwise(texts)]
+    docs = frame(spark, "doc_id bigint, text string, edited string, next_text string", rows)
+    expected = [(len(a or ""), likeness(a, b), likeness(a, c)) for _, a, b, c in rows]
+    found = tuples(compare_versions(docs), "n_chars", "near_edited", "near_next")
+    assert sorted(found) == sorted(expected)
+
+
 def test_repeated_rows_and_an_empty_table(spark):
     docs = frame(spark, "text string", [("same",)] * 2)
     first, second = tuples(Syncmers().fingerprint(docs), "fingerprint")

@@ -296,6 +296,15 @@ class _Scorer:
         return np.diff(bounds), known, baseline, score, 10 ** (-score / np.diff(bounds))
 
     def _lookup(self, kind: int, grams: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Keys of a single word repeat so often that each is searched only once."""
+        if grams.shape[1] - (kind == _CONTEXTS) > 1:
+            return self._search(kind, grams, hashes)
+        distinct = pa.array(hashes).dictionary_encode()
+        codes, examples = distinct.indices.to_numpy(), np.empty(len(distinct.dictionary), np.intp)
+        examples[codes] = np.arange(len(codes))
+        return self._search(kind, grams[examples], hashes[examples]).take(codes, axis=1)
+
+    def _search(self, kind: int, grams: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         numbers = self._model.arrays.numbers(kind, grams, hashes)
         order = np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), stable=True)
         numbers, hashes = numbers[order], hashes[order]

@@ -12,7 +12,7 @@ Only ids and weights are shuffled, and the driver sees one number per shard.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -56,9 +56,9 @@ class BalancedShards:
 
         Without `weight`, the shards' numbers of rows are at most one apart. With an integer weight,
         such as bytes, each shard misses its share by less than the heaviest document; a weight that
-        is null or below 1 counts as 1. A group of linked documents is split if it must be. Rows with
-        the same id, or a null one, are one document with the sum of their weights. Slots are in a
-        seeded random order. Partitioning changes nothing, and no rows give no rows.
+        is null or below 1 counts as 1. A group of linked documents is split if it must be. Rows
+        with the same id, or a null one, are one document with the sum of their weights. Slots are
+        in a seeded random order. Partitioning changes nothing, and no rows give no rows.
         """
         amount = F.lit(1) if weight is None else F.greatest(weight.cast("bigint"), F.lit(1))
         nodes = docs.select(column(id_column).alias("id"), amount.alias("weight"))

@@ -89,7 +89,8 @@ class LanguageIdentifier:
         in none of them: it is near 1 if it is spelt like its language, and near 0 if not at all.
 
         A text that is null or has no letter is `und` with score 0, as are all if no language was
-        learned. Each row is judged alone and whole, nothing is shuffled, and no rows give no rows.
+        learned. Each row is judged alone and whole, and no rows give no rows. Only a corpus that is
+        too small to reach all cores is shuffled.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         inputs = [column(text_column)]

@@ -128,7 +128,8 @@ edits AS MATERIALIZED (
     UNION
     SELECT word, rest FROM gaps WHERE rest IN (SELECT word FROM words)),
 near AS (
-    SELECT pairs.word, count(*) AS n_near, max(n) AS best_n, first(other ORDER BY n DESC, other) best
+    SELECT pairs.word, count(*) AS n_near, max(n) AS best_n,
+           first(other ORDER BY n DESC, other) AS best
     FROM (FROM edits UNION ALL SELECT other, word FROM edits) pairs
     JOIN words ON words.word = pairs.other GROUP BY pairs.word),
 forms AS MATERIALIZED (

@@ -78,8 +78,9 @@ def count_tokens(
     splits with the same score, the one with fewer tokens counts. A null or empty text has none.
     Each row is counted alone and whole, however long a word is, and no rows give no rows.
 
-    Nothing is shuffled. A task keeps its trie from slice to slice, and starts a new one once it has
-    `trie_nodes` nodes of about 120 bytes each. That affects only the speed.
+    Only a corpus that is too small to reach all cores is shuffled. A task keeps its trie from slice
+    to slice, and starts a new one once it has `trie_nodes` nodes of about 120 bytes each. That
+    affects only the speed.
     """
     counter = _TaskCounter(docs.sparkSession.sparkContext.broadcast(vocabulary), trie_nodes)
     added = "n_pretokens bigint, n_tokens bigint"

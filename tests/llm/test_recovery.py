@@ -8,7 +8,10 @@ import pytest
 from pyspark import TaskContext
 
 from casemart.llm import tasks
+from casemart.llm.balanced_shards import BalancedShards
 from casemart.llm.kneser_ney import KneserNeyModel
+from casemart.llm.periodic_runs import PeriodicRuns
+from casemart.llm.spelling_variants import SpellingVariants
 from casemart.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import documents, edited, prose
 from tests.support import assert_same_rows
@@ -43,3 +46,23 @@ def test_model_files_can_be_written_twice(docs, monkeypatch):
     unbroken = KneserNeyModel.fit(docs).score(docs)
     make_stored_tasks_fail_once(monkeypatch)
     assert_same_rows(KneserNeyModel.fit(docs).score(docs), unbroken)
+
+
+def runs(docs):
+    return PeriodicRuns(min_repeats=2, min_words=2, tile_words=50, local_words=200).collapse(docs)
+
+
+def variants(docs):
+    words = docs.selectExpr("explode(split(text, ' ')) AS word")
+    return SpellingVariants(min_length=4, min_count=1, dominance=20).group(words)
+
+
+def placement(docs):
+    return BalancedShards(3, max_steps=1).place(docs, docs.selectExpr("doc_id a", "doc_id % 5 b"))
+
+
+@pytest.mark.parametrize("job", [runs, variants, placement])
+def test_stored_steps_are_the_same_on_a_second_attempt(docs, monkeypatch, job):
+    unbroken = job(docs)
+    make_stored_tasks_fail_once(monkeypatch)
+    assert_same_rows(job(docs), unbroken)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.parsing import nan_to_null
 from casemart.functions.times import whole_seconds
+from casemart.operators.hot_keys import with_hot_keys
 from casemart.operators.lookup import is_small, lookup, lookup_in_buckets
 from casemart.schemas import (
     AGENCY,
@@ -22,7 +23,7 @@ from casemart.schemas import (
     Table,
     Tables,
 )
-from casemart.sources.buckets import read_buckets
+from casemart.sources.buckets import has_buckets, read_buckets
 
 # The times are compared, not the wait: half a second too early would be cut to a wait of 0.
 HAS_VALID_WAIT = "closed_timestamp >= created_timestamp"
@@ -59,8 +60,9 @@ def with_attributes(
             continue
         narrowed = methodcaller("selectExpr", table.key, *columns)
         parent = narrowed(store[table])
-        if table is LOCATION and not is_small(parent) and (buckets := read_buckets(store, table)):
-            rows = lookup_in_buckets(rows, buckets.transform(narrowed).transform(rewrite))
+        if has_buckets(store, table) and not is_small(parent):
+            buckets = read_buckets(store, table).transform(narrowed).transform(rewrite)
+            rows = lookup_in_buckets(rows, buckets)
         else:
             keys_like = requests if table.key in requests.columns else rows
             rows = lookup(rows, rewrite(parent), [table.key], keys_like=keys_like)
@@ -69,6 +71,10 @@ def with_attributes(
 
 def with_location(totals: DataFrame, store: Tables, attributes: Collection[str]) -> DataFrame:
     """Add a location's `attributes` to rows that are unique in `location_id`, and so never hot."""
+    if has_buckets(store, LOCATION):
+        totals = with_hot_keys(totals, "location_id", [])
+        located = with_attributes(totals, store, attributes, parents=[LOCATION, BOROUGH])
+        return located.drop("borough_id")
     wanted = [name for name in LOCATION.columns if name in attributes]
     locations = store[LOCATION].select("location_id", "borough_id", *wanted)
     locations = with_attributes(locations, store, attributes, parents=[BOROUGH])
@@ -111,21 +117,20 @@ def weighted_values(
 ) -> DataFrame:
     """The values of flat `columns` among the valid requests, each row with its `requests`.
 
-    Requests are counted per foreign key first, so none is joined to a parent. The location's
+    One scan counts the requests per foreign key, so none is joined to a parent. The location's
     columns lie in other rows than the rest, where they are null. So for each column, the weights of
     its non-null rows add up to the requests that have a value. Of the columns in `presence_of` only
     that is kept: they are true or null.
     """
     wanted, valid = [*columns, *presence_of], store[SERVICE_REQUEST].where(IS_VALID)
 
-    def summed(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-        values = [name for name in rows.columns if name in columns]
-        flags = [F.when(F.isnotnull(n), True).alias(n) for n in rows.columns if n in presence_of]
-        groups = nan_to_null(rows).groupBy(*keys, *values, *flags)
-        return groups.agg(F.sum("requests").alias("requests"))
+    def flagged(rows: DataFrame) -> DataFrame:
+        flags = {n: F.when(F.isnotnull(n), True) for n in rows.columns if n in presence_of}
+        return nan_to_null(rows).withColumns(flags)
 
     small = [AGENCY, COMPLAINT, PARK]
-    own = summed(valid.withColumn("requests", F.lit(1)), [table.key for table in small])
-    located = valid.groupBy("location_id").agg(F.count("*").alias("requests"))
-    located = summed(with_location(located, store, wanted))
-    return with_attributes(own, store, wanted, parents=small).unionByName(located, True)
+    own = [*(table.key for table in small), *(name for name in valid.columns if name in wanted)]
+    counts = flagged(valid).groupingSets([own, ["location_id"]], *own, "location_id").count()
+    located = flagged(with_location(counts, store, wanted).drop("location_id"))
+    groups = located.groupBy(*located.drop("count").columns).agg(F.expr("sum(count) AS requests"))
+    return with_attributes(groups, store, wanted, parents=small)

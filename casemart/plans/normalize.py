@@ -241,7 +241,7 @@ def shadowed_members(store: Tables) -> DataFrame:
 def _stored_with_hot_hashes(
     reduced: Callable[[DataFrame], DataFrame], rows: DataFrame, key: Sequence[str]
 ) -> tuple[DataFrame, list[int]]:
-    """Store `reduced(rows)`. The same pass finds the hot values of `key`; a small batch has none."""
+    """Store `reduced(rows)`. The same pass finds the hot values of `key`, if the batch is large."""
     if has_small_inputs(rows):
         return materialize(reduced(rows)), []
     seen, counts = Observation(), count_frequent(F.xxhash64(*key)).alias("keys")

@@ -13,13 +13,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casemart.errors import CasemartError
 from casemart.plans.flatten import stored_requests
@@ -77,7 +75,8 @@ def publish_tables(store: Snapshot, star: Snapshot, place: str) -> dict[str, dic
             DUCKDB_DEFINITIONS: duckdb_definitions(place),
         }
         for name, statements in definitions.items():
-            _leave_statements(spark, statements, name, place, staging, retired)
+            text = "".join(f"{statement};\n" for statement in statements)
+            _leave_text(spark, text, *(f"{folder}/{name}" for folder in (place, staging, retired)))
     return {
         table.name: {"files_added": len(change.entering), "files_retired": len(change.leaving)}
         for table, change in changes.items()
@@ -158,7 +157,7 @@ def _prepare(layer: Snapshot, table: Table, place: str, staging: str) -> Change:
         staying = whole & {"empty"}
         if not staying:
             layer[table].limit(0).write.parquet(f"{staging}/source=empty")
-            entering = _named_parts(spark, staging, "empty")
+            entering = _staged_parts(spark, staging)
     return Change(entering, [name for name in names if copies[name]["source"] not in staying])
 
 
@@ -172,20 +171,19 @@ def _stored_files(layer: Snapshot, table: Table) -> set[str]:
 def _copy(rows: DataFrame, sources: set[str], staging: str) -> dict[str, str]:
     """The filter is on the files' metadata alone, so Spark opens no other file."""
     spark, wanted = rows.sparkSession, ", ".join(f"'{source}'" for source in sources)
-    chosen = rows.where(f"{_SOURCE} IN ({wanted})")
-    plain = [F.col(name).alias(name, metadata={"published": True}) for name in rows.columns]
-    chosen.select(*plain, F.expr(f"{_SOURCE} source")).write.parquet(staging, partitionBy="source")
-    copied = [name.removeprefix("source=") for name in files.names_in(spark, staging)]
-    return {n: path for source in copied for n, path in _named_parts(spark, staging, source).items()}
+    chosen = rows.where(f"{_SOURCE} IN ({wanted})").selectExpr("*", f"{_SOURCE} AS source")
+    chosen.write.parquet(staging, partitionBy="source")
+    return _staged_parts(spark, staging)
 
 
-def _named_parts(spark: SparkSession, staging: str, source: str) -> dict[str, str]:
-    """A large file is copied by several tasks. The names of the parts say how many there are."""
-    parts = files.names_in(spark, folder := f"{staging}/source={source}")
-    return {
-        f"{source}-{number}-of-{len(parts)}.parquet": f"{folder}/{part}"
-        for number, part in enumerate(parts, start=1)
-    }
+def _staged_parts(spark: SparkSession, staging: str) -> dict[str, str]:
+    """A large file is copied by several tasks. The names of its parts say how many there are."""
+    paths = {}
+    for folder in files.names_in(spark, staging):
+        source, parts = folder.removeprefix("source="), files.names_in(spark, f"{staging}/{folder}")
+        for number, part in enumerate(parts, start=1):
+            paths[f"{source}-{number}-of-{len(parts)}.parquet"] = f"{staging}/{folder}/{part}"
+    return paths
 
 
 def _apply(spark: SparkSession, change: Change, folder: str, retired: str) -> None:
@@ -195,16 +193,13 @@ def _apply(spark: SparkSession, change: Change, folder: str, retired: str) -> No
         files.move(spark, path, f"{folder}/{name}")
 
 
-def _leave_statements(
-    spark: SparkSession, statements: Sequence[str], name: str, place: str, staging: str, retired: str
-) -> None:
-    path, text = f"{place}/{name}", "".join(f"{statement};\n" for statement in statements)
+def _leave_text(spark: SparkSession, text: str, path: str, draft: str, retired: str) -> None:
     if files.exists(spark, path):
         if files.read_text(spark, path) == text:
             return
-        files.move(spark, path, f"{retired}/{name}")
-    files.write_text(spark, f"{staging}/{name}", text)
-    files.move(spark, f"{staging}/{name}", path)
+        files.move(spark, path, retired)
+    files.write_text(spark, draft, text)
+    files.move(spark, draft, path)
 
 
 def _open(place: str, table: Table) -> str:

@@ -30,8 +30,7 @@ def keep_bucketed(load: Load, table: Table) -> int | None:
     Returns the number of buckets, if it has any. That stays the same from load to load, so that
     only new rows are written, until the table needs twice as many. No row changes.
     """
-    folders, count = _bucketed_folders(load, table)
-    loose = [path for path in load.paths[table] if path not in folders]
+    folders, loose, count = _parts(load, table)
     if not loose or is_small(load.rows_in(table, loose)):
         return count
 
@@ -54,14 +53,16 @@ def keep_bucketed(load: Load, table: Table) -> int | None:
     return count
 
 
-def read_buckets(tables: Tables, table: Table) -> Buckets | None:
-    """A table of a layer by its buckets, if it has any and the rows outside them are few."""
+def has_buckets(tables: Tables, table: Table) -> bool:
+    """Whether `table` is of a layer, has buckets, and has few enough rows outside them."""
     if not isinstance(tables, Snapshot):
-        return None
-    folders, count = _bucketed_folders(tables, table)
-    loose = [path for path in tables.paths[table] if path not in folders]
-    if not folders or (loose and not is_small(tables.rows_in(table, loose))):
-        return None
+        return False
+    folders, loose, _ = _parts(tables, table)
+    return bool(folders) and (not loose or is_small(tables.rows_in(table, loose)))
+
+
+def read_buckets(tables: Snapshot, table: Table) -> Buckets:
+    folders, loose, count = _parts(tables, table)
 
     def bucketed(folder: str) -> DataFrame:
         spark, path = tables.spark, folder.replace("\\", "\\\\").replace("'", "\\'")
@@ -76,15 +77,19 @@ def read_buckets(tables: Tables, table: Table) -> Buckets | None:
     return Buckets(rows, tables.rows_in(table, loose), table.key, count)
 
 
-def _bucketed_folders(snapshot: Snapshot, table: Table) -> tuple[list[str], int | None]:
-    """A folder that has lost a file is listed file by file, and no longer counts."""
+def _parts(snapshot: Snapshot, table: Table) -> tuple[list[str], list[str], int | None]:
+    """The bucketed folders, the other paths, and the number of buckets.
+
+    A folder that has lost a file is listed file by file, and so is among the other paths.
+    """
     counts = {
         path: count
         for path in snapshot.paths[table]
         if (count := snapshot.writes.get(name := layout.write_id(path), {}).get("buckets"))
         and path.endswith(name)
     }
-    return list(counts), max(counts.values(), default=None)
+    loose = [path for path in snapshot.paths[table] if path not in counts]
+    return list(counts), loose, max(counts.values(), default=None)
 
 
 @contextmanager

@@ -79,10 +79,14 @@ def read_days(table: Table, paths: Sequence[str], days: DataFrame) -> DataFrame:
     for path in paths:
         by_root[match["table"] if (match := _LOAD.fullmatch(path)) else None].append(path)
 
-    parts = [read(spark, table, by_root.pop(None, []), {}).join(days, key, "left_semi")]
+    # Adopted files have no month, and nor have rows that were written before their date.
+    parts, undated = [], read(spark, table, by_root.pop(None, []), {})
     for root, own in by_root.items():
         reader = spark.read.schema(f"{table.ddl}, load string, period int").option("basePath", root)
-        parts.append(reader.parquet(*own).join(days, [key, "period"], "left_semi"))
+        rows = reader.parquet(*own)
+        parts.append(rows.join(days, [key, "period"], "left_semi"))
+        undated = undated.union(rows.where("period IS NULL").select(*table.columns))
+    parts.append(undated.join(days, key, "left_semi"))
     return reduce(DataFrame.union, (part.select(*table.columns) for part in parts))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from casemart.errors import CasemartError
@@ -35,7 +37,8 @@ def test_only_locations_of_moved_requests_go_and_never_the_highest(spark, layers
     }
     store, archive = layers
     store.copy_from(read_store(spark, write_data_folder(tmp_path / "data", tables)))
-    assert archive_requests(spark, store.folder, archive.folder, "2025-02-01") == ArchiveReport(5, 1)
+    move = partial(archive_requests, spark, store.folder, archive.folder)
+    assert move("2025-02-01") == ArchiveReport(5, 1)
     assert tuples(whereabouts(store.read(), archive.read())) == [
         ("borough", 1, True, True),
         ("borough", 3, True, False),
@@ -48,7 +51,7 @@ def test_only_locations_of_moved_requests_go_and_never_the_highest(spark, layers
 
     with store.load() as load:
         load.append(SERVICE_REQUEST, frame(spark, SERVICE_REQUEST, [stored(0, 3)]))
-    assert archive_requests(spark, store.folder, archive.folder, "2025-02-01") == ArchiveReport(1, 1)
+    assert move("2025-02-01") == ArchiveReport(1, 1)
     assert tuples(archive.read()[SERVICE_REQUEST].where("request_id = 0"), "location_id") == [(3,)]
     with pytest.raises(CasemartError, match="folder of its own"):
         archive_requests(spark, store.folder, store.folder, "2025-02-01")
@@ -57,16 +60,17 @@ def test_only_locations_of_moved_requests_go_and_never_the_highest(spark, layers
 def test_steps_stops_and_repeats_lose_no_row_and_double_none(spark, layers, awkward_data):
     store, archive = layers
     store.copy_from(read_store(spark, awkward_data))
-    assert archive_requests(spark, store.folder, archive.folder, "2025-04-01").requests_moved
+    move = partial(archive_requests, spark, store.folder, archive.folder)
+    assert move("2025-04-01").requests_moved
     before = contents(store)
     with stopped_after_writing(SERVICE_REQUEST, nth=2):
-        archive_requests(spark, store.folder, archive.folder, "2025-12-01")
+        move("2025-12-01")
     assert contents(store) == before
 
-    assert archive_requests(spark, store.folder, archive.folder, "2025-12-01").requests_moved
+    assert move("2025-12-01").requests_moved
     together = flat_requests(store.read()).union(flat_requests(archive.read()))
     assert_same_rows(together, run_duckdb(sql.DENORMALIZE_REQUESTS, awkward_data))
 
     paths = [layer.read().paths for layer in layers]
-    assert archive_requests(spark, store.folder, archive.folder, "2025-12-01") == ArchiveReport(0, 0)
+    assert move("2025-12-01") == ArchiveReport(0, 0)
     assert [layer.read().paths for layer in layers] == paths

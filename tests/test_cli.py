@@ -6,7 +6,7 @@ import pytest
 
 from casemart.cli import main
 from casemart.plans.sql import RUN_ALL_STAGES, WAIT_BY_WEEKDAY, WAIT_TIME_REPORTS_COMPAT
-from casemart.schemas import FEED, PAGE_ARCHIVE, RAW, RULES
+from casemart.schemas import CLEANED, FEED, PAGE_ARCHIVE, RAW, RULES
 from casemart.sources.dataset import table_path
 from tests.support import assert_same_rows, run_duckdb
 
@@ -57,6 +57,11 @@ def test_keeping_a_store_current(casemart, awkward_data, tmp_path):
     assert "'agency': 1" in casemart("normalize", tmp_path / "raw/csv", tmp_path / "store")
     assert "inserted" in casemart("merge", feed, tmp_path / "store")
     assert "inserted" in casemart("sync", tmp_path / "store", tmp_path / "star")
+    store, star = tmp_path / "store", tmp_path / "star"
+    assert "|11 " in casemart("report", star, "--by", "month", "--days", "month = 11")
+    assert "'buckets': None" in casemart("bucket", store)
+    assert "'files_added': 1" in casemart("publish", store, star, tmp_path / "open")
+    assert "requests_moved=" in casemart("archive", store, tmp_path / "archive", "2025-06-01")
     assert "'merged_ids': 0" in casemart("repair", tmp_path / "store", tmp_path / "repaired")
     assert "columns=43" in casemart("preview", tmp_path / "repaired")
     assert "request_id" in casemart("unlocated", tmp_path / "repaired")
@@ -65,6 +70,11 @@ def test_keeping_a_store_current(casemart, awkward_data, tmp_path):
     assert "next_cursor" in casemart("query", awkward_data, "profile_extent")
 
 
+def test_a_cleaned_file_without_records_gives_an_empty_star(casemart, tmp_path):
+    (file := tmp_path / "cleaned.csv").write_text(",".join(CLEANED.columns))
+    assert "'fact_service_request': 0" in casemart("migrate-cleaned", file, tmp_path / "star")
+
+
 def test_a_refusal_is_one_line_and_an_exit_code(spark, tmp_path, capsys):
     assert main(["report", str(tmp_path)]) == 1
     assert "table dim_date is missing" in capsys.readouterr().err

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 import random
 from pathlib import Path
@@ -118,6 +119,17 @@ def test_values_of_any_declared_table_survive_in_any_blocks(spark, tmp_path, lin
         assert (tasks_with_rows(found) > 10) == (block_bytes == 128)
 
 
+def test_a_folder_may_mix_shared_small_compressed_and_empty_files(spark, tmp_path):
+    rows = [(n, f'"{n * 7919 % 1000}"\n') for n in range(300)]
+    large = Path(write_file(tmp_path / "a large one.csv", NOTES.columns, rows))
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(large.read_bytes()))
+    write_file(tmp_path / "small.csv", NOTES.columns, rows[:2])
+    (tmp_path / "empty.csv").touch()
+    with in_blocks(spark, 800):
+        found = read_csv(spark, str(tmp_path), NOTES)
+    assert sorted(tuples(found)) == sorted(rows * 2 + rows[:2])
+
+
 @pytest.mark.parametrize(
     ("body", "complaint"),
     [

@@ -26,7 +26,7 @@ from casemart.schemas import (
     SERVICE_REQUEST,
 )
 from casemart.sources import buckets
-from casemart.sources.buckets import keep_bucketed, read_buckets
+from casemart.sources.buckets import has_buckets, keep_bucketed, read_buckets
 from casemart.sources.dataset import read_store, read_table
 from tests.support import (
     assert_same_rows,
@@ -159,7 +159,7 @@ def test_locations_are_joined_where_they_lie_and_the_hot_one_is_split(spark, sto
         rows = flat.collect()
         expected = tuples(raw, "unique_key", "incident_address")
         assert sorted((row.request_id, row.incident_address) for row in rows) == sorted(expected)
-        assert not shuffled_scans(flat, LOCATION) and len(shuffled_scans(flat, SERVICE_REQUEST)) == 1
+        assert [len(shuffled_scans(flat, table)) for table in (LOCATION, SERVICE_REQUEST)] == [0, 1]
         assert len({row.task for row in rows if row.incident_address == "the hot address"}) == 8
     assert not [table for table in spark.catalog.listTables() if "buckets" in table.name]
 
@@ -171,10 +171,12 @@ def test_null_and_dangling_keys_survive_the_bucketed_join(spark, awkward_data, t
     with layer.load() as load:
         assert keep_bucketed(load, LOCATION) == 8
     assert_same_rows(flat_requests(load), run_duckdb(sql.DENORMALIZE_REQUESTS, awkward_data))
+    by_city = reports.single_report(reports.reports_from_store(load, ["city"]), "city")
+    assert_same_rows(by_city, run_duckdb(sql.WAIT_BY_CITY, awkward_data))
 
     with layer.load() as load:
         load.delete(LOCATION, F.col("location_id") == 5)
-        assert read_buckets(load, LOCATION) is None
+        assert not has_buckets(load, LOCATION)
         with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
             assert keep_bucketed(load, LOCATION) == 16
     assert read_buckets(layer.read(), LOCATION).rows.count() == 69
@@ -204,6 +206,10 @@ def test_chosen_days_are_found_in_rewritten_shared_and_undated_files(spark, awkw
     feed = read_table(spark, awkward_data, FEED).where("unique_key > 775")
     merge_updates(spark, feed, store.folder)
     sync_star(store.read(), copy.folder)
+    with copy.load() as load:
+        dates, load.paths[DIM_DATE] = load.paths[DIM_DATE], []
+        load.append(FACT, load[FACT])
+        load.paths[DIM_DATE] = dates
     tables = copy.read()
     tables[FACT].write.parquet(f"{tmp_path}/undated")
     tables.paths[FACT].append(f"{tmp_path}/undated")

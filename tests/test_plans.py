@@ -62,8 +62,11 @@ def test_no_description_or_street_of_a_fact_is_shuffled(spark, capsys):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", ["wait_by_city", "fold_rare_categories", "profile_nulls"])
 def test_requests_are_aggregated_before_they_meet_their_location(plan_of, name):
-    per_location = r"HashAggregate\(keys=\[location_id#\d+L\], functions=\[partial_"
-    assert re.search(per_location, plan_of(name))
+    """Profiles count per location as one of two grouping sets."""
+    keys = r"(location_id#\d+L|[^\]]*location_id#\d+L, spark_grouping_id#\d+L)"
+    plan = plan_of(name)
+    assert re.search(rf"HashAggregate\(keys=\[{keys}\], functions=\[partial_", plan)
+    assert plan.count("store_request.parquet") == 1
 
 
 def test_small_parents_are_broadcast(plan_of):

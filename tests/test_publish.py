@@ -74,7 +74,8 @@ def test_a_later_publication_moves_only_the_files_that_changed(states, contents,
 
     changes = publish_tables(*states[1], str(tmp_path))
     assert visible(tmp_path) == contents[1]
-    assert {name: tuple(moved.values()) for name, moved in changes.items() if any(moved.values())} == {
+    moved = {name: tuple(counts.values()) for name, counts in changes.items()}
+    assert {name: counts for name, counts in moved.items() if any(counts)} == {
         PARK.name: (1, 1),
         SERVICE_REQUEST.name: (1, 1),
         DIM_CHANNEL.name: (1, 0),

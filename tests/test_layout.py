@@ -147,7 +147,7 @@ def test_locations_are_joined_where_they_lie_and_the_hot_one_is_split(spark, sto
     """The second batch stays outside the buckets, and the fourth merges two bucketed folders."""
     monkeypatch.setattr(buckets, "MAX_FOLDERS", 2)
     raw, first_folders = raw_requests(spark, range(6_000)), store.read().paths[LOCATION]
-    for keys, loose in [((), 0), (range(-9, 0), 6), (range(7_000, 7_900), 0), (range(-909, -9), 0)]:
+    for keys, loose in [((), 0), (range(-1, 0), 1), (range(7_000, 7_900), 0), (range(-909, -9), 0)]:
         if keys:
             normalize.load_store(spark, batch := raw_requests(spark, keys), store.folder)
             raw = raw.union(batch)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from casemart.llm.constants import entry, last_reached
 from casemart.llm.tasks import column, store_outcome, unused_name
+from casemart.operators.hot_keys import count_frequent, frequent_counts
 from casemart.operators.lookup import lookup
 from casemart.operators.ranking import number_rows
 from casemart.operators.timeline import running_totals
@@ -28,6 +29,8 @@ from casemart.sources.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
+ARCS_PER_FILE = 1_000_000
+
 
 @dataclass(frozen=True)
 class BalancedShards:
@@ -69,12 +72,12 @@ class BalancedShards:
     def _place(self, nodes: DataFrame, links: DataFrame) -> DataFrame:
         nodes, total = materialize_measured(nodes, F.sum("weight"))
         capacities = self._shares(total or 0)
-        arcs = _arcs(links, nodes)
-        nodes = nodes.join(arcs.groupBy("id").agg(F.count("*").alias("degree")), "id", "left")
+        graph = _Graph(links, nodes)
+        nodes = nodes.join(graph.arcs.groupBy("id").agg(F.count("*").alias("degree")), "id", "left")
         nodes, linked = materialize_measured(nodes, F.expr("sum(IF(degree > 0, weight, 0))"))
 
         labels = self._pour(nodes.where("degree > 0"), self._shares(linked or 0))
-        labels = self._propagate(materialize(labels), arcs, capacities)
+        labels = self._propagate(graph.store(labels), graph, capacities)
 
         # Swaps of unequal weights can leave a shard too full. It lets its least linked ones go.
         staying, loose = labels, nodes.where("degree IS NULL")
@@ -86,25 +89,25 @@ class BalancedShards:
             rooms = self._rooms(staying, capacities)
         return self._with_slots(staying.unionByName(self._pour(loose, rooms)))
 
-    def _propagate(self, labels: DataFrame, arcs: DataFrame, capacities: list[int]) -> DataFrame:
+    def _propagate(self, labels: DataFrame, graph: _Graph, capacities: list[int]) -> DataFrame:
         for step in range(self.max_steps):
-            wishes, wishing = materialize_measured(self._wishes(labels, arcs, step), F.count("*"))
+            wishes, wishing = graph.store_measured(self._wishes(labels, graph, step), F.count("*"))
             if not wishing:
                 break
             rooms = self._rooms(labels, capacities)
-            moves = self._within_quotas(materialize(_uncontested(wishes, arcs)), rooms)
-            moves, gained = materialize_measured(moves, F.sum("gain"))
+            moves = _within_quotas(graph.store(_uncontested(wishes, graph)), graph, rooms)
+            moves, gained = graph.store_measured(moves, F.sum("gain"))
             log.info("step %d: %d wish to move, %d fewer cut links", step, wishing, gained or 0)
             if not gained:
                 break
             moved = labels.join(moves.select("id", "target"), "id", "left")
             moved = moved.withColumn("shard", F.coalesce("target", "shard"))
-            labels = materialize(moved.drop("target"))
+            labels = graph.store(moved.drop("target"))
         return labels
 
-    def _wishes(self, labels: DataFrame, arcs: DataFrame, step: int) -> DataFrame:
+    def _wishes(self, labels: DataFrame, graph: _Graph, step: int) -> DataFrame:
         """The documents with more neighbours in a `target` shard than in their own, by `gain`."""
-        theirs = lookup(arcs, labels.selectExpr("id AS other", "shard AS target"), ["other"])
+        theirs = graph.of_neighbours(labels.selectExpr("id", "shard AS target"))
         votes = theirs.groupBy("id", "target").count().join(labels, "id")
         tally = votes.groupBy(*labels.columns).agg(
             F.max(F.struct("count", self._draw(step, "target"), "target")).target.alias("target"),
@@ -114,28 +117,6 @@ class BalancedShards:
         turn = F.col("degree") * (self._draw(step) / 2.0**64 + 0.5)
         return tally.where("gain > 0").withColumn("turn", turn)
 
-    def _within_quotas(self, wishes: DataFrame, rooms: Sequence[int]) -> DataFrame:
-        """The wishes that are granted: between each two shards, those that gain most per weight."""
-        pair = ["shard", "target"]
-        flows = wishes.groupBy(*pair).agg(F.expr("sum(weight) flow"), F.expr("sum(gain) gains"))
-        both_ways = Window.partitionBy(F.least(*pair), F.greatest(*pair))
-        back = F.sum("flow").over(both_ways) - F.col("flow")
-        flows = flows.withColumn("swapped", F.least("flow", back))
-
-        excess = F.col("flow") - F.col("swapped")
-        by_merit = Window.partitionBy("target").orderBy(F.expr("gains / flow").desc(), "shard")
-        room = entry(rooms, F.col("target")) - F.sum(excess).over(by_merit) + excess
-        flows = flows.withColumn("quota", F.col("swapped") + F.greatest(room, F.lit(0)))
-        scarce = flows.where("quota < flow").select(*pair, "quota")
-        scarce, count = materialize_measured(scarce, F.count("*"))
-        if not count:
-            return wishes
-
-        order = [-F.col("gain") / F.col("weight"), F.col("turn")]
-        queued = _running_weight(lookup(wishes, scarce, pair, "inner"), pair, order)
-        granted = queued.where("running <= quota").select(*wishes.columns)
-        return granted.union(lookup(wishes, scarce, pair, "left_anti"))
-
     def _pour(self, nodes: DataFrame, rooms: Sequence[int]) -> DataFrame:
         """Line `nodes` up by hash, and cut the line into one stretch per shard."""
         lined = nodes.withColumns({"draw": self._draw("line"), "end": F.col("weight")})
@@ -186,23 +167,64 @@ def write_shards(docs: DataFrame, placement: DataFrame, folder: str) -> None:
     in_order.write.parquet(folder, partitionBy="shard")
 
 
-def _arcs(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each link between known documents in both directions, as `id` and `other`."""
-    ends = links.select(*(F.col(end).cast(nodes.schema["id"].dataType) for end in "ab"))
-    known = ends = materialize(ends.where("a <> b"))
-    for end in "ab":
-        known = lookup(known, nodes.selectExpr(f"id AS {end}"), [end], "left_semi", keys_like=ends)
-    return materialize(known.selectExpr("stack(2, a, b, b, a) AS (id, other)"))
+class _Graph:
+    """The links between known documents, as `arcs` from `id` to `other` in both directions."""
+
+    def __init__(self, links: DataFrame, nodes: DataFrame) -> None:
+        ends = links.select(*(F.col(end).cast(nodes.schema["id"].dataType) for end in "ab"))
+        known = ends = materialize(ends.where("a <> b"))
+        for end in "ab":
+            known = lookup(known, nodes.select("id").toDF(end), [end], "left_semi", keys_like=ends)
+        self.arcs, (count, frequent) = materialize_measured(
+            known.selectExpr("stack(2, a, b, b, a) AS (id, other)"),
+            F.struct(F.count("*"), count_frequent(F.xxhash64("other"))),
+        )
+        self._hubs = [key for key, _ in frequent_counts(frequent, count)]
+        cores = links.sparkSession.sparkContext.defaultParallelism
+        self._files = max(cores, count // ARCS_PER_FILE)
+
+    def of_neighbours(self, values: DataFrame) -> DataFrame:
+        """The arcs whose `other` end is an `id` in `values`, with the columns of that row."""
+        theirs = values.withColumnRenamed("id", "other")
+        return lookup(self.arcs, theirs, ["other"], "inner", hot_hashes=self._hubs)
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Often few documents have links, so a step's tables are sized by those, not the corpus."""
+        return materialize(rows.coalesce(self._files))
 
-def _uncontested(wishes: DataFrame, arcs: DataFrame) -> DataFrame:
+    def store_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, int | None]:
+        return materialize_measured(rows.coalesce(self._files), measure)
+
+
+def _uncontested(wishes: DataFrame, graph: _Graph) -> DataFrame:
     """The wishes of those whose `turn` comes before that of all neighbours with a wish."""
-    theirs = wishes.selectExpr("id AS other", "turn AS their_turn")
-    rivals = lookup(arcs, theirs, ["other"], "inner").groupBy("id")
-    contested = wishes.join(rivals.agg(F.min("their_turn").alias("earliest")), "id", "left")
+    rivals = graph.of_neighbours(wishes.select("id", "turn")).groupBy("id")
+    contested = wishes.join(rivals.agg(F.min("turn").alias("earliest")), "id", "left")
     return contested.where("earliest IS NULL OR turn < earliest").drop("earliest")
 
 
+def _within_quotas(wishes: DataFrame, graph: _Graph, rooms: Sequence[int]) -> DataFrame:
+    """The wishes that are granted: between each two shards, those that gain most per weight."""
+    pair = ["shard", "target"]
+    both_ways = "stack(2, shard, target, weight, gain, 0L, target, shard, 0L, 0L, weight)"
+    flows = wishes.selectExpr(f"{both_ways} AS (shard, target, flow, gains, back)").groupBy(*pair)
+    flows = flows.agg(*(F.sum(name).alias(name) for name in ("flow", "gains", "back")))
+
+    swapped = F.least("flow", "back")
+    by_merit = Window.partitionBy("target").orderBy(F.expr("gains / flow").desc(), "shard")
+    taken = F.sum(F.col("flow") - swapped).over(by_merit) - (F.col("flow") - swapped)
+    quota = swapped + F.greatest(entry(rooms, F.col("target")) - taken, F.lit(0))
+    quotas = flows.where("flow > 0").select(*pair, "flow", quota.alias("quota")).where("quota > 0")
+    quotas, scarce = graph.store_measured(quotas, F.expr("count_if(quota < flow)"))
+
+    allowed = lookup(wishes, quotas, pair, "inner")
+    if not scarce:
+        return allowed
+    order = [-F.col("gain") / F.col("weight"), F.col("turn")]
+    queued = _running_weight(allowed.where("quota < flow"), pair, order)
+    return allowed.where("quota >= flow").union(queued.where("running <= quota").drop("running"))
+
+
 def _running_weight(rows: DataFrame, group: list[str], order: Sequence[Column]) -> DataFrame:
     """Add `running`: the weight of a group's rows up to this one. Large groups are split."""
     ranked = rows.withColumns({"rank": F.struct(*order, "id"), "running": F.col("weight")})

@@ -6,7 +6,7 @@ shard that holds most of its neighbours, and quotas per pair of shards decide wh
 in only what its capacity leaves room for. No two neighbours move at once, so each move lowers the
 number of cut links. Documents without links then fill all shards to the brim.
 
-Only ids and weights are shuffled, and the driver sees one number per shard.
+Only ids and weights are shuffled, and one number per shard is collected.
 """
 
 from __future__ import annotations

@@ -170,6 +170,18 @@ def test_a_star_is_loaded_from_one_file_by_many_tasks(spark, awkward_data, clean
     assert_same_rows(facts, run_duckdb(sql.LOAD_STAR_SCHEMA, awkward_data))
 
 
+def test_a_file_that_pandas_wrote_keeps_its_times_numbers_and_flags(spark, awkward_data, tmp_path):
+    """A legacy file has one time that was never parsed, and so still has its `T`."""
+    cleaned = run_duckdb(sql.CLEAN_REQUESTS, awkward_data)
+    legacy, unparsed = cleaned.to_pandas(), "resolution_action_updated_timestamp"
+    legacy[unparsed] = legacy[unparsed].dt.strftime("%Y-%m-%dT%H:%M:%S.%f")
+    legacy.to_csv(tmp_path / "cleaned.csv", index=False)
+    kept = [*CLEANED.columns[:6], "zip", "longitude", *CLEANED.columns[-13:]]
+    with in_blocks(spark, 20_000):
+        found = read_csv(spark, str(tmp_path), CLEANED)
+    assert_same_rows(found.select(*kept), cleaned.select(kept))
+
+
 def test_a_cleaned_file_becomes_a_table_and_a_star_or_changes_nothing(
     spark, awkward_data, cleaned_file, tmp_path
 ):

@@ -5,15 +5,17 @@
 2. Sets with the same tokens and size are equally similar to every other, so one stands for all.
    That collapses exact copies, and also pages of one template that differ in a field.
 3. Two similar sets must share one of their rarest tokens. So the sets are grouped by those.
-   Groups that overlap are merged, and a large one is cut into tiles that fit in a task.
-4. A large group has a core: the sets so close to its common text that any two of them must link.
-   Links within the core are counted without comparing any pair.
-5. Each tile becomes a signature tree, and the trees of a group are joined by dual traversal.
-   A task returns a spanning forest and a count of links per set, never the pairs themselves.
+   Groups that overlap are merged.
+4. A set is rewritten as its differences from the common text of its group, which are few for a
+   page of a template. A group is cut into tiles that fit in a task, from its closest sets outwards.
+5. Each group is one signature tree, which is joined with itself by dual traversal: as tables above
+   the tiles, and in tasks within them. Pairs of nodes are dropped or accepted whole where bounds
+   allow. The result is a spanning forest and a count of links per set, never the pairs themselves.
 6. The connected components of the forests are the groups of near duplicates.
 
-Sets that collapse or lie in a core cost linear time however many there are. A group of n sets with
-r outside its core takes time in n times r, spread over as many tasks as there are pairs of tiles.
+Sets that collapse or are accepted together cost linear time however many there are. Sets that lie
+just too far from their common text to be sure of a link keep their pairs of tiles open, and cost
+time in the square of their number, spread over as many tasks as there are such pairs.
 """
 
 from __future__ import annotations
@@ -38,8 +40,9 @@ from casemart.llm.arrays import (
 )
 from casemart.llm.parcels import Layout, Routing
 from casemart.llm.shards import ROW_BITS, Shards
-from casemart.llm.signature_tree import Bitmaps, SignatureTree, similar_pairs
+from casemart.llm.signature_tree import FAN_OUT, Bitmaps, SignatureTree, similar_nodes
 from casemart.llm.tasks import column, store, store_outcome
+from casemart.llm.tile_tree import traverse_tiles
 from casemart.llm.words import LOWER_CASED, Words
 from casemart.operators.components import connected_components
 from casemart.operators.lookup import lookup
@@ -48,12 +51,15 @@ from casemart.operators.lookup import lookup
 TILE_LOAD = 1 << 18
 _SET_LOAD = 64
 
+# Sets are ordered by their assured share of themselves, in steps of one over this number.
+_BANDS = 256
+
 # A circle is the set of a shard's documents that have some shingle.
 _REPORTS = Layout(hash=np.uint64, circle=np.int32, holders=np.int32)
 _TOKENS = Layout(circle=np.int32, token=np.uint64, holders=np.int64, weight=np.int32)
 _SETS = (
     "node bigint, id bigint, size bigint, digest binary, links_twins boolean, prefix bigint, "
-    "tokens array<bigint>, holders array<bigint>, weights array<bigint>"
+    "tokens array<bigint>, weights array<bigint>"
 )
 
 
@@ -277,7 +283,6 @@ def _assemble_sets(
             "links_twins": shared * threshold.denominator >= twins_union * threshold.numerator,
             "prefix": np.bincount(row[in_prefix], minlength=len(ids)),
             "tokens": per_row(names),
-            "holders": per_row(told.holders[token]),
             "weights": per_row(weights),
         }
     )
@@ -285,81 +290,56 @@ def _assemble_sets(
 
 def _join_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Spanning forests of all links: each `node`, its `root`, and a share of its `links`."""
-    places = store(_place_in_groups(sets), "places")
-    is_crowded = F.expr("key IS NULL AND tiles > 1")
-    tiled = places.where(~is_crowded).selectExpr(
-        "node", "family", "key", "pmod(xxhash64(node), tiles) AS tile", "tiles AS partners"
-    )
-    if places.where(is_crowded).isEmpty():
-        return _join_tile_pairs(sets, tiled, threshold)
-
-    crowds = _tile_around_cores(sets.join(places.where(is_crowded), "node"), threshold)
-    crowds = store(crowds, "tiled")
-    tiled = tiled.union(crowds.where("partners > 0").select(*tiled.columns))
-    cores = crowds.where("links > 0").select("node", "root", "links")
-    return _join_tile_pairs(sets, tiled, threshold).union(cores)
+    placed = store(sets.join(_place_in_groups(sets), "node"), "placed")
+    tiled = _cut_into_tiles(store(_as_differences(placed), "differences"))
+    opened, accepted = traverse_tiles(tiled, threshold)
 
+    def join(members: pa.Table) -> pa.Table:
+        return _join_tiles(members, threshold)
 
-def _tile_around_cores(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each member's `tile` and `partners`, and its `links` within the core that `root` stands for.
-
-    The outer tiles come first and are joined with all. Those of the core meet only the outer ones.
-    """
-    marked = store(_mark_cores(store(members, "crowds"), threshold), "marked")
-    families = marked.groupBy("family").agg(
-        F.expr(f"ceil(sum(IF(in_core, load, 0)) / {TILE_LOAD}) AS core_tiles"),
-        F.expr(f"ceil(sum(IF(in_core, 0, load)) / {TILE_LOAD}) AS outer_tiles"),
-        F.expr("sum(IF(in_core, copies, 0)) AS core_copies"),
-        F.expr("min(IF(in_core, node, NULL)) AS root"),
-    )
-    number = "pmod(xxhash64(node), IF(in_core, core_tiles, outer_tiles))"
-    return lookup(marked, store(families, "cores"), ["family"]).selectExpr(
-        *("node", "family", "key", "root"),
-        f"IF(in_core, outer_tiles, 0) + {number} AS tile",
-        "IF(in_core, 0, core_tiles) + outer_tiles AS partners",
-        "IF(in_core, core_copies - copies, 0) AS links",
-    )
+    forests = "node bigint, root bigint, links bigint"
+    return opened.groupBy("group_id", "low", "high").applyInArrow(join, forests).union(accepted)
 
 
-def _mark_cores(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Whether each member of a family is `in_core`. Any two that are link with each other.
+def _as_differences(placed: DataFrame) -> DataFrame:
+    """Leave each set the tokens that its common text lacks, and with negative weight the reverse.
 
-    A family's common text is its tokens with more holders than half its rows. Two sets that have
-    c and d of its weight w share at least c + d - w. A set is in the core if by that bound it
-    brings its half of the overlap that a link needs. At 0.8 it may have changed 1 shingle in 18.
+    The common text of a merged family is the tokens that more than half its `members` have, so it
+    is less than twice as long as their mean. It weighs `whole`. Other groups have none.
     """
-    totals = members.groupBy("family").agg(F.sum("copies").alias("family_rows"))
-    common = "filter(arrays_zip(tokens, holders, weights), t -> 2 * t.holders > family_rows)"
-    counted = lookup(members, store(totals, "totals"), ["family"])
-    counted = counted.withColumn("common", F.expr(common))
-
-    tokens = counted.select("family", F.inline("common")).distinct()
-    texts = store(tokens.groupBy("family").agg(F.sum("weights").alias("whole")), "texts")
-    held = "aggregate(common, 0L, (total, t) -> total + t.weights)"
-    above, below = threshold.as_integer_ratio()
-    return lookup(counted, texts, ["family"], keys_like=members).selectExpr(
-        *("node", "family", "key", "copies"),
-        f"size(tokens) + {_SET_LOAD} AS load",
-        f"((2 * {held} - whole) * {above + below} >= size * {2 * above}) IS TRUE AS in_core",
+    merged = placed.where("key IS NULL")
+    tokens = merged.selectExpr("family", "members", "inline(arrays_zip(tokens, weights))")
+    common = tokens.groupBy(*tokens.columns).count().where("2 * count > members")
+    texts = common.groupBy("family").agg(
+        F.expr("map_from_entries(collect_list(struct(tokens, weights))) AS text"),
+        F.sum("weights").alias("whole"),
     )
-
-
-def _join_tile_pairs(sets: DataFrame, tiled: DataFrame, threshold: Fraction) -> DataFrame:
-    """Join each `tile` of a group with those whose number is below its `partners`."""
-    placed = sets.join(tiled, "node")
-    paired = placed.withColumn("other", F.expr("explode(sequence(0, partners - 1))")).selectExpr(
-        "family",
-        "key",
-        "least(tile, other) AS low",
-        "greatest(tile, other) AS high",
-        *("tile", "node", "size", "copies", "tokens", "holders", "weights"),
+    subtract = "(token, own, usual) -> coalesce(own, 0) - coalesce(usual, 0)"
+    balance = f"map_zip_with(map_from_arrays(tokens, weights), text, {subtract})"
+    compared = lookup(placed, store(texts, "texts"), ["family"]).withColumn(
+        "differences", F.expr(f"map_filter({balance}, (token, weight) -> weight <> 0)")
+    )
+    lacking = "aggregate(map_values(differences), 0L, (total, weight) -> total - least(weight, 0))"
+    return compared.selectExpr(
+        *("node", "size", "copies", "struct(family, key) AS group_id"),
+        "aggregate(weights, 0L, (total, weight) -> total + weight) AS shares",
+        "coalesce(whole, 0) AS whole",
+        f"coalesce(whole - 2 * {lacking}, 0) AS assured",
+        "coalesce(map_keys(differences), tokens) AS tokens",
+        "coalesce(map_values(differences), weights) AS weights",
     )
 
-    def join(members: pa.Table) -> pa.Table:
-        return _join_tiles(members, threshold)
 
-    forests = "node bigint, root bigint, links bigint"
-    return paired.groupBy("family", "key", "low", "high").applyInArrow(join, forests)
+def _cut_into_tiles(sets: DataFrame) -> DataFrame:
+    """Add each set's `tile`. Bands of like sets are laid end to end, so no group is sorted."""
+    band = f"floor({_BANDS} * greatest(assured, 0) / size)"
+    banded = sets.withColumn("band", F.expr(band))
+    bands = banded.groupBy("group_id", "band").agg(F.expr(f"sum(size(tokens) + {_SET_LOAD}) load"))
+    before = "sum(load) OVER (PARTITION BY group_id ORDER BY band DESC) - load"
+    bands = store(bands.withColumn("before", F.expr(before)), "bands")
+    tile = F.expr(f"(before + pmod(xxhash64(node), load)) div {TILE_LOAD}")
+    tiled = lookup(banded, bands, ["group_id", "band"]).withColumn("tile", tile)
+    return tiled.drop("band", "before", "load")
 
 
 def _place_in_groups(sets: DataFrame) -> DataFrame:
@@ -385,13 +365,15 @@ def _place_in_groups(sets: DataFrame) -> DataFrame:
     )
     members = store(members.join(families.toDF("node", "family"), "node"), "members")
     totals = members.groupBy("family").agg(
-        F.sum("load").alias("load"), F.expr("sum(double(load) * trips) AS moved_apart")
+        F.count("*").alias("members"),
+        F.sum("load").alias("load"),
+        F.expr("sum(double(load) * trips) AS moved_apart"),
     )
     merged = totals.where(f"double(load) * {tiles} <= moved_apart").selectExpr(
-        "family", f"array(struct(bigint(NULL) AS key, {tiles} AS tiles)) AS merged"
+        "family", "members", f"array(struct(bigint(NULL) AS key, {tiles} AS tiles)) AS merged"
     )
     return members.join(store(merged, "families"), "family", "left").selectExpr(
-        "node", "family", "inline(coalesce(merged, groups))"
+        "node", "family", "members", "inline(coalesce(merged, groups))"
     )
 
 
@@ -401,35 +383,81 @@ def _join_tiles(members: pa.Table, threshold: Fraction) -> pa.Table:
     Where groups are not merged, a pair counts only in that of its rarest common token.
     """
     rows = members.combine_chunks().to_batches()[0]
-    key, low, high = (rows[name][0].as_py() for name in ("key", "low", "high"))
-    tile, nodes, sizes, copies = (rows[n].to_numpy() for n in ("tile", "node", "size", "copies"))
-    lists = ("tokens", "holders", "weights")
-    names, holders, weights = (rows[name].flatten().to_numpy() for name in lists)
-    owners = rows["tokens"].value_parent_indices().to_numpy()
-
-    names, first, tokens, uses = np.unique_all(names)
-    holders, weights = holders[first], np.where(uses > 1, weights[first], 0)
-    by_rarity = np.argsort(holders, stable=True)
-    rarer = by_rarity[: 0 if key is None else np.argmax(names[by_rarity] == key)]
-    bitmaps = Bitmaps(weights)
-    signatures = bitmaps.encode(len(rows), owners, tokens)
-    excluded = bitmaps.encode(1, np.zeros_like(rarer), rarer)[0]
+    group, low, high, whole = (rows[n][0].as_py() for n in ("group_id", "low", "high", "whole"))
+    numbers = ("tile", "node", "size", "copies", "assured")
+    tile, nodes, sizes, copies, assured = (rows[name].to_numpy() for name in numbers)
+    bitmaps, signatures, excluded = _signatures(rows, whole, group["key"])
+    weights = bitmaps.weigh(signatures)
 
     def tree_of(number: int) -> tuple[np.ndarray, SignatureTree]:
-        leaves = sorted(np.flatnonzero(tile == number), key=lambda r: signatures[r].tobytes())
-        leaves = np.array(leaves, np.int64)
-        return leaves, SignatureTree(signatures[leaves], sizes[leaves])
+        own = np.flatnonzero(tile == number)
+        own = np.array(sorted(own, key=lambda r: (assured[r], signatures[r].tobytes())), np.int64)
+        return own, SignatureTree(signatures[own], sizes[own], weights[own], assured[own])
 
     ours, left = tree_of(low)
     theirs, right = (ours, left) if low == high else tree_of(high)
-    roots, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
-    for a, b in similar_pairs(left, right, bitmaps, threshold, excluded):
-        a, b = ours[a], theirs[b]
-        np.add.at(links, a, copies[b])
-        np.add.at(links, b, copies[a])
-        roots = _united(roots, a, b)
-    linked = np.flatnonzero(links)
-    return pa.table({"node": nodes[linked], "root": nodes[roots[linked]], "links": links[linked]})
+    forest = _Forest(copies)
+    for height, a, b in similar_nodes(left, right, bitmaps, threshold, excluded):
+        if len(a):
+            forest.link(FAN_OUT**height, ours, a, theirs, b)
+    linked = np.flatnonzero(forest.links)
+    roots = nodes[forest.roots[linked]]
+    return pa.table({"node": nodes[linked], "root": roots, "links": forest.links[linked]})
+
+
+def _signatures(
+    rows: pa.RecordBatch, whole: int, key: int | None
+) -> tuple[Bitmaps, np.ndarray, np.ndarray]:
+    """The bitmaps of the sets that `rows` hold as differences, and of the tokens before `key`."""
+    names, weights = (rows[name].flatten().to_numpy() for name in ("tokens", "weights"))
+    owners = rows["tokens"].value_parent_indices().to_numpy()
+    _, first, tokens, uses = np.unique_all(names)
+    key_places = 0 if key is None else np.flatnonzero(names == key)[owners]
+    rarer = tokens[np.arange(len(names)) < key_places]
+
+    # One more token stands for all of the common text that none of these sets lacks.
+    weights = weights[first]
+    common = np.flatnonzero(weights < 0)
+    shareable = np.where((uses > 1) | (weights < 0), np.abs(weights), 0)
+    bitmaps = Bitmaps(np.append(shareable, whole + weights[common].sum()))
+    text, excluded = (
+        bitmaps.encode(1, np.zeros_like(chosen), chosen)[0]
+        for chosen in (np.append(common, len(weights)), rarer)
+    )
+    signatures = bitmaps.encode(len(rows), owners, tokens)
+    signatures ^= text
+    return bitmaps, signatures, excluded
+
+
+class _Forest:
+    """For each set of a task, the root of its tree and the number of rows that it links with."""
+
+    def __init__(self, copies: np.ndarray) -> None:
+        self.roots, self.links = np.arange(len(copies)), np.zeros(len(copies), np.int64)
+        self._copies = copies
+
+    def link(
+        self, width: int, ours: np.ndarray, a: np.ndarray, theirs: np.ndarray, b: np.ndarray
+    ) -> None:
+        """Link all sets in run `a[i]` of `ours` with all in run `b[i]` of `theirs`."""
+        our_firsts, their_firsts = ours[a * width], theirs[b * width]
+        self.roots = _united(self.roots, our_firsts, their_firsts)
+        apart = our_firsts != their_firsts
+        self._add(width, ours, a, self._rows(width, theirs)[b])
+        self._add(width, theirs, b[apart], self._rows(width, ours)[a[apart]])
+        if not apart.all():
+            in_clique = ours[np.isin(np.arange(len(ours)) // width, a[~apart])]
+            self.links[in_clique] -= self._copies[in_clique]
+
+    def _rows(self, width: int, sets: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(self._copies[sets], np.arange(0, len(sets), width))
+
+    def _add(self, width: int, sets: np.ndarray, runs: np.ndarray, partners: np.ndarray) -> None:
+        run_of, gains = np.arange(len(sets)) // width, np.zeros(len(sets), np.int64)
+        np.add.at(gains, runs, partners)
+        self.links[sets] += gains[run_of]
+        linked = np.flatnonzero(gains[run_of])
+        self.roots = _united(self.roots, sets[linked], sets[run_of[linked] * width])
 
 
 def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

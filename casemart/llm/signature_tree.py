@@ -3,6 +3,7 @@
 Each leaf is one set as a bitmap of its tokens. A node holds the OR of the bitmaps below it and
 the range of their sizes. No two sets below a pair of nodes can overlap by more than the nodes'
 bitmaps do, so two trees are walked together and hopeless pairs of nodes are never opened.
+Neither are those whose sets are all so close to a common text that any two of them must link.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import TypeVar
 
 import numpy as np
 
@@ -20,6 +22,14 @@ FAN_OUT = 4
 # Node pairs are compared in batches whose bitmaps have about this many 64-bit words.
 _BATCH_WORDS = 1 << 18
 
+Numbers = TypeVar("Numbers")
+
+
+def reaches(overlap: Numbers, sizes: Numbers, threshold: Fraction) -> Numbers:
+    """Whether two sets with this overlap and this sum of sizes link. Takes arrays or columns."""
+    above, below = threshold.as_integer_ratio()
+    return overlap * (above + below) >= sizes * above
+
 
 class Bitmaps:
     """Exact bitmaps of weighted tokens.
@@ -52,12 +62,14 @@ class Bitmaps:
 
 @dataclass(frozen=True)
 class Level:
-    """The nodes at one height: tokens that some and that all sets below have, and their sizes."""
+    """The nodes at one height: tokens that some and that all sets below have, and their ranges."""
 
     some: np.ndarray
     all: np.ndarray
     smallest: np.ndarray
     largest: np.ndarray
+    heaviest: np.ndarray
+    assured: np.ndarray
 
     def __len__(self) -> int:
         return len(self.smallest)
@@ -69,14 +81,23 @@ class Level:
             np.bitwise_and.reduceat(self.all, starts),
             np.minimum.reduceat(self.smallest, starts),
             np.maximum.reduceat(self.largest, starts),
+            np.maximum.reduceat(self.heaviest, starts),
+            np.minimum.reduceat(self.assured, starts),
         )
 
 
 class SignatureTree:
-    """A tree over sets in the order given. It prunes best if similar sets are neighbours."""
+    """A tree over sets in the order given. It prunes best if similar sets are neighbours.
 
-    def __init__(self, bitmaps: np.ndarray, sizes: np.ndarray) -> None:
-        self.levels = [Level(bitmaps, bitmaps, sizes, sizes)]
+    `weights` are those of the bitmaps, which may leave out tokens that no other set has. A set that
+    has c of the weight w of a common text is `assured` 2c - w: two sets that have c and d of it
+    share at least c + d - w, which is the mean of their assured weights.
+    """
+
+    def __init__(
+        self, bitmaps: np.ndarray, sizes: np.ndarray, weights: np.ndarray, assured: np.ndarray
+    ) -> None:
+        self.levels = [Level(bitmaps, bitmaps, sizes, sizes, weights, assured)]
         while len(self.levels[-1]) > 1:
             self.levels.append(self.levels[-1].parents())
 
@@ -85,17 +106,18 @@ class SignatureTree:
         return self.levels[min(height, len(self.levels) - 1)]
 
 
-def similar_pairs(
+def similar_nodes(
     left: SignatureTree,
     right: SignatureTree,
     bitmaps: Bitmaps,
     threshold: Fraction,
     excluded: np.ndarray,
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of the pairs of leaves whose Jaccard similarity reaches `threshold`.
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Batches of a height and of pairs of nodes there, between which all sets reach `threshold`.
 
-    Pairs that share a token of the bitmap `excluded` are left out. A tree that is joined with
-    itself gives each pair once.
+    Every similar pair of sets lies below exactly one pair of nodes. In a tree that is joined with
+    itself, a node may be its own partner. Pairs that share a token of the bitmap `excluded` are
+    left out; no weight may be assured then.
     """
     if not (len(left.level(0)) and len(right.level(0))):
         return
@@ -111,20 +133,32 @@ def similar_pairs(
             real &= a <= b if height else a < b
         a, b = a[real], b[real]
 
-        common = ours.all[a[:, None], watched] & theirs.all[b[:, None], watched]
-        allowed = ~(common & excluded[watched]).any(axis=1)
-        a, b = a[allowed], b[allowed]
+        if len(watched):
+            common = ours.all[a[:, None], watched] & theirs.all[b[:, None], watched]
+            allowed = ~(common & excluded[watched]).any(axis=1)
+            a, b = a[allowed], b[allowed]
 
-        # At the leaves these bounds are the exact intersection and union.
-        overlap = bitmaps.weigh(ours.some[a] & theirs.some[b])
-        overlap = np.minimum(overlap, np.minimum(ours.largest[a], theirs.largest[b]))
-        sizes = np.maximum(ours.smallest[a], overlap) + np.maximum(theirs.smallest[b], overlap)
-        hopeful = overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator
+        # At the leaves this bound is the exact intersection.
+        overlap = bitmaps.weigh(ours.some.take(a, axis=0) & theirs.some.take(b, axis=0))
+        hopeful = reaches(overlap, ours.smallest[a] + theirs.smallest[b], threshold)
         a, b = a[hopeful], b[hopeful]
-
         if height == 0:
-            yield a, b
+            yield height, a, b
             continue
+
+        assured, sizes = ours.assured[a] + theirs.assured[b], ours.largest[a] + theirs.largest[b]
+        if (certain := reaches(assured, 2 * sizes, threshold)).any():
+            yield height, a[certain], b[certain]
+            a, b = a[~certain], b[~certain]
+
+        # A set cannot share the tokens that its whole node has and the other node lacks.
+        overlap = np.minimum(
+            ours.heaviest[a] - bitmaps.weigh(ours.all[a] & ~theirs.some[b]),
+            theirs.heaviest[b] - bitmaps.weigh(theirs.all[b] & ~ours.some[a]),
+        )
+        hopeful = reaches(overlap, ours.smallest[a] + theirs.smallest[b], threshold)
+        a, b = a[hopeful], b[hopeful]
+
         down_a, down_b = np.divmod(np.arange(FAN_OUT**2), FAN_OUT)
         for first in range(0, len(a), batch):
             below_a = FAN_OUT * a[first : first + batch, None] + down_a

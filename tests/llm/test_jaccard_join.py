@@ -7,11 +7,12 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from casemart.llm import jaccard_join
+from casemart.llm import jaccard_join, tile_tree
 from casemart.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
-from casemart.llm.signature_tree import Bitmaps, SignatureTree, similar_pairs
+from casemart.llm.signature_tree import FAN_OUT, Bitmaps, SignatureTree, similar_nodes
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
@@ -78,8 +79,10 @@ def test_near_copies_are_joined_as_one_family_and_a_chain_in_its_groups(spark, m
     assert sorted(places) == [(n, None, 1) for n in range(5)] + sorted(in_chain)
 
 
-def test_a_crowd_of_close_and_distant_copies_equals_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "TILE_LOAD", 10_000)
+@pytest.mark.parametrize(("load", "bits"), [(10_000, tile_tree.LEVEL_BITS), (1000, 1)])
+def test_a_crowd_of_close_and_distant_copies_equals_brute_force(spark, monkeypatch, load, bits):
+    monkeypatch.setattr(jaccard_join, "TILE_LOAD", load)
+    monkeypatch.setattr(tile_tree, "LEVEL_BITS", bits)
     chance = random.Random(8)
     mixed, close = prose(chance, 300), prose(chance, 300)
     texts = [edited(chance, mixed, chance.choice([1, 2, 2, 3, 5, 9])) for _ in range(200)]
@@ -89,9 +92,9 @@ def test_a_crowd_of_close_and_distant_copies_equals_brute_force(spark, monkeypat
     assert sorted(tuples(found)) == brute_force(rows, 5, Fraction(4, 5))
 
 
-def test_a_core_is_compared_only_with_the_sets_outside_it(spark, monkeypatch):
-    """Each set lacks one of 18 common tokens, which is the most that a core allows."""
-    monkeypatch.setattr(jaccard_join, "TILE_LOAD", 500)
+def test_close_sets_are_compared_only_with_the_tile_of_a_distant_one(spark, monkeypatch):
+    """Each set lacks one of 18 common tokens, which is the most that still assures a link."""
+    monkeypatch.setattr(jaccard_join, "TILE_LOAD", 300)
     shared = [[token for token in range(18) if token != lacking] for lacking in range(18)]
     rows = [(100 * f + n, f, 180, tokens) for f in (1, 2) for n, tokens in enumerate(shared)]
     columns = "node bigint, family bigint, size bigint, tokens array<bigint>"
@@ -99,12 +102,53 @@ def test_a_core_is_compared_only_with_the_sets_outside_it(spark, monkeypatch):
         "*",
         "bigint(NULL) AS key",
         "1L AS copies",
-        "array_repeat(17L, 17) AS holders",
+        "17 + family AS members",
         "array_repeat(10L, 17) AS weights",
     )
-    tiled = jaccard_join._tile_around_cores(members, Fraction(4, 5))
-    found = tiled.groupBy("family", "root", "links", "partners").count()
-    assert sorted(tuples(found)) == [(1, 100, 17, 0, 18), (2, 200, 0, 4, 1), (2, 200, 17, 1, 18)]
+    tiled = jaccard_join._cut_into_tiles(jaccard_join._as_differences(members))
+    assert [row.weights for row in tiled.collect()] == [[-10]] * 37
+
+    opened, accepted = tile_tree.traverse_tiles(tiled, Fraction(4, 5))
+    links = accepted.where("node < 200").groupBy("node").sum("links")
+    assert sorted(tuples(links)) == [(node, 17) for node in range(100, 118)]
+    tiles = dict(tuples(tiled.where("node >= 200"), "node", "tile"))
+    expected = {(2, *sorted((tile, tiles[299]))) for tile in tiles.values()}
+    assert len(expected) > 2
+    assert set(tuples(opened.select("group_id.family", "low", "high"))) == expected
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_a_pair_of_tiles_equals_brute_force(seed):
+    chance = np.random.default_rng(seed)
+    count, high, threshold = int(chance.integers(2, 150)), seed % 2, Fraction(4 + seed % 3, 7)
+    weights, text = chance.integers(1, 9, 60), np.arange(60) < 45
+    has = text ^ (chance.random((count, 60)) < chance.random((count, 1)) * chance.random() / 2)
+    sizes, copies = has @ weights + chance.integers(0, 30, count), chance.integers(1, 4, count)
+    tiles, whole = np.arange(count) % 2 * high, int(weights[text].sum())
+    members = {
+        "group_id": [{"family": 0, "key": None}] * count,
+        "low": [0] * count,
+        "high": [high] * count,
+        "whole": [whole] * count,
+        "tile": tiles,
+        "node": np.arange(count),
+        "size": sizes,
+        "copies": copies,
+        "assured": 2 * ((has & text) @ weights) - whole,
+        "tokens": [np.flatnonzero(row ^ text) for row in has],
+        "weights": [np.where(text, -weights, weights)[row ^ text] for row in has],
+    }
+    found = jaccard_join._join_tiles(pa.table(members), threshold).to_pydict()
+
+    overlap = (has * weights) @ has.T
+    union = sizes + sizes[:, None] - overlap
+    compared = tiles != tiles[:, None] if high else ~np.eye(count, dtype=bool)
+    linked = compared & (overlap * threshold.denominator >= union * threshold.numerator)
+    reachable = np.linalg.matrix_power(linked | np.eye(count, dtype=bool), count)
+    nodes = np.flatnonzero(linked.any(axis=1))
+    assert found["node"] == nodes.tolist()
+    assert found["links"] == (linked @ copies)[nodes].tolist()
+    assert found["root"] == reachable.argmax(axis=1)[nodes].tolist()
 
 
 def test_pages_of_one_template_collapse_without_gaining_or_losing_links(spark):
@@ -144,9 +188,20 @@ def test_the_traversal_opens_few_node_pairs_of_unlike_sets(monkeypatch):
     """Sets 2n and 2n + 1 are equal, and share nothing with the others."""
     count, bitmaps, compared = 1024, Bitmaps(np.ones(512, np.int64)), []
     leaves = bitmaps.encode(count, np.arange(count), np.arange(count) // 2)
-    tree, weigh = SignatureTree(leaves, np.ones(count, np.int64)), bitmaps.weigh
+    ones, weigh = np.ones(count, np.int64), bitmaps.weigh
+    tree = SignatureTree(leaves, sizes=ones, weights=ones, assured=0 * ones)
     monkeypatch.setattr(bitmaps, "weigh", lambda pairs: compared.append(len(pairs)) or weigh(pairs))
-    batches = similar_pairs(tree, tree, bitmaps, Fraction(4, 5), np.zeros_like(leaves[0]))
-    pairs = sorted(pair for a, b in batches for pair in zip(a.tolist(), b.tolist()))
+    batches = similar_nodes(tree, tree, bitmaps, Fraction(4, 5), np.zeros_like(leaves[0]))
+    pairs = sorted(pair for _, a, b in batches for pair in zip(a.tolist(), b.tolist()))
     assert pairs == [(n, n + 1) for n in range(0, count, 2)]
     assert sum(compared) < 3 * count
+
+
+def test_the_traversal_accepts_a_clique_at_its_root():
+    """Each set lacks another one of the common tokens."""
+    count = FAN_OUT**3
+    bitmaps, sizes = Bitmaps(np.ones(count, np.int64)), np.full(count, count - 1)
+    leaves = bitmaps.encode(count, *np.nonzero(~np.eye(count, dtype=bool)))
+    tree = SignatureTree(leaves, sizes, weights=sizes, assured=2 * sizes - count)
+    batches = similar_nodes(tree, tree, bitmaps, Fraction(4, 5), np.zeros_like(leaves[0]))
+    assert [(height, *a, *b) for height, a, b in batches] == [(3, 0, 0)]

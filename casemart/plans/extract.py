@@ -17,8 +17,13 @@ from casemart.plans.profiles import extent
 from casemart.plans.raw import Scope
 from casemart.schemas import FILE_ARCHIVE, RAW, Table
 from casemart.session import run_together
-from casemart.sources.csv_files import parse_raw_records, read_raw_records, split_bodies, write_csv
-from casemart.sources.csv_splits import read_numbered_records
+from casemart.sources.csv_files import (
+    parse_raw_records,
+    read_raw_records,
+    read_records_by_name,
+    split_bodies_by_name,
+    write_csv,
+)
 from casemart.sources.files import is_file, is_parquet
 from casemart.sources.layer import Layer, Snapshot
 from casemart.sources.pages import MALFORMED_PAGE, is_good_record, parse_pages, read_pages
@@ -105,7 +110,7 @@ def import_csv_files(
     with layer.load() as load:
         if is_parquet(files):
             archive = spread(spark.read.schema(FILE_ARCHIVE.ddl).parquet(files))
-            texts = split_bodies(archive.withColumnRenamed("file_name", "file"))
+            texts = split_bodies_by_name(archive.withColumnRenamed("file_name", "file"), RAW)
             records = materialize(parse_raw_records(texts, null_tokens))
         else:
             records = materialize(read_raw_records(spark, files, null_tokens))
@@ -133,7 +138,7 @@ def migrate_extract(
         raise CasemartError(f"{file} is not a single file")
     layer = Layer(spark, folder, [MIGRATED, MIGRATION_QUARANTINE])
     with layer.load() as load:
-        texts = read_numbered_records(spark, file).drop("file")
+        texts = read_records_by_name(spark, file, RAW).drop("file")
         records = materialize(parse_raw_records(texts, null_tokens))
         good = records.where("defect IS NULL")
         counts = good.groupBy("unique_key").agg(F.count("*").alias("records"))

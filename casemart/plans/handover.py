@@ -27,7 +27,7 @@ def migrate_cleaned_file(
     layer = Layer(spark, folder, [CLEANED, *STAR_TABLES, UNKEYED])
     with layer.load() as load:
         load.clear(*layer.tables)
-        load.append(CLEANED, read_csv(spark, file, CLEANED))
+        load.append(CLEANED, read_csv(spark, file, CLEANED, by_name=True))
         add_facts(load, load[CLEANED], strict=strict, compat=compat)
     return layer.read()
 

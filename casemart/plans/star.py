@@ -87,7 +87,7 @@ def load_star(
     the legacy loader did. Returns the number of rows added to each table.
     """
     if isinstance(cleaned, str):
-        cleaned = read_csv(spark, cleaned, CLEANED)
+        cleaned = read_csv(spark, cleaned, CLEANED, by_name=True)
     layer = star_layer(spark, folder)
     with layer.load() as load:
         load.verified()

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from casemart.functions.parsing import NULL_TOKENS, tokens_to_null, type_records
 from casemart.schemas import RAW, Table
-from casemart.sources.csv_splits import read_numbered_records, records_in, without_ending
+from casemart.sources.csv_headers import in_column_order
+from casemart.sources.csv_splits import (
+    read_numbered_records,
+    records_in,
+    unless_usual,
+    without_ending,
+)
 from casemart.sources.files import check_replaceable
 
 # Other tools read a file with quoted line breaks in a single task, so none may grow large.
@@ -56,16 +62,27 @@ def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     )
 
 
-def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_records_by_name(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """The numbered records under `path`, each `in_column_order` by the header of its own file."""
+    records = read_numbered_records(spark, path, usual_header=",".join(table.columns))
+    return in_column_order(records, table.columns)
+
+
+def read_csv(spark: SparkSession, path: str, table: Table, *, by_name: bool = False) -> DataFrame:
     """The rows of a CSV file or folder with the columns of `table`. Tasks share a large file.
 
     A bare empty field is null, `""` is empty text, and all other text stays as it is. Records end
     in LF or CRLF. Another header, another number of fields or an unreadable value fails the job,
-    which names the file and the record.
+    which names the file and the record. With `by_name`, each file may have the columns in any order
+    and among others.
     """
     header = F.from_csv(_record_text(), f"{table.text_ddl}, _misfit string", _parser_options())
     declared = F.struct(*(F.lit(name) for name in table.columns), F.lit(None).cast("string"))
-    records = read_numbered_records(spark, path).toDF("_file", "_record_no", "text")
+    if by_name:
+        records = read_records_by_name(spark, path, table)
+    else:
+        records = read_numbered_records(spark, path)
+    records = records.withColumnsRenamed({"file": "_file", "record_no": "_record_no"})
     is_header = F.col("_record_no") == 0
     records = records.withColumn("_other_header", F.when(is_header, header != declared))
 
@@ -86,8 +103,9 @@ def read_raw_records(
 
     Gives `file`, the 31 typed raw columns, `defect` (null for a good record) and the `text`
     that makes a record bad. Codes stay text, nothing is trimmed, and `null_tokens` become null.
+    Fields are found by name if a file's header names all 31, and otherwise by their place.
     """
-    return parse_raw_records(read_numbered_records(spark, path), null_tokens).drop("record_no")
+    return parse_raw_records(read_records_by_name(spark, path, RAW), null_tokens).drop("record_no")
 
 
 def split_bodies(files: DataFrame) -> DataFrame:
@@ -96,9 +114,18 @@ def split_bodies(files: DataFrame) -> DataFrame:
     return files.select(*(name for name in files.columns if name != "body"), records)
 
 
+def split_bodies_by_name(files: DataFrame, table: Table) -> DataFrame:
+    """Like `split_bodies`, with each record `in_column_order` by the header of its own body."""
+    origin = [name for name in files.columns if name != "body"]
+    header = unless_usual(F.get("_records", 0), ",".join(table.columns))
+    bodies = files.withColumn("_records", records_in(F.col("body"))).withColumn("header", header)
+    records = bodies.select(*origin, "header", F.posexplode("_records").alias("record_no", "text"))
+    return in_column_order(records, table.columns)
+
+
 def parse_raw_records(texts: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Parse the `text` of numbered records as `read_raw_records` does. Number 0 is the header."""
-    origin = [name for name in texts.columns if name != "text"]
+    origin = [name for name in texts.columns if name not in ("text", "_unfit")]
     fields = _with_fields(texts.where("record_no > 0"), RAW.text_ddl)
     fields = fields.selectExpr("*", "struct(unique_key, created_date, closed_date) AS _as_read")
     records = type_records(tokens_to_null(fields, RAW.columns, null_tokens), time_separators=" T")
@@ -133,7 +160,10 @@ def _with_fields(records: DataFrame, ddl: str) -> DataFrame:
     parsed = F.from_csv(text, f"{ddl}, _misfit string", _parser_options())
     fields = records.select(*origin, F.inline(F.array(parsed)))
     texts = [name for name, kind in fields.dtypes[len(origin) :] if kind == "string"]
-    return fields.withColumns({name: swapped(F.col(name), stand_in, end_mark) for name in texts})
+    values = {name: swapped(F.col(name), stand_in, end_mark) for name in texts}
+    if "_unfit" in origin:
+        values["_misfit"] = F.coalesce("_unfit", values["_misfit"])
+    return fields.withColumns(values)
 
 
 def _record_text() -> Column:

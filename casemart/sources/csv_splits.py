@@ -10,7 +10,7 @@ No record is stored or shuffled on the way, except the few that lie across two b
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -37,7 +37,7 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\n]*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 
 _OUTCOME = """file string, offset bigint, starts_inside boolean, ends_inside boolean, begun bigint,
-    head binary, tail binary"""
+    head binary, tail binary, first binary"""
 
 
 class Start(NamedTuple):
@@ -55,27 +55,48 @@ def records_in(body: Column) -> Column:
     return F.array_remove(F.array_remove(texts, ""), "\r")
 
 
+def fields_in(record: Column) -> Column:
+    """The fields of a record as they are written, with their quotes."""
+    ended = F.concat(without_ending(record, "\r"), F.lit(","))
+    return F.regexp_extract_all(ended, F.lit(rf"\G({_FIELD}),"), 1)
+
+
+def unless_usual(header: Column, usual: str) -> Column:
+    return F.when(~header.isin(usual, f"{usual}\r"), header)
+
+
 def without_ending(text: Column, mark: str) -> Column:
     return F.when(text.endswith(mark), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def read_numbered_records(
-    spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession,
+    path: str,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    usual_header: str | None = None,
 ) -> DataFrame:
     """`file`, `record_no` and `text` of the records under `path`, with several tasks per file.
 
     A file's header has the number 0. Empty lines are no records. One that is longer than
-    `max_record_bytes` fails the job.
+    `max_record_bytes` fails the job. Given a `usual_header`, each record also has the `header` of
+    its file, or null if that is the usual one or lacks one of its names. Finding the headers takes
+    no pass of its own.
     """
     lines = _read_lines(spark, path)
-    starts, seams = [], None
+    starts, headers, seams = [], {}, None
     if (shared := lines.where("is_shared")).rdd.getNumPartitions():
         outcomes = materialize(_try_both_starts(shared, max_record_bytes), "blocks")
-        sizes = outcomes.withColumns({end: F.length(end) for end in ("head", "tail")})
+        sizes = outcomes.drop("first").withColumns({end: F.length(end) for end in ("head", "tail")})
         starts = list(_chain(sizes.collect(), max_record_bytes))
-        seams = _rejoin(outcomes, spark.createDataFrame(pa.table([*zip(*starts)], Start._fields)))
-
-    records = _cut(lines, starts, max_record_bytes)
+        chosen = spark.createDataFrame(pa.table([*zip(*starts)], Start._fields))
+        blocks = outcomes.join(chosen, ["file", "offset", "starts_inside"])
+        seams = _rejoin(blocks)
+        if usual_header:
+            unusual = _unusual_headers(blocks, seams, usual_header).toArrow()
+            headers = dict(zip(*unusual.to_pydict().values(), strict=True))
+            seams = seams.join(spark.createDataFrame(unusual), "file", "left")
+
+    records = _cut(lines, starts, max_record_bytes, headers, usual_header)
     reason = F.format_string(_TOO_LONG, "record_no", "file", F.lit(max_record_bytes))
     refusal = F.when(F.length("text") > max_record_bytes, F.raise_error(reason))
     records = records.withColumn("text", refusal.otherwise(F.col("text").cast("string")))
@@ -114,8 +135,8 @@ def _try_both_starts(lines: DataFrame, limit: int) -> DataFrame:
                 for cutter in cutters.values():
                     cutter.cut(part)
             rows = [
-                (file, offset, inside, cutter.inside, cutter.begun, cutter.head, cutter.tail)
-                for inside, cutter in cutters.items()
+                (file, offset, inside, seen.inside, seen.begun, seen.head, seen.tail, seen.first)
+                for inside, seen in cutters.items()
             ]
             yield pa.record_batch([*zip(*rows)], [f.split()[0] for f in _OUTCOME.split(",")])
 
@@ -137,31 +158,56 @@ def _chain(outcomes: Iterable[Row], limit: int) -> Iterator[Start]:
             inside, number = block.ends_inside, number + block.begun
 
 
-def _rejoin(outcomes: DataFrame, starts: DataFrame) -> DataFrame:
+def _rejoin(blocks: DataFrame) -> DataFrame:
     """The records that do not end in the block where they begin."""
-    pieces = outcomes.join(starts, ["file", "offset", "starts_inside"]).selectExpr(
+    pieces = blocks.selectExpr(
         "file", "offset", "stack(2, last_no, head, last_no + begun, tail) AS (record_no, piece)"
     )
     in_order = "array_join(array_sort(collect_list(struct(offset, string(piece) text))).text, '')"
-    text = without_ending(F.expr(in_order), "\n")
+    text = without_ending(F.expr(in_order), "\n").alias("text")
     return pieces.where("length(piece) > 0").groupBy("file", "record_no").agg(text)
 
 
-def _cut(lines: DataFrame, starts: Iterable[Start], limit: int) -> DataFrame:
-    """The records that lie within one block."""
-    known = lines.sparkSession.sparkContext.broadcast({start[:2]: start[2:] for start in starts})
+def _unusual_headers(blocks: DataFrame, seams: DataFrame, usual: str) -> DataFrame:
+    """`file` and `header` of the shared files that have another one. It may lie across blocks."""
+    within = blocks.where("last_no < 0 AND length(first) > 0").selectExpr("file", "string(first)")
+    headers = seams.where("record_no = 0").select("file", "text").union(within)
+    return headers.select("file", unless_usual(F.col("text"), usual).alias("header")).dropna()
 
-    def numbered(file: str, first: int, texts: pa.Array) -> pa.RecordBatch:
-        columns = [pa.repeat(file, len(texts)), first + np.arange(len(texts)), texts]
-        return pa.record_batch(columns, ["file", "record_no", "text"])
+
+def _cut(
+    lines: DataFrame,
+    starts: Iterable[Start],
+    limit: int,
+    headers: Mapping[str, str],
+    usual: str | None,
+) -> DataFrame:
+    """The records that lie within one block. `headers` are the unusual ones of shared files."""
+    shared = {start[:2]: (*start[2:], headers.get(start.file, "")) for start in starts}
+    known = lines.sparkSession.sparkContext.broadcast(shared)
+
+    def header_of(block: tuple, first_record: bytes) -> str | None:
+        is_shared = block in known.value
+        header = known.value[block][-1] if is_shared else first_record.decode(errors="replace")
+        has_names = usual and all(name in header for name in usual.split(","))
+        return header if has_names and header.removesuffix("\r") != usual else None
+
+    def numbered(block: tuple, number: int, texts: pa.Array, first: bytes) -> pa.RecordBatch:
+        file, header = (pa.scalar(v, pa.string()) for v in (block[0], header_of(block, first)))
+        count = len(texts)
+        columns = pa.repeat(file, count), number + np.arange(count), texts, pa.repeat(header, count)
+        return pa.record_batch(list(columns), ["file", "record_no", "text", "header"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (file, offset), parts in blocks_in(batches):
-            inside, last_no = known.value[file, offset] if offset else (False, -1)
+        for block, parts in blocks_in(batches):
+            inside, last_no, _ = known.value[block] if block[1] else (False, -1, None)
             cutter = RecordCutter(inside, limit)
             for part in parts:
-                yield numbered(file, last_no + 1 + cutter.whole, cutter.cut(part))
-            if cutter.tail and (file, offset) not in known.value:
-                yield numbered(file, cutter.whole, pa.array([cutter.tail[:-1]]))
-
-    return lines.mapInArrow(cut, "file string, record_no bigint, text binary")
+                number = last_no + 1 + cutter.whole
+                texts = cutter.cut(part)
+                yield numbered(block, number, texts, cutter.first)
+            if cutter.tail and block not in known.value:
+                yield numbered(block, cutter.whole, pa.array([cutter.tail[:-1]]), cutter.first)
+
+    records = lines.mapInArrow(cut, "file string, record_no bigint, text binary, header string")
+    return records if usual else records.drop("header")

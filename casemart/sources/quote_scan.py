@@ -38,13 +38,13 @@ class RecordCutter:
     """Cuts the lines of one block of a file into records, a batch at a time.
 
     `head` ends a record of an earlier block, `tail` is the record that is still open, and `whole`
-    counts those between them. Of an open record just over `limit` bytes are kept, which is enough
-    to refuse it.
+    counts those between them, which start with `first`. Of an open record just over `limit` bytes
+    are kept, which is enough to refuse it.
     """
 
     def __init__(self, starts_inside: bool, limit: int) -> None:
         self.inside = self._awaits_head = starts_inside
-        self.head = self.tail = b""
+        self.head = self.first = self.tail = b""
         self.whole = 0
         self._limit = limit
 
@@ -67,6 +67,8 @@ class RecordCutter:
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(text)]
         records = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
         records = records.filter(pc.and_(*(pc.not_equal(records, end) for end in (b"\n", b"\r\n"))))
+        if len(records) and not self.whole:
+            self.first = records[0].as_py()[:-1]
         self.whole += len(records)
         return pc.binary_slice(records, 0, -1).cast(lines.type)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.errors import SchemaError
+from casemart.operators.bloom import possible_matches
 from casemart.operators.hot_keys import find_hot_keys, known_hot_keys
 from casemart.operators.key_ranges import in_key_ranges, on_number_line
 
@@ -137,15 +138,21 @@ def rows_with_keys(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> Dat
 
     A stored table lies in ranges of its first key column. If that holds numbers or times, a few
     ranges that cover the batch are pushed down to the scan, which skips the files and pages outside
-    them. Keys that prove small enough are broadcast, so that no stored row is shuffled.
+    them. Keys that prove small enough are broadcast, so that no stored row is shuffled. Of more
+    keys a Bloom filter is broadcast, and only the stored rows that pass it are shuffled.
     """
     keys = batch.select(*on)
-    if not is_small(table) and (number := on_number_line(keys, on[0])) is not None:
+    if not is_small(table):
+        number, limit = on_number_line(keys, on[0]), broadcast_limit(batch.sparkSession)
+        middle = F.lit(None) if number is None else F.approx_percentile(number, 0.5, 100)
         size = F.sum(F.octet_length(F.concat_ws("", *on)) + 16 * len(on))
-        median, key_bytes = keys.agg(F.approx_percentile(number, 0.5, 100), size).first()
-        table = table.where(in_key_ranges(keys, on[0], median))
-        if (key_bytes or 0) <= broadcast_limit(batch.sparkSession):
+        median, count, key_bytes = keys.agg(middle, F.count("*"), size).first()
+        if number is not None:
+            table = table.where(in_key_ranges(keys, on[0], median))
+        if (key_bytes or 0) <= limit:
             keys = F.broadcast(keys)
+        else:
+            table = possible_matches(table, keys, count, limit)
     return _equi_join(table, keys, on, "left_semi", nulls_match=True)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from casemart.errors import CasemartError
 from casemart.functions.times import wall_clock
 from casemart.operators.lookup import rows_with_keys, rows_without_keys
-from casemart.plans.normalize import store_layer
+from casemart.plans.normalize import ARCHIVES, store_layer
 from casemart.schemas import BOROUGH, LOCATION, SERVICE_REQUEST, STORE_TABLES, Table, Tables
 from casemart.session import run_together
 from casemart.sources.buckets import keep_bucketed
@@ -36,6 +36,9 @@ def archive_requests(
 
     The archive is published before the store, so a stop loses no row, and a rerun doubles none. A
     request that came back into the store and is due again replaces its archived version.
+
+    The store notes where the archive is. Later appends skip its requests, and a merge brings one
+    back only in a newer version. They fail if the archive is no longer there.
     """
     store, archive = store_layer(spark, store_folder), store_layer(spark, archive_folder)
     if store.folder == archive.folder:
@@ -53,6 +56,7 @@ def archive_requests(
             moving = partial(kept.upsert, SERVICE_REQUEST, requests.where(due), ["request_id"])
             run_together(spark, [moving, *jobs])
 
+        live.notes[ARCHIVES] = sorted({*live.notes.get(ARCHIVES, []), archive.folder})
         jobs = [partial(_drop_locations, live, named), partial(live.delete, SERVICE_REQUEST, due)]
         return ArchiveReport(moved, run_together(spark, jobs)[0])
 

@@ -60,6 +60,9 @@ _ADDRESS = [name for name in NATURAL_KEYS[LOCATION] if name != "location_type"]
 # The legacy loader found these members by a part of their values, and took the highest id.
 LEGACY_KEYS = {COMPLAINT: ["complaint_type"], PARK: ["park_facility_name"], LOCATION: _ADDRESS}
 
+# The note in which a store lists the folders that its requests were moved to.
+ARCHIVES = "archives"
+
 _ORDER = raw_order([STORE_COLUMNS.get(name, name) for name in RAW.columns])
 
 
@@ -88,12 +91,13 @@ def load_store(
 
     The store is created if absent, and emptied first with `replace`. Otherwise stored rows win:
     known members keep their ids and known requests are skipped, so loading twice changes
-    nothing. `compat` links requests to their parents as the legacy loader did.
+    nothing. Archived requests are known too, until the store is emptied. `compat` links requests to
+    their parents as the legacy loader did.
     """
     with store_layer(spark, folder).load() as load:
         load.verified()
         if replace:
-            load.clear(*STORE_TABLES)
+            clear_store(load)
         raw = materialize(read_raw_csv(spark, extract)) if isinstance(extract, str) else extract
         added = add_requests(load, raw, compat)
         requests = load.appended_since(load.start, SERVICE_REQUEST)
@@ -104,6 +108,26 @@ def load_store(
         )
 
 
+def clear_store(load: Load) -> None:
+    """Empty the store and forget its archives, which stay as they are."""
+    load.clear(*STORE_TABLES)
+    load.notes.pop(ARCHIVES, None)
+
+
+def archived_versions(store: Snapshot, batch: DataFrame) -> list[DataFrame]:
+    """For each archive of `store`, its requests with a `request_id` of `batch`."""
+    archives = (store_layer(store.spark, folder).read() for folder in store.notes.get(ARCHIVES, []))
+    ids = batch.select("request_id").distinct()
+    return [materialize(rows_with_keys(a[SERVICE_REQUEST], ids, ["request_id"])) for a in archives]
+
+
+def without_archived(rows: DataFrame, store: Snapshot) -> DataFrame:
+    """The `rows` whose request has not been moved from `store` into an archive."""
+    for archived in archived_versions(store, rows):
+        rows = lookup(rows, archived.select("request_id"), ["request_id"], "left_anti")
+    return rows
+
+
 def requests_without_location(requests: DataFrame, store: Tables) -> DataFrame:
     """The `request_id` and `location_id` of those that have no location, or one without a value."""
     is_blank = " AND ".join(f"{name} IS NULL" for name in NATURAL_KEYS[LOCATION])
@@ -115,7 +139,7 @@ def requests_without_location(requests: DataFrame, store: Tables) -> DataFrame:
 
 def add_requests(load: Load, raw: DataFrame, compat: bool = False) -> dict[Table, int]:
     """Append the members and requests of `raw` that the store lacks, and count them."""
-    rows = in_store_terms(raw)
+    rows = without_archived(in_store_terms(raw), load)
     members = find_members(rows, load, compat=compat)
     added = load.append_all(new_parent_rows(members))
     keep_bucketed(load, LOCATION)

@@ -12,6 +12,7 @@ from casemart.operators.constraints import enforce
 from casemart.operators.lookup import lookup
 from casemart.operators.members import highest_id_per_value
 from casemart.plans.audit import audit_store
+from casemart.plans.normalize import ARCHIVES
 from casemart.schemas import (
     AGENCY,
     BOROUGH,
@@ -46,6 +47,7 @@ def repair_store(store: Snapshot, folder: str) -> Snapshot:
     store.verified()
     layer = Layer(store.spark, folder, STORE_TABLES, optional=[MERGED_IDS, UNLOCATED, KEY_STATES])
     with layer.load() as load:
+        load.notes[ARCHIVES] = store.notes.get(ARCHIVES, [])
         small = (AGENCY, COMPLAINT, BOROUGH, PARK)
         jobs = [partial(_with_survivors, table, store[table]) for table in small]
         members = dict(zip(small, run_together(store.spark, jobs), strict=True))

@@ -14,7 +14,7 @@ from casemart.functions.outcomes import Classifier
 from casemart.operators.folding import Folding
 from casemart.plans.clean import Cleaner, clean_store
 from casemart.plans.extract import extract_csv_folder, extract_pages
-from casemart.plans.normalize import add_requests, load_store, store_layer
+from casemart.plans.normalize import add_requests, clear_store, load_store, store_layer
 from casemart.plans.raw import Scope
 from casemart.plans.reports import ALL_REPORTS, run_reports
 from casemart.plans.star import add_facts, load_star, star_layer
@@ -96,8 +96,10 @@ def refresh_layers(
     ):
         for load in (store, cleaned, star):
             load.verified()
-            if clear or load is not store:
-                load.clear(*load)
+        cleaned.clear(*cleaned)
+        star.clear(*star)
+        if clear:
+            clear_store(store)
         if raw is not None:
             add_requests(store, raw.where(settings.scope.condition()), settings.compat)
         cleaned.append(CLEANED, Cleaner(store, settings.folding, settings.classifier).requests())

@@ -6,15 +6,16 @@ from functools import partial
 
 import pytest
 
-from casemart.errors import CasemartError
+from casemart.errors import CasemartError, SchemaError
 from casemart.plans import sql
 from casemart.plans.archive import ArchiveReport, archive_requests, whereabouts
 from casemart.plans.flatten import flat_requests
-from casemart.plans.normalize import store_layer
-from casemart.schemas import BOROUGH, LOCATION, SERVICE_REQUEST
+from casemart.plans.normalize import ARCHIVES, load_store, store_layer
+from casemart.plans.updates import merge_updates
+from casemart.schemas import BOROUGH, FEED, LOCATION, RAW, SERVICE_REQUEST
 from casemart.sources.dataset import read_store
 from tests.support import assert_same_rows, at, frame, run_duckdb, tuples, write_data_folder
-from tests.test_jobs import contents, stopped_after_writing
+from tests.test_jobs import contents, request, stopped_after_writing
 
 
 @pytest.fixture
@@ -74,3 +75,31 @@ def test_steps_stops_and_repeats_lose_no_row_and_double_none(spark, layers, awkw
     paths = [layer.read().paths for layer in layers]
     assert move("2025-12-01") == ArchiveReport(0, 0)
     assert [layer.read().paths for layer in layers] == paths
+
+
+def test_an_archived_request_returns_only_in_a_newer_version(spark, layers):
+    def version(key, updated):
+        times = {"closed_date": at("2025-01-02"), "resolution_action_updated_date": at(updated)}
+        return request(key, "2025-01-01", delivery_id=key, incident_address=f"{key} Elm", **times)
+
+    def merge(*versions):
+        log = merge_updates(spark, frame(spark, FEED, versions), store.folder)
+        return tuples(log, "request_id", "action")
+
+    store, archive = layers
+    extract = frame(spark, RAW, [version(key, "2025-01-05") for key in range(3)])
+    load_store(spark, extract, store.folder)
+    assert archive_requests(spark, store.folder, archive.folder, "2025-02-01").requests_moved == 3
+    assert not any(load_store(spark, extract, store.folder).rows_added.values())
+
+    days = ["2025-01-04", "2025-01-05", "2025-01-09", "2025-01-01"]
+    assert merge(*map(version, range(4), days)) == [(2, "updated"), (3, "inserted")]
+    assert merge(version(2, "2025-01-07")) == []
+    found = tuples(flat_requests(store.read()), "request_id", "incident_address")
+    assert found == [(2, "2 Elm"), (3, "3 Elm")]
+
+    with store.load() as load:
+        load.notes[ARCHIVES] = [f"{archive.folder}-moved"]
+    with pytest.raises(SchemaError, match="missing from .*archive-moved"):
+        load_store(spark, extract, store.folder)
+    assert load_store(spark, extract, store.folder, replace=True).rows_added["service_request"] == 3

@@ -154,6 +154,25 @@ def links_of_equals(docs: DataFrame, key: Column, *, id_column: str = "doc_id")
     return lookup(keyed, firsts, ["key"], "inner").where("a <> b").select("a", "b")
 
 
+def shard_cuts(placement: DataFrame, links: DataFrame) -> DataFrame:
+    """Per used `shard`, its `documents`, its `inner_links` and the `cut_links` that leave it.
+
+    This tells how good a placement is, also for links that came later. Links count as in `place`,
+    and a cut one counts for both of its shards. No rows give no rows.
+    """
+    shards = placement.toDF("id", "shard", "slot").drop("slot")
+    ends = links.select(*(F.col(end).cast(shards.schema["id"].dataType) for end in "ab"))
+    known = ends = ends.where("a <> b")
+    for end in "ab":
+        known = lookup(known, shards.toDF(end, f"of_{end}"), [end], "inner", keys_like=ends)
+    tallies = known.selectExpr(
+        "stack(2, of_a, 0, int(of_a = of_b), int(of_a <> of_b), of_b, 0, 0, int(of_a <> of_b))"
+    )
+    members = shards.selectExpr("shard", "1 AS documents", "0 AS inner_links", "0 AS cut_links")
+    totals = (F.sum(name).alias(name) for name in members.columns[1:])
+    return members.union(tallies).groupBy("shard").agg(*totals)
+
+
 def write_shards(docs: DataFrame, placement: DataFrame, folder: str) -> None:
     """Write `docs` to a new folder, with a subfolder per `shard` whose files hold ranges of `slot`.
 

@@ -13,6 +13,7 @@ way, and a pair counts only in the cell whose part holds its first difference.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -24,7 +25,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.llm.arrays import count_up, run_bounds, run_numbers
-from casemart.llm.tasks import column, ship_package, spread_texts, store, store_outcome
+from casemart.llm.tasks import (
+    annotate,
+    column,
+    ship_package,
+    spread_texts,
+    store,
+    store_outcome,
+    with_findings,
+)
 from casemart.operators.lookup import lookup
 
 # The letters of ASCII and Latin-1.
@@ -35,6 +44,9 @@ BLOCK_WORDS = 16
 _PARTS = 3
 _CODE_POINTS_PER_STEP = 1 << 18
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_TO_LOWER = str.maketrans(_UPPER_CASE, _UPPER_CASE.lower())
+_TO_UPPER = str.maketrans(_UPPER_CASE.lower(), _UPPER_CASE)
+_RUN = re.compile(f"({LETTERS}+)")
 _NEAREST = "word string, n_near bigint, best_n bigint, best string"
 
 
@@ -84,6 +96,25 @@ class SpellingVariants:
 
         return store_outcome(spark, grouped, "variants")
 
+    def respell(
+        self, docs: DataFrame, variants: DataFrame, *, text_column: str = "text"
+    ) -> DataFrame:
+        """Add `respelt_text`, in which each variant is written as its root, and `n_respelt`.
+
+        `variants` is a result of `group`, or the part of it that you accept. A word that starts
+        with a capital from A to Z, or is all capitals, stays so. All other text stays as it is,
+        and so does a null or empty text. Every row is kept, repeated or not, and the two columns
+        replace any of the same name. Equal texts share one list of their distinct variants.
+        """
+        text = column(text_column)
+        key = F.unhex(F.sha2(text, 256))
+        words = self.words(docs.select(key.alias("key"), text.alias("text")), "key")
+        roots = store(variants.where("root <> word").select("word", "root"), "roots")
+        found = lookup(words, roots, ["word"], "inner").distinct()
+        rows, name = with_findings(docs, key, [found], F.collect_list(F.array("word", "root")))
+        added = "respelt_text string, n_respelt bigint"
+        return annotate(rows, [text, F.col(name)], _respelt, added).drop(name)
+
     def _with_forms(self, vocabulary: DataFrame) -> DataFrame:
         nearest = (
             self._cells(vocabulary)
@@ -232,3 +263,22 @@ def _lower_ascii(word: Column) -> Column:
     is_ascii = F.octet_length(word) == F.length(word)
     translated = F.translate(word, _UPPER_CASE, _UPPER_CASE.lower())
     return F.when(is_ascii, F.lower(word)).otherwise(translated)
+
+
+def _respelt(texts: pa.Array, variants: pa.Array) -> tuple[list[str | None], list[int]]:
+    """Each text with its own pairs of word and root applied, and the number of words replaced."""
+    respelt, counts = texts.to_pylist(), [0] * len(texts)
+    for row, pairs in enumerate(variants.to_pylist()):
+        if pairs:
+            roots, parts = dict(pairs), _RUN.split(respelt[row])
+            for place in range(1, len(parts), 2):
+                if root := roots.get(parts[place].translate(_TO_LOWER)):
+                    parts[place] = _cased_like(parts[place], root)
+                    counts[row] += 1
+            respelt[row] = "".join(parts)
+    return respelt, counts
+
+
+def _cased_like(word: str, root: str) -> str:
+    capitals = len(root) if word.isupper() else int(word[0] in _UPPER_CASE)
+    return root[:capitals].translate(_TO_UPPER) + root[capitals:]

@@ -95,3 +95,21 @@ def test_words_of_odd_long_and_repeated_texts_with_clashing_columns(spark):
     found = variants.group(with_clashes(words, "n", "cell", "form", "count"))
     assert by_id(found, "word") == brute_force(counts, variants)
     assert variants.group(variants.words(docs.limit(0))).collect() == []
+
+
+def test_respelling_replaces_whole_variants_and_keeps_all_else(spark, any_size):
+    variants = SpellingVariants()
+    counts = {"harbour": 200, "harbuur": 20, "harbuus": 2, "séparate": 20, "séparete": 2}
+    grouped = variants.group(occurrences(spark, counts))
+    cases = [
+        ("Harbuur,\tHARBUUS 1harbuus_\r\n", "Harbour,\tHARBOUR 1harbour_\r\n", 3),
+        ("harbuurs Séparete sÉparete harbour", "harbuurs Séparate sÉparete harbour", 1),
+        ("harbuus 😀 " * 30_000, "harbour 😀 " * 30_000, 30_000),
+        *((text, text, 0) for text in ODD_TEXTS),
+    ]
+    rows = [(doc_id, *case) for case in cases for doc_id in (None, 1, 1)]
+    docs = with_clashes(documents(spark, [row[:2] for row in rows]), "word", "found", "n_respelt")
+    respelt = variants.respell(docs, grouped)
+    found = tuples(respelt, "doc_id", "text", "respelt_text", "n_respelt", "found")
+    assert Counter(found) == Counter((*row, "theirs") for row in rows)
+    assert variants.respell(documents(spark, []), grouped).isEmpty()

@@ -130,15 +130,18 @@ def clean_store(
         return CleaningReport(*run_together(spark, jobs))
 
 
-def with_features(flat: DataFrame, classifier: Classifier) -> DataFrame:
-    """Add the wait in days, calendar parts, the precise-location flag and the outcome."""
+def with_features(flat: DataFrame, classifier: Classifier, *kept: str) -> DataFrame:
+    """Add the wait in days, calendar parts, the precise-location flag and the outcome.
+
+    Of the columns that the cleaned table does not have, only those `kept` stay.
+    """
     features = {
         "waittime": _wait_days(),
         **calendar_parts("created_timestamp", "created"),
         **calendar_parts("closed_timestamp", "closed"),
         "has_precise_location": F.expr("nanvl(latitude, NULL) IS NOT NULL"),
     }
-    return classifier.classify(flat.withColumns(features)).selectExpr(*CLEANED.columns)
+    return classifier.classify(flat.withColumns(features)).selectExpr(*CLEANED.columns, *kept)
 
 
 def category_counts(store: Tables, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:

@@ -3,31 +3,48 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casemart.errors import CasemartError
+from casemart.functions.outcomes import Classifier
+from casemart.functions.times import SECONDS_PER_DAY
+from casemart.plans.clean import with_features
 from casemart.plans.star import UNKEYED, add_facts
-from casemart.schemas import CLEANED, FACT, STAR_TABLES, Tables
-from casemart.sources.csv_files import read_csv
+from casemart.schemas import CLEANED, FACT, FLAT, STAR_TABLES, Table, Tables
+from casemart.sources.csv_files import read_csv, read_csv_records
 from casemart.sources.files import is_file
-from casemart.sources.layer import Layer, Snapshot
+from casemart.sources.layer import Layer, Load, Snapshot
+from casemart.sources.scratch import materialize
+
+UNREADABLE = Table("bad_records", "record_no bigint, text string")
+
+# The cleaned columns that follow from a request's own other values.
+DERIVED_COLUMNS = [name for name in CLEANED.columns if name not in FLAT.columns]
 
 
 def migrate_cleaned_file(
-    spark: SparkSession, file: str, folder: str, *, strict: bool = False, compat: bool = False
+    spark: SparkSession,
+    file: str,
+    folder: str,
+    *,
+    strict: bool = False,
+    compat: bool = False,
+    max_bad_records: int = 0,
 ) -> Snapshot:
     """Replace the layer in `folder` by the file's rows as a typed table, and by their star.
 
     All workers share the reading of the file, and its values are taken as they are: nothing is
     folded or classified again. Rows that cannot be keyed are set aside, as in `load_star`, whose
-    options these are. A bad record or a repeated fact stops the job, which then changes nothing.
+    options `strict` and `compat` are. Up to `max_bad_records` unreadable records are kept whole in
+    `bad_records`. One more, or a repeated fact, stops the job, which then changes nothing.
     Afterwards `folder` serves as a star for reports, appends and syncs.
     """
     if not is_file(spark, file):
         raise CasemartError(f"{file} is not a single file")
-    layer = Layer(spark, folder, [CLEANED, *STAR_TABLES, UNKEYED])
+    layer = Layer(spark, folder, [CLEANED, *STAR_TABLES, UNKEYED], optional=[UNREADABLE])
     with layer.load() as load:
         load.clear(*layer.tables)
-        load.append(CLEANED, read_csv(spark, file, CLEANED, by_name=True))
+        load.append(CLEANED, _readable_rows(load, file, max_bad_records))
         add_facts(load, load[CLEANED], strict=strict, compat=compat)
     return layer.read()
 
@@ -36,3 +53,36 @@ def cleaned_with_facts(migrated: Tables) -> DataFrame:
     """The cleaned rows, each with `is_fact`: whether the star holds it."""
     facts = migrated[FACT].selectExpr("fact_id AS request_id", "true AS is_fact")
     return migrated[CLEANED].join(facts, "request_id", "left").fillna({"is_fact": False})
+
+
+def inconsistent_values(cleaned: DataFrame, classifier: Classifier = Classifier()) -> DataFrame:
+    """The derived values of cleaned rows that disagree with the same row's times, place or text.
+
+    A migration trusts them, so this shows beforehand what a spreadsheet, a shifted time zone or
+    older rules did to a file. Gives `request_id`, `column_name` and, as text, the `stored` and the
+    `expected` value. Waits may differ by under half a second. Nothing is shuffled.
+    """
+    rows = cleaned.withColumn("given", F.struct(*DERIVED_COLUMNS))
+    agrees = {name: f"given.{name} <=> {name}" for name in DERIVED_COLUMNS}
+    agrees["waittime"] += f" OR (abs(given.waittime - waittime) * {SECONDS_PER_DAY} < 0.5) IS TRUE"
+    findings = ", ".join(
+        f"IF({same}, NULL, struct('{name}' AS column_name, "
+        f"string(given.{name}) AS stored, string({name}) AS expected))"
+        for name, same in agrees.items()
+    )
+    compared = with_features(rows, classifier, "given")
+    listed = compared.selectExpr("request_id", f"inline(array({findings}))")
+    return listed.where("column_name IS NOT NULL")
+
+
+def _readable_rows(load: Load, file: str, max_bad_records: int) -> DataFrame:
+    """Without any allowance the first bad record ends the read, and nothing is stored twice."""
+    if max_bad_records <= 0:
+        return read_csv(load.spark, file, CLEANED, by_name=True)
+    records = materialize(read_csv_records(load.spark, file, CLEANED, by_name=True))
+    bad = records.where("text IS NOT NULL")
+    count, first = bad.agg(F.count("*"), F.min("record_no")).first()
+    if count > max_bad_records:
+        raise CasemartError(f"{count} records of {file} do not fit, the first being number {first}")
+    load.append(UNREADABLE, bad)
+    return records.where("text IS NULL").select("row.*")

@@ -76,6 +76,30 @@ def read_csv(spark: SparkSession, path: str, table: Table, *, by_name: bool = Fa
     which names the file and the record. With `by_name`, each file may have the columns in any order
     and among others.
     """
+    misfit = F.format_string("record %s of %s does not fit: %s", "_record_no", "_file", "_misfit")
+    return _typed_records(spark, path, table, by_name, F.raise_error(misfit)).select(*table.columns)
+
+
+def read_csv_records(
+    spark: SparkSession, path: str, table: Table, *, by_name: bool = False
+) -> DataFrame:
+    """Every record that `read_csv` would meet, good or bad, with its `file` and `record_no`.
+
+    A good record has its typed `row`, and a bad one its whole `text` instead. Another header
+    still fails the job, since it means that the file holds another table.
+    """
+    return _typed_records(spark, path, table, by_name, F.lit(True)).select(
+        F.col("_file").alias("file"),
+        F.col("_record_no").alias("record_no"),
+        F.when(F.isnull("_misfit"), F.struct(*table.columns)).alias("row"),
+        F.col("_misfit").alias("text"),
+    )
+
+
+def _typed_records(
+    spark: SparkSession, path: str, table: Table, by_name: bool, keeps_misfit: Column
+) -> DataFrame:
+    """The records below the headers, with `_file`, `_record_no` and `_misfit`."""
     header = F.from_csv(_record_text(), f"{table.text_ddl}, _misfit string", _parser_options())
     declared = F.struct(*(F.lit(name) for name in table.columns), F.lit(None).cast("string"))
     if by_name:
@@ -87,13 +111,12 @@ def read_csv(spark: SparkSession, path: str, table: Table, *, by_name: bool = Fa
     records = records.withColumn("_other_header", F.when(is_header, header != declared))
 
     other_header = F.format_string(f"%s lacks the header of {table.name}", "_file")
-    misfit = F.format_string("record %s of %s does not fit: %s", "_record_no", "_file", "_misfit")
     is_row = (
         F.when(F.col("_other_header"), F.raise_error(other_header))
         .when(is_header | F.isnull("_misfit"), ~is_header)
-        .otherwise(F.raise_error(misfit))
+        .otherwise(keeps_misfit)
     )
-    return _with_fields(records, table.ddl).where(is_row).select(*table.columns)
+    return _with_fields(records, table.ddl).where(is_row)
 
 
 def read_raw_records(

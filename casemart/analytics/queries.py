@@ -131,6 +131,12 @@ def resolution_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolutions.rule_coverage(requests, read_table(spark, data_dir, RULES))
 
 
+def resolution_rule_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcomes that would change without each keyword rule, and the rules that never decide."""
+    requests = read_table(spark, data_dir, SERVICE_REQUEST)
+    return resolutions.removal_effects(requests, read_table(spark, data_dir, RULES))
+
+
 def unmatched_resolution_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wordings that no rule matches and that therefore inflate the fallback outcome."""
     requests = read_table(spark, data_dir, SERVICE_REQUEST)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemart.functions.outcomes import Classifier
+from casemart.functions.outcomes import STANDARD_FALLBACK, Classifier
 from casemart.functions.text import mask_digits, squeeze_blanks
 from casemart.operators.lookup import lookup
 from casemart.plans.flatten import HAS_RESOLUTION, valid_requests
@@ -60,6 +60,64 @@ def rule_coverage(requests: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def removal_effects(
+    requests: DataFrame, rules: DataFrame, fallback: str = STANDARD_FALLBACK
+) -> DataFrame:
+    """Per rule, what would happen if it alone were removed, to keep a long list of rules short.
+
+    The requests that it `decided` would go to their next matching rule, or to `fallback`. Those
+    that get another outcome are `restated`, most of them as `main_new_outcome` (ties go by name).
+    A rule is `shadowed_by` the first earlier one whose phrase lies within its own, and can then
+    never decide. One scan answers for all rules, and no two rules are compared directly.
+    """
+    classifier = Classifier.from_table(rules, fallback)
+    listed = classifier.list_matches(requests.where(HAS_RESOLUTION))
+    first_two = F.substring_index("rule_ids", ",", 2).alias("ids")
+    leading = materialize(listed.groupBy(first_two).count())
+    successions = leading.where("ids <> ''").selectExpr(
+        "try_cast(split_part(ids, ',', 1) AS bigint) AS rule_id",
+        "try_cast(split_part(ids, ',', 2) AS bigint) AS heir",
+        "count",
+    )
+    moves = (
+        lookup(successions, rules.selectExpr("rule_id AS heir", "bucket_name AS outcome"), ["heir"])
+        .fillna({"outcome": fallback})
+        .groupBy("rule_id", "outcome")
+        .agg(F.sum("count").alias("count"))
+    )
+    phrases = rules.selectExpr("rule_id AS own", "bucket_name", "phrase AS resolution_description")
+    shadows = classifier.classify(phrases).selectExpr(
+        "own AS rule_id", "bucket_name", "IF(rule_id < own, rule_id, NULL) AS shadowed_by"
+    )
+    if_changed = "FILTER (WHERE outcome <> bucket_name)"
+    return (
+        shadows.join(moves, "rule_id", "left")
+        .groupBy(*shadows.columns)
+        .agg(
+            F.expr("coalesce(sum(count), 0) AS decided"),
+            F.expr(f"coalesce(sum(count) {if_changed}, 0) AS restated"),
+            F.expr(f"min_by(outcome, struct(-count, outcome)) {if_changed} AS main_new_outcome"),
+        )
+    )
+
+
+def outcome_changes(requests: DataFrame, current: Classifier, proposed: Classifier) -> DataFrame:
+    """The requests that would get another outcome from `proposed`, by old and new deciding rule.
+
+    A null rule stands for the fallback. Both lists of rules are applied in the same scan.
+    """
+    rows, sides = requests.where(HAS_RESOLUTION), []
+    for side, classifier in (("old", current), ("new", proposed)):
+        names = {"rule_id": f"{side}_rule_id", "resolution_type": f"{side}_outcome"}
+        rows = classifier.classify(rows).withColumnsRenamed(names)
+        sides += names.values()
+    totals = rows.groupBy(*sides).agg(
+        F.count("*").alias("request_count"), F.min("request_id").alias("first_request_id")
+    )
+    # Pushed below the grouping, this filter would match every text against all rules again.
+    return materialize(totals).where("old_outcome <> new_outcome")
+
+
 def unmatched_wordings(requests: DataFrame, classifier: Classifier = Classifier()) -> DataFrame:
     """The resolutions that no rule matches, grouped regardless of case, numbers and spacing."""
     wording = squeeze_blanks(mask_digits(F.col("text")))

@@ -344,6 +344,22 @@ SELECT rule_id, bucket_name, count(winner) AS matched,
     count(*) FILTER (outcome <> bucket_name) AS overruled
 FROM resolution_rules LEFT JOIN matches USING (rule_id) GROUP BY rule_id, bucket_name"""
 
+RESOLUTION_RULE_REMOVAL = """
+WITH decisions AS (
+    SELECT rule_id, bucket_name, lead(bucket_name, 1, 'NO_VIOLATION_FOUND') OVER w AS outcome
+    FROM store_request JOIN resolution_rules ON contains(lower(resolution_description), phrase)
+    WINDOW w AS (PARTITION BY request_id ORDER BY rule_id) QUALIFY row_number() OVER w = 1),
+changes AS (
+    SELECT rule_id, outcome, count(*) AS n FROM decisions WHERE outcome <> bucket_name GROUP BY ALL)
+SELECT rule_id, bucket_name,
+    (SELECT min(e.rule_id) FROM resolution_rules e
+     WHERE e.rule_id < r.rule_id AND contains(lower(r.phrase), e.phrase)) AS shadowed_by,
+    (SELECT count(*) FROM decisions d WHERE d.rule_id = r.rule_id) AS decided,
+    coalesce((SELECT sum(n) FROM changes c WHERE c.rule_id = r.rule_id), 0)::BIGINT AS restated,
+    (SELECT first(outcome ORDER BY n DESC, outcome) FROM changes c WHERE c.rule_id = r.rule_id)
+        AS main_new_outcome
+FROM resolution_rules r"""
+
 UNMATCHED_RESOLUTION_TEXTS = r"""
 SELECT trim(regexp_replace(regexp_replace(text, '[0-9]+', '#', 'g'), '[ \t\r\n]+', ' ', 'g'), ' ')
         AS wording,

@@ -11,13 +11,14 @@ from pprint import pprint
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from casemart.analytics.resolutions import outcome_changes
 from casemart.catalog import QUERIES
 from casemart.errors import CasemartError
 from casemart.functions.outcomes import STANDARD_FALLBACK, Classifier
 from casemart.operators.folding import Folding
 from casemart.plans import audit, backfill, clean, extract, normalize, reports, stages, star
 from casemart.plans.archive import archive_requests
-from casemart.plans.handover import migrate_cleaned_file
+from casemart.plans.handover import inconsistent_values, migrate_cleaned_file
 from casemart.plans.publish import publish_tables, register_tables
 from casemart.plans.raw import PAGE_SIZE, Scope
 from casemart.plans.repair import repair_store
@@ -25,10 +26,10 @@ from casemart.plans.sync import sync_star
 from casemart.plans.trace import preview_tables
 from casemart.plans.updates import merge_updates
 from casemart.plans.views import run_sql
-from casemart.schemas import FEED, LOCATION, RAW, RULES, SERVICE_REQUEST, Table
+from casemart.schemas import CLEANED, FEED, LOCATION, RAW, RULES, SERVICE_REQUEST, Table
 from casemart.session import build_session
 from casemart.sources.buckets import keep_bucketed
-from casemart.sources.csv_files import read_raw_csv
+from casemart.sources.csv_files import read_csv, read_raw_csv
 from casemart.sources.dataset import read_store
 from casemart.sources.files import is_parquet
 from casemart.sources.layer import Snapshot, unlisted_files
@@ -106,11 +107,17 @@ def _migrate_csv(spark: SparkSession, options: Namespace) -> object:
 
 def _migrate_cleaned(spark: SparkSession, options: Namespace) -> object:
     """Take over one large cleaned CSV file, as a typed table and a loaded star."""
-    choices = {"strict": options.strict, "compat": options.compat}
+    choices = {name: getattr(options, name) for name in ("strict", "compat", "max_bad_records")}
     counts = migrate_cleaned_file(spark, options.file, options.star, **choices).row_counts()
     return {table.name: rows for table, rows in counts.items()}
 
 
+def _audit_cleaned(spark: SparkSession, options: Namespace) -> object:
+    """List the derived values in cleaned CSV files that disagree with the rest of their row."""
+    cleaned = read_csv(spark, options.cleaned, CLEANED, by_name=True)
+    return inconsistent_values(cleaned, _classifier(options))
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> object:
     """Copy the newest raw requests in batches, going on from the last cursor."""
     sizes = {"page_size": options.page_size, "batches": options.batches}
@@ -188,6 +195,13 @@ def _sync(spark: SparkSession, options: Namespace) -> object:
     return sync_star(store, options.star, folding, _classifier(options)).groupBy("action").count()
 
 
+def _try_rules(spark: SparkSession, options: Namespace) -> object:
+    """Count the stored requests that a proposed table of keyword rules would give a new outcome."""
+    requests = normalize.store_layer(spark, options.store).read()[SERVICE_REQUEST]
+    proposed = Classifier.from_table(_parquet(spark, options.proposed, RULES), options.fallback)
+    return outcome_changes(requests, _classifier(options), proposed)
+
+
 def _report(spark: SparkSession, options: Namespace) -> object:
     """Answer the seven wait-time reports, or one of them, from the star schema."""
     names = [options.by] if options.by else list(reports.REPORTS)
@@ -280,7 +294,9 @@ def _parser() -> ArgumentParser:
     add(_extract, "pages folder", scope)
     add(_import_csv, "files folder")
     add(_migrate_csv, "file folder")
-    add(_migrate_cleaned, "file star", strict, compat)
+    migration = add(_migrate_cleaned, "file star", strict, compat)
+    migration.add_argument("--max-bad-records", type=int, default=0, metavar="N")
+    add(_audit_cleaned, "cleaned", rules, shown)
     batches = add(_backfill, "raw folder", scope, shown)
     batches.add_argument("--page-size", type=int, default=PAGE_SIZE)
     batches.add_argument("--batches", type=int, default=backfill.BATCHES_PER_RUN)
@@ -295,6 +311,7 @@ def _parser() -> ArgumentParser:
     add(_clean, "store folder", rules, folding, compat)
     add(_star, "cleaned star", replace, strict, compat)
     add(_sync, "store star", rules, folding, compat, shown)
+    add(_try_rules, "store proposed", rules, shown)
     report = add(_report, "star", shown)
     report.add_argument("--by", choices=reports.REPORTS)
     report.add_argument("--days", metavar="CONDITION", help="such as 'year = 2025 AND month = 11'")

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from typing import Any
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -120,6 +121,22 @@ def plan_nodes(plan: Any) -> list[Any]:
     return [plan, *(node for child in children for node in plan_nodes(child))]
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list[Any]]:
+    """A list that gets the metrics of the block's finished stages when the block ends."""
+    context, tag, stages = spark.sparkContext, uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    attempts = map(scheduler.statusStore().lastStageAttempt, {n for j in jobs for n in j.stageIds})
+    stages.extend(stage for stage in attempts if stage.numCompleteTasks())
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value:.6g}" for value in row if isinstance(value, float)]

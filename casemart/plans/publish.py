@@ -17,15 +17,19 @@ from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casemart.errors import CasemartError
+from casemart.operators.lookup import require
 from casemart.plans.flatten import stored_requests
 from casemart.plans.reports import join_dimensions
 from casemart.schemas import STAR_TABLES, STORE_TABLES, Table, Tables
 from casemart.session import run_together
 from casemart.sources import files
 from casemart.sources.layer import Snapshot
+from casemart.sources.parquet_copies import copy_fitting_files
 from casemart.sources.scratch import passing_folder
 
 PUBLISHED_TABLES = (*STORE_TABLES, *STAR_TABLES)
@@ -150,8 +154,9 @@ def _prepare(layer: Snapshot, table: Table, place: str, staging: str) -> Change:
     whole = {source for (source, parts), count in found.items() if count == parts}
 
     stored = _stored_files(layer, table)
-    entering = _copy(layer[table], stored - whole, staging) if stored - whole else {}
-    staying = stored & whole
+    missing = {source: uri for source, uri in stored.items() if source not in whole}
+    entering = _copy(layer, table, missing, staging) if missing else {}
+    staying = stored.keys() & whole
     if not entering and not staying:
         # A table without rows keeps one file, which tells its columns.
         staying = whole & {"empty"}
@@ -161,18 +166,23 @@ def _prepare(layer: Snapshot, table: Table, place: str, staging: str) -> Change:
     return Change(entering, [name for name in names if copies[name]["source"] not in staying])
 
 
-def _stored_files(layer: Snapshot, table: Table) -> set[str]:
+def _stored_files(layer: Snapshot, table: Table) -> dict[str, str]:
+    """The URI of each stored file, by the name that its copies get."""
     if not layer.has_data(table):
-        return set()
+        return {}
     listed = layer.spark.read.load(layer.paths[table], "binaryFile", recursiveFileLookup=True)
-    return {source for (source,) in listed.selectExpr(_SOURCE).collect()}
+    return dict(listed.selectExpr(_SOURCE, "_metadata.file_path").collect())
 
 
-def _copy(rows: DataFrame, sources: set[str], staging: str) -> dict[str, str]:
-    """The filter is on the files' metadata alone, so Spark opens no other file."""
-    spark, wanted = rows.sparkSession, ", ".join(f"'{source}'" for source in sources)
-    chosen = rows.where(f"{_SOURCE} IN ({wanted})").selectExpr("*", f"{_SOURCE} AS source")
-    chosen.write.parquet(staging, partitionBy="source")
+def _copy(layer: Snapshot, table: Table, sources: dict[str, str], staging: str) -> dict[str, str]:
+    """Copy files as they are where that is possible, and write the rows of the others anew."""
+    spark = layer.spark
+    folders = {files.plain_path(uri): f"{staging}/source={name}" for name, uri in sources.items()}
+    if others := copy_fitting_files(spark, folders, table):
+        names = spark.createDataFrame(pa.table({"source": [*sources], "_uri": [*sources.values()]}))
+        rows = layer.rows_in(table, others).selectExpr("*", "_metadata.file_path AS _uri")
+        named = require(rows.join(F.broadcast(names), "_uri", "left"), ["source"])
+        named.drop("_uri").write.parquet(staging, "append", partitionBy="source")
     return _staged_parts(spark, staging)
 
 

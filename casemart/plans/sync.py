@@ -41,7 +41,7 @@ def sync_star(
         load.append_all(new_members(facts, load))
 
         dimensions = {table: load[table] for table in DIMENSIONS}
-        names = facts.groupBy("agency_code").agg(F.expr("min_by(agency_name, fact_id) agency_name"))
+        names = _agency_names(facts)
         agencies = dimensions[DIM_AGENCY].drop("agency_name").join(names, "agency_code")
         changes, *_ = run_together(
             store.spark,
@@ -66,6 +66,12 @@ def facts_with_action(star: Tables, sync_log: DataFrame) -> DataFrame:
     )
 
 
+def _agency_names(facts: DataFrame) -> DataFrame:
+    """Each agency's name in its lowest fact. Aggregating the text at once would sort all facts."""
+    firsts = facts.groupBy("agency_code", "agency_name").agg(F.min("fact_id").alias("fact_id"))
+    return firsts.groupBy("agency_code").agg(F.expr("min_by(agency_name, fact_id) agency_name"))
+
+
 def _restate(load: Load, table: Table, rows: DataFrame, delete_others: bool = True) -> DataFrame:
     """Make `table` hold `rows`, touching only those that differ. Return these with an action."""
     whole = f"struct({', '.join(table.columns)})"

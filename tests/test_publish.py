@@ -18,7 +18,7 @@ from casemart.plans.publish import PUBLISHED_TABLES, publish_tables, register_ta
 from casemart.schemas import DIM_CHANNEL, FACT, PARK, SERVICE_REQUEST
 from casemart.sources import files
 from casemart.sources.dataset import read_store
-from tests.support import frame, session_settings, tuples
+from tests.support import frame, session_settings, stages_run, tuples
 from tests.test_jobs import Stopped
 
 OTHER_SESSION = """
@@ -117,6 +117,30 @@ def test_a_copy_that_lacks_a_part_is_made_again(spark, states, contents, tmp_pat
     assert visible(tmp_path) == contents[0]
 
 
+def test_stored_files_are_published_without_being_encoded_again(spark, states, contents, tmp_path):
+    with stages_run(spark) as stages:
+        publish_tables(*states[1], str(tmp_path))
+    assert visible(tmp_path) == contents[1]
+    assert stages and sum(stage.outputRecords() for stage in stages) == 0
+
+
+@pytest.mark.parametrize("kind", ["more columns", "other order", "not mounted"])
+def test_a_file_that_cannot_be_copied_is_written_anew(spark, states, contents, tmp_path, kind):
+    store, warehouse = states[0]
+    rows, paths = store[PARK].toArrow(), [f"{tmp_path}/usual.parquet", f"{tmp_path}/o d%d.parquet"]
+    odd = {
+        "more columns": rows.append_column("note", rows["park_borough"]),
+        "other order": rows.select(PARK.columns[::-1]),
+    }
+    pq.write_table(rows[:1], paths[0])
+    pq.write_table(odd.get(kind, rows)[1:], paths[1])
+    if kind == "not mounted":
+        spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./in", tmp_path.as_uri())
+        paths = [path.replace(str(tmp_path), "viewfs://far/in") for path in paths]
+    publish_tables(type(store)(spark, store.paths | {PARK: paths}), warehouse, str(tmp_path))
+    assert visible(tmp_path) == contents[0]
+
+
 def test_a_folder_with_other_files_is_left_alone(states, tmp_path):
     (tmp_path / "park").mkdir()
     (tmp_path / "park" / "theirs.parquet").touch()
